@@ -55,6 +55,11 @@ def month_number(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def utc_date(instant: Column) -> Column:
+    """The day in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+
+
 def hour_start(instant: Column) -> Column:
     """The start of the UTC hour, also in sessions whose zone is offset by part of an hour."""
     micros = F.unix_micros(instant)

@@ -7,6 +7,7 @@ class Location:
     """A file or folder on the cluster's storage."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -43,6 +44,6 @@ class Location:
     def create_temporary_folder(self) -> None:
         """Create a new folder that is removed when the application ends."""
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self.path)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)

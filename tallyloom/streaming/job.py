@@ -1,14 +1,13 @@
 """What all streaming jobs share: their source and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyloom.feeds import Feed
+from tallyloom.session import temporary_settings
 
 # Without a watermark, state grows with the keys. RocksDB keeps it off the executors' heaps.
 STATE_SETTINGS = {
@@ -59,24 +58,9 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(raw).option("checkpointLocation", f"{self.root}/checkpoint")
         # A query copies the session's settings when it starts.
-        with _temporary_settings(self.spark, settings):
+        with temporary_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, raw: DataFrame, state_partitions: int | None = None) -> None:
         """Work off all input that has arrived since the last run, and return when done."""
         self.start(raw, state_partitions=state_partitions).awaitTermination()
-
-
-@contextmanager
-def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -2,19 +2,22 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyloom.feeds import FEEDS, Feed
 from tallyloom.session import build_session
+from tallyloom.sources.filesystem import Location
 
 
 def local_session(warehouse: Path) -> SparkSession:
@@ -79,24 +82,35 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """The same column names, types and rows as DuckDB's answer."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """The same column names, types and rows as DuckDB's answer. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_rows(actual, tuples(expected))
+    return actual.num_rows
+
+
+def assert_maps(
+    spark: SparkSession, convert: Callable[[Column], Column], expected: Mapping[str | None, object]
+) -> None:
+    """The expression turns each key of `expected` into its value, in generated code."""
+    texts = frame(spark, "text string", [(text,) for text in expected]).repartition(1)
+    assert dict(tuples(texts.select("text", convert(texts.text).alias("value")))) == expected
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    previous = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            spark.conf.set(key, value)
+def stop_before_commit(table: str = "") -> Iterator[None]:
+    """Expect the block to die after it has written a version's files but before its marker."""
+    create = Location.create
+
+    def create_or_stop(location: Location, text: str = "") -> None:
+        if f"{table}/commits/" in location.path:
+            raise OSError("stopped by the test")
+        create(location, text)
+
+    with patch.object(Location, "create", create_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
