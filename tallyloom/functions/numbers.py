@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Money is exact, so that sums and rankings do not depend on the order of rows.
 MONEY = "decimal(18,4)"
+MONEY_TOTAL = "decimal(38,4)"
 
 _MANTISSA = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _INTEGER = r"\A\s*+[+-]?+[0-9]++\s*+\z"

@@ -43,6 +43,11 @@ def row_count(names: Iterable[str]) -> Column:
     return reduce(operator.add, [F.isnotnull(name).cast("int") for name in names])
 
 
+def all_present(names: Iterable[str | Column]) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(operator.and_, map(F.isnotnull, names))
+
+
 def first_that_applies(conditions: Mapping[str, Column]) -> Column:
     """The name of the first condition that is true; null if none is."""
     return F.coalesce(*[F.when(condition, name) for name, condition in conditions.items()])

@@ -13,9 +13,14 @@ from tallyloom.operators.columns import column, named
 from tallyloom.operators.filters import drop_missing
 
 
+def count_nulls(rows: DataFrame) -> list[Column]:
+    """An aggregate per column, under the same name, that counts its nulls."""
+    return [F.count_if(column(name).isNull()).alias(name) for name in rows.columns]
+
+
 def null_profile(rows: DataFrame) -> DataFrame:
-    """One row with the number of nulls in each column, under the same names, from one scan."""
-    return rows.agg(*[F.count_if(column(name).isNull()).alias(name) for name in rows.columns])
+    """One row with the number of nulls in each column, from one scan."""
+    return rows.agg(*count_nulls(rows))
 
 
 def sum_by(rows: DataFrame, keys: Sequence[str | Column], value: str, total: str) -> DataFrame:
@@ -38,7 +43,8 @@ def reaggregate(report: DataFrame, key: str, value: str) -> DataFrame:
 
 def share_of_total(rows: DataFrame, value: str, share: str = "share") -> DataFrame:
     """Add each row's fraction of the sum of `value`; null if that sum is 0."""
-    return rows.withColumn(share, F.try_divide(value, rows.agg(F.sum(value)).scalar()))
+    total = rows.agg(F.sum(value).cast("double")).scalar()
+    return rows.withColumn(share, F.try_divide(value, total))
 
 
 def greatest_per_key(

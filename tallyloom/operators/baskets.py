@@ -17,7 +17,6 @@ from tallyloom.operators.joins import Lookup, lookup_join
 from tallyloom.operators.ranking import top_k, top_per_group
 from tallyloom.sources.scratch import materialize
 
-WIDE_BASKET_ITEMS = 200
 _MASK_BITS = 63
 
 
@@ -30,7 +29,7 @@ class Baskets:
     wide: list[object]
 
     @classmethod
-    def of(cls, rows: DataFrame, basket: str, item: str, wide_from: int = WIDE_BASKET_ITEMS) -> Self:
+    def of(cls, rows: DataFrame, basket: str, item: str, wide_from: int = 200) -> Self:
         """The baskets in `rows`. Those with `wide_from` items or more count as wide."""
         items = materialize(rows.select(basket, item).toDF("basket", "item").distinct())
         sizes = items.groupBy("basket").count()
@@ -50,8 +49,8 @@ class Baskets:
         totals = rows.groupBy("item").agg(
             F.count("*").alias("baskets"), F.bit_or("bit").alias("mask")
         )
-        common = Lookup.of(totals.where(F.col("baskets") >= min_baskets))
-        ordinary = lookup_join(rows.where(F.col("bit") == 0), common, ["item"])
+        common = Lookup.of(totals.where(F.col("baskets") >= min_baskets), "item")
+        ordinary = lookup_join(rows.where(F.col("bit") == 0), common)
         return ordinary.select("basket", "item", "mask"), common
 
 
@@ -73,10 +72,8 @@ def top_partners(baskets: Baskets, k: int, min_shared: int) -> DataFrame:
         .where(F.col("shared") + len(baskets.wide) >= min_shared)
     )
 
-    described = lookup_join(materialize(counted), common, ["item"])
-    described = lookup_join(
-        described, common.renamed("other", "other_baskets", "other_mask"), ["other"]
-    )
+    others = common.renamed("other", "other_baskets", "other_mask")
+    described = lookup_join(materialize(counted), common, others)
     shared = F.col("shared")
     partners = described.withColumn("shared", shared + _wide_overlap()).where(shared >= min_shared)
     lift = shared.cast("double") * baskets.count / F.col("baskets") / F.col("other_baskets")
@@ -99,10 +96,10 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFram
         candidates = _extend(found)
         in_baskets = (F.count("*") + F.bit_count("mask")).alias("baskets")
         counts = candidates.groupBy("prefix", "item", "mask").agg(in_baskets)
-        frequent = Lookup.of(counts.where(F.col("baskets") >= min_baskets))
+        frequent = Lookup.of(counts.where(F.col("baskets") >= min_baskets), "prefix", "item")
         levels.append(frequent.rows.select(_whole_set().alias("items"), "baskets"))
         if size < max_size:
-            found = materialize(lookup_join(candidates, frequent, ["prefix", "item"], "left_semi"))
+            found = materialize(lookup_join(candidates, frequent, how="left_semi"))
     return reduce(DataFrame.unionByName, levels)
 
 

@@ -24,7 +24,7 @@ def shared_key_edges(rows: DataFrame, node: str, key: str) -> DataFrame:
     keyed = drop_missing(rows, key).select(key, node)
     ranges = keyed.groupBy(key).agg(F.min(node).alias("hub"), F.max(node).alias("last"))
     hubs = ranges.where(F.col("hub") != F.col("last")).drop("last")
-    return lookup_join(keyed, hubs, [key]).select(node, "hub")
+    return lookup_join(keyed, Lookup.of(hubs, key)).select(node, "hub")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,25 +37,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = _leaders(edges)
         passes.append(leaders)
-        edges = _simplify(_follow(_follow(edges, "left", leaders), "right", leaders))
+        edges = _simplify(_follow(edges, leaders, "left", "right"))
 
+    if not passes:
+        return edges.toDF("node", "component")
     # Going backwards, each step is only as large as the pass that it undoes.
-    components = passes.pop() if passes else Lookup(edges.toDF("node", "leader"), True)
+    components = passes.pop()
     for leaders in reversed(passes):
-        components = Lookup.of(_follow(leaders.rows, "leader", components))
+        components = Lookup.of(_follow(leaders.rows, components, "leader"), "node")
     return components.rows.toDF("node", "component")
 
 
 def with_group_totals(rows: DataFrame, node: str, edges: DataFrame, **totals: Column) -> DataFrame:
     """Give each row the `totals` of all rows whose `node` is connected with its own."""
-    components = connected_components(edges).withColumnRenamed("node", node)
-    grouped = materialize(
-        lookup_join(rows, components, [node], "left").withColumn(
-            "component", F.coalesce("component", node)
-        )
-    )
-    groups = grouped.groupBy("component").agg(*named(totals))
-    return lookup_join(grouped, groups, ["component"]).select(*rows.columns, *totals)
+    components = Lookup.of(connected_components(edges), "node")
+    grouped = materialize(_follow(rows.withColumn("group", F.col(node)), components, "group"))
+    groups = Lookup.of(grouped.groupBy("group").agg(*named(totals)), "group")
+    return lookup_join(grouped, groups).select(*rows.columns, *totals)
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -74,11 +72,12 @@ def _leaders(edges: DataFrame) -> Lookup:
         F.explode(F.array("left", "right")).alias("node"),
         F.least(ranked("left"), ranked("right")).alias("first"),
     )
-    step = Lookup.of(ends.groupBy("node").agg(F.min("first")["node"].alias("leader")))
-    return Lookup.of(_follow(_follow(step.rows, "leader", step), "leader", step))
+    step = Lookup.of(ends.groupBy("node").agg(F.min("first")["node"].alias("leader")), "node")
+    return Lookup.of(_follow(_follow(step.rows, step, "leader"), step, "leader"), "node")
 
 
-def _follow(rows: DataFrame, name: str, leaders: Lookup) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    joined = lookup_join(rows, leaders.renamed(name, "_next"), [name], "left")
-    return joined.withColumn(name, F.coalesce("_next", name)).select(*rows.columns)
+def _follow(rows: DataFrame, leaders: Lookup, *names: str) -> DataFrame:
+    """Replace the nodes in the named columns by their leaders, where they have one."""
+    joined = lookup_join(rows, *[leaders.renamed(name, f"_{name}") for name in names], how="left")
+    followed = joined.withColumns({name: F.coalesce(f"_{name}", name) for name in names})
+    return followed.select(*rows.columns)

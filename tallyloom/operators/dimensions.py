@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import lookup_join
+from tallyloom.operators.joins import Lookup, lookup_join
 
 
 @dataclass(frozen=True)
@@ -39,9 +39,8 @@ class Dimension:
         if collided.isEmpty():
             return facts.withColumn(self.key, self._hash()).drop(*self.attributes)
         member = F.struct(*self.attributes).alias("_member")
-        keyed = lookup_join(
-            facts.select("*", member), collided.select(member, self.key), ["_member"], "left"
-        )
+        exceptions = Lookup.of(collided.select(member, self.key), "_member")
+        keyed = lookup_join(facts.select("*", member), exceptions, how="left")
         keyed = keyed.withColumn(self.key, F.coalesce(self.key, self._hash()))
         return keyed.drop("_member", *self.attributes)
 

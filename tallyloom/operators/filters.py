@@ -1,19 +1,28 @@
 """Row filters."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.errors import InputError
+from tallyloom.functions.rowwise import all_present
 from tallyloom.functions.text import UNKNOWN, is_pattern, matches
 from tallyloom.operators.columns import column
 
 
 def drop_missing(rows: DataFrame, *names: str) -> DataFrame:
     """Keep rows in which none of the columns is null. Unlike `dropna`, this reaches the scan."""
-    return rows.where(reduce(operator.and_, [column(name).isNotNull() for name in names]))
+    return rows.where(all_present(map(column, names)))
+
+
+def drop_unparsed(rows: DataFrame, *names: str) -> DataFrame:
+    """Like `drop_missing`, for columns that are costly to compute, such as those parsed from text.
+
+    The optimizer would copy each column's expression into this filter and every later one, and so
+    parse a value up to three times. It cannot copy it past a generator, even of a single row.
+    """
+    for name in names:
+        rows = drop_missing(rows.withColumn(name, F.explode(F.array(column(name)))), name)
+    return rows
 
 
 def exclude_value(rows: DataFrame, name: str, value: str = UNKNOWN) -> DataFrame:

@@ -14,45 +14,86 @@ from tallyloom.sources.filesystem import Location
 from tallyloom.sources.parquet import store
 from tallyloom.sources.scratch import materialize, scratch_folder
 
+# Pieces of a hot key land in partitions by hash, so they are cut small enough to even out.
+_PIECES_PER_PARTITION = 4
+
 
 @dataclass(frozen=True)
 class Lookup:
-    """The side of a join that has few rows per key, stored and measured.
+    """The side of a join that has few rows for each value of the columns `on`, stored and measured.
 
     Lookups such as one row per SKU grow with the data, so whether one may be broadcast is
     decided from its stored size and never assumed.
     """
 
     rows: DataFrame
+    on: tuple[str, ...]
     fits_broadcast: bool
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Self:
+    def of(cls, rows: DataFrame, *on: str) -> Self:
         """Store the rows and compare their size with `spark.sql.autoBroadcastJoinThreshold`."""
         spark = rows.sparkSession
         folder = scratch_folder(spark)
         stored = store(rows, folder)
-        return cls(stored, Location(spark, folder).size() <= _broadcast_limit(spark))
+        return cls(stored, on, Location(spark, folder).size() <= _broadcast_limit(spark))
 
     def renamed(self, *names: str) -> Self:
         """The same stored rows under other column names."""
-        return replace(self, rows=self.rows.toDF(*names))
+        new_name = dict(zip(self.rows.columns, names, strict=True))
+        return replace(self, rows=self.rows.toDF(*names), on=tuple(map(new_name.get, self.on)))
 
 
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame | Lookup, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An `inner`, `left`, `left_semi` or `left_anti` join of skewed facts with a lookup.
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that would overfill a shuffle partition, and in how many ways to split each."""
+
+    on: Sequence[str]
+    splits: DataFrame
+
+    @classmethod
+    def of(cls, facts: DataFrame, on: Sequence[str]) -> Self:
+        """Count the facts per key, in one pass that shuffles nothing but hashes and counts."""
+        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces = partitions * _PIECES_PER_PARTITION
+        counts = facts.groupBy(F.xxhash64(*on).alias("_key")).count()
+        ways = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * pieces)
+        # A hot key outweighs a piece, so there are fewer than `pieces` of them to broadcast.
+        return cls(on, materialize(counts.select("_key", ways.alias("_ways")).where("_ways > 1")))
+
+    def split(self, facts: DataFrame) -> DataFrame:
+        """Add a `_salt` that deals out the rows of each hot key. Other keys get 0."""
+        # The partition id separates exact copies. A random number would too, but a retried task
+        # would then deal its rows differently and lose or double some.
+        row_hash = F.xxhash64(F.spark_partition_id(), *map(column, facts.columns))
+        return self._with_ways(facts).withColumn("_salt", F.pmod(row_hash, "_ways")).drop("_ways")
+
+    def repeat(self, other: DataFrame) -> DataFrame:
+        """Give the other side of the join one row for each `_salt` that its key can have."""
+        salts = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
+        return self._with_ways(other).withColumn("_salt", salts).drop("_ways")
+
+    def _with_ways(self, rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("_key", F.xxhash64(*self.on))
+        return keyed.join(F.broadcast(self.splits), "_key", "left").fillna(1, "_ways").drop("_key")
+
+
+def lookup_join(facts: DataFrame, *lookups: Lookup, how: str = "inner") -> DataFrame:
+    """An `inner`, `left`, `left_semi` or `left_anti` join of skewed facts with each lookup in turn.
 
     A small lookup is broadcast and the facts are not shuffled at all. A large one is joined by
     shuffle, with the hot keys salted.
     """
-    if isinstance(lookup, DataFrame):
-        lookup = Lookup.of(lookup)
-    if lookup.fits_broadcast:
-        return facts.join(F.broadcast(lookup.rows), list(on), how)
-    salted, copies = salt_hot_keys(facts, lookup.rows, on)
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    joined = facts
+    for lookup in lookups:
+        if lookup.fits_broadcast:
+            joined = joined.join(F.broadcast(lookup.rows), list(lookup.on), how)
+        elif (hot := HotKeys.of(facts, lookup.on)).splits.isEmpty():
+            joined = joined.join(lookup.rows, list(lookup.on), how)
+        else:
+            salted = hot.split(joined).join(hot.repeat(lookup.rows), [*lookup.on, "_salt"], how)
+            joined = salted.drop("_salt")
+    return joined
 
 
 def as_of_join(
@@ -61,16 +102,16 @@ def as_of_join(
     """Give each fact the columns of its key's latest version with `valid_from` <= `at`.
 
     `versions` has one row per key and `valid_from`. Facts without a version, a key or a time get
-    nulls. Both sides are sorted into one sequence per key and each version is carried forward,
-    so facts are never multiplied by versions as they are in a range join.
+    nulls. Both sides are sorted into one sequence per salted key and each version is carried
+    forward, so facts are never multiplied by versions as they are in a range join.
     """
-    payload = [name for name in versions.columns if name not in on]
-    salted, copies = salt_hot_keys(facts, drop_missing(versions, *on, valid_from), on)
-    timeline = salted.withColumn("_at", F.col(at)).unionByName(
-        copies.select(
-            *on, "_salt", F.col(valid_from).alias("_at"), F.struct(*payload).alias("_version")
-        ),
-        allowMissingColumns=True,
+    payload = F.struct(*[name for name in versions.columns if name not in on])
+    starts = drop_missing(versions, *on, valid_from).select(
+        *on, F.col(valid_from).alias("_at"), payload.alias("_version")
+    )
+    hot = HotKeys.of(facts, on)
+    timeline = hot.split(facts.withColumn("_at", F.col(at))).unionByName(
+        hot.repeat(starts), allowMissingColumns=True
     )
     is_fact = F.col("_version").isNull()
     so_far = (
@@ -91,34 +132,5 @@ def keep_top_keys(rows: DataFrame, key: str, value: str, k: int) -> DataFrame:
     return keyed.join(F.broadcast(top_keys(keyed, key, value, k)), key, "left_semi")
 
 
-def salt_hot_keys(
-    facts: DataFrame, other: DataFrame, on: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Add `_salt` to both sides so that no (key, salt) is much larger than a shuffle partition.
-
-    The facts of a hot key are dealt over as many salts as it needs, and its rows in `other` are
-    repeated once per salt. All other keys keep the single salt 0.
-    """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*on)
-    counts = facts.groupBy(key_hash.alias("_key")).count()
-    ways = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * partitions)
-    # A hot key outweighs an average partition, so there are fewer of them than partitions.
-    hot = materialize(counts.select("_key", ways.alias("_ways")).where(F.col("_ways") > 1))
-
-    def with_ways(rows: DataFrame) -> DataFrame:
-        keyed = rows.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
-        return keyed.fillna({"_ways": 1}).drop("_key")
-
-    # The partition id separates exact copies. A random number would too, but a retried task
-    # would then deal its rows differently and lose or double some.
-    row_hash = F.xxhash64(F.spark_partition_id(), *map(column, facts.columns))
-    salted = with_ways(facts).withColumn("_salt", F.pmod(row_hash, "_ways"))
-    copies = with_ways(other).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
-    )
-    return salted.drop("_ways"), copies.drop("_ways")
-
-
 def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

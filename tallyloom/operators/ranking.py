@@ -1,4 +1,4 @@
-"""Top-k, running totals and medians that never sort a whole table or group in one task."""
+"""Sorts, top-k, running totals and medians that never hand a whole table or group to one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -10,6 +10,15 @@ from tallyloom.operators.columns import named
 from tallyloom.sources.scratch import materialize
 
 
+def sort_rows(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Sort a whole table in which very many rows may tie.
+
+    A plain `orderBy` sends all equal rows to one task. Breaking ties by the partition that a row
+    comes from lets the range partitioner cut through them.
+    """
+    return rows.withColumn("_tie", F.spark_partition_id()).orderBy(*order, "_tie").drop("_tie")
+
+
 def first_n(rows: DataFrame, order: Sequence[str | Column], n: int) -> DataFrame:
     """The first `n` rows in the given order. Each task keeps only its own first `n`."""
     return rows.orderBy(*order).limit(n)

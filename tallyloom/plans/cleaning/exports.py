@@ -10,7 +10,7 @@ from tallyloom.functions.dates import has_date_shape, parse_date
 from tallyloom.functions.numbers import parse_amount, parse_quantity, strip_thousands
 from tallyloom.functions.text import fill_blank, null_if_empty
 from tallyloom.operators.columns import named
-from tallyloom.operators.filters import drop_missing
+from tallyloom.operators.filters import drop_unparsed
 from tallyloom.plans.cleaning.rules import Rule, apply_rules
 from tallyloom.sources.parquet import read_feed, store
 from tallyloom.sources.scratch import output_folder
@@ -36,7 +36,7 @@ def clean_international_sales(raw: DataFrame, keep: Sequence[str] = ()) -> DataF
     in front.
     """
     lines = raw.where(has_date_shape(F.col("sale_date")))
-    return drop_missing(lines.select(*keep, *named(apply_rules(EXPORT_RULES))), "gross_amount")
+    return drop_unparsed(lines.select(*keep, *named(apply_rules(EXPORT_RULES))), "gross_amount")
 
 
 def recover_shifted_exports(raw: DataFrame) -> DataFrame:

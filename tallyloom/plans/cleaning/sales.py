@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tallyloom.feeds import DOMESTIC_SALES
 from tallyloom.functions.dates import month_label, parse_date
 from tallyloom.functions.numbers import parse_amount, parse_bool, parse_quantity
+from tallyloom.functions.rowwise import all_present
 from tallyloom.functions.text import UNKNOWN, fill_blank, is_blank, null_if_empty
 from tallyloom.operators.columns import named
+from tallyloom.operators.filters import drop_unparsed
 from tallyloom.plans.cleaning.rules import Rule, apply_rules
 from tallyloom.sources.parquet import read_feed, store
 from tallyloom.sources.scratch import output_folder
@@ -28,14 +30,17 @@ SALES_RULES = {
     "currency": Rule("currency", null_if_empty),
 }
 
+# A row counts in the reports only if these columns could be read.
+REQUIRED_VALUES = ("amount", "qty")
+
 
 def parse_sales(
     raw: DataFrame, keep: Sequence[str | Column] = (), courier_from_style: bool = False
 ) -> DataFrame:
     """Type every row and add its `month`. `keep` names raw columns to put in front.
 
-    `courier_from_style` gives the layout of older extracts, in which `courier_status` holds the
-    style whenever the line has a courier status.
+    `courier_from_style` is for consumers that expect `courier_status` to hold the style whenever
+    the line has a courier status.
     """
     columns = apply_rules(SALES_RULES)
     if courier_from_style:
@@ -48,14 +53,14 @@ def parse_sales(
 
 def is_reportable() -> Column:
     """Whether a row of `parse_sales` counts in the reports."""
-    return F.col("amount").isNotNull() & F.col("qty").isNotNull()
+    return all_present(REQUIRED_VALUES)
 
 
 def clean_sales(
     raw: DataFrame, keep: Sequence[str | Column] = (), courier_from_style: bool = False
 ) -> DataFrame:
     """The reportable rows of `parse_sales`. Repeats, undated rows and all statuses stay."""
-    return parse_sales(raw, keep, courier_from_style).where(is_reportable())
+    return drop_unparsed(parse_sales(raw, keep, courier_from_style), *REQUIRED_VALUES)
 
 
 def read_sales(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import date_literal, month_number, month_start
+from tallyloom.functions.numbers import MONEY_TOTAL
 from tallyloom.operators.aggregates import sum_and_count_by, sum_by
 from tallyloom.operators.columns import as_doubles
-from tallyloom.operators.filters import drop_missing
+from tallyloom.operators.filters import drop_missing, drop_unparsed
 from tallyloom.operators.ranking import running_totals
 from tallyloom.plans.cleaning.exports import read_exports
 from tallyloom.sources.scratch import materialize
@@ -20,7 +21,7 @@ SCORE_LEVELS = 5
 def customer_activity(exports: DataFrame, as_of: date = SCORING_DAY) -> DataFrame:
     """Each named customer's `recency_days`, `purchase_days` and exact `revenue` before a day."""
     day = date_literal(as_of)
-    purchases = drop_missing(exports, "customer").where(F.col("date") < day)
+    purchases = _purchases(exports).where(F.col("date") < day)
     return purchases.groupBy("customer").agg(
         F.datediff(day, F.max("date")).alias("recency_days"),
         F.count_distinct("date").alias("purchase_days"),
@@ -46,9 +47,8 @@ def export_customer_rfm(exports: DataFrame, as_of: date = SCORING_DAY) -> DataFr
 def export_cohort_retention(exports: DataFrame) -> DataFrame:
     """Per month of first purchase and months since, who still buys and for how much."""
     month = month_start(F.col("date")).alias("month")
-    active = sum_by(
-        drop_missing(exports, "customer", "date"), ["customer", month], "gross_amount", "revenue"
-    ).withColumn("cohort", F.min("month").over(Window.partitionBy("customer")))
+    monthly = sum_by(_purchases(exports), ["customer", month], "gross_amount", "revenue")
+    active = monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("customer")))
     age = (month_number(F.col("month")) - month_number(F.col("cohort"))).alias("months_since")
     cells = sum_and_count_by(active, ["cohort", age], "revenue", "revenue", "active_customers")
     # Every member buys in the cohort's first month, so no later month has more.
@@ -62,10 +62,14 @@ def export_cohort_retention(exports: DataFrame) -> DataFrame:
     )
 
 
+def _purchases(exports: DataFrame) -> DataFrame:
+    return drop_unparsed(drop_missing(exports, "customer"), "date")
+
+
 def _scores(customers: DataFrame, merits: dict[str, Column]) -> dict[str, Column]:
     """An expression per score, from the lowest merit that earns each level: 15 values in all."""
     cells = [
-        F.struct(F.lit(name).alias("name"), merit.cast("decimal(38,4)").alias("merit"))
+        F.struct(F.lit(name).alias("name"), merit.cast(MONEY_TOTAL).alias("merit"))
         for name, merit in merits.items()
     ]
     histogram = customers.select(F.inline(F.array(*cells))).groupBy("name", "merit").count()

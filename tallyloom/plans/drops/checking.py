@@ -31,12 +31,12 @@ REQUIRED_NAMES = {
 OK = "ok"
 
 
-def file_verdicts(drops: DataFrame, judged: DataFrame | None = None) -> DataFrame:
+def file_verdicts(drops: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Each file's `verdict`, `missing_columns` and content `digest` in place of its text.
 
     The verdict is the first of `unknown_feed`, `empty`, `name_clash`, `missing_column`, `resent`
     and `ok` that applies. A file is resent if its feed and text were delivered before, or are
-    among the `judged` files of earlier runs.
+    among the `known` files of earlier runs.
     """
     required = F.create_map(*map(F.lit, chain.from_iterable(REQUIRED_NAMES.items())))
     names = F.filter(F.coalesce("names", F.array()), lambda name: name != "")
@@ -57,8 +57,8 @@ def file_verdicts(drops: DataFrame, judged: DataFrame | None = None) -> DataFram
     # Joining back by file rather than by digest keeps a text sent countless times from skewing it.
     first_file = F.min(F.struct("delivered_at", "file_id"))["file_id"]
     originals = files.groupBy("feed", "digest").agg(first_file.alias("file_id"))
-    if judged is not None:
-        originals = originals.join(judged.where(_is_ok()), ["feed", "digest"], "left_anti")
+    if known is not None:
+        originals = originals.join(known.where(_is_ok()), ["feed", "digest"], "left_anti")
     originals = originals.select("file_id", F.lit(True).alias("is_original"))
 
     verdict = first_that_applies(

@@ -8,6 +8,7 @@ from tallyloom.functions.csv_text import header_or_position, split_fields
 from tallyloom.functions.numbers import is_integer, is_number
 from tallyloom.functions.rowwise import first_that_applies
 from tallyloom.functions.text import null_if_missing
+from tallyloom.operators.filters import drop_unparsed
 from tallyloom.plans.drops.reading import data_lines, split_files
 from tallyloom.sources.parquet import read_feed
 
@@ -32,7 +33,7 @@ def infer_csv_types(drops: DataFrame, sample_rows: int = 100) -> DataFrame:
             F.bit_or("kind").alias("in_full"),
         )
     )
-    columns = split_files(drops).select(
+    columns = drop_unparsed(split_files(drops), "header").select(
         "file_id", F.posexplode("header").alias("column_no", "heading")
     )
     return columns.join(kinds, ["file_id", "column_no"], "left").select(

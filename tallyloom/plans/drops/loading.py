@@ -32,16 +32,16 @@ class SalesDrops:
         self.ledger = VersionedTable(spark, f"{root}/ledger")
 
     def load(self, drops: DataFrame) -> None:
-        """Judge the sales files that the ledger does not know yet, and append the accepted."""
+        """Check the sales files that the ledger does not know yet, and append the accepted."""
         loads = self.ledger.batches()
-        files, judged = _files_of(drops, "sales"), None
+        files, known = _files_of(drops, "sales"), None
         if loads:
-            judged = self.ledger.read()
-            files = files.join(judged, "file_id", "left_anti")
+            known = self.ledger.read()
+            files = files.join(known, "file_id", "left_anti")
             if files.isEmpty():
                 return
         load = f"load-{len(loads)}"
-        verdicts = materialize(file_verdicts(files, judged))
+        verdicts = materialize(file_verdicts(files, known))
         accepted = _set_refused_aside(drops, verdicts, f"{self.root}/refused/{load}")
         raw = feed_rows(accepted, DOMESTIC_SALES, sources_of(WAREHOUSE_RULES))
         store(clean_warehouse_sales(raw, keep=_POSITION), f"{self.root}/rows/{load}")

@@ -17,7 +17,7 @@ from tallyloom.feeds import DOMESTIC_SALES
 from tallyloom.functions.dates import date_literal
 from tallyloom.functions.text import label_key, null_if_missing
 from tallyloom.operators.columns import named
-from tallyloom.operators.filters import drop_missing
+from tallyloom.operators.filters import drop_unparsed
 from tallyloom.plans.cleaning.versions import dedupe_sales
 from tallyloom.plans.cleaning.warehouse import clean_warehouse_sales
 from tallyloom.sources.parquet import read_feed
@@ -34,7 +34,7 @@ def labelled_lines(raw_sales: DataFrame) -> DataFrame:
         "promoted": null_if_missing(F.col("promotion_ids")).isNotNull(),
     }
     lines = clean_warehouse_sales(dedupe_sales(raw_sales), keep=["line_id", *named(extra)])
-    return drop_missing(lines, "date").select(
+    return drop_unparsed(lines, "date").select(
         "line_id",
         F.col("date").cast("date"),
         label_key(F.col("status")).eqNullSafe("CANCELLED").alias("cancelled"),

@@ -1,4 +1,4 @@
-"""Forecast daily order lines per garment category: a recent weekly level times a weekday profile."""
+"""Forecast daily order lines per category: a recent weekly level times a weekday profile."""
 
 from datetime import date, timedelta
 
@@ -9,7 +9,7 @@ from tallyloom.feeds import DOMESTIC_SALES
 from tallyloom.functions.dates import date_literal
 from tallyloom.functions.text import ascii_upper
 from tallyloom.operators.aggregates import sum_by
-from tallyloom.operators.filters import drop_missing
+from tallyloom.operators.filters import drop_unparsed
 from tallyloom.plans.cleaning.versions import dedupe_sales
 from tallyloom.plans.cleaning.warehouse import clean_warehouse_sales
 from tallyloom.sources.parquet import read_feed
@@ -24,7 +24,7 @@ PROFILE_PRIOR_LINES = 5_000
 def daily_demand(raw_sales: DataFrame) -> DataFrame:
     """Distinct order `lines` per upper-cased category and date, whatever their status."""
     lines = clean_warehouse_sales(dedupe_sales(raw_sales, through="category"))
-    as_written = drop_missing(lines, "category", "date").groupBy("category", "date").count()
+    as_written = drop_unparsed(lines, "category", "date").groupBy("category", "date").count()
     keys = [ascii_upper(F.col("category")).alias("category"), F.col("date").cast("date")]
     return sum_by(as_written, keys, "count", "lines").toDF("category", "date", "lines")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import MONEY
-from tallyloom.operators.filters import drop_missing, exclude_value
+from tallyloom.operators.filters import drop_unparsed, exclude_value
 from tallyloom.plans.cleaning.sales import read_sales
 
 # Smaller slopes are rounding noise and are reported as 0.
@@ -13,7 +13,7 @@ NEGLIGIBLE_SLOPE = 1e-6
 
 def weekly_demand(sales: DataFrame) -> DataFrame:
     """Per known style and week (Monday to Sunday) with sales: `units` and their mean `price`."""
-    sold = drop_missing(exclude_value(sales, "style"), "date").where(
+    sold = drop_unparsed(exclude_value(sales, "style"), "date").where(
         (F.col("qty") > 0) & (F.col("amount") > 0)
     )
     weeks = sold.groupBy("style", F.trunc("date", "week").alias("week")).agg(

@@ -31,29 +31,21 @@ def impute_missing_amounts(raw_sales: DataFrame, held_out_month: str | None = No
     wanted = lines.where(F.col("is_missing") | F.col("held_out"))
 
     def prices_by(level: str) -> Lookup:
-        return Lookup.of(_medians(known, [level], F.col("log_price"), level))
-
-    levels = ("sku", "style", "category")
-    prices = dict(zip(levels, map_concurrently(lines.sparkSession, prices_by, levels), strict=True))
-
-    def with_usual_price(rows: DataFrame) -> DataFrame:
-        for level, lookup in prices.items():
-            rows = lookup_join(rows, lookup, [level], "left")
-        usual = F.coalesce(_if_trusted("sku"), "style_median", "sku_median", "category_median")
-        return rows.withColumn("usual", usual)
+        return _medians(known, "log_price", level, [level])
 
+    prices = map_concurrently(lines.sparkSession, prices_by, ("sku", "style", "category"))
+    usual = F.coalesce(_if_trusted("sku"), "style_median", "sku_median", "category_median")
+    deviation = (F.col("log_price") - usual).alias("deviation")
     deviations = materialize(
-        with_usual_price(known).select(
-            "date", "promoted", (F.col("log_price") - F.col("usual")).alias("deviation")
-        )
+        lookup_join(known, *prices, how="left").select("date", "promoted", deviation)
+    )
+    discounts = (
+        _medians(deviations, "deviation", "day", ["date", "promoted"]),
+        _medians(deviations, "deviation", "offer", ["promoted"]),
     )
-    estimates = with_usual_price(wanted)
-    for name, keys in {"day": ["date", "promoted"], "offer": ["promoted"]}.items():
-        discounts = _medians(deviations, keys, F.col("deviation"), name)
-        estimates = lookup_join(estimates, discounts, keys, "left")
 
-    overall = known.agg(_median(F.col("log_price"))).scalar()
-    log_price = F.coalesce("usual", overall, F.lit(0.0))
+    estimates = lookup_join(wanted, *prices, *discounts, how="left")
+    log_price = F.coalesce(usual, known.agg(_median("log_price")).scalar(), F.lit(0.0))
     discount = F.coalesce(_if_trusted("day"), "offer_median", F.lit(0.0))
     amount = F.col("qty") * F.exp(log_price + discount)
     return estimates.select("line_id", "held_out", amount.alias("estimated_amount"))
@@ -82,15 +74,16 @@ def _lines(raw_sales: DataFrame, held_out_month: str | None) -> DataFrame:
     )
 
 
-def _median(log_value: Column) -> Column:
+def _median(log_value: str) -> Column:
     # In steps of 0.1%, even the largest group has few distinct values for the median to keep.
-    return F.median(F.rint(log_value * 1000)) / 1000
+    return F.median(F.rint(F.col(log_value) * 1000)) / 1000
 
 
-def _medians(rows: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        _median(value).alias(f"{name}_median"), F.count(value).alias(f"{name}_lines")
+def _medians(rows: DataFrame, log_value: str, name: str, keys: list[str]) -> Lookup:
+    medians = rows.groupBy(*keys).agg(
+        _median(log_value).alias(f"{name}_median"), F.count(log_value).alias(f"{name}_lines")
     )
+    return Lookup.of(medians, *keys)
 
 
 def _if_trusted(name: str) -> Column:

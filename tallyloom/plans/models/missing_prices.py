@@ -6,10 +6,11 @@ eight equations in the eight channel levels, whose coefficients are sums over SK
 exact and takes one aggregation, however many SKUs there are.
 """
 
+from collections.abc import Iterable
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.feeds import CHANNELS
@@ -64,12 +65,9 @@ def _fit_channels(skus: DataFrame) -> tuple[dict[str, float], dict[str, list[str
     counts = [F.col(f"count_{name}").cast("double") for name in names]
     pairs = list(combinations_with_replacement(range(len(names)), 2))
     mean_log = F.col("log_sum") / F.col("count")
-    sums = {
-        "overlaps": [counts[i] * counts[j] / F.col("count") for i, j in pairs],
-        "excesses": [F.col(f"log_sum_{name}") - counts[i] * mean_log for i, name in enumerate(names)],
-    }
     overlaps, excesses = skus.agg(
-        *[F.array(*[F.zeroifnull(F.sum(term)) for term in terms]) for terms in sums.values()]
+        _sums(counts[i] * counts[j] / F.col("count") for i, j in pairs),
+        _sums(F.col(f"log_sum_{name}") - counts[i] * mean_log for i, name in enumerate(names)),
     ).first()
 
     overlap = np.zeros((len(names), len(names)))
@@ -86,6 +84,10 @@ def _fit_channels(skus: DataFrame) -> tuple[dict[str, float], dict[str, list[str
     return dict(zip(names, levels.tolist(), strict=True)), connected
 
 
+def _sums(terms: Iterable[Column]) -> Column:
+    return F.array(*[F.zeroifnull(F.sum(term)) for term in terms])
+
+
 def run_fill_missing_channel_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a price for each channel that a SKU is not priced on."""
     return fill_missing_channel_prices(read_pricing(spark, data_dir))

@@ -105,7 +105,7 @@ def _with_paid_ratio(skus: DataFrame, sales: DataFrame, revisions: DataFrame) ->
 def _with_elasticity(skus: DataFrame, sales: DataFrame) -> DataFrame:
     """Add the `elasticity` of each SKU's style. Demand is never taken to rise with price."""
     log_units, log_price = F.ln("units"), F.ln("price")
-    evidence = Lookup.of(
+    sums = (
         weekly_demand(sales)
         .groupBy("style")
         .agg(
@@ -113,8 +113,9 @@ def _with_elasticity(skus: DataFrame, sales: DataFrame) -> DataFrame:
             F.regr_sxx(log_units, log_price).alias("variation"),
         )
     )
+    evidence = Lookup.of(sums, "style")
     slope = _shrunk(evidence.rows, "covariation", "variation", PRIOR_PRICE_VARIATION, default=-1.0)
-    with_evidence = lookup_join(skus, evidence, ["style"], "left")
+    with_evidence = lookup_join(skus, evidence, how="left")
     return with_evidence.withColumn("elasticity", F.least(slope, F.lit(0.0)))
 
 

@@ -34,18 +34,16 @@ def recommend_export_styles(exports: DataFrame, before: date, k: int = 10) -> Da
     Where related styles run out, the most widely bought ones fill the list.
     """
     bought = materialize(_first_purchases(exports, before))
-    buyers = bought.groupBy("style").agg(F.count("*").alias("buyers"))
-    styles = Lookup.of(number_rows(buyers, [F.desc("buyers"), "style"], "rank"))
-
-    related = lookup_join(bought, _related_styles(bought, styles), ["style"]).select(
+    styles = Lookup.of(bought.groupBy("style").agg(F.count("*").alias("buyers")), "style")
+    related = lookup_join(bought, _related_styles(bought, styles)).select(
         "customer", F.col("other").alias("style"), "affinity"
     )
+
     # Of the n + k most popular styles, at least k are new to a customer who has bought n.
     turn = F.col("turn")
     ranks = F.sequence(F.when(turn == 1, 1).otherwise(turn + k), turn + k)
-    popular = lookup_join(
-        bought.select("customer", F.explode(ranks).alias("rank")), styles, ["rank"]
-    ).drop("buyers")
+    ranking = Lookup.of(number_rows(styles.rows, [F.desc("buyers"), "style"], "rank"), "rank")
+    popular = lookup_join(bought.select("customer", F.explode(ranks).alias("rank")), ranking)
 
     candidates = (
         related.unionByName(popular, allowMissingColumns=True)
@@ -71,7 +69,7 @@ def _first_purchases(exports: DataFrame, before: date) -> DataFrame:
     return number_rows(firsts, ["date", "style"], "turn", within=["customer"]).drop("date")
 
 
-def _related_styles(bought: DataFrame, styles: Lookup) -> DataFrame:
+def _related_styles(bought: DataFrame, styles: Lookup) -> Lookup:
     """Each `style` with its closest `other` styles and their `affinity`."""
     turn = F.col("turn")
     nearby = bought.withColumn(
@@ -83,13 +81,12 @@ def _related_styles(bought: DataFrame, styles: Lookup) -> DataFrame:
         .groupBy("style", "other")
         .count()
     )
-    pairs = lookup_join(materialize(pairs), styles, ["style"])
-    pairs = lookup_join(pairs, styles.renamed("other", "other_buyers", "other_rank"), ["other"])
+    pairs = lookup_join(materialize(pairs), styles, styles.renamed("other", "other_buyers"))
     expected = (F.col("buyers") + PRIOR_BUYERS) * F.pow("other_buyers", POPULARITY_DISCOUNT)
     # As decimals, affinities add up to the same score in any order.
     scored = pairs.withColumn("affinity", (F.col("count") / expected).cast("decimal(8,7)"))
     closest = top_per_group(scored, ["style"], [F.desc("affinity"), "other"], RELATED_STYLES)
-    return closest.select("style", "other", "affinity")
+    return Lookup.of(closest.select("style", "other", "affinity"), "style")
 
 
 def run_recommend_export_styles(

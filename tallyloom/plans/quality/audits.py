@@ -11,12 +11,13 @@ from tallyloom.functions.text import plain_sku
 from tallyloom.operators.aggregates import sum_and_count_by
 from tallyloom.operators.columns import as_doubles
 from tallyloom.operators.filters import drop_missing, exclude_value
-from tallyloom.operators.joins import lookup_join
+from tallyloom.operators.joins import Lookup, lookup_join
 from tallyloom.operators.ranking import lower_median
 from tallyloom.plans.cleaning.exports import EXPORT_RULES, read_exports
 from tallyloom.plans.cleaning.markets import read_market_sales
 from tallyloom.plans.cleaning.prices import read_pricing
 from tallyloom.plans.cleaning.sales import read_sales
+from tallyloom.sources.scratch import materialize
 
 
 def audit_export_rows(exports: DataFrame, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
@@ -59,7 +60,7 @@ def amount_outliers(sales: DataFrame, factor: int = 5, min_rows: int = 5) -> Dat
     )
     median = F.col("median_price")
     return (
-        lookup_join(lines, medians, ["sku"])
+        lookup_join(lines, Lookup.of(medians, "sku"))
         .where((price > median * factor) | (price * factor < median))
         .select("line_id", "sku", "unit_price", "median_price")
     )
@@ -73,8 +74,9 @@ def match_unlisted_skus(market_sales: DataFrame, pricing: DataFrame) -> DataFram
     listed = pricing.select("sku").distinct()
     plain = plain_sku(F.col("sku")).alias("plain")
     unlisted = sold.join(listed, "sku", "left_anti").select("*", plain)
-    lookalikes = pricing.groupBy(plain).agg(F.min("sku").alias("listed_sku"))
-    matched = lookup_join(unlisted, exclude_value(lookalikes, "plain", ""), ["plain"], "left")
+    plain_forms = pricing.groupBy(plain).agg(F.min("sku").alias("listed_sku"))
+    lookalikes = Lookup.of(exclude_value(plain_forms, "plain", ""), "plain")
+    matched = lookup_join(materialize(unlisted), lookalikes, how="left")
     return as_doubles(matched.select("sku", "sale_rows", "revenue", "listed_sku"), "revenue")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import month_start, utc_date
-from tallyloom.operators.filters import drop_missing
+from tallyloom.operators.filters import drop_unparsed
 from tallyloom.plans.cleaning.sales import read_sales
 
 
@@ -22,7 +22,7 @@ def late_arrival_profile(sales: DataFrame, waits: Sequence[int] = (1, 7, 30)) ->
         for days in waits
     ]
     return (
-        drop_missing(sales, "date")
+        drop_unparsed(sales, "date")
         .select(month_start(F.col("date")).alias("month"), wait.alias("wait"))
         .groupBy("month")
         .agg(

@@ -1,4 +1,4 @@
--- Holds for tables that are not empty.
+-- Holds for tables that have rows; the job also lists the columns of an empty one.
 -- uses: typed_order_lines, typed_ledger_lines
 WITH cells AS (
     SELECT

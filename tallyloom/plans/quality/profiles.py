@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.feeds import DOMESTIC_SALES, EXPORT_SALES, PRICE_LIST
 from tallyloom.functions.numbers import parse_digits
 from tallyloom.functions.text import is_blank, null_if_empty
-from tallyloom.operators.aggregates import null_profile
+from tallyloom.operators.aggregates import count_nulls, null_profile
 from tallyloom.operators.columns import convert_columns
 from tallyloom.plans.cleaning.exports import EXPORT_RULES, clean_international_sales
 from tallyloom.plans.cleaning.prices import PRICE_INTS
@@ -34,25 +34,42 @@ def null_counts(rows: DataFrame, dataset: str) -> DataFrame:
     )
 
 
-def null_profiles(
-    raw_sales: DataFrame,
-    raw_exports: DataFrame,
-    raw_prices: DataFrame,
-    sales: DataFrame,
-    exports: DataFrame,
-) -> DataFrame:
-    """`null_counts` of the three raw tables and of the two cleaned sales tables."""
+def null_profiles(sales: DataFrame, exports: DataFrame, prices: DataFrame) -> DataFrame:
+    """`null_counts` of the three raw tables and of the two sales tables once they are cleaned."""
     datasets = {
-        "domestic_sales": raw_sales,
-        "export_sales": raw_exports,
-        "price_list": raw_prices,
-        "clean_sales": sales,
-        "clean_international_sales": exports,
+        DOMESTIC_SALES.name: sales,
+        EXPORT_SALES.name: exports,
+        PRICE_LIST.name: prices,
+        "clean_sales": clean_sales(sales),
+        "clean_international_sales": clean_international_sales(exports),
     }
     counts = [null_counts(rows, dataset) for dataset, rows in datasets.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
+class NullCounter:
+    """Counts nulls as rows pass by on their way to storage, which spares a scan of their own."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._observations: dict[str, Observation] = {}
+
+    def watch(self, rows: DataFrame, dataset: str) -> DataFrame:
+        """The same rows. Their nulls are counted when they are first written."""
+        self._observations[dataset] = Observation()
+        return rows.observe(self._observations[dataset], *count_nulls(rows))
+
+    def counts(self) -> DataFrame:
+        """Rows like those of `null_counts`. Waits until all watched datasets have been written."""
+        counts = [
+            F.struct(F.lit(dataset), F.lit(name), F.lit(count).cast("bigint"))
+            for dataset, observation in self._observations.items()
+            for name, count in observation.get.items()
+        ]
+        rows = self._spark.range(1, numPartitions=1).select(F.inline(F.array(*counts)))
+        return rows.toDF("dataset", "column_name", "null_count")
+
+
 def parse_failure_profile(raw: DataFrame, rules: Sequence[Rule], source_table: str) -> DataFrame:
     """Per rule, the rows that are missing, parse and fail, and the most common failing text.
 
@@ -94,9 +111,7 @@ def run_null_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = read_feed(spark, data_dir, DOMESTIC_SALES)
     exports = read_feed(spark, data_dir, EXPORT_SALES)
     prices = read_feed(spark, data_dir, PRICE_LIST)
-    return null_profiles(
-        sales, exports, prices, clean_sales(sales), clean_international_sales(exports)
-    )
+    return null_profiles(sales, exports, prices)
 
 
 def run_parse_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,8 +49,8 @@ def _rejection(rule: Rule, if_missing: str, if_invalid: str) -> Column:
 
 
 def _rejected(raw: DataFrame, rejections: Sequence[Column]) -> DataFrame:
-    judged = raw.withColumn("_rejection", F.coalesce(*rejections))
-    return judged.where(F.isnotnull("_rejection")).select("*", "_rejection.*").drop("_rejection")
+    marked = raw.withColumn("_rejection", F.coalesce(*rejections))
+    return marked.where(F.isnotnull("_rejection")).select("*", "_rejection.*").drop("_rejection")
 
 
 def run_quarantine_rejected_rows(

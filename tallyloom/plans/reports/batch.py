@@ -12,13 +12,12 @@ from tallyloom.plans.cleaning.exports import EXPORT_RULES, clean_international_s
 from tallyloom.plans.cleaning.prices import PRICE_KEYS, clean_pricing
 from tallyloom.plans.cleaning.rules import sources_of
 from tallyloom.plans.cleaning.sales import SALES_RULES, clean_sales
-from tallyloom.plans.quality.profiles import null_profiles
+from tallyloom.plans.quality.profiles import NullCounter
 from tallyloom.plans.reports import domestic, exports, prices
 from tallyloom.session import map_concurrently
 from tallyloom.sources.csv import read_feed_csv
 from tallyloom.sources.parquet import store
 from tallyloom.sources.reports import write_report
-from tallyloom.sources.scratch import materialize
 from tallyloom.sources.views import register_views
 
 
@@ -28,6 +27,7 @@ class _Input:
     feed: Feed
     required: list[str]
     clean: Callable[[DataFrame], DataFrame]
+    drops_rows: bool = True
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ _INPUTS = (
     _Input(
         "international_sales", EXPORT_SALES, sources_of(EXPORT_RULES), clean_international_sales
     ),
-    _Input("pricing", PRICE_LIST, [*PRICE_KEYS, *CHANNELS], clean_pricing),
+    _Input("pricing", PRICE_LIST, [*PRICE_KEYS, *CHANNELS], clean_pricing, drops_rows=False),
 )
 
 _REPORTS = (
@@ -68,22 +68,25 @@ def run_reports(
 
     Under `output_root` it replaces one folder per report, `cleaned/<table>` and `null_profiles`.
     The cleaned tables stay available as the views `sales`, `international_sales` and `pricing`.
-    All three headers are checked before anything is written, and each file is parsed once.
+    All three headers are checked before anything is written. Each file is parsed once: its nulls
+    are counted while it is being cleaned, and the reports read the cleaned Parquet.
     """
 
     def read(source: _Input, path: str) -> DataFrame:
         return read_feed_csv(spark, path, source.feed, source.required, multiline)
 
-    def clean(source: _Input, rows: DataFrame) -> tuple[str, DataFrame]:
-        return source.table, store(source.clean(rows), f"{output_root}/cleaned/{source.table}")
+    nulls = NullCounter(spark)
+
+    def clean(source: _Input, raw: DataFrame) -> tuple[str, DataFrame]:
+        rows = source.clean(nulls.watch(raw, source.feed.name))
+        if source.drops_rows:
+            rows = nulls.watch(rows, f"clean_{source.table}")
+        return source.table, store(rows, f"{output_root}/cleaned/{source.table}")
 
     checked = map_concurrently(spark, read, _INPUTS, (sales_csv, exports_csv, pricing_csv))
-    raw = map_concurrently(spark, materialize, checked)
-    tables = dict(map_concurrently(spark, clean, _INPUTS, raw))
+    tables = dict(map_concurrently(spark, clean, _INPUTS, checked))
     register_views(**tables)
-
-    profiles = null_profiles(*raw, tables["sales"], tables["international_sales"])
-    store(profiles, f"{output_root}/null_profiles")
+    store(nulls.counts(), f"{output_root}/null_profiles")
 
     def publish(report: _Report) -> DataFrame:
         name = report.build.__name__

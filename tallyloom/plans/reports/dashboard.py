@@ -5,7 +5,9 @@ The `run_*` entry points first refresh the report that they read.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.functions.numbers import MONEY_TOTAL
 from tallyloom.operators.aggregates import reaggregate, share_of_total
+from tallyloom.operators.columns import as_doubles
 from tallyloom.operators.filters import search
 from tallyloom.plans.reports import domestic, exports, prices
 from tallyloom.sources.reports import read_report
@@ -18,7 +20,9 @@ TUNICS_AND_DRESSES = "^(tn|dr)[0-9]+"
 def fulfilment_share(spark: SparkSession, root: str) -> DataFrame:
     """Each fulfilment type's fraction of all revenue."""
     report = read_report(spark, root, "sales_by_fulfilment")
-    return share_of_total(report.select("fulfilment", "revenue"), "revenue")
+    # Summed as doubles, revenues that cancel out would leave a tiny total instead of none.
+    exact = report.select("fulfilment", report["revenue"].cast(MONEY_TOTAL))
+    return as_doubles(share_of_total(exact, "revenue"), "revenue")
 
 
 def customer_totals(

@@ -18,8 +18,8 @@ def monthly_sales_by_customer(exports: DataFrame, n: int = 10) -> DataFrame:
 
 def monthly_sales_by_top_customers(exports: DataFrame, k: int = 10) -> DataFrame:
     """Revenue in every month of the `k` named customers who spend most."""
-    months = keep_top_keys(_monthly_revenue(exports), "customer", "revenue", k)
-    return as_doubles(months.select("month", "customer", "revenue"), "revenue")
+    best = keep_top_keys(exports, "customer", "gross_amount", k)
+    return as_doubles(_monthly_revenue(best), "revenue")
 
 
 def top_intl_product_sku_by_amount(exports: DataFrame, k: int = 10) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.feeds import CHANNELS
 from tallyloom.functions.rowwise import row_argmax, row_argmin, row_count, row_spread, row_sum
+from tallyloom.operators.ranking import sort_rows
 from tallyloom.plans.cleaning.prices import read_pricing
 from tallyloom.sources.reports import write_report
 
@@ -20,7 +21,7 @@ def spread_columns() -> list[Column]:
 
 def pricing_across_platforms(pricing: DataFrame) -> DataFrame:
     """Each row's channel prices side by side, by SKU descending."""
-    return pricing.select("sku", *CHANNELS).orderBy(F.desc("sku"))
+    return sort_rows(pricing.select("sku", *CHANNELS), F.desc("sku"))
 
 
 def price_spreads(pricing: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def price_spreads(pricing: DataFrame) -> DataFrame:
 
 def max_price_diff_across_platforms(pricing: DataFrame) -> DataFrame:
     """`price_spreads`, widest first."""
-    return price_spreads(pricing).orderBy(F.desc("max_channel_diff"))
+    return sort_rows(price_spreads(pricing), F.desc("max_channel_diff"))
 
 
 def avg_price_per_sku(pricing: DataFrame) -> DataFrame:

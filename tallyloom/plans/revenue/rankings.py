@@ -9,7 +9,7 @@ from tallyloom.functions.dates import month_start
 from tallyloom.functions.text import UNKNOWN
 from tallyloom.operators.aggregates import sum_by
 from tallyloom.operators.columns import as_doubles
-from tallyloom.operators.filters import drop_missing, exclude_value
+from tallyloom.operators.filters import drop_unparsed, exclude_value
 from tallyloom.operators.ranking import running_totals, top_per_group
 from tallyloom.plans.cleaning.markets import DOMESTIC, read_market_sales
 from tallyloom.plans.cleaning.sales import read_sales
@@ -17,7 +17,7 @@ from tallyloom.plans.cleaning.sales import read_sales
 
 def top_skus_per_month(market_sales: DataFrame, k: int = 10) -> DataFrame:
     """The `k` best SKUs of each market and month. The placeholder SKU ranks only at home."""
-    ranked = drop_missing(market_sales, "date").where(
+    ranked = drop_unparsed(market_sales, "date").where(
         (F.col("market") == DOMESTIC) | (F.col("sku") != UNKNOWN)
     )
     month = month_start(F.col("date")).alias("month")

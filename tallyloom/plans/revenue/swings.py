@@ -11,7 +11,7 @@ from tallyloom.feeds import DOMESTIC_SALES
 from tallyloom.functions.text import fill_blank
 from tallyloom.operators.aggregates import sum_by
 from tallyloom.operators.columns import as_doubles
-from tallyloom.operators.filters import drop_missing
+from tallyloom.operators.filters import drop_unparsed
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.plans.cleaning.sales import clean_sales
 from tallyloom.plans.cleaning.versions import dedupe_sales
@@ -29,13 +29,13 @@ _SMALLEST_SIGMA = 0.01
 def unusual_days(daily: DataFrame, weeks: int = 6, min_score: float = 3.5) -> DataFrame:
     """The days whose revenue is `min_score` robust standard deviations off the expected one.
 
-    `daily` has one `revenue` per `date`. A day is judged if at least `weeks` of the same weekdays
-    within `weeks` weeks had sales. A day without any sales is judged too, as a possible outage,
+    `daily` has one `revenue` per `date`. A day is tested if at least `weeks` of the same weekdays
+    within `weeks` weeks had sales. A day without any sales is tested too, as a possible outage,
     provided those days lie on both sides of it.
     """
     revenue, expected = F.zeroifnull("revenue"), F.col("expected_revenue")
     surroundings = _lend_to_same_weekdays(daily, weeks).groupBy("date")
-    judged = materialize(
+    tested = materialize(
         surroundings.agg(
             F.median("revenue").alias("expected_revenue"),
             F.sum("revenue").alias("nearby_revenue"),
@@ -49,7 +49,7 @@ def unusual_days(daily: DataFrame, weeks: int = 6, min_score: float = 3.5) -> Da
     )
     deviation = F.col("day_revenue") / expected - 1
     sigma = F.greatest(F.median(F.abs(deviation)) / _MAD_IN_SIGMAS, F.lit(_SMALLEST_SIGMA))
-    scored = judged.withColumn("score", deviation / judged.agg(sigma).scalar())
+    scored = tested.withColumn("score", deviation / tested.agg(sigma).scalar())
     return as_doubles(scored.where(F.abs("score") >= min_score), "day_revenue", "nearby_revenue")
 
 
@@ -66,7 +66,7 @@ def explain_revenue_swings(
         F.struct(F.lit(name).alias("dimension"), fill_blank(F.col(name)).alias("member"))
         for name in DIMENSIONS
     ]
-    cells = drop_missing(sales, "date").select("date", "amount", F.inline(F.array(*members)))
+    cells = drop_unparsed(sales, "date").select("date", "amount", F.inline(F.array(*members)))
     cells = materialize(sum_by(cells, ["date", "dimension", "member"], "amount", "revenue"))
     daily = sum_by(cells.where(F.col("dimension") == "fulfilment"), ["date"], "revenue", "revenue")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import month_number, month_start
 from tallyloom.operators.columns import as_doubles
-from tallyloom.operators.filters import drop_missing
+from tallyloom.operators.filters import drop_unparsed
 from tallyloom.plans.cleaning.markets import DOMESTIC, EXPORT, read_market_sales
 from tallyloom.plans.cleaning.sales import read_sales
 from tallyloom.plans.reports.domestic import monthly_style_revenue
@@ -22,7 +22,7 @@ def combined_monthly_revenue(market_sales: DataFrame) -> DataFrame:
         return F.zeroifnull(F.sum(F.when(F.col("market") == market, F.col("amount"))))
 
     months = (
-        drop_missing(market_sales, "date")
+        drop_unparsed(market_sales, "date")
         .groupBy(month_start(F.col("date")).alias("month"))
         .agg(revenue_in(DOMESTIC).alias("domestic"), revenue_in(EXPORT).alias("export"))
     )
@@ -47,7 +47,7 @@ def monthly_growth_by_style(sales: DataFrame) -> DataFrame:
     def earlier(by: int) -> Column:
         return F.max("revenue").over(months.rangeBetween(-by, -by))
 
-    compared = monthly_style_revenue(drop_missing(sales, "date")).withColumns(
+    compared = monthly_style_revenue(drop_unparsed(sales, "date")).withColumns(
         {"previous_month_revenue": earlier(1), "previous_year_revenue": earlier(12)}
     )
     previous = F.col("previous_month_revenue")
@@ -67,7 +67,7 @@ def rolling_sku_revenue(sales: DataFrame) -> DataFrame:
         return Window.partitionBy("sku").orderBy("day_number").rangeBetween(1 - days, 0)
 
     daily = (
-        drop_missing(sales, "date")
+        drop_unparsed(sales, "date")
         .groupBy("sku", "date")
         .agg(F.sum("amount").alias("revenue"), F.sum("qty").alias("units"))
         .withColumn("day_number", F.unix_date("date"))

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import MONEY
+from tallyloom.operators.aggregates import sum_by
 from tallyloom.plans.cleaning.sales import read_sales
+from tallyloom.sources.scratch import materialize
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # Size parameter of the KLL sketch; ranks are then off by less than 0.1%.
 _QUANTILE_SKETCH_SIZE = 4096
 _UNITS_PER_WHOLE = 10_000
+_MERGE_BRANCHES = 256
 
 
 def approx_amount_quantiles(sales: DataFrame) -> DataFrame:
@@ -22,9 +25,18 @@ def approx_amount_quantiles(sales: DataFrame) -> DataFrame:
     amount that really occurs, to the last digit.
     """
     units = (F.col("amount") * _UNITS_PER_WHOLE).cast("bigint")
-    sketches = sales.groupBy("month", "fulfilment").agg(
-        F.count("*").alias("row_count"),
-        F.kll_sketch_agg_bigint(units, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    sketches = (
+        _with_branch(sales.select("month", "fulfilment", "amount"))
+        .groupBy("month", "fulfilment", "branch")
+        .agg(
+            F.count("*").alias("rows"),
+            F.kll_sketch_agg_bigint(units, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy("month", "fulfilment")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
     estimates = {
         name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(18,0)")
@@ -38,17 +50,23 @@ def approx_amount_quantiles(sales: DataFrame) -> DataFrame:
 def approx_heavy_skus(sales: DataFrame, share: float = 0.002) -> DataFrame:
     """Every SKU with at least `share` of the rows, and none with less than half of that.
 
-    A frequent-items sketch is off by at most 3.5 rows in every `counters`, in any row order. It is
-    sized here to be off by less than a quarter of `share`, and the cut is made at three quarters.
+    A frequent-items sketch misses or adds fewer than 6 rows in every `counters`, in any row order,
+    and so does a sum of such sketches. That is a quarter of `share` here, and the cut is made at
+    three quarters.
     """
-    most, counters = math.ceil(2 / share), math.ceil(16 / share)
-    summary = sales.agg(
-        F.count("*").alias("rows"), F.expr(f"approx_top_k(sku, {most}, {counters})").alias("top")
+    counters = math.ceil(24 / share)
+    top = F.expr(f"approx_top_k(sku, {counters}, {counters})").alias("top")
+    branches = materialize(
+        _with_branch(sales.select("sku")).groupBy("branch").agg(F.count("*").alias("rows"), top)
     )
-    heavy = summary.select("rows", F.inline("top")).where(
-        F.col("count") >= 0.75 * share * F.col("rows")
-    )
-    return heavy.select(F.col("item").alias("sku"), F.col("count").alias("estimated_rows"))
+    items = branches.select(F.inline("top")).toDF("sku", "rows")
+    cut = branches.agg(F.sum("rows") * share * 0.75).scalar()
+    return sum_by(items, ["sku"], "rows", "estimated_rows").where(F.col("estimated_rows") >= cut)
+
+
+def _with_branch(rows: DataFrame) -> DataFrame:
+    """Add a key for merging sketches in two steps; one task could not take one from every split."""
+    return rows.withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
 
 
 def run_approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numbers import MONEY_TOTAL
 from tallyloom.operators.columns import as_doubles
 from tallyloom.plans.cleaning.sales import clean_sales
 from tallyloom.sources.scratch import materialize
@@ -47,7 +48,7 @@ class MonthlyRevenue:
 
 def _combine(totals: DataFrame) -> DataFrame:
     return totals.groupBy("month", "style").agg(
-        F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
+        F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
         F.sum("orders").alias("orders"),
         F.max("last_received_at").alias("last_received_at"),
     )

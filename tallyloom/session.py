@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -46,11 +47,11 @@ def map_concurrently[T](
     """Like `map`, for steps that start independent Spark jobs.
 
     Run one after another, each job's last few tasks would leave most of the cluster idle. The
-    jobs inherit the caller's job group and scheduler pool.
+    steps inherit the caller's job group, scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor() as pool:
         futures = [
-            pool.submit(inheritable_thread_target(spark)(step), *values)
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step), *values)
             for values in zip(*arguments, strict=True)
         ]
         return [future.result() for future in futures]

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -41,9 +43,19 @@ class Location:
         finally:
             stream.close()
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
+
+class TemporaryFolder(Location):
+    """A new folder with a random name under `parent`, removed when the application ends.
+
+    These are the only paths that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/tallyloom-{uuid.uuid4().hex}")
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)

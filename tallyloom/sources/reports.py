@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.errors import InputError
 from tallyloom.feeds import CHANNELS
 from tallyloom.operators.columns import normalize_headers, project
+from tallyloom.operators.ranking import sort_rows
 from tallyloom.sources.parquet import store
 from tallyloom.sources.scratch import output_folder
 
@@ -28,7 +29,7 @@ class Layout:
         """Stored rows under the library's names and in order again, which a scan loses."""
         order = [*map(F.desc, self.descending), *self.ascending]
         rows = normalize_headers(stored)
-        return rows.orderBy(*order) if order else rows
+        return sort_rows(rows, *order) if order else rows
 
 
 LAYOUTS = {

@@ -1,15 +1,19 @@
 """Intermediate results on shared storage, where they survive the loss of any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.sources.filesystem import Location
+from tallyloom.sources.filesystem import TemporaryFolder
 from tallyloom.sources.parquet import store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only local sessions may lack one."""
@@ -24,10 +28,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
-    folder = f"{shared_folder(spark).rstrip('/')}/tallyloom-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
-    return folder
+    """A new, empty folder on shared storage, for the application or the current `scratch_scope`."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _SCOPE.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, for long-running applications.
+
+    DataFrames built in the block must be stored or collected before then.
+    """
+    made: list[TemporaryFolder] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def output_folder(spark: SparkSession, output_root: str | None, name: str) -> str:

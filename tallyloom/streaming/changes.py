@@ -16,9 +16,12 @@ from tallyloom.plans.cleaning.sales import is_reportable, parse_sales
 from tallyloom.plans.cleaning.versions import MESSAGE_ORDER, is_delete
 from tallyloom.plans.cleaning.warehouse import clean_warehouse_sales
 from tallyloom.sources.versioned import VersionedTable
+from tallyloom.streaming.copies import drop_copies
 from tallyloom.streaming.job import StreamJob
 from tallyloom.streaming.sinks import once_per_batch
 
+_FINDINGS = ("deletes", "rejected", "undated")
+
 
 class CurrentLines(StreamJob):
     """Keep the winning message of every changed line, and how many changes the line has had.
@@ -35,10 +38,9 @@ class CurrentLines(StreamJob):
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         ids = ["line_id", *MESSAGE_ORDER]
-        messages = (
-            clean_warehouse_sales(raw, keep=[*ids, is_delete().alias("deleted")])
-            .select(*ids, "deleted", "status", "sku", "qty", "amount")
-            .dropDuplicates(["update_id"])
+        cleaned = clean_warehouse_sales(raw, keep=[*ids, is_delete().alias("deleted")])
+        messages = drop_copies(
+            cleaned.select(*ids, "deleted", "status", "sku", "qty", "amount"), "update_id"
         )
         current = greatest_per_key(messages, ["line_id"], MESSAGE_ORDER, changes=F.count("*"))
         return once_per_batch(current, "update", self.lines, self.lines.upsert)
@@ -48,37 +50,49 @@ class CurrentLines(StreamJob):
 
 
 class FeedHealth(StreamJob):
-    """Count per UTC hour the messages, their resent copies and what cleaning would make of them."""
+    """Count per UTC hour the messages, their resent copies and what cleaning would make of them.
+
+    The messages seen are kept as bitmaps, one 64-bit word per hour and run of 64 ids. Setting a
+    bit twice changes nothing, so a single aggregation both removes copies and counts them, and
+    its state is a fraction of one row per message.
+    """
 
     feed = SALES_UPDATES
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.hours = VersionedTable(spark, f"{root}/hours", key=["hour_start"])
+        self.words = VersionedTable(spark, f"{root}/words", key=["hour_start", "word"])
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
-        hour = hour_start(F.col("changed_at")).alias("hour_start")
-        findings = {
-            "deletes": is_delete(),
-            "rejected": ~is_reportable(),
-            "undated": F.col("date").isNull(),
-        }
-        messages = (
-            parse_sales(raw, keep=["update_id", "change_kind", hour])
-            .select("update_id", "hour_start", first_that_applies(findings).alias("finding"))
-            .dropDuplicates(["update_id"])
+        finding = first_that_applies(
+            {"deletes": is_delete(), "rejected": ~is_reportable(), "undated": F.isnull("date")}
+        )
+        messages = parse_sales(raw, keep=["update_id", "change_kind", "changed_at"]).select(
+            hour_start(F.col("changed_at")).alias("hour_start"),
+            F.shiftright("update_id", 6).alias("word"),
+            F.expr("shiftleft(1L, int(update_id & 63))").alias("bit"),
+            finding.alias("finding"),
         )
-        # Every arrival is counted once more, without its id; what exceeds the messages is resent.
-        both = messages.unionByName(raw.select(hour), allowMissingColumns=True)
-        counts = both.groupBy("hour_start").agg(
-            F.count("update_id").alias("messages"),
-            (F.count_if(F.isnull("update_id")) - F.count("update_id")).alias("resent"),
-            *[F.count_if(F.col("finding") == name).alias(name) for name in findings],
+        words = messages.groupBy("hour_start", "word").agg(
+            F.count("*").alias("arrivals"),
+            F.bit_or("bit").alias("messages"),
+            *[
+                F.bit_or(F.when(F.col("finding") == name, F.col("bit")).otherwise(0)).alias(name)
+                for name in _FINDINGS
+            ],
         )
-        return once_per_batch(counts, "update", self.hours, self.hours.upsert)
+        return once_per_batch(words, "update", self.words, self.words.upsert)
 
     def read(self) -> DataFrame:
-        return self.hours.read()
+        def count(name: str) -> Column:
+            return F.sum(F.bit_count(name))
+
+        hours = self.words.read().groupBy("hour_start")
+        return hours.agg(
+            count("messages").alias("messages"),
+            (F.sum("arrivals") - count("messages")).alias("resent"),
+            *[count(name).alias(name) for name in _FINDINGS],
+        )
 
 
 class DeliveryTimes(StreamJob):
@@ -122,15 +136,13 @@ class DeliveryTimes(StreamJob):
         self.events.append(arrived.withColumn("batch", F.lit(batch)), batch)
         status, changed_at = F.col("status"), F.col("changed_at")
         events = self.events.read().where(status.isin("SHIPPED", "DELIVERED"))
-        touched = events.where(F.col("batch") == batch).select("line_id").distinct()
-
+        mentioned = events.where(F.col("batch") == batch).select("line_id").distinct()
+        shipping = lookup_join(events.where(status == "SHIPPED"), Lookup.of(mentioned, "line_id"))
         shipped = Lookup.of(
-            lookup_join(events.where(status == "SHIPPED"), touched, ["line_id"], "left_semi")
-            .groupBy("line_id")
-            .agg(F.min(changed_at).alias("shipped_at"))
+            shipping.groupBy("line_id").agg(F.min(changed_at).alias("shipped_at")), "line_id"
         )
         delivered = (
-            lookup_join(events.where(status == "DELIVERED"), shipped, ["line_id"])
+            lookup_join(events.where(status == "DELIVERED"), shipped)
             .where(changed_at.between(F.col("shipped_at"), self._due_at()))
             .groupBy("line_id")
             .agg(F.min(changed_at).alias("delivered_at"))

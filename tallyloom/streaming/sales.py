@@ -69,7 +69,7 @@ class OverpricedSales(StreamJob):
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         # A plain stream-static join would aggregate the sheet again for every batch.
-        ceilings = Lookup.of(highest_prices(self.pricing))
+        ceilings = highest_prices(self.pricing)
 
         def alert(sales: DataFrame, batch: str) -> None:
             self.alerts.append(overpriced_sales(sales, ceilings), batch)
@@ -81,16 +81,16 @@ class OverpricedSales(StreamJob):
         return self.alerts.read()
 
 
-def highest_prices(pricing: DataFrame) -> DataFrame:
+def highest_prices(pricing: DataFrame) -> Lookup:
     """Each known SKU's `highest_price` on any channel in any of its rows."""
     highest = F.max(row_max(CHANNELS)).alias("highest_price")
-    return exclude_value(pricing, "sku").groupBy("sku").agg(highest)
+    return Lookup.of(exclude_value(pricing, "sku").groupBy("sku").agg(highest), "sku")
 
 
-def overpriced_sales(sales: DataFrame, ceilings: DataFrame | Lookup) -> DataFrame:
+def overpriced_sales(sales: DataFrame, ceilings: Lookup) -> DataFrame:
     """The sales whose amount exceeds their quantity times the highest price, with the `excess`."""
     excess = F.col("amount") - F.col("qty").cast("bigint") * F.col("highest_price")
-    priced = lookup_join(sales.where(F.col("qty") > 0), ceilings, ["sku"])
+    priced = lookup_join(sales.where(F.col("qty") > 0), ceilings)
     return priced.where(excess > 0).select(
         "line_id", "sku", "qty", "amount", "highest_price", excess.cast(MONEY).alias("excess")
     )

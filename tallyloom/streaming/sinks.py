@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyloom.sources.scratch import scratch_scope
 from tallyloom.sources.versioned import VersionedTable
 
 
@@ -22,6 +23,7 @@ def once_per_batch(
         if batch in table.batches():
             rows.write.format("noop").mode("overwrite").save()
         else:
-            write(rows, batch)
+            with scratch_scope():
+                write(rows, batch)
 
     return stream.writeStream.outputMode(mode).foreachBatch(handle)

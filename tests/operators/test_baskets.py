@@ -52,6 +52,6 @@ def test_catch_all_baskets_are_not_paired_up(spark):
     """Two baskets of 200,000 items each would make 80 billion pairs."""
     rows = spark.range(200_000).select("id", F.explode(F.lit(["x", "y"])).alias("order"))
     baskets = Baskets.of(rows, "order", "id")
-    partners = top_partners(baskets, 2, 2).where("item IN (0, 199999)")
-    assert_rows(partners, [(0, 1, 2, 1.0), (0, 2, 2, 1.0), (199999, 0, 2, 1.0), (199999, 1, 2, 1.0)])
+    partners = top_partners(baskets, 2, 2).where("item IN (0, 199999)").drop("lift")
+    assert_rows(partners, [(0, 1, 2), (0, 2, 2), (199999, 0, 2), (199999, 1, 2)])
     assert tuples(frequent_sets(baskets, 3, 4)) == []

@@ -39,8 +39,8 @@ def test_a_long_chain_is_one_group(spark):
 
 
 def test_null_keys_and_keys_spelt_like_nodes_link_nothing(spark):
-    listings = [("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("c", None), ("d", None), ("x", "a")]
-    rows = frame(spark, "name string, key string", listings)
+    links = [("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("c", None), ("d", None), ("x", "a")]
+    rows = frame(spark, "name string, key string", links)
     edges = shared_key_edges(rows, "name", "key")
     grouped = with_group_totals(rows.select("name").distinct(), "name", edges, size=F.count("*"))
     assert_rows(grouped, [("a", 3), ("b", 3), ("c", 3), ("d", 1), ("x", 1)])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators.dimensions import Dimension
-from tallyloom.operators.joins import Lookup, as_of_join, lookup_join, salt_hot_keys
+from tallyloom.operators.joins import HotKeys, Lookup, as_of_join, lookup_join
 from tallyloom.session import temporary_settings
 from tests.support import assert_rows, frame, tuples
 
@@ -24,21 +24,24 @@ def facts(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, facts, either_scale, how):
-    lookup = frame(spark, "key string, v int", [("hot", 1), ("hot", 2), ("a", 3), (None, 4)])
-    assert_rows(lookup_join(facts, lookup, ["key"], how), tuples(facts.join(lookup, "key", how)))
+    keys = frame(spark, "key string, v int", [("hot", 1), ("hot", 2), ("a", 3), (None, 4)])
+    days = frame(spark, "day int, w int", [(day, -day) for day in range(6)])
+    joined = lookup_join(facts, Lookup.of(keys, "key"), Lookup.of(days, "day"), how=how)
+    assert_rows(joined, tuples(facts.join(keys, "key", how).join(days, "day", how)))
 
 
 def test_only_a_measured_small_lookup_is_broadcast(spark):
     rows = spark.range(50_000).select(F.xxhash64("id").alias("key"))
-    assert Lookup.of(rows).fits_broadcast
+    assert Lookup.of(rows, "key").fits_broadcast
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
-        assert not Lookup.of(rows).fits_broadcast
+        assert not Lookup.of(rows, "key").fits_broadcast
 
 
 def test_salting_spreads_exact_copies_and_leaves_other_keys_alone(spark):
     facts = spark.range(0, 60_000, 1, 40).select(F.expr("if(id % 2 = 0, -1, id) AS key"))
-    salted, copies = salt_hot_keys(facts, facts.distinct(), ["key"])
-    groups = salted.groupBy("key", "_salt").count()
+    hot = HotKeys.of(facts, ["key"])
+    copies = hot.repeat(facts.distinct())
+    groups = hot.split(facts).groupBy("key", "_salt").count()
     assert groups.agg(F.max("count")).first()[0] < 15_000
     assert tuples(copies.where("_salt > 0").select("key").distinct()) == [(-1,)]
 

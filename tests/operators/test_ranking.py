@@ -1,4 +1,4 @@
-"""Ranks, running totals and medians against plain Python, with one group far larger than the rest."""
+"""Ranks, running totals and medians against plain Python, with one very large group."""
 
 import random
 from statistics import median_low
@@ -11,7 +11,7 @@ from tests.support import assert_rows, frame, tuples
 
 chance = random.Random(1)
 ROWS = [
-    (chance.choice(["hot", "hot", "hot", "cold", None, f"rare-{n % 40}"]), n, chance.randint(-5, 60))
+    (chance.choice([*["hot"] * 3, "cold", None, f"rare-{n % 40}"]), n, chance.randint(-5, 60))
     for n in range(600)
 ]
 

@@ -1,4 +1,4 @@
-"""The models, judged on held-out data, against brute force and on degenerate input."""
+"""The models, measured on held-out data, against brute force and on degenerate input."""
 
 import math
 import random

@@ -1,7 +1,6 @@
 """The report batch and the dashboard on hand-written files, with results worked out by hand."""
 
 from datetime import date
-from decimal import Decimal
 
 import pytest
 
@@ -13,7 +12,7 @@ from tallyloom.plans.reports import dashboard, domestic, exports, prices
 from tallyloom.plans.reports.analyst_sql import answer_sql
 from tallyloom.plans.reports.batch import run_reports
 from tallyloom.plans.reports.saved_searches import answer_saved_searches
-from tallyloom.sources.reports import read_report
+from tallyloom.sources.reports import read_report, write_report
 from tests.samples import EXPORTS_CSV, PRICING_CSV, SALES_CSV, sale, write_file
 from tests.support import assert_rows, feed_frame, tuples
 
@@ -69,6 +68,9 @@ def test_null_counts_are_stored(spark, root):
     assert counts.select("dataset").distinct().count() == 5
     nulls = counts.where("dataset = 'clean_sales' AND null_count > 0").drop("dataset")
     assert_rows(nulls, [("date", 1), ("month", 1), ("b2b", 1), ("fulfilment", 1)])
+    raw = counts.where("dataset = 'domestic_sales' AND null_count > 0").drop("dataset")
+    blank_once = ("fulfilment", "style", "sku", "courier_status", "qty", "currency", "amount")
+    assert_rows(raw, [(name, 1) for name in blank_once])
 
 
 def test_an_undated_style_ranks_but_has_no_month(spark, root, cleaned):
@@ -101,6 +103,14 @@ def test_fulfilment_shares_include_the_null_type(spark, root):
     assert_rows(dashboard.fulfilment_share(spark, root), expected)
 
 
+def test_there_are_no_shares_of_revenues_that_cancel_out(spark, tmp_path):
+    rows = [sale(fulfilment=amount, amount=amount) for amount in ("0.1", "0.2", "-0.3")]
+    report = domestic.sales_by_fulfilment(clean_sales(feed_frame(spark, DOMESTIC_SALES, rows)))
+    write_report(report, str(tmp_path), "sales_by_fulfilment")
+    shares = dashboard.fulfilment_share(spark, str(tmp_path)).drop("fulfilment")
+    assert_rows(shares, [(0.1, None), (0.2, None), (-0.3, None)])
+
+
 def test_customer_reports(spark, root, cleaned):
     beta = [("Apr-22", "BETA", 5000.0), ("Feb-22", "BETA", 10.0)]
     first_groups = tuples(read_report(spark, root, "monthly_sales_by_customer"))

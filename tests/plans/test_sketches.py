@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numbers import MONEY
 from tallyloom.plans.cleaning.sales import read_sales
 from tallyloom.plans.sketches import distinct_counts, distributions
 from tests.support import frame, tuples
@@ -38,7 +39,7 @@ def test_a_month_without_orders_or_skus_counts_none(spark):
 
 def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, sales):
     # One large made-up group, with more digits than a double holds.
-    amount = (Decimal("99999999999999.9999") - F.col("id") * Decimal("0.0007")).cast("decimal(18,4)")
+    amount = (Decimal("99999999999999.9999") - F.col("id") * Decimal("0.0007")).cast(MONEY)
     rows = sales.select("month", "fulfilment", "amount").unionByName(
         spark.range(300_000).select(F.lit("large").alias("month"), amount.alias("amount")),
         allowMissingColumns=True,
@@ -58,7 +59,7 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, sales):
 
 
 def test_heavy_skus_stand_out_of_a_tail_that_overflows_the_sketch(spark, sales):
-    rows = sales.select("sku").union(spark.range(0, 60_000, 1, 2).select(F.col("id").cast("string")))
+    rows = sales.select("sku").union(spark.range(0, 60_000, 1, 2).selectExpr("string(id)"))
     counts = Counter(sku for (sku,) in tuples(rows))
     slack = 0.001 * counts.total()
     estimates = dict(tuples(distributions.approx_heavy_skus(rows)))

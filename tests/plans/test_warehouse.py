@@ -2,10 +2,11 @@
 
 import uuid
 from collections import Counter
-from datetime import date, datetime
+from datetime import date
 from itertools import permutations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyloom.crosscheck import crosscheck_sql
 from tallyloom.errors import InputError
@@ -123,6 +124,21 @@ def test_the_database_table_is_kept_on_append_and_on_refusal(spark, csv_path, da
     assert table.read().count() == 20
 
 
+def test_a_load_that_stored_rows_twice_is_repeated(spark, database, monkeypatch):
+    write, writes = DataFrameWriter.jdbc, []
+
+    def first_write_runs_a_task_twice(writer, url, table, *options):
+        writes.append(write(writer, url, table, *options))
+        if len(writes) == 1:
+            write(spark.range(1).write, url, table, "append")
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", first_write_runs_a_task_twice)
+    table = DatabaseTable(spark, "ids", database)
+    table.replace(spark.range(3))
+    assert len(writes) == 2
+    assert_rows(table.read(), [(0,), (1,), (2,)])
+
+
 def test_the_password_stays_out_of_the_url_and_of_logs():
     # These credentials are made up for the test.
     database = Database.postgresql("loader", "not-a-secret", "db.example", 5432, "retail")

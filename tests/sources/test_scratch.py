@@ -4,8 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallyloom.session import map_concurrently
 from tallyloom.sources.filesystem import Location
-from tallyloom.sources.scratch import materialize, shared_folder
+from tallyloom.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 
 
 def session_on(master, folder=None):
@@ -30,6 +31,9 @@ def test_materialized_rows_are_files_in_the_shared_folder(spark):
     assert files and all(folder in file for file in files)
 
 
-def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        Location(spark, str(tmp_path)).create_temporary_folder()
+def test_a_scope_removes_its_own_folders_only(spark):
+    outside = scratch_folder(spark)
+    with scratch_scope():
+        inside = [scratch_folder(spark), *map_concurrently(spark, scratch_folder, [spark])]
+    assert Location(spark, outside).exists()
+    assert not any(Location(spark, folder).exists() for folder in inside)

@@ -119,7 +119,8 @@ def test_deliveries_are_matched_again_when_shipping_turns_out_earlier(spark, roo
     job = DeliveryTimes(spark, root)
     first = [event(1, 9, "Shipped"), event(1, 20, "Delivered"), event(2, 15, "delivered ")]
     deliver(job, [*first, event(3, 6, "SHIPPED"), event(4, 7, "Shipped")])
-    assert_rows(job.read().select("line_id", "outcome"), [(1, "delivered"), (3, "open"), (4, "open")])
+    outcomes = job.read().select("line_id", "outcome")
+    assert_rows(outcomes, [(1, "delivered"), (3, "open"), (4, "open")])
 
     late = [event(1, 2, "Shipped"), event(2, 1, "Shipped"), event(9, 21, "Pending")]
     deliver(job, [*late, message(1, 4, "2022-12-01", "delete")], crash=True)

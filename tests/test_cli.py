@@ -34,7 +34,9 @@ def test_loading_and_appending(spark, sales_csv, tmp_path):
     assert spark.table("cli_sales").count() == 20
 
 
-@pytest.mark.parametrize(("command", "shown"), [("inspect", "Qty: double"), ("preview", "qty: long")])
+@pytest.mark.parametrize(
+    ("command", "shown"), [("inspect", "Qty: double"), ("preview", "qty: long")]
+)
 def test_looking_before_loading(sales_csv, capsys, command, shown):
     assert main([command, sales_csv]) == 0
     assert shown in capsys.readouterr().out
@@ -59,6 +61,7 @@ def test_sql(data_dir, capsys):
 
 
 def test_a_stream_works_off_what_has_landed(spark, tmp_path, capsys):
-    feed_frame(spark, SALES_UPDATES, [message(1, 4711, "2022-01-01")]).write.parquet(f"{tmp_path}/in")
+    landed = feed_frame(spark, SALES_UPDATES, [message(1, 4711, "2022-01-01")])
+    landed.write.parquet(f"{tmp_path}/in")
     assert main(["stream", "current_lines", f"{tmp_path}/in", f"{tmp_path}/job"]) == 0
     assert "4711" in capsys.readouterr().out
