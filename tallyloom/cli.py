@@ -7,6 +7,7 @@ from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.errors import InputError
@@ -16,7 +17,7 @@ from tallyloom.plans.reports import analyst_sql, batch, dashboard
 from tallyloom.plans.warehouse import load
 from tallyloom.session import build_session
 from tallyloom.sources.csv import read_inferred_csv
-from tallyloom.sources.parquet import store
+from tallyloom.sources.filesystem import Location
 from tallyloom.sources.tables import CatalogTable, Database
 from tallyloom.streaming.changes import CurrentLines, DeliveryTimes, FeedHealth
 from tallyloom.streaming.job import read_feed_stream
@@ -39,16 +40,19 @@ type Command = Callable[[SparkSession, Namespace], DataFrame]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and show its result. Returns 2 if the input is refused."""
+    """Run one command and show its result. Returns 2 if a path, query or input is refused."""
     args = build_parser().parse_args(argv)
     spark = build_session()
     try:
+        if args.save and Location(spark, args.save).exists():
+            raise InputError(f"{args.save} already exists")
         result = args.command(spark, args)
-    except InputError as refusal:
+    except (InputError, AnalysisException) as refusal:
         print(f"tallyloom: {refusal}", file=sys.stderr)
         return 2
     if args.save:
-        result = store(result, args.save)
+        result.write.parquet(args.save)
+        result = spark.read.parquet(args.save)
     result.show(args.show, truncate=40)
     return 0
 
@@ -56,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def build_parser() -> ArgumentParser:
     """The command line. Each command's help is the docstring of the function that runs it."""
     output = ArgumentParser(add_help=False)
-    output.add_argument("--save", metavar="FOLDER", help="replace this folder with the result")
+    output.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
     output.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
     csv = ArgumentParser(add_help=False)
     csv.add_argument(
@@ -78,7 +82,7 @@ def build_parser() -> ArgumentParser:
     add("inspect", _inspect, "csv", csv)
     add("preview", _preview, "csv", csv)
     warehouse = add("load-warehouse", _load_warehouse, "csv table", csv)
-    warehouse.add_argument("--location", help="folder for the table's files")
+    warehouse.add_argument("--root", help="where to put the table's folder")
     warehouse.add_argument("--append", action="store_true", help="keep the rows that are there")
     database = add("load-database", _load_database, "csv table", csv)
     for option in ("--user", "--host", "--database"):
@@ -89,7 +93,8 @@ def build_parser() -> ArgumentParser:
     add("reports", _reports, "sales_csv exports_csv pricing_csv output_root", csv)
     search = add("search", _search, "output_root pattern")
     search.add_argument("--spread", action="store_true", help="show spreads instead of prices")
-    add("sql", _sql, "data_dir query")
+    sql = add("sql", _sql, "data_dir query")
+    sql.add_argument("--sheet-headers", action="store_true", help="name prices as the sheet does")
     stream = add("stream", _stream, "job landing_folder root")
     stream.add_argument("--every", help="keep running, with a batch every '1 minute' or similar")
     stream.add_argument("--files-per-batch", type=int, default=1_000)
@@ -139,9 +144,9 @@ def _preview(spark: SparkSession, args: Namespace) -> DataFrame:
 def _load_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a sales export into a catalog table and show its totals per month."""
     if not args.append:
-        rows = load.load_warehouse(spark, args.csv, args.table, args.location, args.multiline)
+        rows = load.load_warehouse(spark, args.csv, args.table, args.root, args.multiline)
         return load.totals_by_month(rows).orderBy("month")
-    table = CatalogTable(spark, args.table, args.location)
+    table = CatalogTable(spark, args.table, args.root)
     load.append_warehouse(load.read_sales_csv(spark, args.csv, args.multiline), table)
     return load.totals_by_month(table.read()).orderBy("month")
 
@@ -170,7 +175,7 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer SQL over the views sales, international_sales and pricing."""
-    return analyst_sql.answer_sql(spark, args.data_dir, args.query)
+    return analyst_sql.answer_sql(spark, args.data_dir, args.query, None, args.sheet_headers)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -140,7 +140,8 @@ def _partners_in_wide_baskets(items: DataFrame, k: int, min_shared: int) -> Data
         .distinct()
     )
     best = top_per_group(offers, ["mask"], [F.desc("overlap"), "other"], k + 1)
-    return lookup_join(members, best, ["mask"]).select("item", "other", F.lit(0).alias("shared"))
+    pairs = lookup_join(members, Lookup.of(best, "mask"))
+    return pairs.select("item", "other", F.lit(0).alias("shared"))
 
 
 def _wide_overlap() -> Column:

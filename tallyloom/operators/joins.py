@@ -63,9 +63,10 @@ class HotKeys:
 
     def split(self, facts: DataFrame) -> DataFrame:
         """Add a `_salt` that deals out the rows of each hot key. Other keys get 0."""
-        # The partition id separates exact copies. A random number would too, but a retried task
-        # would then deal its rows differently and lose or double some.
-        row_hash = F.xxhash64(F.spark_partition_id(), *map(column, facts.columns))
+        # A retried task must deal its rows as before, or some are lost or doubled. That rules out
+        # random numbers and floating-point sums. The partition id separates exact copies.
+        stable = [column(name) for name, dtype in facts.dtypes if dtype not in ("float", "double")]
+        row_hash = F.xxhash64(F.spark_partition_id(), *stable)
         return self._with_ways(facts).withColumn("_salt", F.pmod(row_hash, "_ways")).drop("_ways")
 
     def repeat(self, other: DataFrame) -> DataFrame:

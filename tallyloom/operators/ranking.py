@@ -58,32 +58,32 @@ def running_totals(
     window would hand a whole group to one task. Here the rows are range-partitioned into blocks,
     each block is summed on its own, and only block totals are exchanged.
     """
-    ranged = rows.repartitionByRange(*within, *order)
+    # As a struct, the group is a join key also if it holds nulls or has no columns at all.
+    keys = {"_group": F.struct(F.lit(0), *within), "_block": F.spark_partition_id()}
     # Range bounds come from a sample, so the blocks are stored to be the same in both uses.
-    blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
-    pieces = blocks.withColumn("_piece", F.struct(*within, "_block"))
+    blocks = materialize(rows.repartitionByRange(*within, *order).withColumns(keys))
 
-    group = Window.partitionBy(*[f"_piece.{name}" for name in within])
-    earlier = group.orderBy("_piece._block").rowsBetween(Window.unboundedPreceding, -1)
-    piece = Window.partitionBy("_piece")
-    so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    group = Window.partitionBy("_group")
+    earlier = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    block = Window.partitionBy(*keys)
+    so_far = block.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    piece_sums, carries, results = {}, {}, {}
+    block_sums, carries, results = {}, {}, {}
     for name, value in values.items():
-        piece_sums[name] = F.sum(value)
+        block_sums[name] = F.sum(value)
         carries[f"_before_{name}"] = F.sum(name).over(earlier)
         carries[f"_total_{name}"] = F.sum(name).over(group)
         results[f"running_{name}"] = F.zeroifnull(f"_before_{name}") + F.sum(value).over(so_far)
-        results[f"total_{name}"] = F.coalesce(f"_total_{name}", F.sum(value).over(piece))
+        results[f"total_{name}"] = F.coalesce(f"_total_{name}", F.sum(value).over(block))
 
     # Only groups that cross a block boundary carry anything: at most two rows per block.
     carried = (
-        pieces.groupBy("_piece")
-        .agg(*named(piece_sums))
-        .select("_piece", *named(carries), F.count("*").over(group).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
+        blocks.groupBy(*keys)
+        .agg(*named(block_sums))
+        .select(*keys, *named(carries), F.count("*").over(group).alias("_blocks"))
+        .where(F.col("_blocks") > 1)
     )
-    joined = pieces.join(F.broadcast(carried), "_piece", "left")
+    joined = blocks.join(F.broadcast(carried), list(keys), "left")
     return joined.select(*rows.columns, *named(results))
 
 

@@ -32,7 +32,10 @@ from tallyloom.sources.scratch import materialize
 PLAUSIBLE_PAID_RATIOS = (0.2, 2.0)
 # Weight of the whole range's figures, in sales lines and in squared log price deviations.
 PRIOR_LINES = 10
-PRIOR_PRICE_VARIATION = 2.0
+PRIOR_PRICE_VARIATION = 0.5
+# A week without sales shows no price. Slower styles have many such weeks, and leaving those out
+# makes any demand look inelastic.
+MIN_WEEKLY_UNITS = 5
 
 
 @dataclass(frozen=True)
@@ -51,9 +54,11 @@ def recommend_channel_prices(
     `unit_margin` is the margin per piece now. `expected_margin` is what the demand for one piece
     at today's price would earn at the recommended price.
     """
-    sales = materialize(exclude_value(sales, "sku").select("sku", "style", "date", "qty", "amount"))
+    lines = exclude_value(sales, "sku").select("sku", "style", "date", "qty", "amount")
+    is_plausible = F.isnull("paid_ratio") | F.col("paid_ratio").between(*PLAUSIBLE_PAID_RATIOS)
+    lines = materialize(sales_at_price_in_force(lines, revisions).where(is_plausible))
     costed = without_zero_prices(current_prices(pricing, revisions)).where(F.col("tp") > 0)
-    skus = _with_elasticity(_with_paid_ratio(costed, sales, revisions), sales)
+    skus = _with_elasticity(_with_paid_ratio(costed, lines), lines)
     prices = channel_prices(skus, "sku", "tp", "paid_ratio", "elasticity").withColumn(
         "level", F.median("price").over(Window.partitionBy("sku"))
     )
@@ -86,32 +91,31 @@ def recommend_channel_prices(
     )
 
 
-def _with_paid_ratio(skus: DataFrame, sales: DataFrame, revisions: DataFrame) -> DataFrame:
+def _with_paid_ratio(skus: DataFrame, lines: DataFrame) -> DataFrame:
     """Add each SKU's `style` and the fraction of the list price that its buyers pay."""
-    ratio = F.when(F.col("paid_ratio").between(*PLAUSIBLE_PAID_RATIOS), F.col("paid_ratio"))
     evidence = materialize(
-        sales_at_price_in_force(sales, revisions)
-        .groupBy("sku")
-        .agg(
+        lines.groupBy("sku").agg(
             F.min(known_label(F.col("style"))).alias("style"),
-            F.sum(ratio).alias("ratio_sum"),
-            F.count(ratio).alias("lines"),
+            F.sum("paid_ratio").alias("ratio_sum"),
+            F.count("paid_ratio").alias("lines"),
         )
     )
     paid_ratio = _shrunk(evidence, "ratio_sum", "lines", PRIOR_LINES, default=1.0)
     return skus.join(evidence, "sku", "left").withColumn("paid_ratio", paid_ratio)
 
 
-def _with_elasticity(skus: DataFrame, sales: DataFrame) -> DataFrame:
+def _with_elasticity(skus: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the `elasticity` of each SKU's style. Demand is never taken to rise with price."""
     log_units, log_price = F.ln("units"), F.ln("price")
     sums = (
-        weekly_demand(sales)
+        weekly_demand(lines)
         .groupBy("style")
         .agg(
             F.regr_sxy(log_units, log_price).alias("covariation"),
             F.regr_sxx(log_units, log_price).alias("variation"),
+            F.exp(F.avg(log_units)).alias("weekly_units"),
         )
+        .where(F.col("weekly_units") >= MIN_WEEKLY_UNITS)
     )
     evidence = Lookup.of(sums, "style")
     slope = _shrunk(evidence.rows, "covariation", "variation", PRIOR_PRICE_VARIATION, default=-1.0)

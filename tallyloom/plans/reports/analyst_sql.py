@@ -4,10 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.feeds import CHANNELS
+from tallyloom.feeds import CHANNELS, PRICE_ROW_HEADERS
 from tallyloom.functions.text import UNKNOWN
 from tallyloom.plans.cleaning.exports import read_exports
-from tallyloom.plans.cleaning.prices import read_pricing
+from tallyloom.plans.cleaning.prices import PRICE_INTS, read_pricing
 from tallyloom.plans.cleaning.sales import read_sales
 from tallyloom.sources.views import define_view, register_views
 
@@ -38,13 +38,24 @@ SKU_OVERVIEW_SQL = f"""
 
 
 def answer_sql(
-    spark: SparkSession, data_dir: str, query: str, views: Mapping[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    query: str,
+    views: Mapping[str, str] | None = None,
+    sheet_headers: bool = False,
 ) -> DataFrame:
-    """Answer a query over the cleaned tables and over `views`, which are named in turn."""
+    """Answer a query over the cleaned tables and over `views`, which are named in turn.
+
+    With `sheet_headers`, the numeric columns of `pricing` go by their headers on the price sheet,
+    such as `Final MRP Old` instead of `final_mrp_old`.
+    """
+    pricing = read_pricing(spark, data_dir)
+    if sheet_headers:
+        pricing = pricing.withColumnsRenamed({name: PRICE_ROW_HEADERS[name] for name in PRICE_INTS})
     register_views(
         sales=read_sales(spark, data_dir),
         international_sales=read_exports(spark, data_dir),
-        pricing=read_pricing(spark, data_dir),
+        pricing=pricing,
     )
     for name, view_query in (views or {}).items():
         define_view(spark, name, view_query)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.feeds import CHANNELS, DOMESTIC_SALES, EXPORT_SALES, PRICE_LIST, Feed
+from tallyloom.functions.numbers import MONEY_TOTAL
 from tallyloom.plans.cleaning.exports import EXPORT_RULES, clean_international_sales
 from tallyloom.plans.cleaning.prices import PRICE_KEYS, clean_pricing
 from tallyloom.plans.cleaning.rules import sources_of
@@ -91,10 +92,11 @@ def run_reports(
     def publish(report: _Report) -> DataFrame:
         name = report.build.__name__
         stored = write_report(report.build(tables[report.table]), output_root, name)
+        total = F.sum(F.col(report.control_column).cast(MONEY_TOTAL))
         return stored.agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
-            F.zeroifnull(F.sum(report.control_column)).cast("double").alias("total"),
+            F.zeroifnull(total).cast("double").alias("total"),
         )
 
     return reduce(DataFrame.unionByName, map_concurrently(spark, publish, _REPORTS))

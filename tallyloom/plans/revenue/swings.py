@@ -87,9 +87,9 @@ def explain_revenue_swings(
     )
 
     expected = F.col("expected_revenue")
-    excess = F.col("revenue") - expected * F.col("nearby") / F.col("nearby_revenue")
+    excess = F.col("revenue") - expected * F.try_divide("nearby", "nearby_revenue")
     movers = compared.withColumns(
-        {"excess": excess, "swing_share": excess / (F.col("day_revenue") - expected)}
+        {"excess": excess, "swing_share": F.try_divide(excess, F.col("day_revenue") - expected)}
     ).where(F.col("swing_share") > 0)
     order = [F.desc("swing_share"), "member"]
     return top_per_group(movers, ["date", "dimension"], order, k).select(

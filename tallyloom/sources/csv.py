@@ -60,10 +60,10 @@ def read_inferred_csv(
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace a folder with headered CSV files that keep padding, commas and quotes intact."""
+    """Add headered CSV files to a folder, keeping padding, commas and quotes intact."""
     rows.write.csv(
         folder,
-        mode="overwrite",
+        mode="append",
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,

@@ -13,6 +13,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path with its scheme, resolved against the working directory."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this place."""
         return self._system.exists(self._path)

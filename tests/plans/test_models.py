@@ -219,11 +219,11 @@ def test_prices_fall_where_demand_is_elastic_and_rise_where_it_is_not(spark):
         sale(sale_date=day, style=sku, sku=sku, qty=str(qty), amount=str(qty * price))
         for n, day in enumerate(weeks)
         for price in [500 if n % 2 else 1000]
-        for sku, qty in (("elastic", (1000 // price) ** 3), ("steady", 1))
+        for sku, qty in (("elastic", 10 * (1000 // price) ** 3), ("steady", 10), ("slow", 1))
     ]
     listed = [
         {"sku": sku, "tp": "100", "amazon_mrp": "1000", "ajio_mrp": "1000", "paytm_mrp": "1500"}
-        for sku in ("elastic", "steady")
+        for sku in ("elastic", "steady", "slow")
     ]
     proposals = price_recommendations.recommend_channel_prices(
         clean_sales(feed_frame(spark, DOMESTIC_SALES, rows)),
@@ -237,5 +237,8 @@ def test_prices_fall_where_demand_is_elastic_and_rise_where_it_is_not(spark):
             ("elastic", 1500, 979, True),
             ("steady", 1000, 1050, False),
             ("steady", 1500, 1082, True),
+            # Too slow to show its own response, so it takes the average of the other two.
+            ("slow", 1000, 950, False),
+            ("slow", 1500, 979, True),
         ],
     )

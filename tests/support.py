@@ -22,6 +22,12 @@ from tallyloom.sources.filesystem import Location
 
 def local_session(warehouse: Path) -> SparkSession:
     """A small local session that leaves nothing in the working directory."""
+    java_options = [
+        "-XX:+UseParallelGC",
+        "-XX:+IgnoreUnrecognizedVMOptions",
+        "-XX:+UseTransparentHugePages",
+        f"-Dderby.stream.error.file={warehouse}/derby.log",
+    ]
     spark = build_session(
         "tallyloom-tests",
         {
@@ -31,7 +37,7 @@ def local_session(warehouse: Path) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(warehouse),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={warehouse}/derby.log",
+            "spark.driver.extraJavaOptions": " ".join(java_options),
         },
     )
     spark.sparkContext.setLogLevel("ERROR")

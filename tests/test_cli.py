@@ -1,5 +1,7 @@
 """The command line, run in the tests' own session."""
 
+import os
+
 import pytest
 
 from tallyloom.cli import build_parser, main
@@ -23,15 +25,18 @@ def test_every_batch_job_is_listed_with_its_purpose(capsys):
     assert all(name in listing and job.__doc__ for name, job in batch_jobs().items())
 
 
-def test_a_job_takes_options_and_saves_its_result(spark, data_dir, tmp_path):
-    assert not main(["run", "preview_warehouse_load", data_dir, "--rows=7", f"--save={tmp_path}"])
-    assert spark.read.parquet(str(tmp_path)).count() == 7
+def test_a_job_takes_options_and_saves_only_to_a_new_folder(spark, data_dir, tmp_path):
+    command = ["run", "preview_warehouse_load", data_dir, f"--save={tmp_path}/out"]
+    assert main([*command, "--rows=7"]) == 0
+    assert main(command) == 2
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 7
 
 
 def test_loading_and_appending(spark, sales_csv, tmp_path):
-    command = ["load-warehouse", sales_csv, "cli_sales", f"--location={tmp_path}/table"]
+    command = ["load-warehouse", sales_csv, "cli_sales", f"--root={os.path.relpath(tmp_path)}"]
     assert main(command) == main([*command, "--append", "--no-multiline"]) == 0
     assert spark.table("cli_sales").count() == 20
+    assert (tmp_path / "cli_sales").is_dir()
 
 
 @pytest.mark.parametrize(
@@ -48,6 +53,11 @@ def test_a_refusal_is_a_message_and_an_exit_code(sales_csv, capsys):
     assert "Not a valid table name" in capsys.readouterr().err
 
 
+def test_a_missing_file_is_a_refusal_too(tmp_path, capsys):
+    assert main(["load-warehouse", f"{tmp_path}/absent.csv", "cli_sales"]) == 2
+    assert "Path does not exist" in capsys.readouterr().err
+
+
 def test_reports_can_be_searched(sales_csv, tmp_path, capsys):
     others = write_file(tmp_path, "e.csv", EXPORTS_CSV), write_file(tmp_path, "p.csv", PRICING_CSV)
     assert main(["reports", sales_csv, *others, f"{tmp_path}/out"]) == 0
@@ -55,8 +65,9 @@ def test_reports_can_be_searched(sales_csv, tmp_path, capsys):
     assert "Myntra MRP" in capsys.readouterr().out
 
 
-def test_sql(data_dir, capsys):
-    assert main(["sql", data_dir, "SELECT count(*) > 0 AS priced FROM pricing"]) == 0
+@pytest.mark.parametrize(("price", "flags"), [("ajio_mrp", []), ("Ajio MRP", ["--sheet-headers"])])
+def test_sql(data_dir, capsys, price, flags):
+    assert main(["sql", data_dir, f"SELECT count(`{price}`) > 0 FROM pricing", *flags]) == 0
     assert "true" in capsys.readouterr().out
 
 
