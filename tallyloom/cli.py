@@ -18,6 +18,7 @@ from tallyloom.plans.warehouse import load
 from tallyloom.session import build_session
 from tallyloom.sources.csv import read_inferred_csv
 from tallyloom.sources.filesystem import Location
+from tallyloom.sources.reports import LAYOUTS, read_report
 from tallyloom.sources.tables import CatalogTable, Database
 from tallyloom.streaming.changes import CurrentLines, DeliveryTimes, FeedHealth
 from tallyloom.streaming.job import read_feed_stream
@@ -34,6 +35,12 @@ STREAM_JOBS = {
     "price_spread": PriceSpread,
 }
 
+DERIVED_REPORTS = {
+    "fulfilment_share": dashboard.fulfilment_share,
+    "customer_totals": dashboard.customer_totals,
+}
+
+_CHOICES = {"job": list(STREAM_JOBS), "report": [*LAYOUTS, *DERIVED_REPORTS]}
 _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
 
 type Command = Callable[[SparkSession, Namespace], DataFrame]
@@ -75,7 +82,7 @@ def build_parser() -> ArgumentParser:
         doc = command.__doc__
         sub = commands.add_parser(name, help=doc, description=doc, parents=[output, *shared])
         for operand in operands.split():
-            sub.add_argument(operand, choices=STREAM_JOBS if operand == "job" else None)
+            sub.add_argument(operand, choices=_CHOICES.get(operand))
         sub.set_defaults(command=command)
         return sub
 
@@ -91,6 +98,7 @@ def build_parser() -> ArgumentParser:
     database.add_argument("--port", type=int, default=5432)
     database.add_argument("--connections", type=int, default=8)
     add("reports", _reports, "sales_csv exports_csv pricing_csv output_root", csv)
+    add("show", _show, "output_root report")
     search = add("search", _search, "output_root pattern")
     search.add_argument("--spread", action="store_true", help="show spreads instead of prices")
     sql = add("sql", _sql, "data_dir query")
@@ -167,6 +175,13 @@ def _reports(spark: SparkSession, args: Namespace) -> DataFrame:
     return batch.run_reports(spark, *paths, args.output_root, args.multiline)
 
 
+def _show(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show a stored report, or the shares or totals that a dashboard derives from one."""
+    if args.report in DERIVED_REPORTS:
+        return DERIVED_REPORTS[args.report](spark, args.output_root)
+    return read_report(spark, args.output_root, args.report)
+
+
 def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search the stored price reports for SKUs that match a regular expression."""
     search = dashboard.search_price_spread if args.spread else dashboard.search_pricing

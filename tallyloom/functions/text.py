@@ -97,21 +97,3 @@ def matches(text: Column, pattern: str | None) -> Column:
 def digest(text: Column) -> Column:
     """A fixed-size stand-in for text of any length, for use as a key."""
     return F.unhex(F.sha2(text, 256))
-
-
-def one_edit_keys(text: Column) -> Column:
-    """Keys that two texts share exactly if they are at most one edit apart.
-
-    A key stands for "this start, any one character, this end", with the gap either in place of a
-    character or between two. Unlike plain deletion keys, these never bring together texts that
-    are two edits apart, so no pairs have to be formed and verified.
-    """
-
-    def keys(skipped: int) -> Column:
-        def key(_: Column, cut: Column) -> Column:
-            start, end = F.left(text, cut), F.substr(text, cut + skipped + 1)
-            return digest(F.concat(cut.cast("string"), F.lit(":"), start, end))
-
-        return F.transform(F.array_repeat(F.lit(0), F.length(text) + 1 - skipped), key)
-
-    return F.concat(keys(skipped=0), keys(skipped=1))

@@ -69,6 +69,15 @@ def convert_columns(
     )
 
 
+def compute_once(rows: DataFrame, name: str) -> DataFrame:
+    """Keep a costly column from being computed again by each filter that mentions it.
+
+    The optimizer pushes filters below projections by copying the projected expressions into them.
+    It cannot do that past a generator, even one that yields a single row.
+    """
+    return rows.withColumn(name, F.explode(F.array(column(name))))
+
+
 def as_doubles(rows: DataFrame, *names: str) -> DataFrame:
     """Turn exact sums into doubles for presentation, once nothing is left to add or compare."""
     return rows.withColumns({name: column(name).cast("double") for name in names})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.errors import InputError
 from tallyloom.functions.rowwise import all_present
 from tallyloom.functions.text import UNKNOWN, is_pattern, matches
-from tallyloom.operators.columns import column
+from tallyloom.operators.columns import column, compute_once
 
 
 def drop_missing(rows: DataFrame, *names: str) -> DataFrame:
@@ -15,13 +15,9 @@ def drop_missing(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def drop_unparsed(rows: DataFrame, *names: str) -> DataFrame:
-    """Like `drop_missing`, for columns that are costly to compute, such as those parsed from text.
-
-    The optimizer would copy each column's expression into this filter and every later one, and so
-    parse a value up to three times. It cannot copy it past a generator, even of a single row.
-    """
+    """Like `drop_missing`, for columns parsed from text: each value is parsed only once."""
     for name in names:
-        rows = drop_missing(rows.withColumn(name, F.explode(F.array(column(name)))), name)
+        rows = drop_missing(compute_once(rows, name), name)
     return rows
 
 

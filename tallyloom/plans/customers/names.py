@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import digest, one_edit_keys, plain_name
+from tallyloom.functions.text import digest, plain_name
 from tallyloom.operators.aggregates import sum_and_count_by
-from tallyloom.operators.components import shared_key_edges, with_group_totals
+from tallyloom.operators.components import with_group_totals
 from tallyloom.operators.filters import drop_missing
+from tallyloom.operators.spelling import one_edit_edges
 from tallyloom.plans.cleaning.exports import read_exports
 from tallyloom.sources.scratch import materialize
 
@@ -24,12 +25,10 @@ def customer_name_groups(exports: DataFrame) -> DataFrame:
     names = materialize(
         totals.withColumn("plain", plain_name(F.col("customer"))).withColumn("form", digest(plain))
     )
-    forms = names.select("form", "plain").distinct()
-    keys = forms.select("form", F.explode(one_edit_keys(plain)).alias("key"))
     groups = with_group_totals(
         names.drop("plain"),
         "form",
-        shared_key_edges(keys, "form", "key"),
+        one_edit_edges(names, "form", "plain"),
         main_name=F.min(F.struct(-F.col("lines"), "customer"))["customer"],
         spellings=F.count("*"),
         group_revenue=F.sum("revenue").cast("double"),

@@ -24,6 +24,7 @@ class SalesDrops:
 
     A run writes `rows/<load>` and `refused/<load>` and then enters its files in the `ledger`.
     Only loads in the ledger count, so a run that stops before that step is simply done again.
+    Of files with the same text, the earliest in the first run that sees any of them is loaded.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:

@@ -1,24 +1,22 @@
 """Compare the sales channels on the standing price sheet."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.feeds import CHANNELS
 from tallyloom.functions.rowwise import row_count, row_max, row_min, row_sum
-from tallyloom.operators.columns import convert_columns
+from tallyloom.operators.columns import compute_once, convert_columns
 from tallyloom.operators.filters import drop_missing
 from tallyloom.plans.cleaning.prices import read_pricing
 
 
-def channel_prices(pricing: DataFrame, *keep: str | Column) -> DataFrame:
+def channel_prices(pricing: DataFrame, *keep: str) -> DataFrame:
     """One row per non-null channel price, as the `channel` label and the `price`."""
     cells = [
         F.struct(F.lit(label).alias("channel"), F.col(name).alias("price"))
         for name, label in CHANNELS.items()
     ]
-    # Selecting first evaluates `keep` once per price row instead of once per channel.
-    rows = pricing.select(*keep, F.array(*cells).alias("_cells"))
-    return drop_missing(rows.select("*", F.inline("_cells")).drop("_cells"), "price")
+    return drop_missing(pricing.select(*keep, F.inline(F.array(*cells))), "price")
 
 
 def without_zero_prices(pricing: DataFrame) -> DataFrame:
@@ -32,14 +30,14 @@ def channel_price_position(pricing: DataFrame) -> DataFrame:
     Only rows with two or more positive prices say anything. All tied channels count, and a
     `price_index` of 1 means the channel asks the average of its row.
     """
-    comparable = without_zero_prices(pricing).where(row_count(CHANNELS) >= 2)
-    prices = channel_prices(
-        comparable,
-        "category",
-        row_min(CHANNELS).alias("lowest"),
-        row_max(CHANNELS).alias("highest"),
-        (row_sum(CHANNELS) / row_count(CHANNELS)).alias("mean"),
-    )
+    rows = without_zero_prices(pricing).withColumn("priced", row_count(CHANNELS))
+    statistics = {
+        "lowest": row_min(CHANNELS),
+        "highest": row_max(CHANNELS),
+        "mean": row_sum(CHANNELS) / F.col("priced"),
+    }
+    comparable = compute_once(rows, "priced").where(F.col("priced") >= 2).withColumns(statistics)
+    prices = channel_prices(comparable, "category", *statistics)
     price = F.col("price")
     return prices.groupBy("category", "channel").agg(
         F.count("*").alias("priced_rows"),

@@ -8,6 +8,7 @@ from tallyloom.operators.aggregates import sum_by
 from tallyloom.plans.cleaning.warehouse import read_warehouse_sales
 from tallyloom.sources.parquet import store
 from tallyloom.sources.scratch import output_folder
+from tallyloom.sources.tables import CatalogTable
 
 
 def size_mix_by_category(warehouse: DataFrame) -> DataFrame:
@@ -22,8 +23,10 @@ def size_mix_by_category(warehouse: DataFrame) -> DataFrame:
 
 
 def run_size_mix_by_category(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: str | None = None, table: str | None = None
 ) -> DataFrame:
-    """Store the warehouse table and query it for each size's share of its category's units."""
+    """Show each category's size mix, from the named warehouse table or a freshly stored one."""
+    if table:
+        return size_mix_by_category(CatalogTable(spark, table).read())
     folder = output_folder(spark, output_root, "warehouse_sales")
     return size_mix_by_category(store(read_warehouse_sales(spark, data_dir), folder))

@@ -1,37 +1,45 @@
--- Holds for tables that have rows; the job also lists the columns of an empty one.
+-- Each table gets one row that does not count, so that the columns of an empty one appear too.
 -- uses: typed_order_lines, typed_ledger_lines
 WITH cells AS (
     SELECT
-        source AS source_table,
+        'domestic_sales' AS source_table,
+        counts,
         unnest(['sale_date', 'qty', 'amount', 'b2b']) AS column_name,
         unnest([sale_date, qty, amount, b2b]) AS text,
         unnest([
             report.date IS NOT NULL, report.qty IS NOT NULL,
             report.amount IS NOT NULL, report.b2b IS NOT NULL
         ]) AS parsed
-    FROM typed_order_lines
-    WHERE source = 'domestic_sales'
+    FROM (
+        SELECT true AS counts, * FROM typed_order_lines WHERE source = 'domestic_sales'
+        UNION ALL BY NAME SELECT false AS counts
+    )
     UNION ALL
     SELECT
         'export_sales',
+        counts,
         unnest(['sale_date', 'pcs', 'rate', 'gross_amt']),
         unnest([sale_date, pcs, rate, gross_amt]),
         unnest([
             typed.date IS NOT NULL, typed.pieces IS NOT NULL,
             typed.rate IS NOT NULL, typed.gross_amount IS NOT NULL
         ])
-    FROM typed_ledger_lines
-    WHERE NOT shifted
+    FROM (
+        SELECT true AS counts, * FROM typed_ledger_lines WHERE NOT shifted
+        UNION ALL BY NAME SELECT false AS counts
+    )
     UNION ALL
     SELECT
         'price_list',
+        counts,
         column_name,
         text,
         TRY_CAST(regexp_extract(replace(text, ',', ''), '^[0-9]+$') AS INTEGER) IS NOT NULL
-    FROM price_list UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS('^weight$|^tp$|mrp')))
+    FROM (SELECT true AS counts, * FROM price_list UNION ALL BY NAME SELECT false AS counts)
+    UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS('^weight$|^tp$|mrp')))
 ),
 tallies AS (
-    SELECT *, coalesce(text, '') = '' AS missing, count(*) AS n FROM cells GROUP BY ALL
+    SELECT *, coalesce(text, '') = '' AS missing, count(*) FILTER (counts) AS n FROM cells GROUP BY ALL
 )
 SELECT
     source_table,

@@ -37,6 +37,11 @@ class _Report:
     table: str
     control_column: str
 
+    @property
+    def name(self) -> str:
+        """A report is stored under the name of the function that builds it."""
+        return self.build.__name__
+
 
 _INPUTS = (
     _Input("sales", DOMESTIC_SALES, sources_of(SALES_RULES), clean_sales),
@@ -90,11 +95,10 @@ def run_reports(
     store(nulls.counts(), f"{output_root}/null_profiles")
 
     def publish(report: _Report) -> DataFrame:
-        name = report.build.__name__
-        stored = write_report(report.build(tables[report.table]), output_root, name)
+        stored = write_report(report.build(tables[report.table]), output_root, report.name)
         total = F.sum(F.col(report.control_column).cast(MONEY_TOTAL))
         return stored.agg(
-            F.lit(name).alias("report"),
+            F.lit(report.name).alias("report"),
             F.count("*").alias("row_count"),
             F.zeroifnull(total).cast("double").alias("total"),
         )

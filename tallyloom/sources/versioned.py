@@ -71,7 +71,7 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later batches do not change the returned rows."""
-        live = self._live()
+        live = _live(self._commits())
         if not live:
             raise InputError(f"Nothing has been stored at {self.root}")
         rows = self._scan(live)
@@ -88,35 +88,35 @@ class VersionedTable:
 
     def compact(self) -> None:
         """Store the current rows as one full version, so that reading needs no join."""
-        self._commit(self.read(), _REPLACE, batch="")
+        self._write(self.read(), _Commit(len(self._commits()), _REPLACE, batch=""))
 
     def obsolete_folders(self) -> list[str]:
         """Folders that new readers no longer need. Removing them is left to retention policy."""
         commits = self._commits()
-        return [self._folder(commit) for commit in commits[: len(commits) - len(self._live())]]
+        return [self._folder(commit) for commit in commits[: len(commits) - len(_live(commits))]]
 
     def _apply(self, rows: DataFrame, kind: str, batch: str) -> None:
         if not batch:
             raise InputError("A batch needs a name")
-        if batch in self.batches():
+        commits = self._commits()
+        if any(commit.batch == batch for commit in commits):
             return
-        live = self._live()
-        if live and kind != _REPLACE:
-            rows = fit_columns(rows, self._schema(live[0]))
-        self._commit(rows, kind, batch)
-        if self._needs_compaction():
+        if commits and kind != _REPLACE:
+            rows = fit_columns(rows, self._schema(commits[-1]))
+        commit = _Commit(len(commits), kind, batch)
+        self._write(rows, commit)
+        if self._needs_compaction(*_live([*commits, commit])):
             self.compact()
 
-    def _commit(self, rows: DataFrame, kind: str, batch: str) -> None:
-        commit = _Commit(len(self._commits()), kind, batch)
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
         folder = self._folder(commit)
-        rows.write.parquet(folder, mode="overwrite", partitionBy=list(self.partition_by))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*self.partition_by).parquet(folder)
         Location(self.spark, f"{folder}/_schema.json").create(rows.schema.toNullable().json())
-        marker = f"{commit.version:010d}.{kind}.{quote(batch, safe='')}"
+        marker = f"{commit.version:010d}.{commit.kind}.{quote(commit.batch, safe='')}"
         Location(self.spark, f"{self.root}/commits/{marker}").create()
 
-    def _needs_compaction(self) -> bool:
-        base, *changes = self._live()
+    def _needs_compaction(self, base: _Commit, *changes: _Commit) -> bool:
         if not changes or len(changes) % self.compact_every:
             return False
         return 4 * sum(map(self._size, changes)) >= self._size(base)
@@ -126,12 +126,6 @@ class VersionedTable:
         parts = (marker.split(".", 2) for marker in markers)
         return [_Commit(int(version), kind, unquote(batch)) for version, kind, batch in parts]
 
-    def _live(self) -> list[_Commit]:
-        """The last full version and the changes since."""
-        commits = self._commits()
-        start = max((commit.version for commit in commits if commit.kind == _REPLACE), default=0)
-        return commits[start:]
-
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         reader = self.spark.read.schema(self._schema(commits[0]).add("version", "long"))
         return reader.option("basePath", f"{self.root}/data").parquet(*map(self._folder, commits))
@@ -145,3 +139,9 @@ class VersionedTable:
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.root}/data/version={commit.version}"
+
+
+def _live(commits: list[_Commit]) -> list[_Commit]:
+    """The last full version and the changes since."""
+    start = max((commit.version for commit in commits if commit.kind == _REPLACE), default=0)
+    return commits[start:]

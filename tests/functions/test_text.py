@@ -1,9 +1,5 @@
 """Labels, names and CSV text."""
 
-from itertools import product
-
-from pyspark.sql import functions as F
-
 from tallyloom.functions import csv_text, rowwise, text
 from tallyloom.operators.columns import normalize_name
 from tests.support import assert_maps, frame, tuples
@@ -32,21 +28,6 @@ def test_pattern_validity(spark):
     assert_maps(spark, text.is_pattern, expected)
 
 
-def test_texts_share_a_key_exactly_if_one_edit_apart(spark):
-    words = ["".join(letters) for size in range(5) for letters in product("a1😀", repeat=size)]
-    rows = frame(spark, "word string", [(word,) for word in words])
-    keys = dict(tuples(rows.select("word", text.one_edit_keys(F.col("word")))))
-
-    def is_near(a, b):
-        if len(a) == len(b):
-            return sum(x != y for x, y in zip(a, b)) <= 1
-        short, long = sorted((a, b), key=len)
-        return any(long[:cut] + long[cut + 1 :] == short for cut in range(len(long)))
-
-    for a, b in product(words, repeat=2):
-        assert bool(set(keys[a]) & set(keys[b])) == is_near(a, b), (a, b)
-
-
 def test_lines_skip_the_byte_order_mark_and_blank_lines(spark):
     expected = {"\N{BYTE ORDER MARK}a\r\n\r\n  \n\tb \nc": ["a", "\tb ", "c"], "": [], " \n": []}
     assert_maps(spark, csv_text.split_lines, expected)

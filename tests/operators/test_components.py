@@ -2,10 +2,12 @@
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from tallyloom.operators.components import connected_components, shared_key_edges, with_group_totals
+from tallyloom.operators.spelling import one_edit_edges
 from tests.support import assert_rows, frame, tuples
 
 
@@ -44,3 +46,21 @@ def test_null_keys_and_keys_spelt_like_nodes_link_nothing(spark):
     edges = shared_key_edges(rows, "name", "key")
     grouped = with_group_totals(rows.select("name").distinct(), "name", edges, size=F.count("*"))
     assert_rows(grouped, [("a", 3), ("b", 3), ("c", 3), ("d", 1), ("x", 1)])
+
+
+def test_spelling_edges_connect_exactly_what_comparing_all_pairs_does(spark):
+    def is_near(a, b):
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        short, long = sorted((a, b), key=len)
+        cuts = range(len(long)) if len(long) == len(short) + 1 else []
+        return any(long[:cut] + long[cut + 1 :] == short for cut in cuts)
+
+    chance = random.Random(5)
+    words = {"".join(chance.choices("ab1é😀", k=chance.randint(3, 7))) for _ in range(400)}
+    words |= {"", "z", "xy", "yx", "w" * 3_000 + "a", "w" * 3_000 + "b"}
+    rows = frame(spark, "id string, word string", [(word, word) for word in words])
+    edges = tuples(one_edit_edges(rows, "id", "word"))
+    groups = flood_fill([pair for pair in combinations(words, 2) if is_near(*pair)])
+    assert all(is_near(*edge) for edge in edges)
+    assert flood_fill(edges) == groups and len(groups) > 10

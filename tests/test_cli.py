@@ -58,11 +58,14 @@ def test_a_missing_file_is_a_refusal_too(tmp_path, capsys):
     assert "Path does not exist" in capsys.readouterr().err
 
 
-def test_reports_can_be_searched(sales_csv, tmp_path, capsys):
+def test_reports_can_be_shown_and_searched(sales_csv, tmp_path, capsys):
     others = write_file(tmp_path, "e.csv", EXPORTS_CSV), write_file(tmp_path, "p.csv", PRICING_CSV)
     assert main(["reports", sales_csv, *others, f"{tmp_path}/out"]) == 0
     assert main(["search", f"{tmp_path}/out", "k2", "--spread"]) == 0
     assert "Myntra MRP" in capsys.readouterr().out
+    for report in ("monthly_sales_by_customer", "customer_totals"):
+        assert main(["show", f"{tmp_path}/out", report]) == 0
+        assert "1816.5" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(("price", "flags"), [("ajio_mrp", []), ("Ajio MRP", ["--sheet-headers"])])
