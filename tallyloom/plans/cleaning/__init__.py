@@ -1 +1 @@
-"""Raw text to typed rows. Every cleaner is a projection and a filter, without a shuffle."""
+"""Raw text to typed rows. Only picking the latest version of a line takes a shuffle."""

@@ -39,7 +39,9 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS('^weight$|^tp$|mrp')))
 ),
 tallies AS (
-    SELECT *, coalesce(text, '') = '' AS missing, count(*) FILTER (counts) AS n FROM cells GROUP BY ALL
+    SELECT *, coalesce(text, '') = '' AS missing, count(*) FILTER (counts) AS n
+    FROM cells
+    GROUP BY ALL
 )
 SELECT
     source_table,

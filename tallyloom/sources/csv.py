@@ -18,7 +18,8 @@ def read_raw_csv(spark: SparkSession, path: str, multiline: bool | None = None)
     called `_c<position>`. Headers that differ only in spelling are refused.
 
     `multiline` says whether quoted fields hold line breaks. If they do, each file is read by one
-    task; otherwise large files are split. By default an extra pass over the text finds out.
+    task; otherwise large files are split. By default an extra pass over the text finds out, and
+    also refuses a file with another header before any job has started to write.
     """
     reader = _reader(spark, path, multiline)
     header = reader.csv(path).first()
@@ -73,11 +74,26 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def _reader(spark: SparkSession, path: str, multiline: bool | None) -> DataFrameReader:
     if multiline is None:
-        multiline = _has_open_quote(spark, path)
+        multiline = _look_ahead(spark, path)
     return spark.read.options(escape='"', multiLine=multiline)
 
 
-def _has_open_quote(spark: SparkSession, path: str) -> bool:
-    """Whether some line ends inside quotes, which an odd number of them gives away."""
+def _look_ahead(spark: SparkSession, path: str) -> bool:
+    """Refuse files whose header lines differ, and tell whether some line ends inside quotes."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    line_hash = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("value"))
+    files = (
+        spark.read.text(path)
+        .where(F.trim("value") != "")
+        .groupBy("_metadata.file_path")
+        .agg(
+            F.first(line_hash, ignorenulls=True).alias("header"),
+            F.bool_or(quotes % 2 == 1).alias("has_open_quote"),
+        )
+    )
+    headers_differ, has_open_quote = files.agg(
+        F.min("header") != F.max("header"), F.bool_or("has_open_quote")
+    ).first()
+    if headers_differ:
+        raise InputError(f"The files in {path} do not all have the same header line")
+    return bool(has_open_quote)

@@ -1,7 +1,8 @@
 """The parsers on values at and beyond their edges. All inputs are made up."""
 
+import random
 from datetime import date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tests.support import assert_maps, frame, tuples, utc
 
 pytestmark = pytest.mark.usefixtures("either_ansi_mode")
 
+EXACT = Context(prec=60, rounding=ROUND_HALF_UP)
 NOT_NUMBERS = dict.fromkeys(
     [None, "", " ", ".", "+", "1e", "1,200", "₹5", "1.5f", "0x10", "NaN", "inf", "१२", "\x001"]
 )
@@ -60,6 +62,26 @@ def test_doubles_are_finite(spark):
     assert_maps(spark, numbers.parse_double, expected | NOT_NUMBERS)
 
 
+def test_random_number_texts_parse_as_exact_arithmetic_says(spark):
+    chance = random.Random(8)
+
+    def digits(most):
+        return "".join(chance.choices("0459", k=chance.randint(0, most)))
+
+    texts = [
+        chance.choice(["", "-", " +"])
+        + f"{digits(16)}{chance.choice('0459')}.{digits(8)}"
+        + chance.choice(["", "\t", f"e{chance.randint(-9, 9)}"])
+        for _ in range(3_000)
+    ]
+    money = {text: Decimal(text).quantize(Decimal("0.0001"), context=EXACT) for text in texts}
+    whole = {text: int(Decimal(text)) for text in texts}
+    fitting_money = {text: value if abs(value) < 10**14 else None for text, value in money.items()}
+    fitting_ints = {text: n if -(2**31) <= n < 2**31 else None for text, n in whole.items()}
+    assert_maps(spark, numbers.parse_amount, fitting_money)
+    assert_maps(spark, numbers.parse_quantity, fitting_ints)
+
+
 def test_prices_are_digits_and_commas_only(spark):
     refused = dict.fromkeys(["0.3", "-5", "+5", " 5", "5\n", ",", "none", "१२", "2147483648", None])
     expected = {"1,299": 1299, "007": 7, "0": 0, ",5,": 5, "2147483647": 2147483647}

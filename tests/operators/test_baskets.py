@@ -12,11 +12,11 @@ from tests.support import assert_rows, frame, tuples
 
 chance = random.Random(4)
 ITEMS = [f"{letter}{n}" for letter in "aBé" for n in range(8)]
-BASKETS = [chance.sample(ITEMS[:12], chance.randint(1, 5)) for _ in range(50)]
+BASKETS = [chance.sample(ITEMS[:12], chance.randint(1, 5)) for _ in range(100)]
 BASKETS += [chance.sample(ITEMS, size) for size in (24, 20, 15, 9, 8)]
 
 
-@pytest.fixture(params=[1_000, 8, 2], ids=["none wide", "some wide", "most wide"])
+@pytest.fixture(params=[1_000, 8, 2], ids=["none wide", "some wide", "more wide than bits"])
 def baskets(spark, request):
     rows = [(number, item) for number, items in enumerate(BASKETS) for item in items * 2]
     return Baskets.of(frame(spark, "id int, thing string", rows), "id", "thing", request.param)
@@ -36,7 +36,7 @@ def test_top_partners(baskets, min_shared):
     assert_rows(top_partners(baskets, 3, min_shared), expected)
 
 
-def test_frequent_sets(baskets):
+def test_frequent_sets(baskets, either_scale):
     subsets = Counter(
         subset
         for items in BASKETS

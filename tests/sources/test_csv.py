@@ -52,8 +52,10 @@ def test_bad_headers_are_refused(spark, tmp_path, text, complaint):
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     write_file(tmp_path, "in/1.csv", "a,b\n1,2\n")
     write_file(tmp_path, "in/2.csv", "b,a\n2,1\n")
+    with pytest.raises(InputError, match="same header line"):
+        read_raw_csv(spark, str(tmp_path / "in"))
     with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_raw_csv(spark, str(tmp_path / "in")).collect()
+        read_raw_csv(spark, str(tmp_path / "in"), multiline=False).collect()
 
 
 def test_inferred_types(spark, tmp_path):

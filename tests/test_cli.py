@@ -1,10 +1,11 @@
 """The command line, run in the tests' own session."""
 
 import os
+from pathlib import Path
 
 import pytest
 
-from tallyloom.cli import build_parser, main
+from tallyloom.cli import STREAM_JOBS, build_parser, main
 from tallyloom.feeds import SALES_UPDATES
 from tallyloom.plans.registry import batch_jobs
 from tests.samples import EXPORTS_CSV, PRICING_CSV, SALES_CSV, message, write_file
@@ -25,6 +26,11 @@ def test_every_batch_job_is_listed_with_its_purpose(capsys):
     assert all(name in listing and job.__doc__ for name, job in batch_jobs().items())
 
 
+def test_every_job_is_in_the_catalogue():
+    catalogue = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    assert [name for name in (*batch_jobs(), *STREAM_JOBS) if f"`{name}`" not in catalogue] == []
+
+
 def test_a_job_takes_options_and_saves_only_to_a_new_folder(spark, data_dir, tmp_path):
     command = ["run", "preview_warehouse_load", data_dir, f"--save={tmp_path}/out"]
     assert main([*command, "--rows=7"]) == 0
