@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.filters import drop_missing
+from tallyloom.sources.scratch import materialize
 from tallyloom.sources.versioned import VersionedTable
 
 
@@ -15,7 +16,8 @@ def upsert_newer(table: VersionedTable, rows: DataFrame, order: Sequence[str], b
     Stored rows whose `order` columns are null have never been changed and lose to any change.
     Only the key and order columns of the others are read, and only winning rows are written.
     """
-    changed = drop_missing(table.read(), *order)
-    stored = changed.select(*table.key, F.struct(*order).alias("_stored"))
-    is_newer = F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))
-    table.upsert(rows.join(stored, list(table.key), "left").where(is_newer).drop("_stored"), batch)
+    key, rows = list(table.key), materialize(rows)
+    stored = drop_missing(table.read(), *order).select(*key, F.struct(*order).alias("_stored"))
+    # In an inner join a small batch can be broadcast; an outer one would shuffle the table.
+    outdated = rows.join(stored, key).where(F.struct(*order) <= F.col("_stored")).select(*key)
+    table.upsert(rows.join(outdated, key, "left_anti"), batch)

@@ -75,13 +75,8 @@ def file_verdicts(drops: DataFrame, known: DataFrame | None = None) -> DataFrame
     return verdicts.drop("is_empty", "has_clash", "is_original")
 
 
-def accepted_files(drops: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The files whose verdict allows loading them."""
-    return drops.join(verdicts.where(_is_ok()), "file_id", "left_semi")
-
-
 def refused_files(drops: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The other files, whole, with their `verdict` and `missing_columns`."""
+    """The files that may not be loaded, whole, with their `verdict` and `missing_columns`."""
     refusals = verdicts.where(~_is_ok()).select("file_id", "verdict", "missing_columns")
     return drops.join(refusals, "file_id")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.errors import InputError
 from tallyloom.feeds import CSV_DROPS, DOMESTIC_SALES, EXPORT_SALES, PRICE_LIST
 from tallyloom.functions.csv_text import header_or_position
 from tallyloom.operators.columns import normalize_name
@@ -10,7 +11,7 @@ from tallyloom.plans.cleaning.exports import EXPORT_RULES, clean_international_s
 from tallyloom.plans.cleaning.prices import PRICE_INTS, PRICE_KEYS, clean_pricing
 from tallyloom.plans.cleaning.rules import sources_of
 from tallyloom.plans.cleaning.warehouse import WAREHOUSE_RULES, clean_warehouse_sales
-from tallyloom.plans.drops.checking import accepted_files, file_verdicts, refused_files
+from tallyloom.plans.drops.checking import file_verdicts, refused_files
 from tallyloom.plans.drops.reading import feed_rows
 from tallyloom.sources.parquet import read_feed, store
 from tallyloom.sources.scratch import materialize, output_folder
@@ -43,7 +44,7 @@ class SalesDrops:
                 return
         load = f"load-{len(loads)}"
         verdicts = materialize(file_verdicts(files, known))
-        accepted = _set_refused_aside(drops, verdicts, f"{self.root}/refused/{load}")
+        accepted = _set_refused_aside(files, verdicts, f"{self.root}/refused/{load}")
         raw = feed_rows(accepted, DOMESTIC_SALES, sources_of(WAREHOUSE_RULES))
         store(clean_warehouse_sales(raw, keep=_POSITION), f"{self.root}/rows/{load}")
         self.ledger.append(verdicts, load)
@@ -58,6 +59,8 @@ class SalesDrops:
 
     def _read(self, part: str) -> DataFrame:
         folders = [f"{self.root}/{part}/{load}" for load in self.ledger.batches()]
+        if not folders:
+            raise InputError(f"Nothing has been loaded at {self.root}")
         return self.spark.read.parquet(*folders)
 
 
@@ -89,8 +92,7 @@ def _files_of(drops: DataFrame, feed: str) -> DataFrame:
 
 def _set_refused_aside(files: DataFrame, verdicts: DataFrame, folder: str) -> DataFrame:
     """Store the refused files and return the accepted ones."""
-    store(refused_files(files, verdicts), folder)
-    return accepted_files(files, verdicts)
+    return files.join(store(refused_files(files, verdicts), folder), "file_id", "left_anti")
 
 
 def _other_fields(known_headers: list[str]) -> Column:

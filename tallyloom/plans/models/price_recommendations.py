@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import known_label
+from tallyloom.operators.aggregates import greatest_per_key
 from tallyloom.operators.filters import exclude_value
 from tallyloom.operators.joins import Lookup, lookup_join
 from tallyloom.plans.cleaning.prices import read_pricing, read_revisions
@@ -75,6 +76,7 @@ def recommend_channel_prices(
         }
     )
     recommended = F.col("recommended_price")
+    demand = F.pow(recommended / price, elasticity)
     return proposals.select(
         "sku",
         "channel",
@@ -85,21 +87,20 @@ def recommend_channel_prices(
         paid,
         elasticity,
         (price * paid - cost).alias("unit_margin"),
-        ((recommended * paid - cost) * F.pow(recommended / price, elasticity)).alias(
-            "expected_margin"
-        ),
+        ((recommended * paid - cost) * demand).alias("expected_margin"),
     )
 
 
 def _with_paid_ratio(skus: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each SKU's `style` and the fraction of the list price that its buyers pay."""
-    evidence = materialize(
-        lines.groupBy("sku").agg(
-            F.min(known_label(F.col("style"))).alias("style"),
-            F.sum("paid_ratio").alias("ratio_sum"),
-            F.count("paid_ratio").alias("lines"),
-        )
+    """Add each SKU's most used `style` and the fraction of the list price that its buyers pay."""
+    spellings = lines.groupBy("sku", "style").agg(
+        F.count(known_label(F.col("style"))).alias("uses"),
+        F.sum("paid_ratio").alias("ratios"),
+        F.count("paid_ratio").alias("priced"),
     )
+    totals = {"ratio_sum": F.sum("ratios"), "lines": F.sum("priced")}
+    per_sku = greatest_per_key(spellings, ["sku"], ["uses"], **totals)
+    evidence = materialize(per_sku.select("sku", "style", *totals))
     paid_ratio = _shrunk(evidence, "ratio_sum", "lines", PRIOR_LINES, default=1.0)
     return skus.join(evidence, "sku", "left").withColumn("paid_ratio", paid_ratio)
 

@@ -44,14 +44,18 @@ class OrderLines:
 
 
 def merge_backlog(lines: OrderLines, updates: DataFrame, batches: int) -> None:
-    """Merge messages in equal ranges of `update_id`, so that a stop loses one range at most."""
-    first, last = updates.agg(F.min("update_id"), F.max("update_id")).first()
-    if first is None:
+    """Merge messages in equal ranges of `update_id`, so that a stop loses one range at most.
+
+    A rerun skips the finished ranges only if the backlog has not grown in the meantime.
+    """
+    first, last, size = updates.agg(F.min("update_id"), F.max("update_id"), F.count("*")).first()
+    if not size:
         return
     width = (last - first + batches) // batches
     for low in range(first, last + 1, width):
         high = min(low + width - 1, last)
-        lines.merge(updates.where(F.col("update_id").between(low, high)), f"updates-{low}-{high}")
+        in_range = updates.where(F.col("update_id").between(low, high))
+        lines.merge(in_range, f"updates-{low}-to-{high}-of-{size}")
 
 
 def run_merge_sales_updates(

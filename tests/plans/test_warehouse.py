@@ -16,7 +16,7 @@ from tallyloom.plans.cleaning.warehouse import clean_warehouse_sales, read_wareh
 from tallyloom.plans.pricing.sheet import PriceSheet
 from tallyloom.plans.warehouse import load
 from tallyloom.plans.warehouse.monthly_summary import MonthlyRevenue
-from tallyloom.plans.warehouse.order_lines import OrderLines
+from tallyloom.plans.warehouse.order_lines import OrderLines, merge_backlog
 from tallyloom.plans.warehouse.star_schema import run_build_star_schema
 from tallyloom.sources.tables import CatalogTable, Database, DatabaseTable
 from tests.samples import SALES_CSV, message, sale, write_file
@@ -177,6 +177,13 @@ def test_merging_gives_the_same_table_in_any_order(spark, lines, order):
     assert_rows(current, [(2, 5, 22.0), (3, None, 30.0), (4, 6, 0.0)])
 
 
+def test_a_message_that_fills_a_gap_in_the_backlog_is_not_skipped(spark, lines):
+    ends = [CHANGES[0][0], CHANGES[2][1]]
+    for backlog in (ends, [*ends, CHANGES[0][1]]):
+        merge_backlog(lines, feed_frame(spark, SALES_UPDATES, backlog), batches=2)
+    assert_rows(lines.read().select("line_id"), [(1,), (3,), (4,)])
+
+
 def test_a_stopped_merge_changes_nothing_until_it_is_rerun(spark, lines):
     updates = feed_frame(spark, SALES_UPDATES, CHANGES[0])
     with stop_before_commit():

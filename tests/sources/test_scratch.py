@@ -25,6 +25,13 @@ def test_a_cluster_never_gets_a_local_folder(master):
         shared_folder(session_on(master))
 
 
+def test_a_local_session_without_the_setting_gets_one_folder_of_its_own():
+    session, folders = session_on("local[2]"), [None]
+    session.sparkContext.setCheckpointDir = folders.append
+    session.sparkContext.getCheckpointDir = lambda: folders[-1]
+    assert shared_folder(session) == shared_folder(session) == folders[1]
+
+
 def test_materialized_rows_are_files_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     folder = shared_folder(spark).removeprefix("file:")
