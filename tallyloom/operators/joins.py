@@ -1,5 +1,6 @@
 """Joins whose large side may hold a third of its rows under one key."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -134,4 +135,7 @@ def keep_top_keys(rows: DataFrame, key: str, value: str, k: int) -> DataFrame:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """The session's threshold, such as `10MB` or `-1`, in bytes."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

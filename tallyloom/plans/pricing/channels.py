@@ -7,6 +7,7 @@ from tallyloom.feeds import CHANNELS
 from tallyloom.functions.rowwise import row_count, row_max, row_min, row_sum
 from tallyloom.operators.columns import compute_once, convert_columns
 from tallyloom.operators.filters import drop_missing
+from tallyloom.operators.joins import Lookup, lookup_join
 from tallyloom.plans.cleaning.prices import read_pricing
 
 
@@ -48,8 +49,12 @@ def channel_price_position(pricing: DataFrame) -> DataFrame:
 
 
 def price_list_conflicts(pricing: DataFrame) -> DataFrame:
-    """The SKUs and channels for which the sheet states more than one price."""
-    prices = channel_prices(drop_missing(pricing, "sku"), "sku")
+    """The SKUs and channels for which the sheet states more than one price.
+
+    Only the few SKUs that are listed more than once have their prices parsed and shuffled.
+    """
+    repeated = Lookup.of(pricing.groupBy("sku").count().where(F.col("count") > 1), "sku")
+    prices = channel_prices(lookup_join(pricing, repeated, how="left_semi"), "sku")
     ranges = prices.groupBy("sku", "channel").agg(
         F.count_distinct("price").alias("price_count"),
         F.min("price").alias("lowest_price"),

@@ -1,4 +1,4 @@
-"""Labels, names and CSV text."""
+"""Labels, names and CSV text. All inputs are made up."""
 
 from tallyloom.functions import csv_text, rowwise, text
 from tallyloom.operators.columns import normalize_name

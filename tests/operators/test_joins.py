@@ -30,11 +30,13 @@ def test_lookup_join_equals_a_plain_join(spark, facts, either_scale, how):
     assert_rows(joined, tuples(facts.join(keys, "key", how).join(days, "day", how)))
 
 
-def test_only_a_measured_small_lookup_is_broadcast(spark):
+@pytest.mark.parametrize(
+    ("limit", "fits"), [("10485760b", True), ("1MB", True), ("100k", False), ("-1", False)]
+)
+def test_only_a_measured_small_lookup_is_broadcast(spark, limit, fits):
     rows = spark.range(50_000).select(F.xxhash64("id").alias("key"))
-    assert Lookup.of(rows, "key").fits_broadcast
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
-        assert not Lookup.of(rows, "key").fits_broadcast
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert Lookup.of(rows, "key").fits_broadcast == fits
 
 
 def test_salting_spreads_exact_copies_and_leaves_other_keys_alone(spark):

@@ -1,4 +1,4 @@
-"""Reading and writing CSV files."""
+"""Reading and writing CSV files. The files are made up, including the broken ones."""
 
 import pytest
 from py4j.protocol import Py4JJavaError

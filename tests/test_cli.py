@@ -54,6 +54,7 @@ def test_looking_before_loading(sales_csv, capsys, command, shown):
 
 
 def test_a_refusal_is_a_message_and_an_exit_code(sales_csv, capsys):
+    # The user and the server are made up; the name is refused before any connection is tried.
     connection = ["--user=loader", "--host=db.example", "--database=retail"]
     assert main(["load-database", sales_csv, "no good", *connection]) == 2
     assert "Not a valid table name" in capsys.readouterr().err
