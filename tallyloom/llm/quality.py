@@ -9,6 +9,7 @@ Features, scores and the search for confident examples cover all documents. The
 fitted to a sample whose size `CoTraining` bounds.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -28,8 +29,8 @@ from tallyloom.sources.scratch import materialize
 _VIEWS = ("content", "page")
 _RIDGES = (0.1, 1.0)
 _FOLDS = 4
-# A term is evidence if it is this much more common in defective texts, at a G-test p of 0.01.
-_LEAST_LIFT, _LEAST_G = 4, 6.6
+# A term is evidence only if it is this much more common in defective texts.
+_LEAST_LIFT = 4
 
 
 @dataclass(frozen=True)
@@ -136,12 +137,14 @@ class CoTraining:
             + _log_likelihood(all_bad - bad, all_good - good)
             - _log_likelihood(F.lit(all_bad), F.lit(all_good))
         )
+        # More examples put more terms to the test, so the bar against flukes rises with them.
+        least_g = 3 * math.log1p(all_bad + all_good)
         telling = (
             examples.select("defective", F.explode("views.terms").alias("term"))
             .groupBy("term")
             .agg(*counts)
             .withColumn("g", g_statistic)
-            .where((bad * all_good > _LEAST_LIFT * (good + 1) * all_bad) & (F.col("g") > _LEAST_G))
+            .where((bad * all_good > _LEAST_LIFT * (good + 1) * all_bad) & (F.col("g") > least_g))
         )
         return top_k(telling, "g", self.max_terms, ["term"]).toArrow()["term"].to_numpy()
 
