@@ -1,7 +1,15 @@
 """Headered CSV files, read in parallel with every column as text."""
 
-from collections.abc import Sequence
-
+import csv
+import re
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from itertools import dropwhile, groupby
+from operator import itemgetter
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -9,27 +17,28 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyloom.errors import InputError
 from tallyloom.feeds import Feed
 from tallyloom.operators.columns import normalize_name, refuse_clashes, require_columns
+from tallyloom.sources.filesystem import Location
+
+_QUOTED = '"(?:[^"]|"")*+'
+_FIELD = f'(?:{_QUOTED}"|[^",][^,]*+|)'
+# A line that starts outside quotes. Its last field may still be `open`.
+_LINE = re.compile(f"(?:{_FIELD},)*+(?:{_FIELD}|(?P<open>{_QUOTED}))")
 
 
-def read_raw_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
-    """A CSV file, or a folder of files with one header, under the names in that header.
+def read_raw_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """A CSV file, or a folder of files with the same columns, under the names in the header.
 
     Empty fields are null, short lines are padded and long lines cut, and an unnamed column is
-    called `_c<position>`. Headers that differ only in spelling are refused.
+    called `_c<position>`. Only the headers are read ahead: names that clash, or that differ between
+    files in more than spelling, are refused before any job has started to write.
 
-    `multiline` says whether quoted fields hold line breaks. If they do, each file is read by one
-    task; otherwise large files are split. By default an extra pass over the text finds out, and
-    also refuses a file with another header before any job has started to write.
+    Each line is a row, so large files are split over tasks and a stray quote spoils its own line at
+    most. With `multiline`, quoted fields may hold line breaks. Each file is then read by one task,
+    and is refused first if a quote is left open, because that would swallow the lines after it.
     """
-    reader = _reader(spark, path, multiline)
-    header = reader.csv(path).first()
-    if header is None:
-        raise InputError(f"{path} has no header line")
-    names = [name or f"_c{position}" for position, name in enumerate(header)]
-    refuse_clashes(names)
+    names = _shared_header(spark, path, multiline)
     schema = StructType([StructField(name, StringType()) for name in names])
-    # Spark can compare each file's header with the schema only if all columns are named.
-    return reader.csv(path, schema=schema, header=True, enforceSchema=not all(header))
+    return _reader(spark, path, multiline).csv(path, schema=schema)
 
 
 def read_feed_csv(
@@ -37,7 +46,7 @@ def read_feed_csv(
     path: str,
     feed: Feed,
     required: Sequence[str],
-    multiline: bool | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """A feed's CSV export under the feed's column names, whatever the headers' case or order.
 
@@ -53,15 +62,18 @@ def read_feed_csv(
 
 
 def read_inferred_csv(
-    spark: SparkSession, path: str, rows: int | None = None, multiline: bool | None = None
+    spark: SparkSession, path: str, rows: int | None = None, multiline: bool = False
 ) -> DataFrame:
     """A first look at an unknown file: types inferred from all of it, at most `rows` rows."""
-    typed = _reader(spark, path, multiline).csv(path, header=True, inferSchema=True)
+    typed = _reader(spark, path, multiline).csv(path, inferSchema=True)
     return typed if rows is None else typed.limit(rows)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Add headered CSV files to a folder, keeping padding, commas and quotes intact."""
+    """Add headered CSV files to a folder, keeping padding, commas and quotes intact.
+
+    Values with line breaks can be read back only with `multiline`.
+    """
     rows.write.csv(
         folder,
         mode="append",
@@ -72,28 +84,50 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     )
 
 
-def _reader(spark: SparkSession, path: str, multiline: bool | None) -> DataFrameReader:
-    if multiline is None:
-        multiline = _look_ahead(spark, path)
-    return spark.read.options(escape='"', multiLine=multiline)
-
-
-def _look_ahead(spark: SparkSession, path: str) -> bool:
-    """Refuse files whose header lines differ, and tell whether some line ends inside quotes."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    line_hash = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("value"))
-    files = (
-        spark.read.text(path)
-        .where(F.trim("value") != "")
-        .groupBy("_metadata.file_path")
-        .agg(
-            F.first(line_hash, ignorenulls=True).alias("header"),
-            F.bool_or(quotes % 2 == 1).alias("has_open_quote"),
-        )
-    )
-    headers_differ, has_open_quote = files.agg(
-        F.min("header") != F.max("header"), F.bool_or("has_open_quote")
-    ).first()
-    if headers_differ:
+def _reader(spark: SparkSession, path: str, multiline: bool) -> DataFrameReader:
+    if multiline:
+        _refuse_open_quotes(spark, path)
+    return spark.read.options(header=True, escape='"', multiLine=multiline)
+
+
+def _shared_header(spark: SparkSession, path: str, multiline: bool) -> list[str]:
+    def header_of(file: str) -> list[str]:
+        with closing(Location(spark, unquote(file)).lines()) as lines:
+            unmarked = (line.removeprefix("\N{BYTE ORDER MARK}") for line in lines)
+            text = dropwhile(lambda line: not line.strip(" "), unmarked)
+            fields = next(csv.reader(text if multiline else [next(text, "")]), [])
+        return [name or f"_c{position}" for position, name in enumerate(fields)]
+
+    with ThreadPoolExecutor() as pool:
+        files = sorted(spark.read.text(path).inputFiles())
+        headers = [header for header in pool.map(header_of, files) if header]
+    if not headers:
+        raise InputError(f"{path} has no header line")
+    if len({tuple(map(normalize_name, header)) for header in headers}) > 1:
         raise InputError(f"The files in {path} do not all have the same header line")
-    return bool(has_open_quote)
+    refuse_clashes(headers[0])
+    return headers[0]
+
+
+def _refuse_open_quotes(spark: SparkSession, path: str) -> None:
+    """Follow each file's quotes in order: all must close, and at the end of a field."""
+
+    def broken_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for file, lines in groupby(rows, itemgetter("file")):
+            state = _LINE.fullmatch("")
+            for line in lines:
+                state = state and _LINE.fullmatch('"' * bool(state["open"]) + line["value"])
+            if not state or state["open"]:
+                yield pa.record_batch({"file": [file]})
+
+    quoted = spark.read.text(path).where(F.col("value").contains('"'))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = quoted.select(
+        F.col("_metadata.file_path").alias("file"),
+        place.alias("place"),
+        F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("value"),
+    )
+    in_order = lines.repartition("file").sortWithinPartitions("file", "place").drop("place")
+    if broken := in_order.mapInArrow(broken_files, "file string").agg(F.min("file")).first()[0]:
+        raise InputError(f"{broken} has a quote that is not closed at the end of its field")

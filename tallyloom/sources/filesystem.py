@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -39,6 +41,19 @@ class Location:
         finally:
             stream.close()
 
+    def lines(self) -> Iterator[str]:
+        """The lines of a UTF-8 file, which may be compressed, read only as far as they are used."""
+        jvm = self._spark._jvm
+        codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._system.getConf())
+        stream = self._system.open(self._path)
+        try:
+            if codec := codecs.getCodec(self._path):
+                stream = codec.createInputStream(stream)
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            yield from iter(reader.readLine, None)
+        finally:
+            stream.close()
+
     def create(self, text: str = "") -> None:
         """Create a small UTF-8 file. Fails if it exists."""
         stream = self._system.create(self._path, False)

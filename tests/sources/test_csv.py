@@ -1,14 +1,16 @@
 """Reading and writing CSV files. The files are made up, including the broken ones."""
 
+import gzip
+
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from tallyloom.errors import InputError
 from tallyloom.feeds import EXPORT_SALES
+from tallyloom.plans.warehouse.load import load_warehouse
 from tallyloom.session import temporary_settings
 from tallyloom.sources.csv import read_feed_csv, read_inferred_csv, read_raw_csv, write_csv
-from tests.samples import write_file
-from tests.support import assert_rows, frame, tuples
+from tests.samples import SALES_CSV, write_file
+from tests.support import assert_rows, executed_plans, frame, tuples
 
 
 def test_ragged_lines_and_unnamed_columns(spark, tmp_path):
@@ -23,11 +25,12 @@ def test_awkward_values_survive_a_round_trip(spark, tmp_path, breaks):
     values = ["#x", " pad ", "1,200", '32"', '""', "back\\", "É😀", "NA", "a", None, *breaks]
     written = [(value, value) for value in values]
     write_csv(frame(spark, "a string, `b c` string", written), str(tmp_path / "out"))
-    assert_rows(read_raw_csv(spark, str(tmp_path / "out")), written)
+    assert_rows(read_raw_csv(spark, str(tmp_path / "out"), multiline=bool(breaks)), written)
 
 
-def test_a_large_file_is_split_over_tasks(spark, tmp_path):
-    path = write_file(tmp_path, "in.csv", "a,b\n" + '1,"x,y"\n' * 5_000)
+@pytest.mark.parametrize("field", ["x", '32"', '"M'])
+def test_a_large_file_is_split_over_tasks_whatever_its_quotes(spark, tmp_path, field):
+    path = write_file(tmp_path, "in.csv", f"a,b\n1,{field}\n" + '1,"x,y"\n' * 4_999)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
         rows = read_raw_csv(spark, path)
         assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
@@ -52,10 +55,42 @@ def test_bad_headers_are_refused(spark, tmp_path, text, complaint):
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     write_file(tmp_path, "in/1.csv", "a,b\n1,2\n")
     write_file(tmp_path, "in/2.csv", "b,a\n2,1\n")
-    with pytest.raises(InputError, match="same header line"):
-        read_raw_csv(spark, str(tmp_path / "in"))
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_raw_csv(spark, str(tmp_path / "in"), multiline=False).collect()
+    for multiline in (False, True):
+        with pytest.raises(InputError, match="same header line"):
+            read_raw_csv(spark, str(tmp_path / "in"), multiline)
+
+
+def test_headers_that_differ_in_spelling_load_together(spark, tmp_path):
+    write_file(tmp_path, "in/1.csv", "Gross Amt,b\n1,2\n")
+    write_file(tmp_path, "in/2 50%.csv", "\n  \nGROSS-AMT, B\n3,4\n")
+    write_file(tmp_path, "in/3.csv", "")
+    (tmp_path / "in/4.csv.gz").write_bytes(gzip.compress(b"gross_amt,b\n5,6\n"))
+    rows = read_raw_csv(spark, str(tmp_path / "in"))
+    assert rows.columns == ["Gross Amt", "b"]
+    assert_rows(rows, [("1", "2"), ("3", "4"), ("5", "6")])
+
+
+@pytest.mark.parametrize("strays", [1, 2])
+def test_an_unclosed_quote_never_costs_other_rows(spark, tmp_path, strays):
+    header, line = SALES_CSV.splitlines(keepends=True)[:2]
+    spoilt = (line * 9 + line.replace(",M,", ',"M,')) * strays
+    path = write_file(tmp_path, "in.csv", header + spoilt + line * (20_000 - 10 * strays))
+    assert load_warehouse(spark, path, "quoted_sales", str(tmp_path)).count() == 20_000
+    with pytest.raises(InputError, match="not closed"):
+        load_warehouse(spark, path, "quoted_sales", str(tmp_path), multiline=True)
+    assert spark.table("quoted_sales").count() == 20_000
+
+
+def test_a_quote_inside_a_field_opens_nothing(spark, tmp_path):
+    path = write_file(tmp_path, "in.csv", '\N{BYTE ORDER MARK}"a,",b\n32","x\n\ny"\n1,2\n')
+    assert_rows(read_raw_csv(spark, path, multiline=True), [('32"', "x\n\ny"), ("1", "2")])
+
+
+def test_opening_a_file_starts_no_job(spark, tmp_path):
+    path = write_file(tmp_path, "in.csv", SALES_CSV)
+    with executed_plans(spark) as plans:
+        read_raw_csv(spark, path)
+    assert plans == []
 
 
 def test_inferred_types(spark, tmp_path):

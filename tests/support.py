@@ -5,6 +5,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import takewhile
 from pathlib import Path
 from unittest.mock import patch
 
@@ -104,6 +105,23 @@ def assert_maps(
     assert dict(tuples(texts.select("text", convert(texts.text).alias("value")))) == expected
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, when the block ends, holds the physical plan of every query that ran in it."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return (executions.apply(index) for index in reversed(range(executions.size())))
+
+    plans: list[str] = []
+    before = next((execution.executionId() for execution in newest_first()), -1)
+    yield plans
+    for execution in takewhile(lambda execution: execution.executionId() > before, newest_first()):
+        plans.insert(0, execution.physicalPlanDescription())
+
+
 @contextmanager
 def stop_before_commit(table: str = "") -> Iterator[None]:
     """Expect the block to die after it has written a version's files but before its marker."""
