@@ -28,15 +28,15 @@ REQUIRED_NAMES = {
     )
 }
 
-OK = "ok"
+OK, RESENT = "ok", "resent"
 
 
 def file_verdicts(drops: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Each file's `verdict`, `missing_columns` and content `digest` in place of its text.
 
     The verdict is the first of `unknown_feed`, `empty`, `name_clash`, `missing_column`, `resent`
-    and `ok` that applies. A file is resent if its feed and text were delivered before, or are
-    among the `known` files of earlier runs.
+    and `ok` that applies. A file is resent if its feed and text were delivered before, in these
+    files or in the `known` ones of earlier runs.
     """
     required = F.create_map(*map(F.lit, chain.from_iterable(REQUIRED_NAMES.items())))
     names = F.filter(F.coalesce("names", F.array()), lambda name: name != "")
@@ -56,9 +56,10 @@ def file_verdicts(drops: DataFrame, known: DataFrame | None = None) -> DataFrame
 
     # Joining back by file rather than by digest keeps a text sent countless times from skewing it.
     first_file = F.min(F.struct("delivered_at", "file_id"))["file_id"]
-    originals = files.groupBy("feed", "digest").agg(first_file.alias("file_id"))
+    rivals = files
     if known is not None:
-        originals = originals.join(known.where(_is_ok()), ["feed", "digest"], "left_anti")
+        rivals = files.unionByName(known.where(_is_ok()), allowMissingColumns=True)
+    originals = rivals.groupBy("feed", "digest").agg(first_file.alias("file_id"))
     originals = originals.select("file_id", F.lit(True).alias("is_original"))
 
     verdict = first_that_applies(
@@ -67,7 +68,7 @@ def file_verdicts(drops: DataFrame, known: DataFrame | None = None) -> DataFrame
             "empty": F.col("is_empty"),
             "name_clash": F.col("has_clash"),
             "missing_column": F.col("missing_columns").isNotNull(),
-            "resent": F.col("is_original").isNull(),
+            RESENT: F.col("is_original").isNull(),
             OK: F.lit(True),
         }
     )
@@ -75,6 +76,13 @@ def file_verdicts(drops: DataFrame, known: DataFrame | None = None) -> DataFrame
     return verdicts.drop("is_empty", "has_clash", "is_original")
 
 
+def superseded_files(known: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The accepted `known` files that turn out to be resent, with the id of their `original`."""
+    originals = verdicts.where(_is_ok()).select("feed", "digest", F.col("file_id").alias("original"))
+    copies = known.where(_is_ok()).join(originals, ["feed", "digest"])
+    return copies.withColumn("verdict", F.lit(RESENT))
+
+
 def refused_files(drops: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The files that may not be loaded, whole, with their `verdict` and `missing_columns`."""
     refusals = verdicts.where(~_is_ok()).select("file_id", "verdict", "missing_columns")

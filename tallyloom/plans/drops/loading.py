@@ -7,11 +7,12 @@ from tallyloom.errors import InputError
 from tallyloom.feeds import CSV_DROPS, DOMESTIC_SALES, EXPORT_SALES, PRICE_LIST
 from tallyloom.functions.csv_text import header_or_position
 from tallyloom.operators.columns import normalize_name
+from tallyloom.operators.joins import Lookup, lookup_join
 from tallyloom.plans.cleaning.exports import EXPORT_RULES, clean_international_sales
 from tallyloom.plans.cleaning.prices import PRICE_INTS, PRICE_KEYS, clean_pricing
 from tallyloom.plans.cleaning.rules import sources_of
 from tallyloom.plans.cleaning.warehouse import WAREHOUSE_RULES, clean_warehouse_sales
-from tallyloom.plans.drops.checking import file_verdicts, refused_files
+from tallyloom.plans.drops.checking import file_verdicts, refused_files, superseded_files
 from tallyloom.plans.drops.reading import feed_rows
 from tallyloom.sources.parquet import read_feed, store
 from tallyloom.sources.scratch import materialize, output_folder
@@ -23,15 +24,16 @@ _POSITION = ["file_id", "row_no"]
 class SalesDrops:
     """The warehouse rows of delivered sales files, each file loaded exactly once.
 
-    A run writes `rows/<load>` and `refused/<load>` and then enters its files in the `ledger`.
-    Only loads in the ledger count, so a run that stops before that step is simply done again.
-    Of files with the same text, the earliest in the first run that sees any of them is loaded.
+    A run writes `rows/<load>`, `refused/<load>` and `withdrawn/<load>` and then enters its files in
+    the `ledger`. Only loads in the ledger count, so a run that stops before that step is simply
+    done again. Of files with the same text, the one delivered first counts, in whichever run it
+    turns up: a later copy that was loaded before it is withdrawn.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self.ledger = VersionedTable(spark, f"{root}/ledger")
+        self.ledger = VersionedTable(spark, f"{root}/ledger", key=["file_id"])
 
     def load(self, drops: DataFrame) -> None:
         """Check the sales files that the ledger does not know yet, and append the accepted."""
@@ -47,15 +49,21 @@ class SalesDrops:
         accepted = _set_refused_aside(files, verdicts, f"{self.root}/refused/{load}")
         raw = feed_rows(accepted, DOMESTIC_SALES, sources_of(WAREHOUSE_RULES))
         store(clean_warehouse_sales(raw, keep=_POSITION), f"{self.root}/rows/{load}")
-        self.ledger.append(verdicts, load)
+
+        superseded = superseded_files(known if loads else verdicts.limit(0), verdicts)
+        texts = files.select(F.col("file_id").alias("original"), "csv_text")
+        withdrawn = store(superseded.join(texts, "original"), f"{self.root}/withdrawn/{load}")
+        self.ledger.upsert(verdicts.unionByName(withdrawn.select(verdicts.columns)), load)
 
     def read(self) -> DataFrame:
         """The cleaned data lines of all loaded files."""
-        return self._read("rows")
+        withdrawn = Lookup.of(self._read("withdrawn").select("file_id"), "file_id")
+        return lookup_join(self._read("rows"), withdrawn, how="left_anti")
 
     def refused(self) -> DataFrame:
-        """The files that were set aside, with their verdicts."""
-        return self._read("refused")
+        """The files that were set aside or withdrawn, with their verdicts."""
+        refused = self._read("refused")
+        return refused.unionByName(self._read("withdrawn").select(refused.columns))
 
     def _read(self, part: str) -> DataFrame:
         folders = [f"{self.root}/{part}/{load}" for load in self.ledger.batches()]

@@ -46,16 +46,19 @@ class OrderLines:
 def merge_backlog(lines: OrderLines, updates: DataFrame, batches: int) -> None:
     """Merge messages in equal ranges of `update_id`, so that a stop loses one range at most.
 
-    A rerun skips the finished ranges only if the backlog has not grown in the meantime.
+    A range is named by a digest of its ids, so it is skipped only if just those were merged before.
     """
-    first, last, size = updates.agg(F.min("update_id"), F.max("update_id"), F.count("*")).first()
-    if not size:
+    first, last = updates.agg(F.min("update_id"), F.max("update_id")).first()
+    if first is None:
         return
     width = (last - first + batches) // batches
+    digest = F.sum(F.xxhash64("update_id").cast("decimal(28,0)"))
     for low in range(first, last + 1, width):
         high = min(low + width - 1, last)
         in_range = updates.where(F.col("update_id").between(low, high))
-        lines.merge(in_range, f"updates-{low}-to-{high}-of-{size}")
+        size, ids = in_range.agg(F.count("*"), digest).first()
+        if size:
+            lines.merge(in_range, f"updates-{low}-to-{high}-{size}-{ids}")
 
 
 def run_merge_sales_updates(

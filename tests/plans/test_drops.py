@@ -177,3 +177,15 @@ def test_a_resent_file_is_known_after_the_original_is_gone(spark, drops, tmp_pat
     table.load(drops.where("file_id = 4"))
     assert table.read().count() == 10
     assert tuples(table.refused().select("file_id", "verdict")) == [(4, "resent")]
+
+
+def test_an_original_that_turns_up_late_takes_the_place_of_its_copy(spark, drops, tmp_path):
+    table = loading.SalesDrops(spark, str(tmp_path))
+    table.load(drops.where("file_id = 4"))
+    with stop_before_commit():
+        table.load(drops.where("file_id = 3"))
+    assert tuples(table.read().groupBy("file_id").count()) == [(4, 10)]
+    table.load(drops.where("file_id IN (3, 4)"))
+    assert tuples(table.read().groupBy("file_id").count()) == [(3, 10)]
+    assert_rows(table.ledger.read().select("file_id", "verdict"), [(3, "ok"), (4, "resent")])
+    assert tuples(table.refused()["file_id", "verdict", "csv_text"]) == [(4, "resent", SALES_CSV)]
