@@ -121,6 +121,8 @@ def test_the_database_table_is_kept_on_append_and_on_refusal(spark, csv_path, da
     load.append_warehouse(raw, table)
     with pytest.raises(InputError, match="qty"):
         load.load_warehouse_database(raw.drop("qty"), database, "sales")
+    with pytest.raises(InputError, match="do not fit"):
+        table.append(clean_warehouse_sales(raw).drop("qty"))
     assert table.read().count() == 20
 
 
@@ -139,6 +141,13 @@ def test_a_load_that_stored_rows_twice_is_repeated(spark, database, monkeypatch)
     assert_rows(table.read(), [(0,), (1,), (2,)])
 
 
+def test_an_append_that_stored_rows_twice_is_reported(spark, database, monkeypatch):
+    write = DataFrameWriter.jdbc
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *call: (write(*call), write(*call)))
+    with pytest.raises(RuntimeError, match="has not grown"):
+        DatabaseTable(spark, "ids", database).append(spark.range(3))
+
+
 def test_the_password_stays_out_of_the_url_and_of_logs():
     # These credentials are made up for the test.
     database = Database.postgresql("loader", "not-a-secret", "db.example", 5432, "retail")
@@ -184,6 +193,14 @@ def test_a_message_that_fills_a_gap_in_the_backlog_is_not_skipped(spark, lines):
     assert_rows(lines.read().select("line_id"), [(1,), (3,), (4,)])
 
 
+def test_backlogs_of_the_same_range_and_size_are_told_apart(spark, lines):
+    for ids in ([1, 2, 4], [1, 3, 4], [4, 3, 1]):
+        backlog = [message(number, 10 + number, "2022-03-01") for number in ids]
+        merge_backlog(lines, feed_frame(spark, SALES_UPDATES, backlog), batches=1)
+    assert_rows(lines.read().select("update_id").dropna(), [(1,), (2,), (3,), (4,)])
+    assert len(lines.table.batches()) == 3
+
+
 def test_a_stopped_merge_changes_nothing_until_it_is_rerun(spark, lines):
     updates = feed_frame(spark, SALES_UPDATES, CHANGES[0])
     with stop_before_commit():
