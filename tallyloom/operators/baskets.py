@@ -6,6 +6,9 @@ paired up. Each gets one bit instead, every item carries the bits of the wide ba
 and the number of wide baskets that a set of items shares is the number of bits they share.
 """
 
+import math
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -13,45 +16,89 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import Lookup, lookup_join
-from tallyloom.operators.ranking import top_k, top_per_group
+from tallyloom.operators.joins import Lookup, lookup_join, many_to_many_join
+from tallyloom.operators.ranking import number_rows, top_per_group
 from tallyloom.sources.scratch import materialize
 
-_MASK_BITS = 63
+
+@dataclass(frozen=True)
+class Masks:
+    """Expressions on sets of up to `bits` wide baskets, held as structs of 64-bit words."""
+
+    bits: int
+
+    def build(self, word: Callable[[int], Column]) -> Column:
+        """The mask whose word number n is `word(n)`."""
+        return F.struct(*[word(n).alias(f"w{n}") for n in self._words()])
+
+    def gather(self, bit: Column) -> Column:
+        """The aggregate mask of the non-null bit numbers of a group."""
+        return self.build(
+            lambda n: F.bit_or(F.when(F.shiftright(bit, 6) == n, _flag(bit)).otherwise(0))
+        )
+
+    def common(self, one: Column, other: Column) -> Column:
+        """The bits that both masks have."""
+        return self.build(lambda n: one[f"w{n}"].bitwiseAND(other[f"w{n}"]))
+
+    def count(self, mask: Column) -> Column:
+        """The number of bits that are set."""
+        return reduce(operator.add, [F.bit_count(mask[f"w{n}"]) for n in self._words()])
+
+    def members(self, mask: Column) -> Column:
+        """The numbers of the bits that are set."""
+        words = F.array(*[mask[f"w{n}"] for n in self._words()])
+        every = F.sequence(F.lit(0), F.lit(self.bits - 1))
+        return F.filter(every, lambda bit: F.bit_get(words[F.shiftright(bit, 6)], bit % 64) == 1)
+
+    def below(self, bit: Column) -> Column:
+        """The mask of all bits before the given one."""
+        word = F.shiftright(bit, 6)
+        return self.build(lambda n: F.when(word > n, -1).when(word < n, 0).otherwise(_lower(bit)))
+
+    def _words(self) -> Sequence[int]:
+        return range(max(1, math.ceil(self.bits / 64)))
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """Distinct `basket` and `item` rows, the number of baskets and the ids of the widest."""
+    """Distinct `basket` and `item` rows, and how many baskets there are and how many are wide.
+
+    The rows of wide baskets have their `bit`, counted from the widest.
+    """
 
     items: DataFrame
     count: int
-    wide: list[object]
+    wide: int
 
     @classmethod
-    def of(cls, rows: DataFrame, basket: str, item: str, wide_from: int = 200) -> Self:
-        """The baskets in `rows`. Those with `wide_from` items or more count as wide."""
+    def of(cls, rows: DataFrame, basket: str, item: str, wide_from: int | None = None) -> Self:
+        """The baskets in `rows`. Which of them count as wide changes the cost, never the result.
+
+        By default it is those with more pairs than all baskets together have items.
+        """
         items = materialize(rows.select(basket, item).toDF("basket", "item").distinct())
         sizes = items.groupBy("basket").count()
-        is_wide = F.col("count") >= wide_from
-        count, wide_count = sizes.agg(F.count("*"), F.count_if(is_wide)).first()
-        widest = top_k(sizes.where(is_wide), "count", _MASK_BITS, ["basket"])
-        return cls(items, count, [row.basket for row in widest.collect()] if wide_count else [])
+        count, total, widest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+        wide_from = wide_from or math.isqrt(2 * (total or 0)) + 2
+        if not count or widest < wide_from:
+            return cls(items.withColumn("bit", F.lit(None).cast("int")), count, 0)
+        wide = number_rows(sizes.where(F.col("count") >= wide_from), [F.desc("count"), "basket"], "n")
+        bits = Lookup.of(wide.select("basket", (F.col("n") - 1).cast("int").alias("bit")), "basket")
+        return cls(materialize(lookup_join(items, bits, how="left")), count, bits.rows.count())
 
-    def split(self, min_baskets: int, most_wide: int = _MASK_BITS) -> tuple[DataFrame, Lookup]:
-        """The rows of the ordinary baskets, and each item's `baskets` count and `mask`.
+    def split(self, min_baskets: int, masks: Masks) -> tuple[DataFrame, Lookup]:
+        """The rows of the baskets that `masks` has no bit for, and each item's `baskets` and `mask`.
 
         Items in fewer than `min_baskets` baskets are left out of both.
         """
-        wide = self.wide[:most_wide]
-        bits = [F.when(F.col("basket") == basket, 1 << n) for n, basket in enumerate(wide)]
-        rows = self.items.withColumn("bit", F.coalesce(*bits, F.lit(0).cast("bigint")))
+        rows = self.items.withColumn("bit", F.when(F.col("bit") < masks.bits, F.col("bit")))
         totals = rows.groupBy("item").agg(
-            F.count("*").alias("baskets"), F.bit_or("bit").alias("mask")
+            F.count("*").alias("baskets"), masks.gather(F.col("bit")).alias("mask")
         )
         common = Lookup.of(totals.where(F.col("baskets") >= min_baskets), "item")
-        ordinary = lookup_join(rows.where(F.col("bit") == 0), common)
-        return ordinary.select("basket", "item", "mask"), common
+        ordinary = lookup_join(rows.where(F.isnull("bit")), common)
+        return materialize(ordinary.select("basket", "item", "mask")), common
 
 
 def top_partners(baskets: Baskets, k: int, min_shared: int) -> DataFrame:
@@ -59,23 +106,25 @@ def top_partners(baskets: Baskets, k: int, min_shared: int) -> DataFrame:
 
     Partners must share `min_shared` baskets; `shared` counts them. Ties go to the smaller item.
     """
-    ordinary, common = baskets.split(min_shared)
+    masks = Masks(baskets.wide)
+    ordinary, common = baskets.split(min_shared, masks)
     left = ordinary.select("basket", "item")
-    pairs = left.join(left.withColumnRenamed("item", "other"), "basket")
+    pairs = many_to_many_join(left, left.withColumnRenamed("item", "other"), ["basket"])
     pairs = pairs.select("item", "other", F.lit(1).alias("shared"))
-    if len(baskets.wide) >= min_shared:
-        pairs = pairs.unionByName(_partners_in_wide_baskets(common.rows, k, min_shared))
+    if baskets.wide >= min_shared:
+        pairs = pairs.unionByName(_partners_in_wide_baskets(common.rows, masks, k, min_shared))
     counted = (
         pairs.where(F.col("item") != F.col("other"))
         .groupBy("item", "other")
         .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") + len(baskets.wide) >= min_shared)
+        .where(F.col("shared") + baskets.wide >= min_shared)
     )
 
     others = common.renamed("other", "other_baskets", "other_mask")
     described = lookup_join(materialize(counted), common, others)
     shared = F.col("shared")
-    partners = described.withColumn("shared", shared + _wide_overlap()).where(shared >= min_shared)
+    overlap = masks.count(masks.common(F.col("mask"), F.col("other_mask")))
+    partners = described.withColumn("shared", shared + overlap).where(shared >= min_shared)
     lift = shared.cast("double") * baskets.count / F.col("baskets") / F.col("other_baskets")
     best = top_per_group(partners, ["item"], [shared.desc(), "other"], k)
     return best.select("item", "other", "shared", lift.alias("lift"))
@@ -88,13 +137,14 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFram
     (Agrawal and Srikant's AprioriTid). Fewer than `min_baskets` baskets are treated as wide, so
     every frequent set shows up in at least one ordinary basket.
     """
-    ordinary, common = baskets.split(min_baskets, most_wide=min_baskets - 1)
+    masks = Masks(min(baskets.wide, min_baskets - 1))
+    ordinary, common = baskets.split(min_baskets, masks)
     levels = [common.rows.select(F.array("item").alias("items"), "baskets")]
     # A set is held as its last item and the `prefix` before it.
     found = ordinary.withColumn("prefix", F.array_repeat("item", 0))
     for size in range(2, max_size + 1):
-        candidates = _extend(found)
-        in_baskets = (F.count("*") + F.bit_count("mask")).alias("baskets")
+        candidates = _extend(found, masks)
+        in_baskets = (F.count("*") + masks.count(F.col("mask"))).alias("baskets")
         counts = candidates.groupBy("prefix", "item", "mask").agg(in_baskets)
         frequent = Lookup.of(counts.where(F.col("baskets") >= min_baskets), "prefix", "item")
         levels.append(frequent.rows.select(_whole_set().alias("items"), "baskets"))
@@ -103,49 +153,60 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFram
     return reduce(DataFrame.unionByName, levels)
 
 
-def _extend(found: DataFrame) -> DataFrame:
+def _extend(found: DataFrame, masks: Masks) -> DataFrame:
     """Join the sets of a basket that differ only in their last item."""
     others = found.withColumnsRenamed({"item": "other", "mask": "other_mask"})
     return (
-        found.join(others, ["basket", "prefix"])
+        many_to_many_join(found, others, ["basket", "prefix"])
         .where(F.col("item") < F.col("other"))
         .select(
             "basket",
             _whole_set().alias("prefix"),
             F.col("other").alias("item"),
-            F.col("mask").bitwiseAND(F.col("other_mask")).alias("mask"),
+            masks.common(F.col("mask"), F.col("other_mask")).alias("mask"),
         )
     )
 
 
-def _partners_in_wide_baskets(items: DataFrame, k: int, min_shared: int) -> DataFrame:
+def _partners_in_wide_baskets(items: DataFrame, masks: Masks, k: int, min_shared: int) -> DataFrame:
     """The pairs that could rank although they share no ordinary basket.
 
     To such a pair, items with the same mask are all alike, and the smaller ones win the ties. So
     only the first `k + 1` items of each mask can be anyone's partner (one may be the item itself),
-    and the best `k + 1` of those serve all items with a given mask.
+    and the best `k + 1` of those serve all items with a given mask. Two masks meet only under the
+    first bit that they share, so each offer is made once and is ranked before any shuffle.
     """
+    mask, other_mask = F.col("mask"), F.col("other_mask")
 
-    def by_bit(rows: DataFrame, mask: str) -> DataFrame:
-        bits = rows.withColumn("bit", F.explode(F.lit(list(range(_MASK_BITS)))))
-        return bits.where(F.bit_get(mask, "bit") == 1)
+    def by_bit(rows: DataFrame, own: Column) -> DataFrame:
+        # The first of `min_shared` common bits cannot be among the last few of either mask.
+        bits = F.slice(masks.members(own), 1, masks.count(own) - min_shared + 1)
+        return materialize(rows.withColumn("bit", F.explode(bits)))
 
-    members = items.where(F.bit_count("mask") >= min_shared).select("item", "mask")
+    members = items.where(masks.count(mask) >= min_shared).select("item", "mask")
     firsts = top_per_group(members, ["mask"], ["item"], k + 1).drop("place")
+    asking = by_bit(members.select("mask").distinct(), mask)
+    offering = by_bit(firsts.toDF("other", "other_mask"), other_mask)
+    earlier = masks.common(mask, masks.below(F.col("bit")))
     offers = (
-        by_bit(members.select("mask").distinct(), "mask")
-        .join(by_bit(firsts.toDF("other", "other_mask"), "other_mask"), "bit")
-        .select("mask", "other", _wide_overlap().alias("overlap"))
+        many_to_many_join(asking.withColumn("earlier", earlier), offering, ["bit"])
+        .where(masks.count(masks.common(F.col("earlier"), other_mask)) == 0)
+        .select("mask.*", "other", masks.count(masks.common(mask, other_mask)).alias("overlap"))
         .where(F.col("overlap") >= min_shared)
-        .distinct()
     )
-    best = top_per_group(offers, ["mask"], [F.desc("overlap"), "other"], k + 1)
-    pairs = lookup_join(members, Lookup.of(best, "mask"))
-    return pairs.select("item", "other", F.lit(0).alias("shared"))
+    words = asking.select("mask.*").columns
+    best = top_per_group(offers, words, [F.desc("overlap"), "other"], k + 1)
+    served = Lookup.of(best.select(F.struct(*words).alias("mask"), "other"), "mask")
+    return lookup_join(members, served).select("item", "other", F.lit(0).alias("shared"))
+
+
+def _flag(bit: Column) -> Column:
+    """The word that has just this bit, counted modulo 64."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), bit)
 
 
-def _wide_overlap() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+def _lower(bit: Column) -> Column:
+    return F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), bit))
 
 
 def _whole_set() -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.columns import column
@@ -17,6 +17,8 @@ from tallyloom.sources.scratch import materialize, scratch_folder
 
 # Pieces of a hot key land in partitions by hash, so they are cut small enough to even out.
 _PIECES_PER_PARTITION = 4
+# However well it compresses, a row of a broadcast hash table takes this much for each column.
+_BYTES_PER_VALUE = 8
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class Lookup:
     """The side of a join that has few rows for each value of the columns `on`, stored and measured.
 
     Lookups such as one row per SKU grow with the data, so whether one may be broadcast is
-    decided from its stored size and never assumed.
+    decided from its stored bytes and rows and never assumed.
     """
 
     rows: DataFrame
@@ -34,10 +36,12 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, *on: str) -> Self:
         """Store the rows and compare their size with `spark.sql.autoBroadcastJoinThreshold`."""
-        spark = rows.sparkSession
+        spark, written = rows.sparkSession, Observation()
         folder = scratch_folder(spark)
-        stored = store(rows, folder)
-        return cls(stored, on, Location(spark, folder).size() <= _broadcast_limit(spark))
+        stored = store(rows.observe(written, F.count("*").alias("rows")), folder)
+        unpacked = written.get["rows"] * (len(rows.columns) + 1) * _BYTES_PER_VALUE
+        size = max(Location(spark, folder).size(), unpacked)
+        return cls(stored, on, size <= _broadcast_limit(spark))
 
     def renamed(self, *names: str) -> Self:
         """The same stored rows under other column names."""
@@ -98,6 +102,32 @@ def lookup_join(facts: DataFrame, *lookups: Lookup, how: str = "inner") -> DataF
     return joined
 
 
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = 256
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    The rows of such a key are cut into blocks, and each pair of blocks is a key of its own, so the
+    key's output is spread over all tasks. `left` decides the number of blocks.
+    """
+    ways = left.groupBy(*on).agg(F.ceil(F.count("*") / block_rows).alias("_ways"))
+    large = Lookup.of(ways.where("_ways > 1"), *on)
+    if large.rows.isEmpty():
+        return left.join(right, list(on))
+    keys = [*on, "_left", "_right"]
+    # Left to itself, Spark would merge these small inputs into few tasks, whatever they produce.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup_join(rows, large, how="left").fillna(1, "_ways")
+        dealt = sized.withColumn(own, F.pmod(F.xxhash64(*map(column, rows.columns)), "_ways"))
+        copies = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
+        return dealt.withColumn(other, copies).drop("_ways").repartition(partitions, *keys)
+
+    blocks = in_blocks(left, "_left", "_right").hint("merge")
+    return blocks.join(in_blocks(right, "_right", "_left"), keys).drop("_left", "_right")
+
+
 def as_of_join(
     facts: DataFrame, versions: DataFrame, on: Sequence[str], at: str, valid_from: str
 ) -> DataFrame:

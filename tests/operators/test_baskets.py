@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ BASKETS = [chance.sample(ITEMS[:12], chance.randint(1, 5)) for _ in range(100)]
 BASKETS += [chance.sample(ITEMS, size) for size in (24, 20, 15, 9, 8)]
 
 
-@pytest.fixture(params=[1_000, 8, 2], ids=["none wide", "some wide", "more wide than bits"])
+@pytest.fixture(params=[1_000, 8, 2], ids=["none wide", "some wide", "wide beyond one word"])
 def baskets(spark, request):
     rows = [(number, item) for number, items in enumerate(BASKETS) for item in items * 2]
     return Baskets.of(frame(spark, "id int, thing string", rows), "id", "thing", request.param)
@@ -55,3 +56,13 @@ def test_catch_all_baskets_are_not_paired_up(spark):
     partners = top_partners(baskets, 2, 2).where("item IN (0, 199999)").drop("lift")
     assert_rows(partners, [(0, 1, 2), (0, 2, 2), (199999, 0, 2), (199999, 1, 2)])
     assert tuples(frequent_sets(baskets, 3, 4)) == []
+
+
+@pytest.mark.parametrize(("orders", "styles"), [(20, 4_000), (100, 1_000)])
+def test_many_overlapping_wide_baskets(spark, orders, styles):
+    holds = (np.random.default_rng(1).random((orders, styles)) < 0.5).astype(np.float32)
+    shared = holds.T @ holds * (1 - np.eye(styles, dtype=np.float32))
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :3].tolist()
+    expected = [(a, b, int(shared[a, b])) for a in range(styles) for b in best[a] if shared[a, b] > 1]
+    rows = frame(spark, "id int, thing int", map(tuple, np.argwhere(holds).tolist()))
+    assert_rows(top_partners(Baskets.of(rows, "id", "thing"), 3, 2).drop("lift"), expected)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators.dimensions import Dimension
-from tallyloom.operators.joins import HotKeys, Lookup, as_of_join, lookup_join
+from tallyloom.operators.joins import HotKeys, Lookup, as_of_join, lookup_join, many_to_many_join
 from tallyloom.session import temporary_settings
 from tests.support import assert_rows, frame, tuples
 
@@ -71,3 +71,15 @@ def test_missing_and_doubled_members_are_noticed(spark):
     facts = frame(spark, "thing_key long", [(1,), (2,), (3,)])
     members = frame(spark, "thing_key long", [(1,), (2,), (2,), (4,)])
     assert_rows(Dimension("thing", []).broken_keys(facts, members), [(2, 2, 1), (3, 0, 1)])
+
+
+def test_many_rows_are_not_broadcast_however_well_they_compress(spark):
+    assert Lookup.of(spark.range(1_000).select(F.lit(1).alias("key")), "key").fits_broadcast
+    assert not Lookup.of(spark.range(1_500_000).select(F.lit(1).alias("key")), "key").fits_broadcast
+
+
+def test_the_pairs_of_one_key_are_made_by_many_tasks(spark, facts):
+    others = facts.withColumnRenamed("day", "other_day")
+    joined = many_to_many_join(facts, others, ["key"], block_rows=20)
+    assert_rows(joined, tuples(facts.join(others, "key")))
+    assert joined.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 4
