@@ -2,6 +2,9 @@
 
 A day is compared with the same weekday in the surrounding weeks, which takes out the weekly
 rhythm and slow growth. Medians throughout keep one swing from hiding the next.
+
+Days are judged on repaired amounts, so a typing error neither makes a swing nor hides one. Where
+such errors distort a day as much as a swing would, they are reported as a cause of their own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +16,14 @@ from tallyloom.operators.aggregates import sum_by
 from tallyloom.operators.columns import as_doubles
 from tallyloom.operators.filters import drop_unparsed
 from tallyloom.operators.ranking import top_per_group
+from tallyloom.plans.cleaning.amounts import repair_amounts
 from tallyloom.plans.cleaning.sales import clean_sales
 from tallyloom.plans.cleaning.versions import dedupe_sales
 from tallyloom.sources.parquet import read_feed
 from tallyloom.sources.scratch import materialize
 
 DIMENSIONS = ("style", "fulfilment", "ship_state")
+DATA_ERROR = "data_error"
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 _MAD_IN_SIGMAS = 0.6745
@@ -29,9 +34,10 @@ _SMALLEST_SIGMA = 0.01
 def unusual_days(daily: DataFrame, weeks: int = 6, min_score: float = 3.5) -> DataFrame:
     """The days whose revenue is `min_score` robust standard deviations off the expected one.
 
-    `daily` has one `revenue` per `date`. A day is tested if at least `weeks` of the same weekdays
-    within `weeks` weeks had sales. A day without any sales is tested too, as a possible outage,
-    provided those days lie on both sides of it.
+    `daily` has one `revenue` per `date`, and the `error` by which the reports misstate it. A day
+    also counts if its `error_score` is that large. It is tested if at least `weeks` of the same
+    weekdays within `weeks` weeks had sales. A day without any sales is tested too, as a possible
+    outage, provided those days lie on both sides of it.
     """
     revenue, expected = F.zeroifnull("revenue"), F.col("expected_revenue")
     surroundings = _lend_to_same_weekdays(daily, weeks).groupBy("date")
@@ -45,12 +51,14 @@ def unusual_days(daily: DataFrame, weeks: int = 6, min_score: float = 3.5) -> Da
         .join(daily, "date", "left")
         .where((F.col("days") >= weeks) & (expected > 0))
         .where(F.isnotnull("revenue") | F.col("is_enclosed"))
-        .select("date", revenue.alias("day_revenue"), expected, "nearby_revenue")
+        .select("date", revenue.alias("day_revenue"), expected, "nearby_revenue", "error")
     )
     deviation = F.col("day_revenue") / expected - 1
     sigma = F.greatest(F.median(F.abs(deviation)) / _MAD_IN_SIGMAS, F.lit(_SMALLEST_SIGMA))
-    scored = tested.withColumn("score", deviation / tested.agg(sigma).scalar())
-    return as_doubles(scored.where(F.abs("score") >= min_score), "day_revenue", "nearby_revenue")
+    sigma = tested.agg(sigma).first()[0]
+    scores = {"score": deviation / sigma, "error_score": F.col("error") / expected / sigma}
+    unusual = tested.withColumns(scores).where(F.greatest(*map(F.abs, scores)) >= min_score)
+    return as_doubles(unusual, "day_revenue", "nearby_revenue", "error")
 
 
 def explain_revenue_swings(
@@ -60,19 +68,26 @@ def explain_revenue_swings(
 
     A member is expected to have its usual share of the day's expected revenue. Its `excess` over
     that adds up, over all members of a dimension, to the day's swing; `swing_share` is its part.
+    The members of the dimension `data_error` are line ids, with their reported revenue, its excess
+    over the repaired one, and their part of the day's error.
     """
-    sales = clean_sales(dedupe_sales(raw_sales, through="ship_state"), keep=["ship_state"])
+    latest = dedupe_sales(raw_sales, through="ship_state")
+    dated = drop_unparsed(clean_sales(latest, keep=["line_id", "ship_state"]), "date")
+    repaired = repair_amounts(dated.select("line_id", "date", "qty", "amount", *DIMENSIONS))
+    sales = materialize(repaired.withColumn("misstated", F.col("amount") - F.col("repaired")))
     members = [
         F.struct(F.lit(name).alias("dimension"), fill_blank(F.col(name)).alias("member"))
         for name in DIMENSIONS
     ]
-    cells = drop_unparsed(sales, "date").select("date", "amount", F.inline(F.array(*members)))
-    cells = materialize(sum_by(cells, ["date", "dimension", "member"], "amount", "revenue"))
-    daily = sum_by(cells.where(F.col("dimension") == "fulfilment"), ["date"], "revenue", "revenue")
+    cells = sales.select("date", "repaired", F.inline(F.array(*members)))
+    cells = sum_by(cells, ["date", "dimension", "member"], "repaired", "revenue")
+    daily = sales.groupBy("date").agg(
+        F.sum("repaired").alias("revenue"), F.sum("misstated").alias("error")
+    )
 
-    # Two-digit years bound the days, and with them both broadcasts, to a century.
+    # Two-digit years bound the days, and with them the broadcasts, to a century.
     days = materialize(unusual_days(daily, weeks, min_score))
-    swing_day = days.select(F.col("date").alias("swing_day"), "date")
+    swing_day = days.where(F.abs("score") >= min_score).select(F.col("date").alias("swing_day"), "date")
     relevant = swing_day.unionByName(_lend_to_same_weekdays(swing_day, weeks).drop("shift"))
     is_own = F.col("date") == F.col("swing_day")
     compared = (
@@ -90,9 +105,11 @@ def explain_revenue_swings(
     excess = F.col("revenue") - expected * F.try_divide("nearby", "nearby_revenue")
     movers = compared.withColumns(
         {"excess": excess, "swing_share": F.try_divide(excess, F.col("day_revenue") - expected)}
-    ).where(F.col("swing_share") > 0)
+    )
+    suspects = _suspect_lines(sales, days.where(F.abs("error_score") >= min_score))
+    causes = movers.unionByName(suspects, allowMissingColumns=True).where(F.col("swing_share") > 0)
     order = [F.desc("swing_share"), "member"]
-    return top_per_group(movers, ["date", "dimension"], order, k).select(
+    return top_per_group(causes, ["date", "dimension"], order, k).select(
         "date",
         "day_revenue",
         "expected_revenue",
@@ -106,6 +123,18 @@ def explain_revenue_swings(
     )
 
 
+def _suspect_lines(sales: DataFrame, days: DataFrame) -> DataFrame:
+    lines = sales.where(F.col("misstated") != 0).select(
+        "date",
+        F.lit(DATA_ERROR).alias("dimension"),
+        F.col("line_id").cast("string").alias("member"),
+        F.col("amount").cast("double").alias("revenue"),
+        F.col("misstated").cast("double").alias("excess"),
+    )
+    on_those_days = lines.join(F.broadcast(days), "date")
+    return on_those_days.withColumn("swing_share", F.try_divide("excess", "error"))
+
+
 def _lend_to_same_weekdays(rows: DataFrame, weeks: int) -> DataFrame:
     """Repeat each row under the dates up to `weeks` whole weeks before and after its own."""
     shifts = [7 * week for week in range(-weeks, weeks + 1) if week]

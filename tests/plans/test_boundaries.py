@@ -121,3 +121,27 @@ def test_a_planted_spike_and_an_outage_are_found_and_explained(spark):
         + [(outage, False, "big"), (outage, False, "North")],
     )
     assert explained.select("date").distinct().count() == 2
+
+
+def test_a_lost_decimal_point_is_a_data_error_and_hides_no_swing(spark):
+    days = [date(2022, 1, 3) + timedelta(days=n) for n in range(120)]
+    typo, slump = days[50], days[70]
+    rows = [
+        sale(1_000 * n + line, sale_date=day.strftime("%m-%d-%y"), amount="10.50")
+        for n, day in enumerate(days)
+        for line in range(10 if day == slump else 110)
+    ]
+    # The second error happens to make up for all that the slump lost.
+    for row in rows:
+        if row["line_id"] in (50_003, 70_003):
+            row["amount"] = "1050"
+    explained = swings.explain_revenue_swings(feed_frame(spark, DOMESTIC_SALES, rows))
+    causes = explained.where("dimension IN ('style', 'data_error')")
+    assert_rows(
+        causes.select("date", "dimension", "member", "excess"),
+        [
+            (typo, "data_error", "50003", 1039.5),
+            (slump, "data_error", "70003", 1039.5),
+            (slump, "style", "S", -1050.0),
+        ],
+    )
