@@ -20,6 +20,7 @@ from tallyloom.operators.columns import named
 from tallyloom.operators.filters import drop_unparsed
 from tallyloom.plans.cleaning.versions import dedupe_sales
 from tallyloom.plans.cleaning.warehouse import clean_warehouse_sales
+from tallyloom.plans.models.convergence import MAX_STEPS, require_convergence
 from tallyloom.sources.parquet import read_feed
 from tallyloom.sources.scratch import materialize, output_folder
 
@@ -56,10 +57,12 @@ def train_cancellation_model(lines: DataFrame) -> PipelineModel:
     examples = examples.unionByName(prior, allowMissingColumns=True)
     stages = [
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1 << 13),
-        LogisticRegression(weightCol="count", regParam=0.002, maxIter=30, tol=1e-5),
+        LogisticRegression(weightCol="count", regParam=0.002, maxIter=MAX_STEPS, tol=1e-5),
     ]
     labelled = examples.withColumn("label", F.col("cancelled").cast("double"))
-    return Pipeline(stages=stages).fit(materialize(labelled))
+    model = Pipeline(stages=stages).fit(materialize(labelled))
+    require_convergence("cancellation", model.stages[-1].summary.totalIterations)
+    return model
 
 
 def score_cancellations(lines: DataFrame, model_path: str) -> DataFrame:

@@ -5,11 +5,12 @@ For each SKU with a cost and a price:
 1. Its current prices are those of its latest revision, or else of the sheet. Their median is the
    SKU's price level.
 2. Its sales, set against the list price in force on their day, show which fraction of a list price
-   is really paid. Its style's weekly sales show how demand responds to price. Both are pulled
-   toward the figure for the whole range where the SKU's own evidence is thin.
+   is really paid. `price_response` gives its elasticity.
 3. Under constant elasticity `e < -1`, margin peaks where the price paid is `cost * e / (1 + e)`;
    less elastic demand always gains from a rise. The level takes one limited step toward that peak.
-4. Each channel keeps its offset from the level, up to a limit, which closes the wide spreads.
+4. Each channel moves toward the new level, keeping its offset up to a limit. No price moves by more
+   than one step, and the spread never widens.
+5. Where the result would earn less than today's prices do, those stay.
 """
 
 from dataclasses import dataclass
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import known_label
 from tallyloom.operators.aggregates import greatest_per_key
 from tallyloom.operators.filters import exclude_value
-from tallyloom.operators.joins import Lookup, lookup_join
+from tallyloom.plans.cleaning.amounts import repair_amounts
 from tallyloom.plans.cleaning.prices import read_pricing, read_revisions
 from tallyloom.plans.cleaning.sales import read_sales
-from tallyloom.plans.models.elasticity import weekly_demand
+from tallyloom.plans.models.price_response import with_elasticity
 from tallyloom.plans.pricing.channels import channel_prices, without_zero_prices
 from tallyloom.plans.pricing.history import sales_at_price_in_force
 from tallyloom.plans.pricing.sheet import current_prices
@@ -31,17 +32,13 @@ from tallyloom.sources.scratch import materialize
 
 # Paid ratios outside this range are data errors rather than discounts.
 PLAUSIBLE_PAID_RATIOS = (0.2, 2.0)
-# Weight of the whole range's figures, in sales lines and in squared log price deviations.
+# Weight of the whole range's paid ratio, in sales lines.
 PRIOR_LINES = 10
-PRIOR_PRICE_VARIATION = 0.5
-# A week without sales shows no price. Slower styles have many such weeks, and leaving those out
-# makes any demand look inelastic.
-MIN_WEEKLY_UNITS = 5
 
 
 @dataclass(frozen=True)
 class PricePolicy:
-    """How far the price level may move at once, and how far a channel may sit from it."""
+    """How far any price may move at once, and how far a channel should sit from the level."""
 
     max_step: float = 0.05
     max_offset: float = 0.03
@@ -56,44 +53,48 @@ def recommend_channel_prices(
     at today's price would earn at the recommended price.
     """
     lines = exclude_value(sales, "sku").select("sku", "style", "date", "qty", "amount")
+    sound = repair_amounts(lines).where(F.col("repaired") == F.col("amount")).drop("repaired")
     is_plausible = F.isnull("paid_ratio") | F.col("paid_ratio").between(*PLAUSIBLE_PAID_RATIOS)
-    lines = materialize(sales_at_price_in_force(lines, revisions).where(is_plausible))
+    lines = materialize(sales_at_price_in_force(sound, revisions).where(is_plausible))
     costed = without_zero_prices(current_prices(pricing, revisions)).where(F.col("tp") > 0)
-    skus = _with_elasticity(_with_paid_ratio(costed, lines), lines)
-    prices = channel_prices(skus, "sku", "tp", "paid_ratio", "elasticity").withColumn(
-        "level", F.median("price").over(Window.partitionBy("sku"))
-    )
+    skus = with_elasticity(materialize(_with_paid_ratio(costed, lines)), lines, revisions)
+    prices = channel_prices(materialize(skus), "sku", "tp", "paid_ratio", "elasticity")
 
-    price, level, cost = F.col("price"), F.col("level"), F.col("tp")
-    paid, elasticity = F.col("paid_ratio"), F.col("elasticity")
-    peak = F.when(elasticity < -1, cost * elasticity / (1 + elasticity) / paid)
-    step = _within(F.coalesce(peak / level, F.lit(float("inf"))), policy.max_step)
-    offset = _within(price / level, policy.max_offset)
-    proposals = prices.withColumns(
-        {
-            "recommended_price": F.greatest(F.round(level * step * offset), F.lit(1)).cast("long"),
-            "narrows_spread": offset != price / level,
-        }
+    price, proposal, recommended = F.col("price"), F.col("proposal"), F.col("recommended_price")
+    gains = _per_sku(F.sum(_margin_at(proposal) - _margin_at(price))) > 0
+    decided = _with_proposal(prices, policy).withColumn(
+        "recommended_price", F.when(gains, proposal).otherwise(price)
     )
-    recommended = F.col("recommended_price")
-    demand = F.pow(recommended / price, elasticity)
-    return proposals.select(
+    return decided.select(
         "sku",
         "channel",
         price.alias("current_price"),
         recommended,
-        "narrows_spread",
-        cost.alias("unit_cost"),
-        paid,
-        elasticity,
-        (price * paid - cost).alias("unit_margin"),
-        ((recommended * paid - cost) * demand).alias("expected_margin"),
+        (_spread(recommended) < _spread(price)).alias("narrows_spread"),
+        F.col("tp").alias("unit_cost"),
+        "paid_ratio",
+        "elasticity",
+        _margin_at(price).alias("unit_margin"),
+        _margin_at(recommended).alias("expected_margin"),
+    )
+
+
+def _with_proposal(prices: DataFrame, policy: PricePolicy) -> DataFrame:
+    price, level, elasticity = F.col("price"), F.col("level"), F.col("elasticity")
+    peak = F.when(elasticity < -1, F.col("tp") * elasticity / (1 + elasticity) / F.col("paid_ratio"))
+    step = _within(F.coalesce(peak / level, F.lit(float("inf"))) - 1, F.lit(policy.max_step))
+    offset = _within(price - level, level * policy.max_offset)
+    move = F.round(level * (1 + step) + offset - price).cast("long")
+    proposed = prices.withColumn("level", _per_sku(F.median(price))).withColumn(
+        "proposal", price + _within(move, F.floor(price * policy.max_step))
     )
+    ceiling = _per_sku(F.min("proposal")) + _spread(price)
+    return proposed.withColumn("proposal", F.least("proposal", ceiling))
 
 
 def _with_paid_ratio(skus: DataFrame, lines: DataFrame) -> DataFrame:
     """Add each SKU's most used `style` and the fraction of the list price that its buyers pay."""
-    spellings = lines.groupBy("sku", "style").agg(
+    spellings = lines.groupBy("sku", known_label(F.col("style")).alias("style")).agg(
         F.count(known_label(F.col("style"))).alias("uses"),
         F.sum("paid_ratio").alias("ratios"),
         F.count("paid_ratio").alias("priced"),
@@ -101,37 +102,27 @@ def _with_paid_ratio(skus: DataFrame, lines: DataFrame) -> DataFrame:
     totals = {"ratio_sum": F.sum("ratios"), "lines": F.sum("priced")}
     per_sku = greatest_per_key(spellings, ["sku"], ["uses"], **totals)
     evidence = materialize(per_sku.select("sku", "style", *totals))
-    paid_ratio = _shrunk(evidence, "ratio_sum", "lines", PRIOR_LINES, default=1.0)
+    overall = evidence.agg(F.coalesce(F.try_divide(F.sum("ratio_sum"), F.sum("lines")), F.lit(1.0)))
+    pooled = F.zeroifnull("ratio_sum") + PRIOR_LINES * overall.scalar()
+    paid_ratio = pooled / (F.zeroifnull("lines") + PRIOR_LINES)
     return skus.join(evidence, "sku", "left").withColumn("paid_ratio", paid_ratio)
 
 
-def _with_elasticity(skus: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the `elasticity` of each SKU's style. Demand is never taken to rise with price."""
-    log_units, log_price = F.ln("units"), F.ln("price")
-    sums = (
-        weekly_demand(lines)
-        .groupBy("style")
-        .agg(
-            F.regr_sxy(log_units, log_price).alias("covariation"),
-            F.regr_sxx(log_units, log_price).alias("variation"),
-            F.exp(F.avg(log_units)).alias("weekly_units"),
-        )
-        .where(F.col("weekly_units") >= MIN_WEEKLY_UNITS)
-    )
-    evidence = Lookup.of(sums, "style")
-    slope = _shrunk(evidence.rows, "covariation", "variation", PRIOR_PRICE_VARIATION, default=-1.0)
-    with_evidence = lookup_join(skus, evidence, how="left")
-    return with_evidence.withColumn("elasticity", F.least(slope, F.lit(0.0)))
+def _margin_at(price: Column) -> Column:
+    demand = F.pow(price / F.col("price"), "elasticity")
+    return (price * F.col("paid_ratio") - F.col("tp")) * demand
+
+
+def _spread(price: Column) -> Column:
+    return _per_sku(F.max(price)) - _per_sku(F.min(price))
 
 
-def _shrunk(evidence: DataFrame, total: str, weight: str, prior: float, default: float) -> Column:
-    """A row's `total / weight`, pulled toward the same ratio over all the evidence."""
-    overall = evidence.agg(F.coalesce(F.try_divide(F.sum(total), F.sum(weight)), F.lit(default)))
-    return (F.zeroifnull(total) + prior * overall.scalar()) / (F.zeroifnull(weight) + prior)
+def _per_sku(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy("sku"))
 
 
-def _within(ratio: Column, tolerance: float) -> Column:
-    return F.least(F.greatest(ratio, F.lit(1 - tolerance)), F.lit(1 + tolerance))
+def _within(change: Column, limit: Column) -> Column:
+    return F.least(F.greatest(change, -limit), limit)
 
 
 def run_recommend_channel_prices(

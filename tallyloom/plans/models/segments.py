@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.columns import as_doubles
 from tallyloom.plans.cleaning.exports import read_exports
 from tallyloom.plans.customers.loyalty import SCORING_DAY, customer_activity
+from tallyloom.plans.models.convergence import MAX_STEPS, require_convergence
 from tallyloom.sources.scratch import materialize
 
 MEASURES = ("recency_days", "purchase_days", "revenue")
@@ -32,10 +33,10 @@ def customer_segments(activity: DataFrame, segments: int = 5, seed: int = 1) ->
         for log, (mean, spread) in zip(logs, moments, strict=True)
     ]
     points = customers.withColumn("point", array_to_vector(F.array(*coordinates)))
-    k_means = KMeans(
-        featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=60, tol=0.005
-    )
-    return k_means.fit(points).transform(points).drop("point")
+    k_means = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed)
+    model = k_means.setMaxIter(MAX_STEPS).setTol(0.005).fit(points)
+    require_convergence("segment", model.summary.numIter)
+    return model.transform(points).drop("point")
 
 
 def run_customer_segments(

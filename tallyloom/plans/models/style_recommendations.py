@@ -1,9 +1,9 @@
 """Recommend to export customers styles that they have not bought yet.
 
-Shops favour a few collections, so styles that shops take up at about the same time belong
-together. Relating each style only to the next few that the same shop took up keeps the work linear
-in the purchases, also for a shop that buys everything, and needs no scoring of every customer
-against every style.
+Shops favour a few collections. Those are learnt as groups of styles by label propagation over all
+purchases, and a customer is offered the most widely bought styles of the groups that they buy from.
+The work is linear in the purchases, also for a shop that buys everything: no styles are paired up,
+and no customer is scored against every style.
 """
 
 from datetime import date
@@ -12,81 +12,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import date_literal
+from tallyloom.operators.aggregates import sum_by
 from tallyloom.operators.filters import drop_missing, exclude_value
 from tallyloom.operators.joins import Lookup, lookup_join
 from tallyloom.operators.ranking import number_rows, top_per_group
 from tallyloom.plans.cleaning.exports import read_exports
 from tallyloom.sources.scratch import materialize
 
-# How many first purchases before and after a style count as taken up together with it.
-NEARBY_PURCHASES = 8
-# The size of a style's neighbourhood in the model.
-RELATED_STYLES = 30
-# Buyers added to every style, so that one shop's basket is not taken for a rule.
-PRIOR_BUYERS = 3
-# Power of its buyers by which a style is discounted for turning up next to everything.
-POPULARITY_DISCOUNT = 0.25
+# Every style is also in this group, which fills a list where the customer's own groups run out.
+_WHOLE_RANGE = ""
 
 
 def recommend_export_styles(exports: DataFrame, before: date, k: int = 10) -> DataFrame:
     """Per customer with a purchase before the day, `k` styles that only others had bought.
 
-    Where related styles run out, the most widely bought ones fill the list.
+    A style scores its number of buyers times the customer's share of its group's sales lines.
     """
-    bought = materialize(_first_purchases(exports, before))
-    styles = Lookup.of(bought.groupBy("style").agg(F.count("*").alias("buyers")), "style")
-    related = lookup_join(bought, _related_styles(bought, styles)).select(
-        "customer", F.col("other").alias("style"), "affinity"
+    purchases = drop_missing(exclude_value(exports, "style"), "customer").where(
+        (F.col("pieces") > 0) & (F.col("date") < date_literal(before))
     )
+    bought = materialize(purchases.groupBy("customer", "style").agg(F.count("*").alias("lines")))
+    both_groups = F.explode(F.array("group", F.lit(_WHOLE_RANGE)))
+    grouped = materialize(lookup_join(bought, style_groups(bought)).withColumn("group", both_groups))
+
+    buyers = grouped.groupBy("group", "style").agg(F.count("*").alias("buyers"))
+    ranking = number_rows(buyers, [F.desc("buyers"), "style"], "rank", within=["group"])
+    # Of a group's n + k best styles, at least k are new to a customer who has bought n of them.
+    ranks = F.explode(F.sequence(F.lit(1), F.col("styles") + k))
+    wanted = (
+        grouped.groupBy("customer", "group")
+        .agg(F.sum("lines").alias("lines"), F.count("*").alias("styles"))
+        .withColumn("rank", ranks)
+    )
+    volumes = Lookup.of(sum_by(grouped, ["group"], "lines", "volume"), "group")
+    offers = lookup_join(materialize(wanted), Lookup.of(ranking, "group", "rank"), volumes)
 
-    # Of the n + k most popular styles, at least k are new to a customer who has bought n.
-    turn = F.col("turn")
-    ranks = F.sequence(F.when(turn == 1, 1).otherwise(turn + k), turn + k)
-    ranking = Lookup.of(number_rows(styles.rows, [F.desc("buyers"), "style"], "rank"), "rank")
-    popular = lookup_join(bought.select("customer", F.explode(ranks).alias("rank")), ranking)
-
+    share = F.when(F.col("group") != _WHOLE_RANGE, F.col("lines") / F.col("volume"))
     candidates = (
-        related.unionByName(popular, allowMissingColumns=True)
-        .unionByName(bought, allowMissingColumns=True)
-        .groupBy("customer", "style")
-        .agg(
-            F.sum("affinity").alias("score"),
-            F.min("rank").alias("rank"),
-            F.count("turn").alias("times_bought"),
-        )
-        .where(F.col("times_bought") == 0)
+        offers.groupBy("customer", "style")
+        .agg(F.max(share * F.col("buyers")).alias("score"), F.max("buyers").alias("buyers"))
+        .join(bought, ["customer", "style"], "left_anti")
     )
-    order = [F.desc_nulls_last("score"), F.asc_nulls_last("rank"), "style"]
+    order = [F.desc_nulls_last("score"), F.desc("buyers"), "style"]
     return top_per_group(candidates, ["customer"], order, k).select("customer", "place", "style")
 
 
-def _first_purchases(exports: DataFrame, before: date) -> DataFrame:
-    """One row per customer and style, with its `turn` in the order that they were taken up."""
-    purchases = drop_missing(exclude_value(exports, "style"), "customer").where(
-        (F.col("pieces") > 0) & (F.col("date") < date_literal(before))
-    )
-    firsts = purchases.groupBy("customer", "style").agg(F.min("date").alias("date"))
-    return number_rows(firsts, ["date", "style"], "turn", within=["customer"]).drop("date")
-
+def style_groups(bought: DataFrame, sweeps: int = 3) -> Lookup:
+    """The `group` of each `style`, from the `lines` that each `customer` bought of it.
 
-def _related_styles(bought: DataFrame, styles: Lookup) -> Lookup:
-    """Each `style` with its closest `other` styles and their `affinity`."""
-    turn = F.col("turn")
-    nearby = bought.withColumn(
-        "turn", F.explode(F.sequence(turn - NEARBY_PURCHASES, turn + NEARBY_PURCHASES))
-    )
-    pairs = (
-        nearby.join(bought.withColumnRenamed("style", "other"), ["customer", "turn"])
-        .where(F.col("style") != F.col("other"))
-        .groupBy("style", "other")
-        .count()
-    )
-    pairs = lookup_join(materialize(pairs), styles, styles.renamed("other", "other_buyers"))
-    expected = (F.col("buyers") + PRIOR_BUYERS) * F.pow("other_buyers", POPULARITY_DISCOUNT)
-    # As decimals, affinities add up to the same score in any order.
-    scored = pairs.withColumn("affinity", (F.col("count") / expected).cast("decimal(8,7)"))
-    closest = top_per_group(scored, ["style"], [F.desc("affinity"), "other"], RELATED_STYLES)
-    return Lookup.of(closest.select("style", "other", "affinity"), "style")
+    Every style starts in a group of its own. In each sweep, customers join the group that they
+    favour, and styles then join the group that favours them.
+    """
+    groups = Lookup.of(bought.select("style", F.col("style").alias("group")).distinct(), "style")
+    sides = {}
+    for side in ("customer", "style"):
+        totals = Lookup.of(sum_by(bought, [side], "lines", "own_lines"), side)
+        sides[side] = materialize(lookup_join(bought, totals))
+    all_lines = bought.agg(F.sum("lines")).first()[0] or 1
+    for _ in range(sweeps):
+        for side, edges in sides.items():
+            groups = _favoured_groups(lookup_join(edges, groups), side, all_lines)
+    return groups
+
+
+def _favoured_groups(edges: DataFrame, side: str, all_lines: int) -> Lookup:
+    """For each customer or style, the group with which it has most lines beyond those of chance.
+
+    Without that correction, one huge shop would draw all styles into its group. Ties are settled
+    alike for all, so that neighbours end up together.
+    """
+    votes = materialize(sum_by(edges, [side, "own_lines", "group"], "lines", "lines"))
+    volumes = Lookup.of(sum_by(votes, ["group"], "lines", "volume"), "group")
+    excess = F.round(F.col("lines") - F.col("own_lines") / all_lines * F.col("volume"))
+    best = F.max(F.struct(excess, F.xxhash64("group"), "group"))["group"]
+    return Lookup.of(lookup_join(votes, volumes).groupBy(side).agg(best.alias("group")), side)
 
 
 def run_recommend_export_styles(

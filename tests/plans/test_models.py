@@ -25,7 +25,7 @@ from tallyloom.plans.models import (
     style_recommendations,
 )
 from tests.samples import ledger_line, sale
-from tests.support import assert_rows, feed_frame, frame, run_sql, tuples
+from tests.support import assert_rows, feed_frame, frame, run_sql, sample_dir, tuples
 
 
 def from_latest_lines(data_dir, columns, rest):
@@ -168,7 +168,9 @@ def test_equal_points_share_a_segment_however_few_they_are(spark, revenues):
     assert len({row[-1] for row in rows}) == len({max(revenue, 0) for revenue in revenues})
 
 
-def test_recommendations_beat_the_best_sellers(spark, data_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_recommendations_beat_the_best_sellers(spark, scale):
+    data_dir = sample_dir(scale)
     purchases = read_exports(spark, data_dir).where("pieces > 0 AND style <> 'Unknown'")
     earlier, later = defaultdict(set), defaultdict(set)
     for customer, style, day in tuples(purchases.select("customer", "style", "date").dropna()):
@@ -189,7 +191,7 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir):
         assert len(set(places.values()) & set(candidates)) == 10
         hits += bool(later[customer] & set(places.values()))
         popular_hits += bool(later[customer] & set(candidates[:10]))
-    assert hits > popular_hits
+    assert hits > 1.2 * popular_hits
 
 
 def test_a_customer_gets_all_candidates_if_there_are_few(spark, either_scale):
@@ -208,9 +210,37 @@ def test_price_proposals_raise_margin_and_narrow_spreads(spark, data_dir):
     proposals = price_recommendations.run_recommend_channel_prices(spark, data_dir)
     rows = proposals.toArrow().to_pandas()
     assert not rows.duplicated(["sku", "channel"]).any() and rows.notna().all().all()
-    assert rows.expected_margin.sum() > rows.unit_margin.sum()
-    per_sku = rows.groupby("sku").recommended_price
-    assert ((per_sku.max() - 0.5) / (per_sku.min() + 0.5) <= 1.03 / 0.97).all()
+    assert (rows.recommended_price / rows.current_price - 1).abs().max() <= 0.05 + 1e-12
+    per_sku = rows.groupby("sku")
+    gains = per_sku.expected_margin.sum() - per_sku.unit_margin.sum()
+    narrowing = per_sku.current_price.agg(np.ptp) - per_sku.recommended_price.agg(np.ptp)
+    assert gains.min() >= 0 and gains.median() > 0
+    assert narrowing.min() >= 0 and ((narrowing > 0) == per_sku.narrows_spread.all()).all()
+    assert per_sku.elasticity.first().value_counts(normalize=True).max() < 0.1
+
+
+def test_slow_styles_show_their_elasticity_in_the_weeks_without_sales(spark):
+    # Every other twelve weeks the list price is halved. No week has more than one sale.
+    weeks = [date(2021, 1, 4) + timedelta(weeks=n) for n in range(96)]
+    prices = [500 if n // 12 % 2 else 1000 for n in range(96)]
+    rows = [
+        sale(sale_date=day.strftime("%m-%d-%y"), style=sku, sku=sku, amount=str(price))
+        for n, (day, price) in enumerate(zip(weeks, prices))
+        for sku, every in (("elastic", 1 if price == 500 else 12), ("steady", 2), ("rest", 1))
+        for _ in range(40 if sku == "rest" else n % every == 0)
+    ]
+    revisions = [
+        {"revision_id": n, "effective_date": weeks[n], "sku": sku, "category": sku, "tp": "50"}
+        | {"amazon_mrp": str(prices[n])}
+        for n in range(0, 96, 12)
+        for sku in ("elastic", "steady")
+    ]
+    proposals = price_recommendations.recommend_channel_prices(
+        clean_sales(feed_frame(spark, DOMESTIC_SALES, rows)),
+        clean_pricing(feed_frame(spark, PRICE_LIST, [])),
+        clean_pricing(feed_frame(spark, PRICE_REVISIONS, revisions)),
+    )
+    assert_rows(proposals.select("sku", "recommended_price"), [("elastic", 475), ("steady", 525)])
 
 
 def test_prices_fall_where_demand_is_elastic_and_rise_where_it_is_not(spark):
@@ -219,11 +249,11 @@ def test_prices_fall_where_demand_is_elastic_and_rise_where_it_is_not(spark):
         sale(sale_date=day, style=sku, sku=sku, qty=str(qty), amount=str(qty * price))
         for n, day in enumerate(weeks)
         for price in [500 if n % 2 else 1000]
-        for sku, qty in (("elastic", 10 * (1000 // price) ** 3), ("steady", 10), ("slow", 1))
+        for sku, qty in (("elastic", 10 * (1000 // price) ** 3), ("steady", 10))
     ]
     listed = [
         {"sku": sku, "tp": "100", "amazon_mrp": "1000", "ajio_mrp": "1000", "paytm_mrp": "1500"}
-        for sku in ("elastic", "steady", "slow")
+        for sku in ("elastic", "steady", "unsold")
     ]
     proposals = price_recommendations.recommend_channel_prices(
         clean_sales(feed_frame(spark, DOMESTIC_SALES, rows)),
@@ -233,12 +263,12 @@ def test_prices_fall_where_demand_is_elastic_and_rise_where_it_is_not(spark):
     assert_rows(
         proposals.select("sku", "current_price", "recommended_price", "narrows_spread").distinct(),
         [
-            ("elastic", 1000, 950, False),
-            ("elastic", 1500, 979, True),
-            ("steady", 1000, 1050, False),
-            ("steady", 1500, 1082, True),
-            # Too slow to show its own response, so it takes the average of the other two.
-            ("slow", 1000, 950, False),
-            ("slow", 1500, 979, True),
+            ("elastic", 1000, 950, True),
+            ("elastic", 1500, 1425, True),
+            ("steady", 1000, 1050, True),
+            ("steady", 1500, 1425, True),
+            # With no evidence of its own, it follows the range, where the elastic style sells most.
+            ("unsold", 1000, 950, True),
+            ("unsold", 1500, 1425, True),
         ],
     )
