@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,7 +11,6 @@ from tallyloom.functions.dates import hour_start
 from tallyloom.functions.rowwise import first_that_applies
 from tallyloom.functions.text import label_key
 from tallyloom.operators.aggregates import greatest_per_key
-from tallyloom.operators.joins import Lookup, lookup_join
 from tallyloom.plans.cleaning.sales import is_reportable, parse_sales
 from tallyloom.plans.cleaning.versions import MESSAGE_ORDER, is_delete
 from tallyloom.plans.cleaning.warehouse import clean_warehouse_sales
@@ -98,12 +97,12 @@ class FeedHealth(StreamJob):
 class DeliveryTimes(StreamJob):
     """Match each line's first shipping message with its first delivery within `deadline`.
 
-    A late message can move a line's shipping time back to any earlier delivery, so all events
-    must be kept. They are rows of a table rather than a list in the state, where one busy line
-    could outgrow a task. Each batch recomputes only the lines that it mentions.
+    A late message can move a line's shipping time back to before any earlier delivery, so all
+    delivery times must be kept. The state is keyed by line and hour, so that no entry outgrows a
+    task, and a batch reads and stores only the entries that it mentions.
 
     Whether an undelivered line is `open` or `overdue` depends on the latest time seen in the whole
-    feed. That is decided on reading, so the passing of time rewrites nothing.
+    feed, which is one more entry. That is decided on reading, so passing time rewrites nothing.
     """
 
     feed = SALES_UPDATES
@@ -113,16 +112,44 @@ class DeliveryTimes(StreamJob):
     ) -> None:
         super().__init__(spark, root)
         self.deadline = deadline
-        self.events = VersionedTable(spark, f"{root}/events")
-        self.shipments = VersionedTable(spark, f"{root}/shipments", key=["line_id"])
+        self.hours = VersionedTable(spark, f"{root}/hours", ["kind", "line_id", "hour"], ["kind"])
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
-        status = label_key(F.col("status")).alias("status")
-        events = raw.where(~is_delete()).select("line_id", "changed_at", status)
-        return once_per_batch(events, "append", self.shipments, self._apply)
+        status, at = label_key(F.col("status")), F.col("changed_at")
+        of_line = F.col("kind") == "line"
+        entries = (
+            raw.where(~is_delete())
+            .withColumn("kind", F.explode(F.lit(["clock", "line"])))
+            .where(~of_line | status.isin("SHIPPED", "DELIVERED"))
+            .groupBy(
+                "kind",
+                F.when(of_line, F.col("line_id")).alias("line_id"),
+                F.when(of_line, hour_start(at)).alias("hour"),
+            )
+            .agg(
+                F.max(at).alias("latest"),
+                F.min(F.when(of_line & (status == "SHIPPED"), at)).alias("shipped"),
+                F.collect_set(F.when(of_line & (status == "DELIVERED"), at)).alias("deliveries"),
+            )
+        )
+        # An hour can only offer its first delivery, or the first after its own shipping.
+        after_shipping = F.filter("deliveries", lambda delivery: delivery >= F.col("shipped"))
+        offered = F.array_compact(F.array(F.array_min("deliveries"), F.array_min(after_shipping)))
+        changes = entries.withColumn("deliveries", offered)
+        return once_per_batch(changes, "update", self.hours, self.hours.upsert)
 
     def read(self) -> DataFrame:
-        clock = self.events.read().agg(F.max("changed_at")).scalar()
+        hours = self.hours.read()
+        clock = hours.where(F.col("kind") == "clock").agg(F.max("latest")).scalar()
+        in_time = F.filter("deliveries", lambda at: at.between(F.col("shipped_at"), self._due_at()))
+        # The calendar bounds the hours of one line.
+        shipments = (
+            hours.where(F.col("kind") == "line")
+            .withColumn("shipped_at", F.min("shipped").over(Window.partitionBy("line_id")))
+            .where(F.isnotnull("shipped_at"))
+            .groupBy("line_id", "shipped_at")
+            .agg(F.min(F.array_min(in_time)).alias("delivered_at"))
+        )
         outcome = first_that_applies(
             {
                 "delivered": F.col("delivered_at").isNotNull(),
@@ -130,24 +157,7 @@ class DeliveryTimes(StreamJob):
                 "open": F.lit(True),
             }
         )
-        return self.shipments.read().withColumn("outcome", outcome)
-
-    def _apply(self, arrived: DataFrame, batch: str) -> None:
-        self.events.append(arrived.withColumn("batch", F.lit(batch)), batch)
-        status, changed_at = F.col("status"), F.col("changed_at")
-        events = self.events.read().where(status.isin("SHIPPED", "DELIVERED"))
-        mentioned = events.where(F.col("batch") == batch).select("line_id").distinct()
-        shipping = lookup_join(events.where(status == "SHIPPED"), Lookup.of(mentioned, "line_id"))
-        shipped = Lookup.of(
-            shipping.groupBy("line_id").agg(F.min(changed_at).alias("shipped_at")), "line_id"
-        )
-        delivered = (
-            lookup_join(events.where(status == "DELIVERED"), shipped)
-            .where(changed_at.between(F.col("shipped_at"), self._due_at()))
-            .groupBy("line_id")
-            .agg(F.min(changed_at).alias("delivered_at"))
-        )
-        self.shipments.upsert(shipped.rows.join(delivered, "line_id", "left"), batch)
+        return shipments.withColumn("outcome", outcome)
 
     def _due_at(self) -> Column:
         # Adding an interval would follow the session's clock changes; the deadline is real time.

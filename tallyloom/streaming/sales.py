@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyloom.feeds import CHANNELS, DOMESTIC_SALES
+from tallyloom.functions.dates import month_start
 from tallyloom.functions.numbers import MONEY
 from tallyloom.functions.rowwise import row_max
-from tallyloom.operators.filters import exclude_value
+from tallyloom.operators.aggregates import sum_by
+from tallyloom.operators.columns import as_doubles
+from tallyloom.operators.filters import drop_missing, exclude_value
 from tallyloom.operators.joins import Lookup, lookup_join
+from tallyloom.operators.ranking import top_k
 from tallyloom.plans.cleaning.sales import clean_sales
 from tallyloom.plans.cleaning.warehouse import clean_warehouse_sales
-from tallyloom.plans.reports.domestic import monthly_style_revenue, months_of_top_styles
+from tallyloom.sources.scratch import materialize
 from tallyloom.sources.versioned import VersionedTable
 from tallyloom.streaming.job import StreamJob
 from tallyloom.streaming.sinks import once_per_batch
@@ -36,7 +40,9 @@ class WarehouseLoad(StreamJob):
 class MonthlySalesByCategory(StreamJob):
     """Publish the monthly revenue of the `k` best-selling styles after every batch.
 
-    The state holds the months of all styles, so a style that enters the report brings its past.
+    The state holds the months of all styles, so a style that enters the report brings its past. A
+    batch stores only the sums that it changed. The ranking then reads one total per style, and
+    only the winners' months are fetched.
     """
 
     feed = DOMESTIC_SALES
@@ -44,14 +50,24 @@ class MonthlySalesByCategory(StreamJob):
     def __init__(self, spark: SparkSession, root: str, k: int = 5) -> None:
         super().__init__(spark, root)
         self.k = k
+        self.sums = VersionedTable(spark, f"{root}/sums", ["span", "style", "month"], ["span"])
         self.report = VersionedTable(spark, f"{root}/report")
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
-        def publish(monthly: DataFrame, batch: str) -> None:
-            self.report.replace(months_of_top_styles(monthly, self.k), batch)
-
-        totals = monthly_style_revenue(clean_sales(raw))
-        return once_per_batch(totals, "complete", self.report, publish)
+        sales = clean_sales(raw).withColumn("span", F.explode(F.lit(["month", "total"])))
+        month = F.when(F.col("span") == "month", month_start(F.col("date"))).alias("month")
+        sums = sum_by(sales, ["span", "style", month], "amount", "revenue")
+        return once_per_batch(sums, "update", self.report, self._publish)
+
+    def _publish(self, changed: DataFrame, batch: str) -> None:
+        # Storing them first computes the changes, and the state, even if the upsert is a replay.
+        self.sums.upsert(materialize(changed), batch)
+        sums = self.sums.read()
+        best = top_k(sums.where(F.col("span") == "total"), "revenue", self.k, ["style"])
+        is_winner = F.col("style").isin([row.style for row in best.collect()])
+        months = drop_missing(sums.where(F.col("span") == "month").where(is_winner), "month")
+        report = months.select("month", F.col("style").alias("category"), "revenue")
+        self.report.replace(as_doubles(report, "revenue"), batch)
 
     def read(self) -> DataFrame:
         return self.report.read().orderBy("month", "category")

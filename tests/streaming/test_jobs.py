@@ -12,7 +12,7 @@ from tallyloom.streaming.job import STATE_SETTINGS, read_feed_stream
 from tallyloom.streaming.prices import PriceSpread
 from tallyloom.streaming.sales import MonthlySalesByCategory, OverpricedSales, WarehouseLoad
 from tests.samples import message, sale
-from tests.support import assert_rows, feed_frame, stop_before_commit, tuples, utc
+from tests.support import assert_rows, executed_plans, feed_frame, stop_before_commit, tuples, utc
 
 
 @pytest.fixture
@@ -135,6 +135,26 @@ def test_deliveries_are_matched_again_when_shipping_turns_out_earlier(spark, roo
     )
 
 
+def test_a_small_batch_stores_only_the_sums_that_it_changes(spark, root, deliver):
+    job = MonthlySalesByCategory(spark, root, k=1)
+    deliver(job, [sale(style=f"S{number}") for number in range(200)])
+    deliver(job, [sale(style="S7")])
+    assert spark.read.parquet(f"{root}/sums/data/version=1").count() == 2
+    assert tuples(job.read()) == [(date(2022, 1, 1), "S7", 20)]
+
+
+def test_a_small_batch_of_deliveries_reads_no_earlier_output(spark, root, deliver):
+    job = DeliveryTimes(spark, root)
+    shipped = [message(line, line, "2022-01-01T10:30", status="Shipped") for line in range(200)]
+    deliver(job, [*shipped, message(200, 7, "2022-01-01T10:10", status="Delivered")])
+    with executed_plans(spark) as plans:
+        deliver(job, [message(201, 7, "2022-01-01T10:50", status="Delivered")])
+    assert plans and not any("hours/data/version=0" in plan for plan in plans)
+    assert spark.read.parquet(f"{root}/hours/data/version=1").count() == 2
+    delivered = job.read().where("outcome = 'delivered'").select("line_id", "delivered_at")
+    assert tuples(delivered) == [(7, utc("2022-01-01T10:50"))]
+
+
 def test_a_running_job_picks_up_files_and_leaves_the_session_alone(spark, root, tmp_path):
     def session_settings():
         keys = (*STATE_SETTINGS, "spark.sql.shuffle.partitions")
