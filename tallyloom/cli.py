@@ -19,7 +19,7 @@ from tallyloom.session import build_session
 from tallyloom.sources.csv import read_inferred_csv
 from tallyloom.sources.filesystem import Location
 from tallyloom.sources.reports import LAYOUTS, read_report
-from tallyloom.sources.tables import CatalogTable, Database
+from tallyloom.sources.tables import CatalogTable, Database, DatabaseTable
 from tallyloom.streaming.changes import CurrentLines, DeliveryTimes, FeedHealth
 from tallyloom.streaming.job import read_feed_stream
 from tallyloom.streaming.prices import PriceSpread
@@ -73,7 +73,8 @@ def build_parser() -> ArgumentParser:
     csv.add_argument(
         "--multiline",
         action=BooleanOptionalAction,
-        help="whether quoted fields hold line breaks (default: look, at the cost of a pass)",
+        default=False,
+        help="let quoted fields hold line breaks; each file is then checked and read by one task",
     )
     parser = ArgumentParser(prog="tallyloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -90,8 +91,9 @@ def build_parser() -> ArgumentParser:
     add("preview", _preview, "csv", csv)
     warehouse = add("load-warehouse", _load_warehouse, "csv table", csv)
     warehouse.add_argument("--root", help="where to put the table's folder")
-    warehouse.add_argument("--append", action="store_true", help="keep the rows that are there")
     database = add("load-database", _load_database, "csv table", csv)
+    for loader in (warehouse, database):
+        loader.add_argument("--append", action="store_true", help="keep the rows that are there")
     for option in ("--user", "--host", "--database"):
         database.add_argument(option, required=True)
     database.add_argument("--password", help="default: the PGPASSWORD environment variable")
@@ -102,7 +104,10 @@ def build_parser() -> ArgumentParser:
     search = add("search", _search, "output_root pattern")
     search.add_argument("--spread", action="store_true", help="show spreads instead of prices")
     sql = add("sql", _sql, "data_dir query")
-    sql.add_argument("--sheet-headers", action="store_true", help="name prices as the sheet does")
+    sql.add_argument("--cleaned", action="store_true", help="data_dir is the output of `reports`")
+    sql_csv = add("sql-csv", _sql_csv, "sales_csv exports_csv pricing_csv query", csv)
+    for asker in (sql, sql_csv):
+        asker.add_argument("--sheet-headers", action="store_true", help="name prices as on the sheet")
     stream = add("stream", _stream, "job landing_folder root")
     stream.add_argument("--every", help="keep running, with a batch every '1 minute' or similar")
     stream.add_argument("--files-per-batch", type=int, default=1_000)
@@ -160,19 +165,25 @@ def _load_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _load_database(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Replace a PostgreSQL table with a sales export and show its totals per status."""
+    """Load a sales export into a PostgreSQL table and show its totals per status."""
     password = args.password or os.environ.get("PGPASSWORD", "")
     database = Database.postgresql(
         args.user, password, args.host, args.port, args.database, args.connections
     )
     raw = load.read_sales_csv(spark, args.csv, args.multiline)
-    return load.totals_by_status(load.load_warehouse_database(raw, database, args.table))
+    if not args.append:
+        return load.totals_by_status(load.load_warehouse_database(raw, database, args.table))
+    table = DatabaseTable(spark, args.table, database)
+    load.append_warehouse(raw, table)
+    return load.totals_by_status(load.read_database_sales(table))
 
 
 def _reports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Profile and clean three CSV exports and store the dashboard reports."""
     paths = (args.sales_csv, args.exports_csv, args.pricing_csv)
-    return batch.run_reports(spark, *paths, args.output_root, args.multiline)
+    control_totals = batch.run_reports(spark, *paths, args.output_root, args.multiline)
+    batch.store_further_reports(spark, args.output_root)
+    return control_totals
 
 
 def _show(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -190,7 +201,15 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer SQL over the views sales, international_sales and pricing."""
-    return analyst_sql.answer_sql(spark, args.data_dir, args.query, None, args.sheet_headers)
+    read = batch.read_cleaned_tables if args.cleaned else analyst_sql.clean_feed_tables
+    return analyst_sql.answer_sql(read(spark, args.data_dir), args.query, None, args.sheet_headers)
+
+
+def _sql_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer SQL over the same views, cleaned straight from three CSV exports."""
+    paths = (args.sales_csv, args.exports_csv, args.pricing_csv)
+    tables = batch.clean_csv_tables(spark, *paths, args.multiline)
+    return analyst_sql.answer_sql(tables, args.query, None, args.sheet_headers)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:

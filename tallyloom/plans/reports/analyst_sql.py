@@ -37,9 +37,17 @@ SKU_OVERVIEW_SQL = f"""
 """
 
 
+def clean_feed_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three cleaned tables of a data folder, by name. `batch` gives those of CSV exports."""
+    return {
+        "sales": read_sales(spark, data_dir),
+        "international_sales": read_exports(spark, data_dir),
+        "pricing": read_pricing(spark, data_dir),
+    }
+
+
 def answer_sql(
-    spark: SparkSession,
-    data_dir: str,
+    tables: Mapping[str, DataFrame],
     query: str,
     views: Mapping[str, str] | None = None,
     sheet_headers: bool = False,
@@ -49,14 +57,11 @@ def answer_sql(
     With `sheet_headers`, the numeric columns of `pricing` go by their headers on the price sheet,
     such as `Final MRP Old` instead of `final_mrp_old`.
     """
-    pricing = read_pricing(spark, data_dir)
+    pricing = tables["pricing"]
+    spark = pricing.sparkSession
     if sheet_headers:
         pricing = pricing.withColumnsRenamed({name: PRICE_ROW_HEADERS[name] for name in PRICE_INTS})
-    register_views(
-        sales=read_sales(spark, data_dir),
-        international_sales=read_exports(spark, data_dir),
-        pricing=pricing,
-    )
+    register_views(**{**tables, "pricing": pricing})
     for name, view_query in (views or {}).items():
         define_view(spark, name, view_query)
     return spark.sql(query)
@@ -64,4 +69,5 @@ def answer_sql(
 
 def run_sku_overview_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each SKU's domestic revenue, export revenue and price range, by SQL over the views."""
-    return answer_sql(spark, data_dir, SKU_OVERVIEW_SQL, {"sku_facts": SKU_FACTS_SQL})
+    tables = clean_feed_tables(spark, data_dir)
+    return answer_sql(tables, SKU_OVERVIEW_SQL, {"sku_facts": SKU_FACTS_SQL})

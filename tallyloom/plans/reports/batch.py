@@ -1,6 +1,6 @@
 """The nightly batch: from three CSV exports to cleaned tables, null counts and seven reports."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -68,7 +68,7 @@ def run_reports(
     exports_csv: str,
     pricing_csv: str,
     output_root: str,
-    multiline: bool | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Run the batch and return each stored report's row count and control total.
 
@@ -77,10 +77,6 @@ def run_reports(
     All three headers are checked before anything is written. Each file is parsed once: its nulls
     are counted while it is being cleaned, and the reports read the cleaned Parquet.
     """
-
-    def read(source: _Input, path: str) -> DataFrame:
-        return read_feed_csv(spark, path, source.feed, source.required, multiline)
-
     nulls = NullCounter(spark)
 
     def clean(source: _Input, raw: DataFrame) -> tuple[str, DataFrame]:
@@ -89,7 +85,7 @@ def run_reports(
             rows = nulls.watch(rows, f"clean_{source.table}")
         return source.table, store(rows, f"{output_root}/cleaned/{source.table}")
 
-    checked = map_concurrently(spark, read, _INPUTS, (sales_csv, exports_csv, pricing_csv))
+    checked = _read_inputs(spark, (sales_csv, exports_csv, pricing_csv), multiline)
     tables = dict(map_concurrently(spark, clean, _INPUTS, checked))
     register_views(**tables)
     store(nulls.counts(), f"{output_root}/null_profiles")
@@ -104,3 +100,34 @@ def run_reports(
         )
 
     return reduce(DataFrame.unionByName, map_concurrently(spark, publish, _REPORTS))
+
+
+def store_further_reports(spark: SparkSession, output_root: str) -> None:
+    """Add the average prices and the best customers' months to the output of `run_reports`."""
+    tables = read_cleaned_tables(spark, output_root)
+    for build, table in (
+        (prices.avg_price_per_sku, "pricing"),
+        (exports.monthly_sales_by_top_customers, "international_sales"),
+    ):
+        write_report(build(tables[table]), output_root, build.__name__)
+
+
+def read_cleaned_tables(spark: SparkSession, output_root: str) -> dict[str, DataFrame]:
+    """The three cleaned tables that `run_reports` stored, by name."""
+    folder = f"{output_root}/cleaned"
+    return {source.table: spark.read.parquet(f"{folder}/{source.table}") for source in _INPUTS}
+
+
+def clean_csv_tables(
+    spark: SparkSession, sales_csv: str, exports_csv: str, pricing_csv: str, multiline: bool = False
+) -> dict[str, DataFrame]:
+    """The same three tables straight from the exports, without storing anything."""
+    checked = _read_inputs(spark, (sales_csv, exports_csv, pricing_csv), multiline)
+    return {source.table: source.clean(raw) for source, raw in zip(_INPUTS, checked)}
+
+
+def _read_inputs(spark: SparkSession, paths: Sequence[str], multiline: bool) -> list[DataFrame]:
+    def read(source: _Input, path: str) -> DataFrame:
+        return read_feed_csv(spark, path, source.feed, source.required, multiline)
+
+    return map_concurrently(spark, read, _INPUTS, paths)

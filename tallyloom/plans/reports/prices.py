@@ -1,11 +1,13 @@
-"""Reports on the cleaned price sheet. Repeated rows and rows without a SKU stay."""
+"""Reports on the cleaned price sheet. Repeated rows and rows without a SKU stay.
+
+The reports are stored in no order. `sources.reports` sorts them once, when they are read back.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.feeds import CHANNELS
 from tallyloom.functions.rowwise import row_argmax, row_argmin, row_count, row_spread, row_sum
-from tallyloom.operators.ranking import sort_rows
 from tallyloom.plans.cleaning.prices import read_pricing
 from tallyloom.sources.reports import write_report
 
@@ -20,18 +22,13 @@ def spread_columns() -> list[Column]:
 
 
 def pricing_across_platforms(pricing: DataFrame) -> DataFrame:
-    """Each row's channel prices side by side, by SKU descending."""
-    return sort_rows(pricing.select("sku", *CHANNELS), F.desc("sku"))
-
-
-def price_spreads(pricing: DataFrame) -> DataFrame:
-    """Each row's channel prices and `spread_columns`, in no order."""
-    return pricing.select("sku", *CHANNELS, *spread_columns())
+    """Each row's channel prices side by side."""
+    return pricing.select("sku", *CHANNELS)
 
 
 def max_price_diff_across_platforms(pricing: DataFrame) -> DataFrame:
-    """`price_spreads`, widest first."""
-    return sort_rows(price_spreads(pricing), F.desc("max_channel_diff"))
+    """Each row's channel prices and `spread_columns`."""
+    return pricing.select("sku", *CHANNELS, *spread_columns())
 
 
 def avg_price_per_sku(pricing: DataFrame) -> DataFrame:

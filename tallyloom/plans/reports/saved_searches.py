@@ -11,7 +11,7 @@ from tallyloom.feeds import SKU_SEARCHES
 from tallyloom.functions.text import is_pattern, matches
 from tallyloom.operators.filters import drop_missing
 from tallyloom.plans.cleaning.prices import read_pricing
-from tallyloom.plans.reports.prices import price_spreads
+from tallyloom.plans.reports.prices import max_price_diff_across_platforms
 from tallyloom.sources.parquet import read_feed
 
 
@@ -54,5 +54,5 @@ def _count_matches(spreads: DataFrame, patterns: Sequence[str]) -> DataFrame:
 
 def run_answer_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all saved SKU searches, marking invalid patterns instead of failing."""
-    spreads = price_spreads(read_pricing(spark, data_dir))
+    spreads = max_price_diff_across_platforms(read_pricing(spark, data_dir))
     return answer_saved_searches(read_feed(spark, data_dir, SKU_SEARCHES), spreads)

@@ -9,7 +9,7 @@ from tallyloom.feeds import CHANNELS, DOMESTIC_SALES, PRICE_LIST, SKU_SEARCHES
 from tallyloom.plans.cleaning.prices import clean_pricing
 from tallyloom.plans.cleaning.sales import clean_sales
 from tallyloom.plans.reports import dashboard, domestic, exports, prices
-from tallyloom.plans.reports.analyst_sql import answer_sql
+from tallyloom.plans.reports.analyst_sql import answer_sql, clean_feed_tables
 from tallyloom.plans.reports.batch import run_reports
 from tallyloom.plans.reports.saved_searches import answer_saved_searches
 from tallyloom.sources.reports import read_report, write_report
@@ -149,7 +149,8 @@ def test_average_prices(cleaned):
 def test_saved_searches_span_several_scans(spark, cleaned):
     texts = ["_s", "_s", "[", None, "k3", "nothing"]
     searches = feed_frame(spark, SKU_SEARCHES, enumerate(texts))
-    answers = answer_saved_searches(searches, prices.price_spreads(cleaned("pricing")), 2)
+    spreads = prices.max_price_diff_across_platforms(cleaned("pricing"))
+    answers = answer_saved_searches(searches, spreads, 2)
     expected = [(True, 2, 150)] * 2 + [(False, None, None), (True, 5, 400), (True, 1, None)]
     assert_rows(answers, [(n, *answer) for n, answer in enumerate([*expected, (True, 0, None)])])
 
@@ -157,7 +158,8 @@ def test_saved_searches_span_several_scans(spark, cleaned):
 def test_views_build_on_each_other(spark, data_dir):
     domestic.run_top_categories(spark, data_dir)
     views = {"best_sales": "SELECT * FROM sales WHERE style IN (FROM top_categories)"}
-    answer = answer_sql(spark, data_dir, "SELECT count(DISTINCT style) FROM best_sales", views)
+    tables = clean_feed_tables(spark, data_dir)
+    answer = answer_sql(tables, "SELECT count(DISTINCT style) FROM best_sales", views)
     assert tuples(answer) == [(5,)]
 
 

@@ -8,6 +8,7 @@ import pytest
 from tallyloom.cli import STREAM_JOBS, build_parser, main
 from tallyloom.feeds import SALES_UPDATES
 from tallyloom.plans.registry import batch_jobs
+from tallyloom.sources.tables import Database, DatabaseTable
 from tests.samples import EXPORTS_CSV, PRICING_CSV, SALES_CSV, message, write_file
 from tests.support import feed_frame
 
@@ -70,9 +71,28 @@ def test_reports_can_be_shown_and_searched(sales_csv, tmp_path, capsys):
     assert main(["reports", sales_csv, *others, f"{tmp_path}/out"]) == 0
     assert main(["search", f"{tmp_path}/out", "k2", "--spread"]) == 0
     assert "Myntra MRP" in capsys.readouterr().out
-    for report in ("monthly_sales_by_customer", "customer_totals"):
+    for report, figure in (
+        ("monthly_sales_by_customer", "1816.5"),
+        ("customer_totals", "1816.5"),
+        ("monthly_sales_by_top_customers", "5000.0"),
+        ("avg_price_per_sku", "1000.0"),
+    ):
         assert main(["show", f"{tmp_path}/out", report]) == 0
-        assert "1816.5" in capsys.readouterr().out
+        assert figure in capsys.readouterr().out
+
+    query = "SELECT Sku, `Amazon MRP`, `Myntra MRP` FROM pricing ORDER BY Sku DESC"
+    for source in (["sql-csv", sales_csv, *others], ["sql", "--cleaned", f"{tmp_path}/out"]):
+        assert main([*source, query, "--sheet-headers"]) == 0
+        assert "|K2_M|      1000|      1200|" in capsys.readouterr().out
+
+
+def test_appending_to_a_database(spark, sales_csv, monkeypatch):
+    # An embedded database stands in for the made-up server.
+    embedded = Database("jdbc:derby:memory:command_line;create=true", day_of_month="DAY({})")
+    monkeypatch.setattr(Database, "postgresql", lambda *connection: embedded)
+    command = ["load-database", sales_csv, "sales", "--user=u", "--host=h", "--database=d"]
+    assert main(command) == main(command) == main([*command, "--append"]) == 0
+    assert DatabaseTable(spark, "sales", embedded).count() == 20
 
 
 @pytest.mark.parametrize(("price", "flags"), [("ajio_mrp", []), ("Ajio MRP", ["--sheet-headers"])])
