@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.feeds import EXPORT_SALES
@@ -27,6 +27,19 @@ EXPORT_RULES = {
     "gross_amount": Rule("gross_amt", lambda text: parse_amount(strip_thousands(text))),
 }
 
+# A line counts in the reports only if these columns could be read.
+REQUIRED_EXPORT_VALUES = ("gross_amount",)
+
+
+def is_sale_line() -> Column:
+    """Whether a raw line starts with something shaped like a date."""
+    return has_date_shape(F.col("sale_date"))
+
+
+def parse_exports(raw: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
+    """Type every line. `keep` names raw columns to put in front."""
+    return raw.select(*keep, *named(apply_rules(EXPORT_RULES)))
+
 
 def clean_international_sales(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the lines that have a gross amount and something shaped like a date.
@@ -35,8 +48,7 @@ def clean_international_sales(raw: DataFrame, keep: Sequence[str] = ()) -> DataF
     date. `month` is the ledger's own label and is never parsed. `keep` names raw columns to put
     in front.
     """
-    lines = raw.where(has_date_shape(F.col("sale_date")))
-    return drop_unparsed(lines.select(*keep, *named(apply_rules(EXPORT_RULES))), "gross_amount")
+    return drop_unparsed(parse_exports(raw.where(is_sale_line()), keep), *REQUIRED_EXPORT_VALUES)
 
 
 def recover_shifted_exports(raw: DataFrame) -> DataFrame:

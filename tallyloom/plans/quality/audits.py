@@ -26,7 +26,7 @@ def audit_export_rows(exports: DataFrame, tolerance: Decimal = Decimal("0.01"))
     Repeats are found as the ids that are not the first of their kind. That joins on the unique
     `row_id`, so it does not matter how many copies one line has.
     """
-    date = F.col("date")
+    exports, date = materialize(exports), F.col("date")
     checks = {
         "impossible_date": date.isNull(),
         "month_mismatch": date.isNotNull() & ~F.col("month").eqNullSafe(ledger_month_label(date)),
@@ -48,7 +48,7 @@ def amount_outliers(sales: DataFrame, factor: int = 5, min_rows: int = 5) -> Dat
     SKUs with fewer than `min_rows` priced lines have no usual price. `sales` needs `line_id`.
     """
     amount, qty, price = F.col("amount"), F.col("qty"), F.col("unit_price")
-    lines = (
+    lines = materialize(
         exclude_value(sales, "sku")
         .where((qty > 0) & (amount > 0))
         .select("line_id", "sku", (amount / qty).cast(MONEY).alias("unit_price"))

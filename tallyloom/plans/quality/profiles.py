@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 
 from tallyloom.feeds import DOMESTIC_SALES, EXPORT_SALES, PRICE_LIST
 from tallyloom.functions.numbers import parse_digits
+from tallyloom.functions.rowwise import all_present
 from tallyloom.functions.text import is_blank, null_if_empty
-from tallyloom.operators.aggregates import count_nulls, null_profile
-from tallyloom.operators.columns import convert_columns
-from tallyloom.plans.cleaning.exports import EXPORT_RULES, clean_international_sales
+from tallyloom.operators.aggregates import count_nulls
+from tallyloom.operators.columns import column
+from tallyloom.plans.cleaning.exports import (
+    EXPORT_RULES,
+    REQUIRED_EXPORT_VALUES,
+    is_sale_line,
+    parse_exports,
+)
 from tallyloom.plans.cleaning.prices import PRICE_INTS
 from tallyloom.plans.cleaning.rules import Rule
-from tallyloom.plans.cleaning.sales import SALES_RULES, clean_sales
+from tallyloom.plans.cleaning.sales import SALES_RULES, is_reportable, parse_sales
 from tallyloom.sources.parquet import read_feed
 
 # Per raw table, the rules that turn text into another type and can therefore fail.
@@ -25,26 +31,38 @@ TYPED_RULES = (
 )
 
 
-def null_counts(rows: DataFrame, dataset: str) -> DataFrame:
-    """One row per column with its `null_count`. Empty text counts as null, as it does in CSV."""
-    texts = [name for name, dtype in rows.dtypes if dtype == "string"]
-    counts = null_profile(convert_columns(rows, texts, null_if_empty))
-    return counts.unpivot([], None, "column_name", "null_count").select(
-        F.lit(dataset).alias("dataset"), "column_name", "null_count"
-    )
+def null_profiles(sales: DataFrame, exports: DataFrame, prices: DataFrame) -> DataFrame:
+    """The `null_count` of each `column_name` in five datasets, from one scan of each raw table.
 
+    The datasets are the raw tables, where empty text counts as null as it does in CSV, and the
+    rows of the two sales tables that cleaning keeps.
+    """
+    parsed_sales = parse_sales(sales, keep=[_gaps(sales)]).withColumn("_kept", is_reportable())
+    ledger = parse_exports(exports, keep=[_gaps(exports), is_sale_line().alias("_kept")])
+    parsed_exports = ledger.withColumn("_kept", F.col("_kept") & all_present(REQUIRED_EXPORT_VALUES))
+    profiles = [
+        _null_counts(parsed_sales, DOMESTIC_SALES.name, "clean_sales"),
+        _null_counts(parsed_exports, EXPORT_SALES.name, "clean_international_sales"),
+        _null_counts(prices.select(_gaps(prices)), PRICE_LIST.name),
+    ]
+    return reduce(DataFrame.unionByName, profiles)
 
-def null_profiles(sales: DataFrame, exports: DataFrame, prices: DataFrame) -> DataFrame:
-    """`null_counts` of the three raw tables and of the two sales tables once they are cleaned."""
-    datasets = {
-        DOMESTIC_SALES.name: sales,
-        EXPORT_SALES.name: exports,
-        PRICE_LIST.name: prices,
-        "clean_sales": clean_sales(sales),
-        "clean_international_sales": clean_international_sales(exports),
-    }
-    counts = [null_counts(rows, dataset) for dataset, rows in datasets.items()]
-    return reduce(DataFrame.unionByName, counts)
+
+def _gaps(raw: DataFrame) -> Column:
+    """A struct that says of each raw column whether it is missing."""
+    tests = {"string": is_blank}
+    gaps = [tests.get(dtype, F.isnull)(column(name)).alias(name) for name, dtype in raw.dtypes]
+    return F.struct(*gaps).alias("_gaps")
+
+
+def _null_counts(rows: DataFrame, raw_name: str, cleaned_name: str = "") -> DataFrame:
+    """Count the raw `_gaps` of all rows, and the nulls in the other columns of the `_kept` ones."""
+    missing = {(raw_name, name): F.col("_gaps")[name] for name in rows.select("_gaps.*").columns}
+    for name in rows.drop("_gaps", "_kept").columns:
+        missing[cleaned_name, name] = F.col("_kept") & F.isnull(name)
+    counts = [F.struct(*map(F.lit, key), F.count_if(is_null)) for key, is_null in missing.items()]
+    profile = rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    return profile.toDF("dataset", "column_name", "null_count")
 
 
 class NullCounter:
@@ -60,7 +78,7 @@ class NullCounter:
         return rows.observe(self._observations[dataset], *count_nulls(rows))
 
     def counts(self) -> DataFrame:
-        """Rows like those of `null_counts`. Waits until all watched datasets have been written."""
+        """Rows like those of `null_profiles`. Waits until all watched datasets have been written."""
         counts = [
             F.struct(F.lit(dataset), F.lit(name), F.lit(count).cast("bigint"))
             for dataset, observation in self._observations.items()

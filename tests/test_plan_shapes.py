@@ -13,6 +13,7 @@ from tallyloom.plans.cleaning.warehouse import read_warehouse_sales
 from tallyloom.plans.registry import batch_jobs
 from tallyloom.plans.reports import domestic, exports
 from tallyloom.session import temporary_settings
+from tests.support import executed_plans
 
 
 @pytest.fixture
@@ -67,6 +68,17 @@ def test_number_of_shuffles(spark, data_dir, plan_of, job, shuffles):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(used)
 
 
+@pytest.mark.parametrize("job", ["pricing_across_platforms", "max_price_diff_across_platforms"])
+def test_a_price_report_is_sorted_once(spark, data_dir, job):
+    with executed_plans(spark) as plans:
+        batch_jobs()[job](spark, data_dir).collect()
+    assert sum("rangepartitioning" in plan for plan in plans) == 1
+
+
+def test_null_profiles_scan_each_table_once(spark, data_dir, plan_of):
+    assert operators(plan_of(batch_jobs()["null_profiles"](spark, data_dir))).count("Scan") == 3
+
+
 def test_ranks_are_limited_before_the_shuffle(spark, data_dir, plan_of):
     plan = plan_of(batch_jobs()["top_skus_per_month"](spark, data_dir))
     assert operators(plan).count("WindowGroupLimit") == 2
