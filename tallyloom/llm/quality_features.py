@@ -28,13 +28,18 @@ def document_views() -> Column:
     @F.arrow_udf("terms array<int>, page array<float>")
     def views(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
         terms, layouts = zip(*map(_view_block, text_blocks(texts, BLOCK_BYTES)))
-        origin = [np.eye(_SOURCE_SLOTS)[sources.to_numpy()], np.eye(_LANG_SLOTS)[langs.to_numpy()]]
+        origin = [_slots(sources, _SOURCE_SLOTS), _slots(langs, _LANG_SLOTS)]
         page = np.hstack([np.vstack(layouts), *origin]).astype(np.float32)
         pages = pa.ListArray.from_arrays(np.arange(len(page) + 1) * PAGE_FEATURES, page.ravel())
         return pa.StructArray.from_arrays([pa.concat_arrays(terms), pages], ["terms", "page"])
 
-    source, lang = F.pmod(F.hash("source"), _SOURCE_SLOTS), F.pmod(F.hash("lang"), _LANG_SLOTS)
-    return views(F.col("text"), source, lang)
+    return views(F.col("text"), F.hash("source"), F.hash("lang"))
+
+
+def _slots(hashes: pa.Array, count: int) -> np.ndarray:
+    """Each value marks two slots, so that two values seldom look the same."""
+    first, second = np.divmod(hashes.to_numpy(), count)
+    return np.eye(count)[first % count] + np.eye(count)[second]
 
 
 def _view_block(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
