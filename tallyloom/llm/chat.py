@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import whole_text
+from tallyloom.llm.corpus import count_below, whole_text
 from tallyloom.operators.joins import Lookup, lookup_join
 from tallyloom.operators.ranking import number_rows, running_totals
 from tallyloom.sources.scratch import materialize
@@ -57,7 +57,7 @@ def format_chats(
     ignored, and an empty log gives no rows.
     """
     kept = Lookup.of(maximal_conversations(log, turns_per_part), "conv_id")
-    part = F.size(F.filter("part_starts", lambda start: start <= F.col("place")))
+    part = count_below(F.col("part_ends"), F.col("place"))
     turn = F.struct(
         "place",
         template.header(F.col("role")).alias("header"),
@@ -84,19 +84,19 @@ def maximal_conversations(log: DataFrame, turns_per_part: int = 1_000) -> DataFr
     """The conversations that no longer one begins with; of equal ones, the smallest `conv_id`.
 
     Only the sequence of roles and texts is compared, not the turn numbers. Also returns the number
-    of `copies` and the `part_starts`: the places at which each further `turns_per_part` begin.
+    of `copies` and the `part_ends`: the place of every `turns_per_part`-th turn.
     """
     prefixes = materialize(_prefix_hashes(_messages(log)))
-    starts_part = (F.col("position") > 1) & ((F.col("position") - 1) % turns_per_part == 0)
+    ends_part = F.col("position") % turns_per_part == 0
     wholes = (
-        prefixes.where(F.col("is_last") | starts_part)
+        prefixes.where(F.col("is_last") | ends_part)
         .groupBy("conv_id")
         .agg(
             F.max_by("prefix", "position").alias("prefix"),
-            F.sort_array(F.collect_list(F.when(starts_part, F.col("place")))).alias("part_starts"),
+            F.sort_array(F.collect_list(F.when(ends_part, F.col("place")))).alias("part_ends"),
         )
         .groupBy("prefix")
-        .agg(F.min(F.struct("conv_id", "part_starts")).alias("first"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct("conv_id", "part_ends")).alias("first"), F.count("*").alias("copies"))
     )
     continued = prefixes.where(~F.col("is_last")).select("prefix").distinct()
     return wholes.join(continued, "prefix", "left_anti").select("first.*", "copies")
