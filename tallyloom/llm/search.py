@@ -25,6 +25,7 @@ from tallyloom.sources.scratch import materialize
 # Bounds are computed in floating point and loosened by this share, so rounding never prunes.
 _MARGIN = 1e-6
 _FOCUS_COORDINATES = 4
+_MILEPOSTS = 1_024
 _PAIRS_AT_ONCE = 1 << 14
 # Ranges are used where they leave less than this share of a bucket to verify.
 _WORTHWHILE_SHARE = 0.05
@@ -71,12 +72,9 @@ class NormBucketSearch:
             F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("kth")
         )
         seeded = asked.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("kth", "floor"))
-        # One number per block of vectors tells each block of queries how far it has to go.
-        longest = blocks.agg(F.collect_list("longest")).scalar()
         visits = (
             self._query_blocks(seeded)
-            .withColumn("lengths", longest)
-            .withColumn("reach", F.size(F.filter("lengths", lambda x: x >= F.col("shortest"))))
+            .withColumn("reach", _blocks_to_visit(blocks, F.col("shortest")))
             .where(F.col("reach") > 1)
             .select("queries", F.explode(F.sequence(F.lit(1), F.col("reach") - 1)).alias("block"))
         )
@@ -233,6 +231,14 @@ def _measured(rows: DataFrame) -> DataFrame:
     return unique.withColumn("norm", F.sqrt(square))
 
 
+def _blocks_to_visit(blocks: DataFrame, shortest: Column) -> Column:
+    """How many leading blocks can hold a vector that long, judged by evenly spaced blocks."""
+    stride = blocks.count() // _MILEPOSTS + 1
+    mileposts = blocks.where(F.col("block") % stride == 0).select("longest").collect()
+    lengths = F.lit([post.longest for post in mileposts]).cast("array<double>")
+    return F.size(F.filter(lengths, lambda length: length >= shortest)) * stride
+
+
 def _in_blocks(rows: DataFrame, order: list[str | Column], size: int) -> GroupedData:
     numbered = number_rows(rows, order, "number")
     return numbered.groupBy(F.floor((F.col("number") - 1) / size).alias("block"))
