@@ -38,7 +38,7 @@ class PriceSheet:
     """A stored price sheet in which a revision replaces all rows of its SKU."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.table = VersionedTable(spark, root, key=["sku"])
+        self.table = VersionedTable(spark, root, key=["sku"], repeated_keys=True)
 
     def initialize(self, pricing: DataFrame) -> None:
         """Start from the cleaned sheet, repeats and all. Does nothing the second time."""

@@ -12,10 +12,8 @@ again. One job at a time may write to a table.
 """
 
 import json
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -24,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.errors import InputError
+from tallyloom.operators.joins import Lookup, lookup_join
 from tallyloom.sources.filesystem import Location
 from tallyloom.sources.tables import fit_columns
 
@@ -42,6 +41,9 @@ class VersionedTable:
 
     After every `compact_every` changes they are folded into one full version, provided they have
     grown to a quarter of the last one. Rewriting thus costs a fixed multiple of what was added.
+
+    Set `repeated_keys` if one key, or the null key, can have very many rows. Reading then salts
+    such keys, at the price of filters that no longer reach the scan.
     """
 
     spark: SparkSession
@@ -49,6 +51,7 @@ class VersionedTable:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     compact_every: int = 32
+    repeated_keys: bool = False
 
     def batches(self) -> list[str]:
         """The lasting record of the batches applied so far, oldest first."""
@@ -77,13 +80,7 @@ class VersionedTable:
         rows = self._scan(live)
         upserts = [commit for commit in live[1:] if commit.kind == _UPSERT]
         if upserts:
-            newest = self._scan(upserts).groupBy(*self.key).agg(F.max("version").alias("version"))
-            is_replaced = reduce(
-                operator.and_,
-                [rows[name].eqNullSafe(newest[name]) for name in self.key],
-                rows["version"] < newest["version"],
-            )
-            rows = rows.join(newest, is_replaced, "left_anti")
+            rows = self._without_replaced(rows, self._scan(upserts))
         return rows.to(self._schema(live[0]))
 
     def compact(self) -> None:
@@ -95,6 +92,18 @@ class VersionedTable:
         commits = self._commits()
         return [self._folder(commit) for commit in commits[: len(commits) - len(_live(commits))]]
 
+    def _without_replaced(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
+        newest = upserted.groupBy(*self.key).agg(F.max("version").alias("_newest"))
+        is_older = F.col("version") < F.col("_newest")
+        if not self.repeated_keys:
+            same_key = [rows[name].eqNullSafe(newest[name]) for name in self.key]
+            return rows.join(newest, [*same_key, is_older], "left_anti")
+        # As a struct, the key matches also where it holds nulls.
+        key = F.struct(*self.key).alias("_row_key")
+        replacements = Lookup.of(newest.select(key, "_newest"), "_row_key")
+        joined = lookup_join(rows.select("*", key), replacements, how="left")
+        return joined.where(~is_older.eqNullSafe(True))
+
     def _apply(self, rows: DataFrame, kind: str, batch: str) -> None:
         if not batch:
             raise InputError("A batch needs a name")

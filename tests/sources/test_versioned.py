@@ -18,7 +18,9 @@ def batch(spark, *rows):
     return frame(spark, "k string, v int", rows)
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys(spark, table):
+@pytest.mark.parametrize("repeated_keys", [False, True])
+def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, either_scale, repeated_keys):
+    table = VersionedTable(spark, str(tmp_path), key=["k"], repeated_keys=repeated_keys)
     table.replace(batch(spark, ("a", 1), ("a", 2), ("b", 3), (None, 4)), "start")
     before = table.read()
     table.upsert(batch(spark, ("a", 5), (None, 6), ("c", 7)), "first")
