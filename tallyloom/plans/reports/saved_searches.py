@@ -7,6 +7,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.errors import InputError
 from tallyloom.feeds import SKU_SEARCHES
 from tallyloom.functions.text import is_pattern, matches
 from tallyloom.operators.filters import drop_missing
@@ -16,22 +17,25 @@ from tallyloom.sources.parquet import read_feed
 
 
 def answer_saved_searches(
-    searches: DataFrame, spreads: DataFrame, patterns_per_scan: int = 64
+    searches: DataFrame, spreads: DataFrame, patterns_per_scan: int = 64, max_patterns: int = 10_000
 ) -> DataFrame:
     """Per search, how many price rows match and their widest spread; nulls if it is invalid.
 
     The distinct patterns become literals in the scan of the price rows. Each is then compiled
-    once per task, whereas joining searches to rows would compile it again for every row.
+    once per task, whereas joining searches to rows would compile it again for every row. A plan
+    cannot hold any number of them, so more than `max_patterns` are refused rather than left out.
     """
     checked = searches.select(
         "search_id",
         F.coalesce("search_text", F.lit("")).alias("pattern"),
         is_pattern(F.col("search_text")).alias("is_valid"),
     )
-    valid = checked.where("is_valid").select("pattern").distinct()
+    valid = checked.where("is_valid").select("pattern").distinct().take(max_patterns + 1)
+    if len(valid) > max_patterns:
+        raise InputError(f"More than {max_patterns} different patterns; answer them in parts")
     scans = [
         _count_matches(spreads, [row.pattern for row in rows])
-        for rows in batched(valid.toLocalIterator(), patterns_per_scan)
+        for rows in batched(valid, patterns_per_scan)
     ]
     answers = reduce(DataFrame.unionByName, scans or [_count_matches(spreads, [""])])
     return checked.join(answers, "pattern", "left").select(

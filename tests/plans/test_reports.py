@@ -150,6 +150,8 @@ def test_saved_searches_span_several_scans(spark, cleaned):
     texts = ["_s", "_s", "[", None, "k3", "nothing"]
     searches = feed_frame(spark, SKU_SEARCHES, enumerate(texts))
     spreads = prices.max_price_diff_across_platforms(cleaned("pricing"))
+    with pytest.raises(InputError, match="different patterns"):
+        answer_saved_searches(searches, spreads, max_patterns=1)
     answers = answer_saved_searches(searches, spreads, 2)
     expected = [(True, 2, 150)] * 2 + [(False, None, None), (True, 5, 400), (True, 1, None)]
     assert_rows(answers, [(n, *answer) for n, answer in enumerate([*expected, (True, 0, None)])])
