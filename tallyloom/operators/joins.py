@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.columns import column
@@ -36,12 +36,12 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, *on: str) -> Self:
         """Store the rows and compare their size with `spark.sql.autoBroadcastJoinThreshold`."""
-        spark, written = rows.sparkSession, Observation()
-        folder = scratch_folder(spark)
-        stored = store(rows.observe(written, F.count("*").alias("rows")), folder)
-        unpacked = written.get["rows"] * (len(rows.columns) + 1) * _BYTES_PER_VALUE
-        size = max(Location(spark, folder).size(), unpacked)
-        return cls(stored, on, size <= _broadcast_limit(spark))
+        spark = rows.sparkSession
+        folder, limit = scratch_folder(spark), _broadcast_limit(spark)
+        stored = store(rows, folder)
+        most_rows = limit // ((len(rows.columns) + 1) * _BYTES_PER_VALUE)
+        is_small = Location(spark, folder).size() <= limit
+        return cls(stored, on, is_small and stored.coalesce(1).count() <= most_rows)
 
     def renamed(self, *names: str) -> Self:
         """The same stored rows under other column names."""
