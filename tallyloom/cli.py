@@ -107,7 +107,7 @@ def build_parser() -> ArgumentParser:
     sql.add_argument("--cleaned", action="store_true", help="data_dir is the output of `reports`")
     sql_csv = add("sql-csv", _sql_csv, "sales_csv exports_csv pricing_csv query", csv)
     for asker in (sql, sql_csv):
-        asker.add_argument("--sheet-headers", action="store_true", help="name prices as on the sheet")
+        asker.add_argument("--sheet-headers", action="store_true", help="use the sheet's names")
     stream = add("stream", _stream, "job landing_folder root")
     stream.add_argument("--every", help="keep running, with a batch every '1 minute' or similar")
     stream.add_argument("--files-per-batch", type=int, default=1_000)

@@ -83,12 +83,13 @@ class Baskets:
         wide_from = wide_from or math.isqrt(2 * (total or 0)) + 2
         if not count or widest < wide_from:
             return cls(items.withColumn("bit", F.lit(None).cast("int")), count, 0)
-        wide = number_rows(sizes.where(F.col("count") >= wide_from), [F.desc("count"), "basket"], "n")
+        widest_first = [F.desc("count"), "basket"]
+        wide = number_rows(sizes.where(F.col("count") >= wide_from), widest_first, "n")
         bits = Lookup.of(wide.select("basket", (F.col("n") - 1).cast("int").alias("bit")), "basket")
         return cls(materialize(lookup_join(items, bits, how="left")), count, bits.rows.count())
 
     def split(self, min_baskets: int, masks: Masks) -> tuple[DataFrame, Lookup]:
-        """The rows of the baskets that `masks` has no bit for, and each item's `baskets` and `mask`.
+        """The rows of baskets that have no bit in `masks`, and each item's `baskets` and `mask`.
 
         Items in fewer than `min_baskets` baskets are left out of both.
         """

@@ -78,8 +78,8 @@ def file_verdicts(drops: DataFrame, known: DataFrame | None = None) -> DataFrame
 
 def superseded_files(known: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The accepted `known` files that turn out to be resent, with the id of their `original`."""
-    originals = verdicts.where(_is_ok()).select("feed", "digest", F.col("file_id").alias("original"))
-    copies = known.where(_is_ok()).join(originals, ["feed", "digest"])
+    firsts = verdicts.where(_is_ok()).select("feed", "digest", F.col("file_id").alias("original"))
+    copies = known.where(_is_ok()).join(firsts, ["feed", "digest"])
     return copies.withColumn("verdict", F.lit(RESENT))
 
 

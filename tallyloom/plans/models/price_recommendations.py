@@ -81,7 +81,8 @@ def recommend_channel_prices(
 
 def _with_proposal(prices: DataFrame, policy: PricePolicy) -> DataFrame:
     price, level, elasticity = F.col("price"), F.col("level"), F.col("elasticity")
-    peak = F.when(elasticity < -1, F.col("tp") * elasticity / (1 + elasticity) / F.col("paid_ratio"))
+    break_even = F.col("tp") / F.col("paid_ratio")
+    peak = F.when(elasticity < -1, break_even * elasticity / (1 + elasticity))
     step = _within(F.coalesce(peak / level, F.lit(float("inf"))) - 1, F.lit(policy.max_step))
     offset = _within(price - level, level * policy.max_offset)
     move = F.round(level * (1 + step) + offset - price).cast("long")

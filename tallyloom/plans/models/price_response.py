@@ -34,16 +34,16 @@ def with_elasticity(skus: DataFrame, lines: DataFrame, revisions: DataFrame) ->
     """
     listed = _list_price_evidence(lines, revisions).join(skus.select("sku", "style"), "sku")
     evidence = _paid_price_evidence(lines).unionByName(listed.drop("sku"))
-    categories = drop_missing(skus, "style").groupBy("style").agg(F.min("category").alias("category"))
+    categories = skus.groupBy("style").agg(F.min("category").alias("category"))
     styles = Lookup.of(_pool(evidence, "style"), "style")
     placed = styles.rows.toDF("style", "score", "information").join(categories, "style")
     groups = Lookup.of(_pool(placed, "category"), "category")
 
     ratio = F.try_divide(F.sum("category_score"), F.sum("category_information"))
     whole_range = F.coalesce(groups.rows.agg(ratio).scalar(), F.lit(DEFAULT_ELASTICITY))
-    slope = _lean_on("style", _lean_on("category", whole_range))
+    slope = F.round(_lean_on("style", _lean_on("category", whole_range)), 9)
     informed = lookup_join(skus, styles, groups, how="left")
-    return informed.select(*skus.columns, F.least(F.round(slope, 9), F.lit(0.0)).alias("elasticity"))
+    return informed.select(*skus.columns, F.least(slope, F.lit(0.0)).alias("elasticity"))
 
 
 def _list_price_evidence(lines: DataFrame, revisions: DataFrame) -> DataFrame:

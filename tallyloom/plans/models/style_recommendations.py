@@ -33,7 +33,8 @@ def recommend_export_styles(exports: DataFrame, before: date, k: int = 10) -> Da
     )
     bought = materialize(purchases.groupBy("customer", "style").agg(F.count("*").alias("lines")))
     both_groups = F.explode(F.array("group", F.lit(_WHOLE_RANGE)))
-    grouped = materialize(lookup_join(bought, style_groups(bought)).withColumn("group", both_groups))
+    grouped = lookup_join(bought, style_groups(bought))
+    grouped = materialize(grouped.withColumn("group", both_groups))
 
     buyers = grouped.groupBy("group", "style").agg(F.count("*").alias("buyers"))
     ranking = number_rows(buyers, [F.desc("buyers"), "style"], "rank", within=["group"])

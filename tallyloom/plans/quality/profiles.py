@@ -39,10 +39,10 @@ def null_profiles(sales: DataFrame, exports: DataFrame, prices: DataFrame) -> Da
     """
     parsed_sales = parse_sales(sales, keep=[_gaps(sales)]).withColumn("_kept", is_reportable())
     ledger = parse_exports(exports, keep=[_gaps(exports), is_sale_line().alias("_kept")])
-    parsed_exports = ledger.withColumn("_kept", F.col("_kept") & all_present(REQUIRED_EXPORT_VALUES))
+    ledger = ledger.withColumn("_kept", F.col("_kept") & all_present(REQUIRED_EXPORT_VALUES))
     profiles = [
         _null_counts(parsed_sales, DOMESTIC_SALES.name, "clean_sales"),
-        _null_counts(parsed_exports, EXPORT_SALES.name, "clean_international_sales"),
+        _null_counts(ledger, EXPORT_SALES.name, "clean_international_sales"),
         _null_counts(prices.select(_gaps(prices)), PRICE_LIST.name),
     ]
     return reduce(DataFrame.unionByName, profiles)
@@ -78,7 +78,7 @@ class NullCounter:
         return rows.observe(self._observations[dataset], *count_nulls(rows))
 
     def counts(self) -> DataFrame:
-        """Rows like those of `null_profiles`. Waits until all watched datasets have been written."""
+        """Rows like those of `null_profiles`. Waits until all watched datasets are written."""
         counts = [
             F.struct(F.lit(dataset), F.lit(name), F.lit(count).cast("bigint"))
             for dataset, observation in self._observations.items()

@@ -87,7 +87,8 @@ def explain_revenue_swings(
 
     # Two-digit years bound the days, and with them the broadcasts, to a century.
     days = materialize(unusual_days(daily, weeks, min_score))
-    swing_day = days.where(F.abs("score") >= min_score).select(F.col("date").alias("swing_day"), "date")
+    real_swings = days.where(F.abs("score") >= min_score)
+    swing_day = real_swings.select(F.col("date").alias("swing_day"), "date")
     relevant = swing_day.unionByName(_lend_to_same_weekdays(swing_day, weeks).drop("shift"))
     is_own = F.col("date") == F.col("swing_day")
     compared = (

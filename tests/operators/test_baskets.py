@@ -63,6 +63,7 @@ def test_many_overlapping_wide_baskets(spark, orders, styles):
     holds = (np.random.default_rng(1).random((orders, styles)) < 0.5).astype(np.float32)
     shared = holds.T @ holds * (1 - np.eye(styles, dtype=np.float32))
     best = np.argsort(-shared, axis=1, kind="stable")[:, :3].tolist()
-    expected = [(a, b, int(shared[a, b])) for a in range(styles) for b in best[a] if shared[a, b] > 1]
+    expected = [(a, b, int(shared[a, b])) for a in range(styles) for b in best[a]]
+    expected = [pair for pair in expected if pair[2] >= 2]
     rows = frame(spark, "id int, thing int", map(tuple, np.argwhere(holds).tolist()))
     assert_rows(top_partners(Baskets.of(rows, "id", "thing"), 3, 2).drop("lift"), expected)

@@ -1,7 +1,6 @@
 """Jobs on a few made-up rows, with their ties, nulls and boundaries worked out by hand."""
 
 from datetime import date, timedelta
-from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -70,8 +69,9 @@ def test_dormant_listings(run):
     ]
     exports = [ledger_line(1, sku="abroad", sale_date="12-31-22")]
     prices = [listed(sku, "9", "0") for sku in ("90 days", "91 days", "never", "abroad", None)]
+    prices += [listed("never", "7"), listed("unpriced")]
     assert_rows(
-        run("dormant_listings", sales, exports, [*prices, listed("never", "7"), listed("unpriced")]),
+        run("dormant_listings", sales, exports, prices),
         [("91 days", 9, date(2022, 10, 2), 2, 91), ("never", 7, None, 0, None)],
     )
 
@@ -88,7 +88,7 @@ def test_recover_shifted_exports(run):
     recovered = run("recover_shifted_exports", exports=exports)
     assert_rows(
         recovered.select("row_id", "date", "month", "customer", "gross_amount"),
-        [(2, date(2021, 6, 5), "Jun-21", "BETA", Decimal(1200)), (3, None, None, None, Decimal(10))],
+        [(2, date(2021, 6, 5), "Jun-21", "BETA", 1200), (3, None, None, None, 10)],
     )
 
 
@@ -97,7 +97,11 @@ def test_sku_overview_sql(run):
     prices = [listed("a", "5", "9"), listed("a", "3"), listed("b"), listed(None, "1")]
     assert_rows(
         run("sku_overview_sql", sales, [ledger_line(1, sku="A")], prices),
-        [("a", 20.0, None, 2, 3, 9), ("A", None, 10.0, 0, None, None), ("b", None, None, 1, None, None)],
+        [
+            ("a", 20.0, None, 2, 3, 9),
+            ("A", None, 10.0, 0, None, None),
+            ("b", None, None, 1, None, None),
+        ],
     )
 
 
@@ -290,7 +294,8 @@ def test_export_cohort_retention(run):
 
 def test_size_mix_by_category(run):
     lines = [("Top", "m", "1"), (" top", "M ", "2.9"), ("TOP", "NA", "1"), ("Top", "L", "0")]
-    sales = [sale(category=c, size_label=size, qty=qty) for c, size, qty in [*lines, (" ", "é", "5")]]
+    lines.append((" ", "é", "5"))
+    sales = [sale(category=category, size_label=size, qty=qty) for category, size, qty in lines]
     assert_rows(
         run("size_mix_by_category", sales),
         [("TOP", "M", 3, 0.75), ("TOP", None, 1, 0.25), (None, "é", 5, 1.0)],
