@@ -1,7 +1,8 @@
 """DuckDB statements of what the jobs return, used to cross-check them on a second engine.
 
 Each `.sql` file lies beside the job that it describes and reads the raw feeds as views. A line
-such as `-- uses: clean_sales` makes other files available to it as tables.
+such as `-- uses: clean_sales` makes other files available to it as tables. The files stay in the
+source tree and are not installed with the package.
 """
 
 import re
