@@ -123,7 +123,7 @@ class AnchoredSuffixes:
         furthest = fields["n_before"].astype(np.int64)
         unsettled = np.flatnonzero(fields["route"] != SETTLED)
         nearest[unsettled], furthest[unsettled] = self._repeated_windows(
-            fields, unsettled, lcp_among(run.lcp, unsettled), nearest[unsettled], furthest[unsettled]
+            run, unsettled, nearest[unsettled], furthest[unsettled]
         )
         rows = np.flatnonzero(nearest <= furthest)
         found = self._as_fields(run.strings.take(rows, axis=0))
@@ -138,9 +138,10 @@ class AnchoredSuffixes:
         )
 
     def _repeated_windows(
-        self, fields: np.ndarray, rows: np.ndarray, lcp: np.ndarray, low: np.ndarray, high: np.ndarray
+        self, run: Run, rows: np.ndarray, low: np.ndarray, high: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Of each record's windows `low` to `high`, the first and last that are repeats."""
+        fields, lcp = self._as_fields(run.strings), lcp_among(run.lcp, rows)
         first, last = np.full(len(rows), self.length), np.full(len(rows), -1)
         # A window can only repeat if its suffix and its earlier bytes are shared with a neighbour.
         low = np.maximum(low, self.length - _longest_shared(lcp))
@@ -167,12 +168,13 @@ class AnchoredSuffixes:
         return first, last
 
     def _anchors(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per anchor: its text's row, and where it and its first and last window start in `data`."""
+        """Per anchor: its text's row, and where it and its first and last window start."""
         edges = np.sort(np.concatenate([offsets, offsets - self.length + 1]))
         for start in range(0, len(data) - self.length + 1, _STRETCH - self.length + 1):
             choice = self._choose(data[start : start + _STRETCH])
             changes = differs_from_previous(choice)
-            changes[edges[slice(*np.searchsorted(edges, [start, start + len(choice)]))] - start] = True
+            nearby = edges[slice(*np.searchsorted(edges, [start, start + len(choice)]))]
+            changes[nearby - start] = True
             first = np.flatnonzero(changes)
             last = np.append(first[1:], len(choice)) - 1 + start
             anchors, first = choice[first].astype(np.int64) + start, first + start
@@ -196,7 +198,9 @@ class AnchoredSuffixes:
             covered += step
         return keys.astype(np.uint16)
 
-    def _fold_echoes(self, records: np.ndarray, rows: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    def _fold_echoes(
+        self, records: np.ndarray, rows: np.ndarray, anchors: np.ndarray
+    ) -> np.ndarray:
         new = (lcp_array(records) < self._context_width) | differs_from_previous(rows)
         if new.all():
             return records
@@ -213,9 +217,8 @@ class AnchoredSuffixes:
             return records
         whole = self._as_fields(records[is_crowded])
         backs = np.arange(self.reach + 1)
-        rows, back = np.nonzero(
-            (backs <= whole["n_before"][:, None]) & (backs + whole["n_after"][:, None] >= self.length)
-        )
+        n_before, n_after = whole["n_before"][:, None], whole["n_after"][:, None]
+        rows, back = np.nonzero((backs <= n_before) & (backs + n_after >= self.length))
         windows = sliding_window_view(np.hstack([whole["before"], whole["after"]]), self.length, 1)
         single = whole[rows]
         single["after"], single["before"] = windows[rows, self.reach - back], 0

@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive slices of total size `limit` at most, or of a single item."""

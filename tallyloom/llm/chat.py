@@ -140,4 +140,5 @@ def _loss_spans(turns: Column) -> Column:
         return F.struct((end + 1).alias("length"), spans.alias("spans"))
 
     no_spans = F.array().cast("array<struct<start:int,end:int>>")
-    return F.aggregate(turns, F.struct(F.lit(0).alias("length"), no_spans.alias("spans")), add).spans
+    nothing_yet = F.struct(F.lit(0).alias("length"), no_spans.alias("spans"))
+    return F.aggregate(turns, nothing_yet, add).spans

@@ -7,6 +7,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.columns import column
 from tallyloom.session import temporary_settings
 from tallyloom.sources.scratch import materialize
 
@@ -38,6 +39,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def whole_row(rows: DataFrame) -> Column:
+    """All of the caller's columns in one struct, where no working column can clash with them."""
+    return F.struct(*map(column, rows.columns))
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

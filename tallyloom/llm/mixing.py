@@ -141,10 +141,11 @@ def fit_mixture(rows: DataFrame, targets: Targets, budget_share: float) -> Mixtu
     totals = rows.groupBy(*codes).agg(F.sum("n_tokens").cast("double").alias("n_tokens"))
     cells = totals.where(F.col("n_tokens") > 0).toArrow()
     cells = cells.sort_by([(name, "ascending") for name in targets])
+    named_shares = [list(named.values()) for named in targets.values()]
     factors, error = rake(
         cells["n_tokens"].to_numpy(),
         [cells[name].to_numpy() for name in targets],
-        [np.array([*named.values(), max(0, 1 - sum(named.values()))]) for named in targets.values()],
+        [np.append(shares, max(0, 1 - sum(shares))) for shares in named_shares],
         budget_share,
     )
     by_value = {name: dict(zip(values[name], f.tolist())) for name, f in zip(targets, factors)}
@@ -152,7 +153,10 @@ def fit_mixture(rows: DataFrame, targets: Targets, budget_share: float) -> Mixtu
 
 
 def rake(
-    tokens: np.ndarray, codes: Sequence[np.ndarray], shares: Sequence[np.ndarray], budget_share: float
+    tokens: np.ndarray,
+    codes: Sequence[np.ndarray],
+    shares: Sequence[np.ndarray],
+    budget_share: float,
 ) -> tuple[list[np.ndarray], float]:
     """Factors per dimension for cells with these `tokens` and value `codes`, and the error left."""
     budget = budget_share * tokens.sum()

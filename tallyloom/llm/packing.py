@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyloom.llm.arrays import Batches
 from tallyloom.llm.corpus import share
 from tallyloom.llm.tokenizing import TOKEN_ID, TextEncoder
 
@@ -144,7 +145,7 @@ def pack_documents(
     # A worker keeps a broadcast between its tasks, and with it the words that it has encoded.
     encoder = share(docs.sparkSession, TextEncoder(definition))
 
-    def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_task(batches: Batches) -> Batches:
         encoded = (
             doc
             for batch in batches

@@ -27,6 +27,7 @@ from tallyloom.session import map_concurrently
 from tallyloom.sources.scratch import materialize
 
 _VIEWS = ("content", "page")
+_PUPILS = (*_VIEWS, "calibration")
 _RIDGES = (0.1, 1.0)
 _FOLDS = 4
 # A term is evidence only if it is this much more common in defective texts.
@@ -82,12 +83,12 @@ class CoTraining:
             .agg(F.min("example").alias("example"))
         )
         sample = first_n(distinct, ["sketch", "defective"], self.max_labelled)
-        return _fetch(features, sample.withColumn("teaches", F.lit([*_VIEWS, "calibration"])))
+        return _fetch(features, sample.withColumn("teaches", F.lit(list(_PUPILS))))
 
     def _guessed(
         self, features: DataFrame, examples: DataFrame, model: DefectModel, seed: int
     ) -> DataFrame:
-        """New examples from all the other documents. Each teaches the view that did not judge it."""
+        """New examples from all other documents. Each teaches the view that did not judge it."""
         unseen = features.join(F.broadcast(examples.select("sketch")), "sketch", "left_anti")
         chances = _chances([model], F.col("views"))
         scored = unseen.select("example", chances[0].alias("content"), chances[1].alias("page"))
@@ -109,7 +110,7 @@ class CoTraining:
     def _fit_views(self, examples: DataFrame) -> DefectModel:
         terms = self._telling_terms(examples.where(F.array_contains("teaches", "content")))
         found = F.array_intersect("views.terms", F.lit(terms.tolist()).cast("array<int>"))
-        pupils = [F.array_contains("teaches", name).alias(name) for name in (*_VIEWS, "calibration")]
+        pupils = [F.array_contains("teaches", name).alias(name) for name in _PUPILS]
         sample = (
             examples.withColumn("views", F.col("views").withField("terms", found))
             .select("example", "sketch", "views", "defective", *pupils)
@@ -129,9 +130,9 @@ class CoTraining:
         return DefectModel(terms, views, blend)
 
     def _telling_terms(self, examples: DataFrame) -> np.ndarray:
-        counts = [F.count_if("defective").alias("bad"), F.count_if(~F.col("defective")).alias("good")]
+        defective, bad, good = F.col("defective"), F.col("bad"), F.col("good")
+        counts = [F.count_if(defective).alias("bad"), F.count_if(~defective).alias("good")]
         all_bad, all_good = examples.agg(*counts).first()
-        bad, good = F.col("bad"), F.col("good")
         g_statistic = 2 * (
             _log_likelihood(bad, good)
             + _log_likelihood(all_bad - bad, all_good - good)
@@ -238,7 +239,7 @@ def _inputs(views: pa.StructArray, terms: np.ndarray) -> tuple[np.ndarray, np.nd
 def _fit_calibrated(
     inputs: np.ndarray, defective: np.ndarray, taught: np.ndarray, folds: np.ndarray, ridge: float
 ) -> tuple[Logistic, np.ndarray]:
-    """One view's classifier after Platt scaling, and its out-of-fold log-odds of the true labels."""
+    """One view's classifier after Platt scaling, and its out-of-fold log-odds of true labels."""
     odds = np.zeros(len(inputs))
     for fold in range(_FOLDS):
         used, unused = taught & (folds != fold), folds == fold
@@ -258,5 +259,4 @@ def _softened(defective: np.ndarray) -> np.ndarray:
 
 def _log_likelihood(one: Column, other: Column) -> Column:
     """Of two counts, under the shares that they themselves show."""
-    total = one + other
-    return sum(F.when(count > 0, count * F.log(count / total)).otherwise(0) for count in (one, other))
+    return sum(F.when(n > 0, n * F.log(n / (one + other))).otherwise(0) for n in (one, other))

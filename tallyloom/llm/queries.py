@@ -81,7 +81,7 @@ def run_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents drawn for half of the tokens, with flatter source, language and topic shares."""
+    """A draw of half of the tokens, with flatter shares of source, language and topic."""
     return mix_documents(read_table(spark, data_dir, "documents")).select("doc_id", "mix.*")
 
 

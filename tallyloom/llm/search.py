@@ -10,7 +10,6 @@ All queries first search the longest vectors, which gives each its t. Blocks of
 sent only to the blocks of vectors that are long enough for them.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import ragged_range
+from tallyloom.llm.arrays import Batches, ragged_range
 from tallyloom.operators.ranking import number_rows, top_per_group
 from tallyloom.sources.scratch import materialize
 
@@ -71,9 +70,9 @@ class NormBucketSearch:
         floors = seeds.where(F.col("rank") == self.k).select(
             F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("kth")
         )
-        seeded = asked.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("kth", "floor"))
+        seeded = asked.join(floors, "vec_id", "left")
         visits = (
-            self._query_blocks(seeded)
+            self._query_blocks(seeded.withColumn("floor", F.coalesce("kth", "floor")))
             .withColumn("reach", _blocks_to_visit(blocks, F.col("shortest")))
             .where(F.col("reach") > 1)
             .select("queries", F.explode(F.sequence(F.lit(1), F.col("reach") - 1)).alias("block"))
@@ -103,7 +102,7 @@ class NormBucketSearch:
         """Search each `block` with its `queries`. Blocks are copied to share out their visitors."""
         k, bucket_vectors = self.k, self.bucket_vectors
 
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def search(batches: Batches) -> Batches:
             for batch in batches:
                 for queries, vectors in zip(batch["queries"], batch["vectors"]):
                     yield _search_block(queries.values, vectors.values, k, bucket_vectors)

@@ -18,8 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import bounded_slices, ragged_range, text_blocks
-from tallyloom.operators.columns import column
+from tallyloom.llm.arrays import Batches, bounded_slices, ragged_range, text_blocks
+from tallyloom.llm.corpus import whole_row
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.joins import Lookup, lookup_join
 from tallyloom.operators.ranking import top_per_group
@@ -72,7 +72,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one whole row of each of the `near_duplicate_groups`: one with its smallest id."""
     leaders = _with_leaders(docs, shingle_words, max_distance, group_limit).select("leader")
-    rows = docs.select(_row_key().alias("leader"), F.struct(*map(column, docs.columns)).alias("doc"))
+    rows = docs.select(_row_key().alias("leader"), whole_row(docs).alias("doc"))
     once = top_per_group(rows, ["leader"], [F.xxhash64(F.col("doc").cast("string"))], 1)
     return once.join(leaders.distinct(), "leader", "left_semi").select("doc.*")
 
@@ -86,7 +86,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int, group_limit: int = 4
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"max_distance must lie between 0 and {_BYTES - 1}")
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(batches: Batches) -> Batches:
         for batch in batches:
             sizes = batch["members"].value_lengths().to_numpy()
             for part in bounded_slices(sizes, _PAIRS_AT_ONCE // _BYTES):
@@ -156,13 +156,12 @@ def _intersected_lists(prints: DataFrame, max_distance: int, group_limit: int) -
             break
         marked = materialize(lookup_join(lists, crowded, how="left"))
         finished.append(marked.where(F.isnull("count")).drop("count"))
-        matched += 1
+        matched, mask = matched + 1, F.col("mask")
         longer = [
-            F.when(F.col("mask").bitwiseAND(_mask(range(at, _BYTES))) == 0, _mask([at]))
+            F.when(mask.bitwiseAND(_mask(range(at, _BYTES))) == 0, mask.bitwiseOR(_mask([at])))
             for at in range(matched + max_distance)
         ]
-        extended = F.transform(F.array_compact(F.array(*longer)), lambda m: m.bitwiseOR(marked.mask))
-        lists = _listed_under(marked.where(F.isnotnull("count")), extended)
+        lists = _listed_under(marked.where(F.isnotnull("count")), F.array_compact(F.array(*longer)))
     for earlier in finished:
         lists = lists.unionByName(earlier)
     return lists

@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.anchored_suffixes import AnchoredSuffixes
-from tallyloom.llm.arrays import differs_from_previous
-from tallyloom.llm.corpus import let, spare_name, store_and_release, whole_text
+from tallyloom.llm.arrays import Batches, differs_from_previous
+from tallyloom.llm.corpus import let, spare_name, store_and_release, whole_row, whole_text
 from tallyloom.llm.suffix_runs import Run, as_keys, decode_runs, encode_run, lcp_array, merge_runs
-from tallyloom.operators.columns import column
 from tallyloom.operators.joins import Lookup, lookup_join
 
 _RUNS = "task long, run binary"
@@ -57,9 +56,10 @@ def find_repeats(docs: DataFrame, length: int = 50, sizes: SortSizes = SortSizes
     """
     keyed = _with_keys(docs)
     spans = _repeated_spans(keyed.select("doc", "variant", "row.text"), length, sizes)
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     edges = (
         spans.groupBy("doc", "variant")
-        .agg(F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("all"))
+        .agg(F.collect_set(packed).alias("all"))
         .select("doc", "variant", _union(F.col("all")).alias("spans"))
     )
     joined = lookup_join(keyed, Lookup.of(edges, "doc", "variant"), how="left")
@@ -74,7 +74,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, sizes: SortSizes = SortSiz
     A character that a range cuts through goes as a whole, so texts stay valid UTF-8. Untouched rows
     stay exactly as they are; in the others `n_chars`, if there is one, is counted anew.
     """
-    packed = docs.select("doc_id", "text", F.struct(*map(column, docs.columns)).alias("all"))
+    packed = docs.select("doc_id", "text", whole_row(docs).alias("all"))
     marked = find_repeats(packed.withColumn("all", F.col("all").dropFields("text")), length, sizes)
     touched = F.size("repeats") > 0
     kept = F.when(touched, original_bytes(whole_characters=True).cast("string"))
@@ -111,7 +111,7 @@ def original_bytes(whole_characters: bool = False) -> Column:
 def _with_keys(docs: DataFrame) -> DataFrame:
     """Each `row` with its `doc`, and a `variant` that tells apart texts under the same id."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc")
-    rows = docs.select(doc, F.struct(*map(column, docs.columns)).alias("row"))
+    rows = docs.select(doc, whole_row(docs).alias("row"))
     shared_ids = Lookup.of(rows.groupBy("doc").count().where(F.col("count") > 1), "doc")
     variant = F.when(F.isnull("count"), 0).otherwise(F.hash("row.text"))
     return lookup_join(rows, shared_ids, how="left").select("doc", variant.alias("variant"), "row")
@@ -150,7 +150,7 @@ class _MergeSort:
     def _first_runs(self, texts: DataFrame, spread: int) -> DataFrame:
         crowded = self._crowded_anchors(texts)
 
-        def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sort(batches: Batches) -> Batches:
             portions = (part for docs in batches for part in self.suffixes.records(docs, crowded))
             for records in _gathered(portions, self.sizes.sorted_at_once):
                 records = records.take(np.argsort(as_keys(records)), axis=0)
@@ -191,7 +191,7 @@ class _MergeSort:
         An anchor with that share of all has half of it, at least, in the portions that report it.
         """
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def count(batches: Batches) -> Batches:
             portions = (part for docs in batches for part in self.suffixes.anchor_hashes(docs))
             for hashes in _gathered(portions, _COUNTED_AT_ONCE):
                 anchors, counts = np.unique(hashes.view(np.int64), return_counts=True)

@@ -27,7 +27,7 @@ class Terms(NamedTuple):
 
 
 def split_terms(texts: pa.Array) -> Terms:
-    """The terms of all texts. A to Z are lower-cased, and all that is not ASCII counts as letters."""
+    """The terms of all texts. A to Z are lower-cased, and all beyond ASCII counts as letters."""
     data, offsets = flat_bytes(texts)
     kinds = _KIND.take(data)
     edges = np.append(differs_from_previous(kinds), True)
@@ -37,7 +37,8 @@ def split_terms(texts: pa.Array) -> Terms:
     starts = bounds[visible]
     sizes = bounds[visible + 1] - starts
     rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
-    return Terms(rows, _hashes(data.tobytes().lower(), starts, sizes), sizes, kinds[starts] == _WORD)
+    hashes = _hashes(data.tobytes().lower(), starts, sizes)
+    return Terms(rows, hashes, sizes, kinds[starts] == _WORD)
 
 
 def _hashes(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

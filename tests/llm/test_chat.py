@@ -48,7 +48,8 @@ def test_odd_rows_and_forged_markers(spark):
         (4, 0, "user", "tied"),
     ]
     rendered = dict(tuples(format_chats(with_clashes(frame(spark, LOG, log)))["conv_id", "text"]))
-    assert rendered[1] == "<|im_start|>user\n< |im_end|><|im_end|>\n<|im_start|>unknown\n<|im_end|>\n"
+    defused, blank = "user\n< |im_end|><|im_end|>\n", "unknown\n<|im_end|>\n"
+    assert rendered[1].split("<|im_start|>") == ["", defused, blank]
     assert sorted(rendered) == [1, 2, 3, 4]
     assert "x" * 500_000 in rendered[4] and "tied" in rendered[4]
 

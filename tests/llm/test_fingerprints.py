@@ -71,7 +71,8 @@ def test_odd_rows_get_signatures_without_python_or_a_shuffle(spark, either_ansi_
     distinct = {(tuple((text or "").encode().split()), digits) for text, digits in rows}
     assert len(distinct) == len(dict(distinct)) == len({digits for _, digits in distinct})
     signed.explain()
-    assert not {"Exchange", "ArrowEvalPython", "BatchEvalPython"} & set(capsys.readouterr().out.split())
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "Python" not in plan
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -55,7 +55,8 @@ def test_unseen_prose_costs_far_less_than_noise_and_teaches_nothing(spark):
     noise = [(1_000, "".join(rng.sample(rows[0][1], len(rows[0][1]))))]
 
     def costs(docs):
-        return dict(tuples(score_documents(docs, F.expr(HELD_OUT), SMALL)["doc_id", "bits_per_byte"]))
+        scores = score_documents(docs, F.expr(HELD_OUT), SMALL)
+        return dict(tuples(scores.select("doc_id", "bits_per_byte")))
 
     with_noise = costs(documents(spark, rows + noise).repartition(3))
     assert with_noise.pop(1_000) > 6
@@ -64,7 +65,8 @@ def test_unseen_prose_costs_far_less_than_noise_and_teaches_nothing(spark):
 
 
 def test_the_evidence_for_a_bit_depends_only_on_what_precedes_it(model):
-    one, other = (SMALL.evidence(script(text), model.odds) for text in ("kalo mib ne", "kalo mic ru"))
+    texts = ("kalo mib ne", "kalo mic ru")
+    one, other = (SMALL.evidence(script(text), model.odds) for text in texts)
     through_the_differing_bit = (slice(None), 0, slice(len("kalo mib")))
     assert np.array_equal(one[through_the_differing_bit], other[through_the_differing_bit])
     assert not np.array_equal(one, other)

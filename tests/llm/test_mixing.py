@@ -28,7 +28,7 @@ def drawn(tokens, factors):
 
 def test_raking_meets_the_marginals_and_keeps_the_odds_ratio():
     tokens = np.array([600.0, 100, 150, 150])
-    factors, error = rake(tokens, [ROWS, COLUMNS], [np.array([0.5, 0.5]), np.array([0.4, 0.6])], 0.1)
+    factors, error = rake(tokens, [ROWS, COLUMNS], np.array([[0.5, 0.5], [0.4, 0.6]]), 0.1)
     a, b, c, d = drawn(tokens, factors)
     assert (a + b, a + c, a + b + c + d, a * d / (b * c)) == pytest.approx((50, 40, 100, 6))
     assert error < 1e-8
@@ -43,7 +43,8 @@ def test_a_full_cell_is_made_up_for_and_a_short_value_is_reported():
 
 
 def test_values_that_are_not_named_share_the_rest(spark):
-    rows = frame(spark, "site string, n_tokens long", [("a", 900), ("b", 400), (None, 100), ("c", 100)])
+    sites = [("a", 900), ("b", 400), (None, 100), ("c", 100)]
+    rows = frame(spark, "site string, n_tokens long", sites)
     shares = flattened_shares(rows, "site", exponent=0.5, named_values=2)
     assert shares == pytest.approx({"a": 3 / 7, "b": 2 / 7})
     mixture = fit_mixture(rows, {"site": shares}, budget_share=0.14)
@@ -56,7 +57,7 @@ def test_the_draw_meets_all_three_marginals(spark):
     rng = random.Random(7)
     sources = rng.choices(["hot", "books", "code"], [6, 2, 2], k=20_000)
     rows = [
-        (i, prose(rng, 10), rng.choices(["en", "de"], [4 if source == "hot" else 1, 1])[0], source, 0)
+        (i, prose(rng, 10), *rng.choices(["en", "de"], [4 if source == "hot" else 1, 1]), source, 0)
         for i, source in enumerate(sources)
     ]
     targets = {

@@ -20,7 +20,7 @@ def vocabulary(name="word_bpe_49k.json"):
     return str(Path(os.environ["TOKENIZER_DIR"]) / name)
 
 
-def reference_ids(texts, file):
+def whole_text_ids(texts, file):
     encodings = Tokenizer.from_file(file).encode_batch(
         [text or "" for text in texts], add_special_tokens=False
     )
@@ -33,9 +33,9 @@ def test_remembered_words_give_the_ids_of_whole_texts(name):
     parts = [*"aBsΣİß中😀1.,,.'!<| \n\t\x0b\x1c\x85\xa0́ \0", "'s", "'ll", "<|endoftext|>"]
     texts = [None, *["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3_000)], ""]
     encoder = TextEncoder(Path(vocabulary(name)).read_text(encoding="utf-8"))
-    for some in (texts, texts[::-1], [None]):
+    for some in (texts, texts[::-1], [None], ["x~y ~ new~"]):
         encoded = [ids.tolist() for ids in encoder.encode(pa.array(some, pa.string()))]
-        assert encoded == reference_ids(some, vocabulary(name))
+        assert encoded == whole_text_ids(some, vocabulary(name))
 
 
 @pytest.mark.parametrize(("slack", "most_padding"), [(0, 0.003), (0.03, 0.01), (1, 0.25)])
@@ -51,7 +51,9 @@ def test_a_sequence_of_class_j_holds_j_pieces_of_that_class(slack, most_padding)
     assert 1 - (lengths + 1).sum() / (2_048 * len(sequences)) < most_padding
 
 
-@pytest.mark.parametrize(("ids", "stored"), [([7] * 3, [7, 7, 7, 1]), ([7] * 2, [7, 7, 1, *[0] * 5])])
+@pytest.mark.parametrize(
+    ("ids", "stored"), [([7, 7, 7], [7, 7, 7, 1]), ([7, 7], [7, 7, 1, 0, 0, 0, 0, 0])]
+)
 def test_sequences_are_padded_except_at_a_power_of_two(ids, stored):
     (sequence,) = HarmonicPacker(capacity=8, classes=2).pack([(1, np.array(ids, TOKEN_ID))])
     assert np.frombuffer(sequence["input_ids"], TOKEN_ID).tolist() == stored
@@ -69,7 +71,7 @@ def test_sample_documents_can_be_put_together_again(spark, data_dir):
         assert piece.doc_tokens == len(restored[piece.doc_id])
         filled[piece.sequence_id] += piece.length
     doc_ids, texts = zip(*tuples(docs.select("doc_id", "text")))
-    assert restored == {i: [*ids, 1] for i, ids in zip(doc_ids, reference_ids(texts, vocabulary()))}
+    assert restored == {i: [*ids, 1] for i, ids in zip(doc_ids, whole_text_ids(texts, vocabulary()))}
     assert max(filled.values()) == 2_048 and filled.total() > 0.98 * 2_048 * len(filled)
 
 
@@ -81,7 +83,7 @@ def test_every_odd_row_is_packed(spark):
         for position, token in enumerate(np.frombuffer(piece.ids, TOKEN_ID).tolist(), piece.start)
     )
     doc_ids, texts = zip(*odd_rows())
-    encoded = zip(doc_ids, reference_ids(texts, vocabulary()))
+    encoded = zip(doc_ids, whole_text_ids(texts, vocabulary()))
     assert packed == Counter((i, *token) for i, ids in encoded for token in enumerate([*ids, 1]))
 
 

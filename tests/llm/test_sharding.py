@@ -38,7 +38,8 @@ def test_many_blocks_balance_around_a_huge_group(spark, either_scale):
     rng = random.Random(4)
     texts = [f"{number}" + "é" * int(rng.lognormvariate(4, 1)) for number in range(2_000)]
     rows = list(enumerate(texts + ["huge " * 30] * 1_000 + ["large " * 20] * 200))
-    *others, huge = checked_loads(shard_documents(documents(spark, rows), 8, block_groups=200), rows, 8)
+    result = shard_documents(documents(spark, rows), 8, block_groups=200)
+    *others, huge = checked_loads(result, rows, 8)
     assert huge == 1_000 * 166
     assert others[-1] - others[0] <= sorted(len(text.encode()) + 16 for text in texts)[8]
 
