@@ -6,7 +6,9 @@ one-step estimate of a Poisson regression of units on log price:
 - The list price is known for every day, also for those without a sale. Each SKU's units are
   compared between its price periods, in proportion to the whole market's sales in them.
 - The price paid also shows discounts, but only in weeks with sales. Those weeks show just a part of
-  the response, because the rest goes into how many of them there are. That part is known.
+  the response, because the rest goes into how many of them there are, and the mean of a few lines
+  is a noisy measure of the week's price. Both would make slow styles look inelastic, and both are
+  corrected for.
 
 No style is left out for being slow. It has little information, and so leans on its category, which
 in turn leans on the whole range.
@@ -16,9 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.aggregates import sum_by
-from tallyloom.operators.filters import drop_missing
+from tallyloom.operators.filters import drop_missing, exclude_value
 from tallyloom.operators.joins import Lookup, lookup_join
-from tallyloom.plans.models.elasticity import weekly_demand
 from tallyloom.plans.pricing.history import daily_prices
 from tallyloom.sources.scratch import materialize
 
@@ -84,21 +85,48 @@ def _list_price_evidence(lines: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def _paid_price_evidence(lines: DataFrame) -> DataFrame:
-    units, log_price = F.col("units"), F.ln("price")
-    selling = F.count("*") / (F.datediff(F.max("week"), F.min("week")) / 7 + 1)
+    sold = drop_missing(exclude_value(lines, "style"), "date").where("qty > 0 AND amount > 0")
+    paid = F.ln(F.col("amount").cast("double") / F.col("qty"))
+    weeks = sold.groupBy("style", (F.unix_date(F.trunc("date", "week")) / 7).alias("week")).agg(
+        F.sum("qty").alias("units"),
+        F.count("*").alias("lines"),
+        F.avg(paid).alias("log_price"),
+        (F.var_pop(paid) * F.count("*")).alias("scatter"),
+    )
+
+    # The span is judged from its middle half, which stray dates do not stretch.
+    span = 2 * (F.percentile("week", 0.75) - F.percentile("week", 0.25)) + 1
+    selling = F.count("*") / span
     # The elasticity of a Poisson mean among its non-zero counts, as a share of the true one.
     visible = F.when(selling < 1, 1 + (1 - selling) * F.ln(1 - selling) / selling).otherwise(1)
-    unexplained = F.var_pop(units) * (1 - F.zeroifnull(F.regr_r2(units, log_price)))
-    response = visible * F.avg(units)
-    noise = F.greatest(unexplained, response)
-    return (
-        weekly_demand(lines)
-        .groupBy("style")
-        .agg(
-            (response * F.regr_sxy(units, log_price) / noise).alias("score"),
-            (response**2 * F.regr_sxx(units, log_price) / noise).alias("information"),
+    unexplained = F.var_pop("units") * (1 - F.zeroifnull(F.regr_r2("units", "log_price")))
+    styles = materialize(
+        weeks.groupBy("style").agg(
+            (visible * F.avg("units")).alias("response"),
+            F.greatest(unexplained, visible * F.avg("units")).alias("noise"),
+            F.regr_sxy("units", "log_price").alias("covariation"),
+            F.regr_sxx("units", "log_price").alias("variation"),
+            (F.count("*") - 1).alias("further_weeks"),
+            F.sum("scatter").alias("scatter"),
+            F.sum(F.col("lines") - 1).alias("further_lines"),
+            F.avg(1 / F.col("lines")).alias("thinness"),
         )
     )
+    response = F.col("response") * _reliability(styles)
+    return styles.select(
+        "style",
+        (response * F.col("covariation") / F.col("noise")).alias("score"),
+        (response**2 * F.col("variation") / F.col("noise")).alias("information"),
+    )
+
+
+def _reliability(styles: DataFrame) -> Column:
+    """The share of a style's weekly price variation that is not just the scatter of few lines."""
+    per_line = F.zeroifnull(F.try_divide(F.sum("scatter"), F.sum("further_lines")))
+    by_chance = per_line * F.sum(F.col("thinness") * F.col("further_weeks"))
+    per_week = F.try_divide(F.sum("variation") - by_chance, F.sum("further_weeks"))
+    line_variance, week_variance = styles.agg(per_line, F.greatest(per_week, F.lit(1e-12))).first()
+    return week_variance / (week_variance + line_variance * F.col("thinness"))
 
 
 def _pool(evidence: DataFrame, level: str) -> DataFrame:

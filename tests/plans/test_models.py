@@ -243,6 +243,25 @@ def test_slow_styles_show_their_elasticity_in_the_weeks_without_sales(spark):
     assert_rows(proposals.select("sku", "recommended_price"), [("elastic", 475), ("steady", 525)])
 
 
+def test_the_response_to_discounts_is_recovered_from_sparse_and_noisy_lines(spark):
+    rng = np.random.default_rng(3)
+    days = [f"{date(2021, 1, 4) + timedelta(weeks=n):%m-%d-%y}" for n in range(100)]
+    rows = [
+        sale(sale_date=day, style=sku, sku=sku, amount=f"{500 * np.exp(discount + noise):.2f}")
+        for sku in map(str, range(200))
+        for day, discount in zip(days, rng.normal(0, 0.1, 100))
+        for noise in rng.normal(0, 0.1, rng.poisson(0.8 * np.exp(-2 * discount)))
+    ]
+    listed = [{"sku": str(sku), "tp": "100", "amazon_mrp": "500"} for sku in range(200)]
+    proposals = price_recommendations.recommend_channel_prices(
+        clean_sales(feed_frame(spark, DOMESTIC_SALES, rows)),
+        clean_pricing(feed_frame(spark, PRICE_LIST, listed)),
+        clean_pricing(feed_frame(spark, PRICE_REVISIONS, [])),
+    )
+    elasticity, highest = proposals.agg(F.avg("elasticity"), F.max("recommended_price")).first()
+    assert elasticity == pytest.approx(-2, abs=0.4) and highest == 475
+
+
 def test_prices_fall_where_demand_is_elastic_and_rise_where_it_is_not(spark):
     weeks = [(date(2021, 1, 4) + timedelta(weeks=n)).strftime("%m-%d-%y") for n in range(100)]
     rows = [
