@@ -17,6 +17,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of 8 MB, unless the session has a limit of its own.
+
+    The default is eight times that, and a batch exists several times over in an executor. The
+    setting stays, because results are computed only after their operator has returned.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "8m")
+
+
 def store_and_release(rows: DataFrame) -> DataFrame:
     """Materialize the rows and free the shuffle files behind them now, not at some later time."""
     release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import text_blocks
-from tallyloom.llm.corpus import spare_name
+from tallyloom.llm.corpus import limit_arrow_batches, spare_name
 from tallyloom.llm.terms import BLOCK_BYTES, split_terms
+from tallyloom.operators.columns import compute_once
 from tallyloom.operators.ranking import top_k
 from tallyloom.sources.scratch import materialize
 
@@ -73,10 +74,10 @@ def mix_documents(docs: DataFrame, recipe: Recipe = Recipe(), output: str = "mix
     drawn like the others of their kind. The draw depends on `doc_id` and `text` alone, so repeated
     rows stay or go together. All other columns are kept, and no rows in gives no rows out.
     """
-    # The generator keeps the filter from describing every text a second time.
-    about = F.explode(F.array(describe_text(F.col("text"), recipe.topics)))
+    limit_arrow_batches(docs.sparkSession)
+    described = docs.withColumn(output, describe_text(F.col("text"), recipe.topics))
     labels = F.struct("source", "lang", f"{output}.topic", f"{output}.n_tokens")
-    described = docs.withColumn(output, about).withColumn(output, labels)
+    described = compute_once(described, output).withColumn(output, labels)
     totals = described.select(f"{output}.*").groupBy(*DIMENSIONS)
     cells = materialize(totals.agg(F.sum("n_tokens").alias("n_tokens")))
     targets = {

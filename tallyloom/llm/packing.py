@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyloom.llm.arrays import Batches
-from tallyloom.llm.corpus import share
+from tallyloom.llm.corpus import limit_arrow_batches, share
 from tallyloom.llm.tokenizing import TOKEN_ID, TextEncoder
 
 MIXED_CLASS = 0
@@ -141,6 +141,7 @@ def pack_documents(
     no rows give no sequences. The result depends on how the rows are partitioned but not on their
     order, so a retried task packs as it did before. Each task leaves one sequence part-filled.
     """
+    limit_arrow_batches(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # A worker keeps a broadcast between its tasks, and with it the words that it has encoded.
     encoder = share(docs.sparkSession, TextEncoder(definition))

@@ -20,8 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.corpus import limit_arrow_batches
 from tallyloom.llm.logistic import Logistic, sigmoid
 from tallyloom.llm.quality_features import PAGE_FEATURES, document_views
+from tallyloom.operators.columns import compute_once
 from tallyloom.operators.ranking import first_n, top_k
 from tallyloom.session import map_concurrently
 from tallyloom.sources.scratch import materialize
@@ -90,8 +92,9 @@ class CoTraining:
     ) -> DataFrame:
         """New examples from all other documents. Each teaches the view that did not judge it."""
         unseen = features.join(F.broadcast(examples.select("sketch")), "sketch", "left_anti")
-        chances = _chances([model], F.col("views"))
-        scored = unseen.select("example", chances[0].alias("content"), chances[1].alias("page"))
+        scored = unseen.select("example", _chances([model], F.col("views")).alias("chances"))
+        by_view = {view: F.col("chances")[index] for index, view in enumerate(_VIEWS)}
+        scored = compute_once(scored, "chances").withColumns(by_view)
         sure = {view: F.abs(F.col(view) - 0.5) >= self.confidence - 0.5 for view in _VIEWS}
         # A view may be blind to a defect, so a text counts as clean only if neither suspects it.
         defective = F.greatest(*_VIEWS) > 0.5
@@ -152,6 +155,7 @@ class CoTraining:
 
 def document_features(docs: DataFrame) -> DataFrame:
     """Each row's `doc_id` and `views`, stored, with a hash of them and a `sketch` of its terms."""
+    limit_arrow_batches(docs.sparkSession)
     viewed = docs.select("doc_id", document_views().alias("views"))
     sketch = F.xxhash64(F.slice("views.terms", 1, 16))
     return materialize(viewed.withColumns({"example": F.xxhash64("views"), "sketch": sketch}))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import Batches, bounded_slices, ragged_range, text_blocks
-from tallyloom.llm.corpus import whole_row
+from tallyloom.llm.corpus import limit_arrow_batches, whole_row
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.joins import Lookup, lookup_join
 from tallyloom.operators.ranking import top_per_group
@@ -126,6 +126,7 @@ def _row_key() -> Column:
 def _with_leaders(
     docs: DataFrame, shingle_words: int, max_distance: int, group_limit: int
 ) -> DataFrame:
+    limit_arrow_batches(docs.sparkSession)
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     rows = materialize(docs.select(_row_key().alias("row"), fingerprint))
     prints = materialize(rows.groupBy("fingerprint").agg(F.min("row").alias("first")))

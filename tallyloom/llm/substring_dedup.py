@@ -19,13 +19,20 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.anchored_suffixes import AnchoredSuffixes
 from tallyloom.llm.arrays import Batches, differs_from_previous
-from tallyloom.llm.corpus import let, spare_name, store_and_release, whole_row, whole_text
+from tallyloom.llm.corpus import (
+    let,
+    limit_arrow_batches,
+    spare_name,
+    store_and_release,
+    whole_row,
+    whole_text,
+)
 from tallyloom.llm.suffix_runs import Run, as_keys, decode_runs, encode_run, lcp_array, merge_runs
 from tallyloom.operators.joins import Lookup, lookup_join
 
 _RUNS = "task long, run binary"
 _SPANS = "doc long, variant int, start int, end int"
-_COUNTED_AT_ONCE = 1 << 22
+_COUNTED_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -54,6 +61,7 @@ def find_repeats(docs: DataFrame, length: int = 50, sizes: SortSizes = SortSizes
     against each other, and a null id counts as the largest possible. Every row is returned with
     its columns, of which one called `repeats` is replaced. No rows in gives no rows out.
     """
+    limit_arrow_batches(docs.sparkSession)
     keyed = _with_keys(docs)
     spans = _repeated_spans(keyed.select("doc", "variant", "row.text"), length, sizes)
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
@@ -171,11 +179,10 @@ class _MergeSort:
         hashes = self.suffixes.route_hashes(ascending)
         groups = (hashes % self.buckets // spread).astype(np.min_scalar_type(self.buckets))
         order = np.argsort(groups, kind="stable")
-        groups, strings = groups[order], ascending.take(order, axis=0)
-        starts = np.flatnonzero(differs_from_previous(groups))
-        runs = map(Run, np.split(strings, starts[1:]), np.split(lcp_array(strings), starts[1:]))
-        encoded = [encode_run(run, self.suffixes.text_width) for run in runs]
-        first = groups[starts].astype(np.int64) * spread
+        starts = np.flatnonzero(differs_from_previous(groups[order]))
+        runs = (ascending.take(rows, axis=0) for rows in np.split(order, starts[1:]))
+        encoded = [encode_run(Run(run, lcp_array(run)), self.suffixes.text_width) for run in runs]
+        first = groups[order[starts]].astype(np.int64) * spread
         salt = np.fromiter(map(zlib.crc32, encoded), np.int64)
         tasks = first + salt % np.minimum(spread, self.buckets - first)
         return pa.record_batch({"task": tasks, "run": pa.array(encoded, pa.binary())})

@@ -129,6 +129,7 @@ def merge_runs(runs: Run, bounds: np.ndarray) -> Run:
             match = referee.play(winner, known, losers[node], loser_lcps[node])
             winner, known, losers[node], loser_lcps[node] = match
 
+    del referee
     merged = runs.strings.take(order, axis=0)
     seams = first_out[(first_out > 0) & (first_out < total)]
     merged_lcp[seams] = common_prefix(merged[seams], merged[seams - 1])
