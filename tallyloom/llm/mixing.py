@@ -7,6 +7,7 @@ so products are cut off at 1 and the fit makes up for that elsewhere. See Deming
 and Deville and Särndal (1992) for the bounded form.
 """
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -31,6 +32,7 @@ _KEYWORD_BYTES = 6
 _MAX_SWEEPS = 5_000
 _TOLERANCE = 1e-10
 _MAX_FACTOR = 1e30
+_NOTABLE_ERROR = 0.001
 
 type Targets = Mapping[str, Mapping[str, float]]
 
@@ -72,7 +74,8 @@ def mix_documents(docs: DataFrame, recipe: Recipe = Recipe(), output: str = "mix
 
     A null source or language counts as `unknown`. Null and empty texts have no tokens, and are
     drawn like the others of their kind. The draw depends on `doc_id` and `text` alone, so repeated
-    rows stay or go together. All other columns are kept, and no rows in gives no rows out.
+    rows stay or go together. All other columns are kept, and no rows in gives no rows out. Targets
+    that the corpus cannot meet within the budget give a warning.
     """
     limit_arrow_batches(docs.sparkSession)
     described = docs.withColumn(output, describe_text(F.col("text"), recipe.topics))
@@ -84,7 +87,10 @@ def mix_documents(docs: DataFrame, recipe: Recipe = Recipe(), output: str = "mix
         name: recipe.targets.get(name) or flattened_shares(cells, name, recipe.exponent)
         for name in (*DIMENSIONS, *recipe.targets)
     }
-    probability = fit_mixture(cells, targets, recipe.budget_share).probability(F.col(output))
+    mixture = fit_mixture(cells, targets, recipe.budget_share)
+    if mixture.error > _NOTABLE_ERROR:
+        warnings.warn(f"The corpus misses a target by {mixture.error:.1%} of the token budget")
+    probability = mixture.probability(F.col(output))
     mixed = described.withColumn(output, F.col(output).withField("probability", probability))
     return mixed.where(is_drawn(F.col(output)["probability"], recipe.seed))
 

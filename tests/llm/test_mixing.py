@@ -84,7 +84,8 @@ def test_texts_with_the_same_keyword_share_a_topic(spark):
 
 def test_odd_rows_are_drawn_whole_and_repeated_rows_together(spark):
     docs = with_clashes(documents(spark, odd_rows() * 2))
-    result = draw_mixture(docs, Recipe(budget_share=0.9))
+    with pytest.warns(UserWarning, match="misses a target"):
+        result = draw_mixture(docs, Recipe(budget_share=0.9))
     before, after = Counter(tuples(docs)), Counter(tuples(result))
     assert result.dtypes == docs.dtypes
     assert after and all(before[row] == count for row, count in after.items())
