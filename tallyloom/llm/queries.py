@@ -25,13 +25,15 @@ def labelled_defects() -> dict[str, Column]:
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece lies after packing, with a checksum of its ids.
+    """Where each piece lies after packing, with its token `ids` and their checksum.
 
     The tokenizer's folder defaults to the environment variable `TOKENIZER_DIR`.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = piece_index(pack_documents(docs, os.path.join(folder, TOKENIZER_FILE)))
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    place = ["doc_tokens", "sequence_id", "offset", "size_class"]
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, *place, "ids")
 
 
 def run_format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +100,5 @@ def run_near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pieces of all documents in sequences of 2,048 tokens."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    """The layout of all documents in sequences of 2,048 tokens, one row per piece."""
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
