@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out the documents in sequences of 2,048 tokens, one row per piece."""
+    """Lay out the documents in sequences of 2,048 tokens: one row per piece, with its ids."""
     return packed_pieces(docs)
 
 
