@@ -75,5 +75,11 @@ def test_odd_rows_get_signatures_without_python_or_a_shuffle(spark, either_ansi_
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_a_text_of_half_a_million_words_is_read_to_its_end(spark):
+    words = prose(random.Random(6), 500_000).split()
+    (value,) = likenesses(spark, [(" ".join(words), " ".join(words[:350_000]))])
+    assert value == pytest.approx(0.7**2, abs=0.2)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert fingerprint_documents(documents(spark, [])).count() == 0
