@@ -1,10 +1,13 @@
 """Sample a corpus so that its tokens meet target shares of source, language and topic at once.
 
 Tokens are summed per cell, a combination of one value of each dimension. Iterative proportional
-fitting then rescales one dimension after another until all marginals hold. The result is a factor
-for each value, and a document is drawn with the product of its factors. No document is drawn twice,
-so products are cut off at 1 and the fit makes up for that elsewhere. See Deming and Stephan (1940),
-and Deville and Särndal (1992) for the bounded form.
+fitting then rescales the cells' weights along one dimension after another until all marginals hold,
+and a document is drawn with the weight of its cell. No document is drawn twice, so weights count as
+1 at most and the fit makes up for that elsewhere. See Deming and Stephan (1940), and Deville and
+Särndal (1992) for the bounded form.
+
+The sweeps are Spark jobs, so a dimension may have any number of values. They start from the fit of
+a small table in which the rarer values are pooled, which leaves them little to do.
 """
 
 import warnings
@@ -19,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import text_blocks
-from tallyloom.llm.corpus import limit_arrow_batches, spare_name
+from tallyloom.llm.corpus import limit_arrow_batches, spare_name, whole_row
 from tallyloom.llm.terms import BLOCK_BYTES, split_terms
 from tallyloom.operators.columns import compute_once
+from tallyloom.operators.joins import Lookup, lookup_join
 from tallyloom.operators.ranking import top_k
 from tallyloom.sources.scratch import materialize
 
@@ -29,70 +33,58 @@ DIMENSIONS = ("source", "lang", "topic")
 UNKNOWN = "unknown"
 
 _KEYWORD_BYTES = 6
-_MAX_SWEEPS = 5_000
-_TOLERANCE = 1e-10
+_UNPOOLED_VALUES = 48
 _MAX_FACTOR = 1e30
+# A fit ends when a sweep moves less than this share of the budget. If it runs out of sweeps first,
+# what it still misses is reported.
+_POOLED_TOLERANCE, _POOLED_SWEEPS = 1e-10, 5_000
+_TOLERANCE, _SWEEPS = 2e-4, 40
 _NOTABLE_ERROR = 0.001
 
-type Targets = Mapping[str, Mapping[str, float]]
-
-
-@dataclass(frozen=True)
-class Mixture:
-    """Per dimension, the factor of each named value, and under `None` that of all other values.
-
-    `error` is the largest miss of any marginal, as a share of the budget. It is about 0 unless the
-    corpus has too few tokens of some kind; then all of those are drawn.
-    """
-
-    factors: Mapping[str, Mapping[str | None, float]]
-    error: float
-
-    def probability(self, labels: Column) -> Column:
-        """The chance of drawing a row, from a struct of its value in each dimension."""
-        factors = [_look_up(factors, labels[name]) for name, factors in self.factors.items()]
-        return F.least(reduce(mul, factors), F.lit(1.0))
-
 
 @dataclass(frozen=True)
 class Recipe:
-    """Draw about `budget_share` of all words, in the shares that `targets` gives.
+    """Draw about `budget_share` of all tokens, in the shares that `targets` gives per dimension.
 
-    A dimension that `targets` leaves out gets its `flattened_shares`. Topics come from
-    `describe_text`; with labels of your own, call `fit_mixture` and `is_drawn` instead.
+    Values that are not named divide what is left of 1 by their tokens to the power `exponent`, so
+    without targets every dimension is flattened. The shares of absent values go to the others.
     """
 
-    targets: Targets = field(default_factory=dict)
+    targets: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
     budget_share: float = 0.5
     exponent: float = 0.5
     topics: int = 8
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not 0 < self.budget_share <= 1:
+            raise ValueError("budget_share must lie above 0 and at most at 1")
+        if any(share < 0 for named in self.targets.values() for share in named.values()):
+            raise ValueError("target shares cannot be negative")
+
 
 def mix_documents(docs: DataFrame, recipe: Recipe = Recipe(), output: str = "mix") -> DataFrame:
     """The drawn rows, with a struct `output`: source, lang, topic, n_tokens and probability.
 
+    Tokens and topics come from `describe_text`; with your own, call `fit_mixture` instead.
+
     A null source or language counts as `unknown`. Null and empty texts have no tokens, and are
     drawn like the others of their kind. The draw depends on `doc_id` and `text` alone, so repeated
-    rows stay or go together. All other columns are kept, and no rows in gives no rows out. Targets
-    that the corpus cannot meet within the budget give a warning.
+    rows stay or go together. All other columns are kept, and no rows in gives no rows out.
     """
     limit_arrow_batches(docs.sparkSession)
-    described = docs.withColumn(output, describe_text(F.col("text"), recipe.topics))
-    labels = F.struct("source", "lang", f"{output}.topic", f"{output}.n_tokens")
-    described = compute_once(described, output).withColumn(output, labels)
-    totals = described.select(f"{output}.*").groupBy(*DIMENSIONS)
-    cells = materialize(totals.agg(F.sum("n_tokens").alias("n_tokens")))
-    targets = {
-        name: recipe.targets.get(name) or flattened_shares(cells, name, recipe.exponent)
-        for name in (*DIMENSIONS, *recipe.targets)
-    }
-    mixture = fit_mixture(cells, targets, recipe.budget_share)
-    if mixture.error > _NOTABLE_ERROR:
-        warnings.warn(f"The corpus misses a target by {mixture.error:.1%} of the token budget")
-    probability = mixture.probability(F.col(output))
-    mixed = described.withColumn(output, F.col(output).withField("probability", probability))
-    return mixed.where(is_drawn(F.col(output)["probability"], recipe.seed))
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "text"), 11) / 2.0**53
+    described = docs.select(
+        whole_row(docs.drop(output)).alias("row"),
+        lot.alias("lot"),
+        "source",
+        "lang",
+        describe_text(F.col("text"), recipe.topics).alias("about"),
+    )
+    labelled = _with_labels(compute_once(described, "about").select("*", "about.*"), DIMENSIONS)
+    weighed = lookup_join(labelled, fit_mixture(labelled, DIMENSIONS, recipe))
+    mix = F.struct(*DIMENSIONS, "n_tokens", "probability").alias(output)
+    return weighed.where(F.col("lot") < F.col("probability")).select("row.*", mix)
 
 
 def draw_mixture(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -116,94 +108,108 @@ def describe_text(text: Column, topics: int) -> Column:
     return describe(text)
 
 
-def flattened_shares(
-    rows: DataFrame, dimension: str, exponent: float, named_values: int = 256
-) -> dict[str, float]:
-    """Target shares in proportion to each value's `n_tokens` to the power `exponent`.
+def fit_mixture(rows: DataFrame, dimensions: Sequence[str], recipe: Recipe) -> Lookup:
+    """The `probability` of each cell of the rows, from raking their `n_tokens` to the recipe.
 
-    The `named_values` largest are listed. All others make up the remaining share together.
+    Where the corpus has too few tokens of some kind, all of those are drawn and a warning is given.
     """
-    sums = rows.groupBy(_label(F.col(dimension)).alias("value")).agg(F.sum("n_tokens").alias("sum"))
-    weights = sums.where(F.col("sum") > 0).withColumn("weight", F.pow("sum", exponent))
-    share = F.col("weight") / weights.agg(F.sum("weight")).scalar()
-    largest = top_k(weights, "sum", named_values, ["value"])
-    return dict(largest.select("value", F.round(share, 12)).collect())
-
-
-def fit_mixture(rows: DataFrame, targets: Targets, budget_share: float) -> Mixture:
-    """Rake the rows' `n_tokens` to `targets`: for each column, the shares of its named values.
+    if unknown := set(recipe.targets) - set(dimensions):
+        raise ValueError(f"No such dimension: {', '.join(sorted(unknown))}")
+    totals = _with_labels(rows, dimensions).groupBy(*dimensions)
+    cells = materialize(totals.agg(F.zeroifnull(F.sum("n_tokens")).alias("n_tokens")))
+    budget = recipe.budget_share * (cells.agg(F.sum("n_tokens")).first()[0] or 0)
+    goals = {name: _goals(cells, name, recipe, budget) for name in dimensions}
+    cells = cells.withColumn("weight", _pooled_weight(cells, goals, recipe.budget_share))
+
+    for _ in range(_SWEEPS):
+        cells, steps = cells.withColumn("before", _drawn()), []
+        for name, wanted in goals.items():
+            steps.append(_step(cells, name, wanted))
+            rescaled = F.least(F.col("weight") * F.col("step"), F.lit(_MAX_FACTOR))
+            cells = lookup_join(cells, steps[-1]).withColumn("weight", rescaled)[cells.columns]
+        cells = materialize(cells)
+        moved = cells.agg(F.zeroifnull(F.sum(F.abs(_drawn() - F.col("before"))))).first()[0]
+        if moved <= _TOLERANCE * budget:
+            break
 
-    Values that are not named share what is left of 1. The shares of values without tokens go to
-    the others. One total per combination of named values is read back, however large the corpus.
-    """
-    if not 0 < budget_share <= 1:
-        raise ValueError("budget_share must lie above 0 and at most at 1")
-    if not targets or any(share < 0 for named in targets.values() for share in named.values()):
-        raise ValueError("targets must name a dimension, and shares cannot be negative")
-    values = {name: [*named, None] for name, named in targets.items()}
-    codes = [
-        _look_up({value: code for code, value in enumerate(values[name])}, F.col(name)).alias(name)
-        for name in targets
-    ]
-    totals = rows.groupBy(*codes).agg(F.sum("n_tokens").cast("double").alias("n_tokens"))
-    cells = totals.where(F.col("n_tokens") > 0).toArrow()
-    cells = cells.sort_by([(name, "ascending") for name in targets])
-    named_shares = [list(named.values()) for named in targets.values()]
-    factors, error = rake(
-        cells["n_tokens"].to_numpy(),
-        [cells[name].to_numpy() for name in targets],
-        [np.append(shares, max(0, 1 - sum(shares))) for shares in named_shares],
-        budget_share,
-    )
-    by_value = {name: dict(zip(values[name], f.tolist())) for name, f in zip(targets, factors)}
-    return Mixture(by_value, error)
+    misses = reduce(DataFrame.union, [step.rows.select("miss") for step in steps])
+    if (miss := misses.agg(F.max("miss")).first()[0] or 0) > _NOTABLE_ERROR * budget:
+        warnings.warn(f"The corpus misses a target by {miss / budget:.1%} of the token budget")
+    probability = F.round(F.least("weight", F.lit(1.0)), 9).alias("probability")
+    return Lookup.of(cells.select(*dimensions, probability), *dimensions)
 
 
 def rake(
-    tokens: np.ndarray,
-    codes: Sequence[np.ndarray],
-    shares: Sequence[np.ndarray],
-    budget_share: float,
-) -> tuple[list[np.ndarray], float]:
-    """Factors per dimension for cells with these `tokens` and value `codes`, and the error left."""
-    budget = budget_share * tokens.sum()
-    wanted = []
-    for code, share in zip(codes, shares):
-        present = share * (np.bincount(code, minlength=len(share)) > 0)
-        wanted.append(budget * present / (present.sum() or 1))
-    factors = [np.ones(len(share)) for share in shares]
-    factors[0] *= budget_share
+    tokens: np.ndarray, codes: Sequence[np.ndarray], goals: Sequence[np.ndarray], start: float
+) -> list[np.ndarray]:
+    """The factor of each value of each dimension, for a table of cells that fits in memory."""
+    factors = [np.ones(len(goal)) for goal in goals]
+    factors[0] *= start
 
     def drawn() -> np.ndarray:
         return tokens * np.minimum(reduce(mul, map(np.take, factors, codes)), 1)
 
-    for _ in range(_MAX_SWEEPS):
+    for _ in range(_POOLED_SWEEPS):
         before = drawn()
-        for factor, code, target in zip(factors, codes, wanted):
-            have = np.bincount(code, drawn(), len(target))
-            reachable = np.minimum(target, np.bincount(code, tokens, len(target)))
-            factor *= np.divide(reachable, have, out=np.ones(len(target)), where=have > 0)
+        for factor, code, goal in zip(factors, codes, goals):
+            have = np.bincount(code, drawn(), len(goal))
+            reachable = np.minimum(goal, np.bincount(code, tokens, len(goal)))
+            factor *= np.divide(reachable, have, out=np.ones(len(goal)), where=have > 0)
             np.minimum(factor, _MAX_FACTOR, out=factor)
-        if np.abs(drawn() - before).sum() <= _TOLERANCE * budget:
+        if np.abs(drawn() - before).sum() <= _POOLED_TOLERANCE * before.sum():
             break
-    misses = [np.bincount(code, drawn(), len(goal)) - goal for code, goal in zip(codes, wanted)]
-    return factors, float(np.abs(np.concatenate(misses)).max() / (budget or 1))
-
-
-def is_drawn(probability: Column, seed: int = 0) -> Column:
-    """True with the given chance, and always the same for one `doc_id`, `text` and seed."""
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2.0**53
-    return uniform < probability
-
-
-def _label(value: Column) -> Column:
-    return F.coalesce(value.cast("string"), F.lit(UNKNOWN))
-
-
-def _look_up(table: Mapping[str | None, float], value: Column) -> Column:
-    pairs = [F.lit(item) for pair in table.items() if pair[0] is not None for item in pair]
-    named = [F.try_element_at(F.create_map(*pairs), _label(value))] if pairs else []
-    return F.coalesce(*named, F.lit(table[None]))
+    return factors
+
+
+def _with_labels(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    labels = {name: F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN)) for name in dimensions}
+    return rows.withColumns(labels)
+
+
+def _goals(cells: DataFrame, name: str, recipe: Recipe, budget: float) -> DataFrame:
+    """The `goal` in tokens of each value of a dimension that has any."""
+    named = recipe.targets.get(name, {})
+    shares = F.lit([float(share) for share in named.values()]).cast("array<double>")
+    given = F.get(shares, _index_in(list(named), name))
+    size = F.when(given.isNull(), F.pow("n_tokens", recipe.exponent))
+    values = cells.groupBy(name).agg(F.sum("n_tokens").alias("n_tokens")).where("n_tokens > 0")
+    all_given, all_sizes = values.agg(F.zeroifnull(F.sum(given)), F.sum(size)).first()
+    rest = max(0.0, 1 - sum(named.values())) if all_sizes else 0.0
+    share = F.coalesce(given, rest * size / (all_sizes or 1)) / (all_given + rest or 1)
+    return materialize(values.select(name, (budget * share).alias("goal")))
+
+
+def _pooled_weight(cells: DataFrame, goals: Mapping[str, DataFrame], start: float) -> Column:
+    """The weights that fit if all but each dimension's largest values are taken as one."""
+    codes, pooled_goals = [], []
+    for name, wanted in goals.items():
+        largest = dict(top_k(wanted, "goal", _UNPOOLED_VALUES, [name]).collect())
+        code = F.coalesce(_index_in(list(largest), name), F.lit(len(largest)))
+        rest = wanted.where(code == len(largest)).agg(F.zeroifnull(F.sum("goal"))).first()[0]
+        codes.append(code)
+        pooled_goals.append(np.array([*largest.values(), rest]))
+    table = sorted(cells.groupBy(*codes).sum("n_tokens").collect())
+    *coded, tokens = np.array(table, np.int64).reshape(-1, len(codes) + 1).T
+    factors = rake(tokens, coded, pooled_goals, start)
+    return reduce(mul, [F.lit(factor.tolist())[code] for factor, code in zip(factors, codes)])
+
+
+def _step(cells: DataFrame, name: str, goals: DataFrame) -> Lookup:
+    """By how much each value of a dimension has a `miss`, and the `step` that would mend it."""
+    sums = cells.groupBy(name).agg(F.sum(_drawn()).alias("have"), F.sum("n_tokens").alias("all"))
+    step = F.coalesce(F.try_divide(F.least("goal", "all"), "have"), F.lit(1.0)).alias("step")
+    miss = F.abs(F.col("goal") - F.col("have")).alias("miss")
+    return Lookup.of(sums.join(goals, name, "left").select(name, step, miss), name)
+
+
+def _drawn() -> Column:
+    return F.col("n_tokens") * F.least("weight", F.lit(1.0))
+
+
+def _index_in(values: list[str], name: str) -> Column:
+    """The place of a column's value in the list, or null."""
+    position = F.array_position(F.lit(values).cast("array<string>"), F.col(name))
+    return (F.nullifzero(position) - 1).cast("int")
 
 
 def _describe_block(texts: pa.Array, topics: int) -> np.ndarray:

@@ -5,14 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tallyloom.llm.mixing import (
     Recipe,
     describe_text,
     draw_mixture,
     fit_mixture,
-    flattened_shares,
     mix_documents,
     rake,
 )
@@ -28,29 +26,37 @@ def drawn(tokens, factors):
 
 def test_raking_meets_the_marginals_and_keeps_the_odds_ratio():
     tokens = np.array([600.0, 100, 150, 150])
-    factors, error = rake(tokens, [ROWS, COLUMNS], np.array([[0.5, 0.5], [0.4, 0.6]]), 0.1)
-    a, b, c, d = drawn(tokens, factors)
+    a, b, c, d = drawn(tokens, rake(tokens, [ROWS, COLUMNS], np.array([[50, 50], [40, 60]]), 0.1))
     assert (a + b, a + c, a + b + c + d, a * d / (b * c)) == pytest.approx((50, 40, 100, 6))
-    assert error < 1e-8
 
 
-def test_a_full_cell_is_made_up_for_and_a_short_value_is_reported():
-    tokens, halves = np.array([600.0, 200, 190, 10]), np.array([0.5, 0.5])
-    factors, error = rake(tokens, [ROWS, COLUMNS], [halves, halves], 0.36)
-    assert drawn(tokens, factors) == pytest.approx([10, 170, 170, 10], abs=1e-3) and error < 1e-6
-    factors, error = rake(tokens, [ROWS], [halves], 0.8)
-    assert np.minimum(factors[0], 1) == pytest.approx([0.5, 1]) and error == pytest.approx(0.25)
+def test_a_full_cell_is_made_up_for():
+    tokens = np.array([600.0, 200, 190, 10])
+    factors = rake(tokens, [ROWS, COLUMNS], np.full((2, 2), 180), 0.36)
+    assert drawn(tokens, factors) == pytest.approx([10, 170, 170, 10], abs=1e-3)
 
 
-def test_values_that_are_not_named_share_the_rest(spark):
-    sites = [("a", 900), ("b", 400), (None, 100), ("c", 100)]
+def test_unnamed_values_share_the_rest_and_a_short_value_is_reported(spark):
+    sites = [("a", 900), ("b", 400), (None, 100), ("rare", 100), ("blank", None)]
     rows = frame(spark, "site string, n_tokens long", sites)
-    shares = flattened_shares(rows, "site", exponent=0.5, named_values=2)
-    assert shares == pytest.approx({"a": 3 / 7, "b": 2 / 7})
-    mixture = fit_mixture(rows, {"site": shares}, budget_share=0.14)
-    expected = {"a": 90, "b": 60, None: 30, "c": 30}
-    tokens = mixture.probability(F.struct("site")) * rows.n_tokens
-    assert dict(tuples(rows.select("site", tokens))) == pytest.approx(expected)
+    recipe = Recipe({"site": {"rare": 0.4, "absent": 0.2}}, budget_share=0.2)
+    with pytest.warns(UserWarning, match="by 16.7%"):
+        chances = dict(tuples(fit_mixture(rows, ["site"], recipe).rows))
+    expected = {"a": 75 / 900, "b": 50 / 400, "unknown": 25 / 100, "rare": 1, "blank": 0.2}
+    assert chances == pytest.approx(expected)
+
+
+def test_each_of_very_many_sources_meets_its_own_target(spark, either_scale):
+    rng = random.Random(1)
+    rows = [(f"s{n}", lang, rng.randint(300, 3_000)) for n in range(2_000) for lang in ("en", "de")]
+    cells = frame(spark, "source string, lang string, n_tokens long", rows)
+    recipe = Recipe({"lang": {"en": 0.6}}, budget_share=0.2)
+    fitted = fit_mixture(cells, ["source", "lang"], recipe).rows.join(cells, ["source", "lang"])
+    table = fitted.selectExpr("*", "probability * n_tokens AS drawn").toPandas()
+    by_source, budget = table.groupby("source"), 0.2 * table.n_tokens.sum()
+    roots = by_source.n_tokens.sum() ** 0.5
+    assert np.allclose(by_source.drawn.sum(), budget * roots / roots.sum(), rtol=1e-3)
+    assert table.drawn[table.lang == "en"].sum() == pytest.approx(0.6 * budget)
 
 
 def test_the_draw_meets_all_three_marginals(spark):
