@@ -69,8 +69,13 @@ class HotKeys:
     def split(self, facts: DataFrame) -> DataFrame:
         """Add a `_salt` that deals out the rows of each hot key. Other keys get 0."""
         # A retried task must deal its rows as before, or some are lost or doubled. That rules out
-        # random numbers and floating-point sums. The partition id separates exact copies.
-        stable = [column(name) for name, dtype in facts.dtypes if dtype not in ("float", "double")]
+        # random numbers and floating-point sums, and maps cannot be hashed. The partition id
+        # separates exact copies.
+        stable = [
+            column(name)
+            for name, dtype in facts.dtypes
+            if dtype not in ("float", "double") and "map<" not in dtype
+        ]
         row_hash = F.xxhash64(F.spark_partition_id(), *stable)
         return self._with_ways(facts).withColumn("_salt", F.pmod(row_hash, "_ways")).drop("_ways")
 
