@@ -62,11 +62,11 @@ class AnchoredSuffixes:
         """The expected density of anchors."""
         return 2 / (self.reach + 2)
 
-    def anchor_hashes(self, docs: pa.RecordBatch) -> Iterator[np.ndarray]:
-        """The hashes by which the records of these documents would be routed."""
-        data, offsets = flat_bytes(docs["text"])
-        for _, anchors, _, _ in self._anchors(data, offsets):
-            yield _hash_rows(sliding_window_view(data, self.anchor)[anchors])
+    def record_hashes(self, docs: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """For each of the `records`, a row with a hash of its anchor and one of all its text."""
+        for records in self.records(docs, crowded=np.empty(0)):
+            widths = self.anchor, self._context_width
+            yield np.column_stack([_hash_rows(records[:, :width]) for width in widths])
 
     def records(self, docs: pa.RecordBatch, crowded: np.ndarray) -> Iterator[np.ndarray]:
         """The records of a batch of (`doc`, `variant`, `text`), in portions of bounded size.
@@ -87,7 +87,7 @@ class AnchoredSuffixes:
             fields["before"] = text[:, : self.reach] & before_masks.take(n_before, axis=0)
             fields["n_after"], fields["n_before"] = n_after, n_before
             fields["doc"], fields["variant"] = ids[rows], variants[rows]
-            fields["position"] = anchors - offsets[rows]
+            fields["position"], fields["route"] = anchors - offsets[rows], BY_ANCHOR
             records = self._fold_echoes(self._as_bytes(fields), rows, anchors)
             yield self._split_crowded(records, crowded) if len(crowded) else records
 

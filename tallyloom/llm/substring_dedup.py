@@ -8,6 +8,7 @@ of a useful length, the exchange is repeated in levels, each of which merges and
 `anchored_suffixes` explains which suffixes are sorted, and `suffix_runs` how.
 """
 
+import math
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -32,7 +33,7 @@ from tallyloom.operators.joins import Lookup, lookup_join
 
 _RUNS = "task long, run binary"
 _SPANS = "doc long, variant int, start int, end int"
-_COUNTED_AT_ONCE = 1 << 20
+_PROBES_PER_BUCKET = 1_000
 
 
 @dataclass(frozen=True)
@@ -130,32 +131,34 @@ def _repeated_spans(texts: DataFrame, length: int, sizes: SortSizes) -> DataFram
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     records = total_bytes * suffixes.records_per_byte()
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    sort = _MergeSort(suffixes, sizes, max(cores, int(records / sizes.merged_at_once) + 1))
+    sort = SuffixMergeSort(suffixes, sizes, max(cores, int(records / sizes.merged_at_once) + 1))
     return store_and_release(sort.repeated_spans(texts))
 
 
 @dataclass(frozen=True)
-class _MergeSort:
+class SuffixMergeSort:
+    """The exchange and merge of the suffixes of rows of (`doc`, `variant`, `text`)."""
+
     suffixes: AnchoredSuffixes
     sizes: SortSizes
     buckets: int
 
     def repeated_spans(self, texts: DataFrame) -> DataFrame:
         """Run all levels. After each, a suffix is within `spread` buckets of its own."""
-        spread = 1
-        while spread * self.sizes.fan_out < self.buckets:
-            spread *= self.sizes.fan_out
-        runs = self._first_runs(texts, spread)
-        while spread > 1:
-            spread //= self.sizes.fan_out
-            runs = self._further_runs(runs, spread)
+        levels = max(1, math.ceil(math.log(self.buckets, self.sizes.fan_out)))
+        # All levels split alike: a few long runs would be dealt to the tasks unevenly.
+        ways = math.ceil(self.buckets ** (1 / levels))
+        runs = self.first_runs(texts, spread=ways ** (levels - 1))
+        for level in reversed(range(levels - 1)):
+            runs = self._further_runs(runs, spread=ways**level)
 
         def judge(arrived: pa.Table) -> pa.Table:
             return self.suffixes.repeated_spans(self._merge(arrived))
 
         return runs.repartition(self.buckets, "task").groupBy("task").applyInArrow(judge, _SPANS)
 
-    def _first_runs(self, texts: DataFrame, spread: int) -> DataFrame:
+    def first_runs(self, texts: DataFrame, spread: int) -> DataFrame:
+        """Each locally sorted and front-coded `run`, with the `task` that is to merge it."""
         crowded = self._crowded_anchors(texts)
 
         def sort(batches: Batches) -> Batches:
@@ -193,21 +196,24 @@ class _MergeSort:
         return self.suffixes.settle_copies(merged)
 
     def _crowded_anchors(self, texts: DataFrame) -> np.ndarray:
-        """The sorted hashes of the anchors that would each fill a bucket: at most a few per bucket.
+        """The sorted hashes of the anchors that would fill half a bucket: two per bucket at most.
 
-        An anchor with that share of all has half of it, at least, in the portions that report it.
+        Copies of a passage are settled where they are found, so they do not count. As in any range
+        partitioning, the loads are estimated; they decide where suffixes meet, not what matches.
         """
-
-        def count(batches: Batches) -> Batches:
-            portions = (part for docs in batches for part in self.suffixes.anchor_hashes(docs))
-            for hashes in _gathered(portions, _COUNTED_AT_ONCE):
-                anchors, counts = np.unique(hashes.view(np.int64), return_counts=True)
-                common = 2 * counts * self.buckets >= len(hashes)
-                yield pa.record_batch({"anchor": anchors[common], "count": counts[common]})
-
-        counts = texts.select("text").mapInArrow(count, "anchor long, count long")
-        totals = counts.groupBy("anchor").agg(F.sum("count").alias("count"))
-        crowded = totals.where(2 * F.col("count") >= self.sizes.merged_at_once).toArrow()
+        stride = self.sizes.merged_at_once // _PROBES_PER_BUCKET + 1
+
+        def probe(batches: Batches) -> Batches:
+            portions = (part for docs in batches for part in self.suffixes.record_hashes(docs))
+            for number, hashes in enumerate(_gathered(portions, self.sizes.sorted_at_once)):
+                _, firsts = np.unique(hashes[:, 1], return_index=True)
+                probes = hashes[firsts[number % stride :: stride]].view(np.int64)
+                yield pa.record_batch({"anchor": probes[:, 0], "context": probes[:, 1]})
+
+        contexts = texts.mapInArrow(probe, "anchor long, context long").groupBy("anchor", "context")
+        load = ((F.sum("count") - F.max("count")) * stride).alias("load")
+        loads = contexts.count().groupBy("anchor").agg(load)
+        crowded = loads.where(2 * F.col("load") >= self.sizes.merged_at_once).toArrow()
         return np.sort(crowded["anchor"].to_numpy().view(np.uint64))
 
 

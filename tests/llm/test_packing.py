@@ -71,7 +71,8 @@ def test_sample_documents_can_be_put_together_again(spark, data_dir):
         assert piece.doc_tokens == len(restored[piece.doc_id])
         filled[piece.sequence_id] += piece.length
     doc_ids, texts = zip(*tuples(docs.select("doc_id", "text")))
-    assert restored == {i: [*ids, 1] for i, ids in zip(doc_ids, whole_text_ids(texts, vocabulary()))}
+    encoded = zip(doc_ids, whole_text_ids(texts, vocabulary()))
+    assert restored == {doc_id: [*ids, 1] for doc_id, ids in encoded}
     assert max(filled.values()) == 2_048 and filled.total() > 0.98 * 2_048 * len(filled)
 
 

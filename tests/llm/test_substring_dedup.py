@@ -9,7 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm.substring_dedup import SortSizes, find_repeats, original_bytes, remove_repeats
+from tallyloom.llm.anchored_suffixes import AnchoredSuffixes
+from tallyloom.llm.substring_dedup import (
+    SortSizes,
+    SuffixMergeSort,
+    find_repeats,
+    original_bytes,
+    remove_repeats,
+)
 from tallyloom.llm.suffix_runs import Run, decode_runs, encode_run, lcp_array, merge_runs
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
 from tests.support import assert_rows, tuples
@@ -82,6 +89,18 @@ def test_odd_rows_equal_brute_force(spark):
     assert_exact(with_clashes(documents(spark, odd_rows())))
 
 
+def test_a_common_line_and_countless_copies_are_spread_over_the_tasks(spark):
+    rng = random.Random(7)
+    line, copy = "Every right there is has been reserved.", rng.randbytes(150).hex()
+    texts = [rng.randbytes(50).hex() + line + rng.randbytes(50).hex() for _ in range(3_000)]
+    docs = documents(spark, enumerate(texts + [copy] * 3_000))
+    sort = SuffixMergeSort(AnchoredSuffixes(50), SortSizes(20_000, 1_000), buckets=200)
+    suffixes = Counter()
+    for task, run in tuples(sort.first_runs(docs.selectExpr("doc_id doc", "0 variant", "text"), 1)):
+        suffixes[task] += decode_runs([run], sort.suffixes.text_width, sort.suffixes.width)[1][-1]
+    assert max(suffixes.values()) < 1_500 and suffixes.total() < 200_000
+
+
 def test_removal_keeps_whole_characters_and_untouched_rows(spark):
     passage = "0123456789" * 6
     rows = [(1, f"é{passage}é"), (2, f"ab©{passage}ècd"), (3, passage), (4, None), (5, "")]
