@@ -6,8 +6,8 @@ the place in the word and in the byte, and an adaptive map corrects the sum. Mix
 the gradient of the coding cost after every stretch of text. See Mahoney, "Adaptive weighing of
 context models for lossless data compression" (2005).
 
-Counts are sums, so Spark gathers them from a whole corpus. The adaptive state starts afresh for each
-document, so a score depends on neither its neighbours nor the partitioning.
+Counts are sums, so Spark gathers them from a whole corpus. The adaptive state starts afresh for
+each document, so a score depends on neither its neighbours nor the partitioning.
 """
 
 from collections.abc import Iterator
@@ -18,13 +18,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyloom.llm.arrays import offsets_of
+from tallyloom.llm.arrays import offsets_of, scramble
 
 # Words never hold white space, so two of its characters can mark the end and the padding.
 _END, _PADDING = b"\n", b"\t"
 _HISTORY = 8
 _STRETCH = 256
-_STRETCHES_AT_ONCE = 24
+_STRETCHES_AT_ONCE = 16
 _GATES = 8
 _MAP_CELLS = 32
 _ODDS_UNIT = np.float32(1 / 12)
@@ -78,8 +78,10 @@ class Predictors:
     slot_bits: int = 18
 
     def __post_init__(self) -> None:
-        if not all(1 <= order <= _HISTORY for order in self.orders) or not 8 <= self.slot_bits <= 22:
-            raise ValueError("orders must lie between 1 and 8, and slot_bits between 8 and 22")
+        if not all(1 <= order <= _HISTORY for order in self.orders):
+            raise ValueError(f"orders must lie between 1 and {_HISTORY}")
+        if not 8 <= self.slot_bits <= 22:
+            raise ValueError("slot_bits must lie between 8 and 22")
 
     def no_counts(self, dtype: type) -> np.ndarray:
         """Empty tables, one per row."""
@@ -100,37 +102,39 @@ class Predictors:
 
     def _cells(self, script: Script) -> Iterator[tuple[int, slice, np.ndarray]]:
         """Table by table, the cells of both halves of each byte, in parts that fit the cache."""
-        shift = np.uint32(32 - self.slot_bits)
-        high, low = script.data >> 4, script.data & 15
+        # Each half of a 64-bit hash picks a slot. The byte moves the second by its first half.
+        slots = ((1 << self.slot_bits) - 1) << 4
+        high, low = np.divmod(np.arange(256, dtype=np.uint64), 16)
+        within_slots = (high | (scramble(high) & slots | low) << 32).take(script.data)
         for table, order in enumerate([*self.orders, None]):
             for start in range(0, len(script.data), 1 << 14):
                 part = slice(start, start + (1 << 14))
                 if order:
-                    context = script.history[part] >> np.uint64(64 - 8 * order)
+                    cells = script.history[part] >> 64 - 8 * order
                 else:
                     depth = script.depth[part]
-                    context = (script.history[part] >> 56 - 8 * np.minimum(depth, 7)) * 257 + depth
-                context *= np.uint64(0x9E3779B97F4A7C15)
-                first = (context >> np.uint64(32)).astype(np.uint32)
-                second = (first + high[part]) * np.uint32(0x2C1B3C6D)
-                cells = np.empty((len(first), 2), np.intp)
-                cells[:, 0] = first >> shift << 4 | high[part]
-                cells[:, 1] = second >> shift << 4 | low[part]
-                yield table, part, cells
+                    cells = (script.history[part] >> 56 - 8 * np.minimum(depth, 7)) * 257 + depth
+                cells *= 0x9E3779B97F4A7C15
+                cells ^= cells >> 29
+                cells *= 0xBF58476D1CE4E5B9
+                cells &= slots << 32 | slots
+                cells ^= within_slots[part]
+                yield table, part, cells.view("<u4").reshape(-1, 2)
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
     """For each cell, the log-odds of a 1 before each bit of its half byte, packed into 32 bits."""
-    odds = np.zeros((*counts.shape, 4), np.int8)
-    for table, out in zip(counts.reshape(len(counts), -1, 16), odds.reshape(len(counts), -1, 16, 4)):
+    tables = counts.reshape(len(counts), -1, 16)
+    odds = np.zeros((*tables.shape, 4), np.int8)
+    for table, out in zip(tables, odds):
         used = np.flatnonzero(table.any(axis=1))
         below = table[used].astype(np.float32)
         for bit in reversed(range(4)):
             zeros, ones = below[:, ::2], below[:, 1::2]
             ratio = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)) / _ODDS_UNIT
-            out[used, :, bit] = np.repeat(ratio.round().clip(-127, 127).astype(np.int8), 16 >> bit, 1)
+            out[used, :, bit] = ratio.round().clip(-127, 127).astype(np.int8).repeat(16 >> bit, 1)
             below = zeros + ones
-    return odds.view(np.uint32)[:, :, 0]
+    return odds.view(np.uint32).reshape(counts.shape)
 
 
 @dataclass(frozen=True)
@@ -153,31 +157,30 @@ class Mixer:
         corrections = np.repeat(self.corrections[None], docs, axis=0)
         data = script.data.reshape(-1, _STRETCH)
         gates = np.minimum(script.depth, _GATES - 1).reshape(-1, _STRETCH)
-        bits, unfinished = np.zeros(docs), np.arange(docs)
-        for step in range(-(-script.sizes.max() // _STRETCH)):
-            unfinished = unfinished[script.sizes[unfinished] > step * _STRETCH]
-            for start in range(0, len(unfinished), _STRETCHES_AT_ONCE):
-                some = unfinished[start : start + _STRETCHES_AT_ONCE]
-                at = script.first_stretch[some] + step
-                cost, weights[:, some], corrections[some] = _predict_and_learn(
-                    evidence.take(at, axis=1), gates[at], data[at], weights[:, some], corrections[some]
-                )
-                bits[some] += cost
+        # With the longest documents first, those not yet finished are always the leading ones.
+        order = np.argsort(-script.sizes)
+        sizes, first_stretch = script.sizes[order], script.first_stretch[order]
+        costs, read_so_far = np.zeros(docs), np.arange(0, sizes[0], _STRETCH)
+        for step, unfinished in enumerate(np.searchsorted(-sizes, -read_so_far)):
+            for start in range(0, unfinished, _STRETCHES_AT_ONCE):
+                some = slice(start, min(start + _STRETCHES_AT_ONCE, unfinished))
+                at = first_stretch[some] + step
+                stretches = evidence.take(at, axis=1), gates.take(at, axis=0), data.take(at, axis=0)
+                costs[some] += _predict_and_learn(*stretches, weights[:, some], corrections[some])
         # Padding has no sign, so each of its bits was charged as an even guess.
-        bits -= 8 * (-script.sizes % _STRETCH)
+        bits = costs[np.argsort(order)] - 8 * (-script.sizes % _STRETCH)
         return bits, Mixer(weights.mean(axis=1), corrections.mean(axis=0))
 
 
 def _predict_and_learn(
     evidence: np.ndarray, gates: np.ndarray, data: np.ndarray, weights: np.ndarray, maps: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Code one stretch of several documents. Returns its cost in bits and their next state."""
+) -> np.ndarray:
+    """Code one stretch of several documents. Returns its cost in bits and updates their state."""
     predictors, docs = weights.shape[:2]
     inputs = evidence.astype(np.float32)
     chosen = gates + np.arange(docs)[:, None] * _GATES
-    terms = (weights * _ODDS_UNIT).reshape(predictors, -1, 8).take(chosen, axis=1, mode="wrap")
-    terms *= inputs
-    mixed = terms.sum(axis=0).clip(-_LARGEST_ODDS, _LARGEST_ODDS)
+    gated = (weights * _ODDS_UNIT).reshape(predictors, -1, 8).take(chosen, axis=1, mode="wrap")
+    mixed = np.einsum("p...,p...->...", gated, inputs).clip(-_LARGEST_ODDS, _LARGEST_ODDS)
 
     cells = (mixed + np.float32(_MAP_CELLS / 2)).astype(np.intp)
     cells += _MAP_STARTS[:docs]
@@ -192,8 +195,6 @@ def _predict_and_learn(
     by_gate = (gates[:, None, :] == np.arange(_GATES, dtype=np.uint8)[:, None]).astype(np.float32)
     weight_moves = _MIXER_RATE * _ODDS_UNIT * (by_gate @ inputs)
     map_moves = _MAP_RATE * np.bincount(cells.ravel(), errors.ravel(), maps.size)
-    return (
-        cost,
-        weights + weight_moves.clip(-_LARGEST_MOVE, _LARGEST_MOVE),
-        maps + map_moves.clip(-_LARGEST_MOVE, _LARGEST_MOVE).reshape(maps.shape),
-    )
+    weights += weight_moves.clip(-_LARGEST_MOVE, _LARGEST_MOVE)
+    maps += map_moves.clip(-_LARGEST_MOVE, _LARGEST_MOVE).reshape(maps.shape)
+    return cost

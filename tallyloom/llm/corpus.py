@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.columns import column
+from tallyloom.operators.ranking import first_n
 from tallyloom.session import temporary_settings
 from tallyloom.sources.scratch import materialize
 
@@ -45,6 +46,17 @@ def share[T](spark: SparkSession, value: T) -> Broadcast[T]:
     return spark.sparkContext.broadcast(WithCode())
 
 
+def bounded_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
+    """At most `size` distinct rows to fit a classifier on: those whose hash is lowest.
+
+    A plain top-n would send `size` rows from every task to a single one. Here the rows are counted
+    first, so that only about twice as many as are wanted leave all tasks together.
+    """
+    rank = F.xxhash64(F.lit(seed), whole_row(rows))
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return first_n(rows.where(rank / 2.0**64 + 0.5 <= share).distinct(), [rank], size)
+
+
 def whole_text() -> Column:
     """The `text` column, with null as the empty text."""
     return F.coalesce("text", F.lit(""))

@@ -16,11 +16,10 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import offsets_of, split_words, text_blocks
+from tallyloom.llm.arrays import Batches, offsets_of, split_words, text_blocks
 from tallyloom.llm.context_mixing import Mixer, Predictors, Script, log_odds
-from tallyloom.llm.corpus import share, store_and_release, whole_text
+from tallyloom.llm.corpus import bounded_sample, limit_arrow_batches, share, whole_text
 from tallyloom.operators.joins import Lookup, lookup_join
-from tallyloom.operators.ranking import first_n, top_k
 from tallyloom.sources.scratch import materialize
 
 _MODEL_BLOCK_BYTES = 1 << 20
@@ -63,22 +62,22 @@ def score_documents(
     learnt from, and the id plays no part, so it may be null. With nothing to learn from, no token
     is known and the base score is 0. Other columns are ignored; no rows in gives no rows out.
     """
+    limit_arrow_batches(docs.sparkSession)
     rows = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "text")
     training = rows.where(~F.col("held_out"))
-    vocabulary = store_and_release(count_words(training))
+    vocabulary = Lookup.of(count_words(training), "word")
     ends = training.count()
-    words, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    words, distinct = vocabulary.rows.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     total, kinds = words + ends, distinct + (ends > 0)
 
-    short = vocabulary.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    frequent = top_k(short, "count", frequent_words, ["word"]).toArrow()
     model = train_model(training, predictors, min(primer_docs, ends // 8))
-    read = materialize(_read(rows, model, frequent).withColumn("row", F.monotonically_increasing_id()))
+    read = _read(rows, model, _most_frequent(vocabulary.rows, frequent_words))
+    read = materialize(read.withColumn("row", F.monotonically_increasing_id()))
 
     # Exact decimals make the sum independent of the order in which the words arrive.
     weight = F.log10(F.col("count") + 1).cast("decimal(18,15)")
     rare = (
-        lookup_join(read.select("row", F.explode("rare").alias("word")), Lookup.of(vocabulary, "word"))
+        lookup_join(read.select("row", F.explode("rare").alias("word")), vocabulary)
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(weight).cast("double").alias("rare_weight"))
     )
@@ -98,7 +97,7 @@ def score_documents(
 def count_words(docs: DataFrame) -> DataFrame:
     """Each `word` of all texts with its `count`."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for batch in batches:
             for words in _word_blocks(batch["text"], _WORD_BLOCK_BYTES):
                 yield pa.record_batch(words.flatten().value_counts().flatten(), ["word", "count"])
@@ -117,7 +116,7 @@ def train_model(docs: DataFrame, predictors: Predictors, primer_docs: int) -> La
     modest = docs.select(whole_text().alias("text")).where(
         F.octet_length("text") <= _LONGEST_PRIMER_BYTES
     )
-    primer = first_n(modest, [F.xxhash64("text")], primer_docs).toArrow()["text"].unique()
+    primer = bounded_sample(modest, primer_docs).toArrow()["text"].combine_chunks()
     own = predictors.no_counts(np.float32)
     for words in _word_blocks(primer, _MODEL_BLOCK_BYTES):
         predictors.count(Script.of(words), own)
@@ -127,6 +126,16 @@ def train_model(docs: DataFrame, predictors: Predictors, primer_docs: int) -> La
     return LanguageModel(predictors, log_odds(counts), mixer)
 
 
+def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """At most `limit` short words from the top, cut off by a histogram rather than by a sort."""
+    short = vocabulary.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
+    level = F.floor(8 * F.log2("count"))
+    for lowest, words in sorted(short.groupBy(level).count().collect(), reverse=True):
+        if (limit := limit - words) < 0:
+            return short.where(level > lowest).toArrow()
+    return short.toArrow()
+
+
 def _word_blocks(texts: pa.Array, block_bytes: int) -> Iterator[pa.ListArray]:
     return (split_words(pc.ascii_lower(block)) for block in text_blocks(texts, block_bytes))
 
@@ -138,7 +147,7 @@ def _count_contexts(docs: DataFrame, predictors: Predictors) -> np.ndarray:
         packed = [zstandard.compress(part, 1) for part in counts.reshape(_TABLE_PARTS, -1)]
         return pa.record_batch({"part": np.arange(_TABLE_PARTS), "counts": packed})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         counts, unsent = predictors.no_counts(np.uint32), 0
         for batch in batches:
             for script in map(Script.of, _word_blocks(batch["text"], _MODEL_BLOCK_BYTES)):
@@ -150,7 +159,7 @@ def _count_contexts(docs: DataFrame, predictors: Predictors) -> np.ndarray:
         if unsent:
             yield parts(counts)
 
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         total = sum(
             np.frombuffer(zstandard.decompress(packed), np.uint32).astype(np.int64)
             for batch in batches
@@ -160,22 +169,23 @@ def _count_contexts(docs: DataFrame, predictors: Predictors) -> np.ndarray:
         yield pa.record_batch({"part": [key[0].as_py()], "counts": [packed]})
 
     schema = "part long, counts binary"
-    summed = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add_up, schema)
+    partial = docs.select("text").mapInArrow(count, schema)
     counts = predictors.no_counts(np.float32)
-    for part, packed in summed.collect():
+    for part, packed in partial.groupBy("part").applyInArrow(add_up, schema).collect():
         counts.reshape(_TABLE_PARTS, -1)[part] = np.frombuffer(zstandard.decompress(packed), "f4")
     return counts
 
 
 def _read(rows: DataFrame, model: LanguageModel, frequent: pa.Table) -> DataFrame:
-    """Per row, the model's `bits`, the totals of its frequent words and a list of the `rare` ones."""
+    """Per row, the model's `bits`, the totals of its frequent words and its `rare` ones."""
     shared = share(rows.sparkSession, (model, frequent.combine_chunks()))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         for batch in batches:
             done = 0
             for block in text_blocks(batch["text"], _WORD_BLOCK_BYTES // 2):
-                keys = {name: batch[name].slice(done, len(block)) for name in ("doc_id", "held_out")}
+                own = batch.slice(done, len(block))
+                keys = {"doc_id": own["doc_id"].cast(pa.int64()), "held_out": own["held_out"]}
                 yield pa.record_batch(keys | _read_block(block, *shared.value))
                 done += len(block)
 
