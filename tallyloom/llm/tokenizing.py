@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tallyloom.llm.arrays import flat_bytes, offsets_of, text_blocks
+from tallyloom.llm.arrays import flat_bytes, text_blocks
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -33,7 +33,10 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn. Null has none."""
         for block in text_blocks(texts, _BLOCK_BYTES):
-            yield from self._by_word(block) if self._words_stand_alone else self._whole(block)
+            if self._words_stand_alone:
+                yield from self._by_word(block)
+            else:
+                yield from self._whole(block.to_pylist())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -46,11 +49,10 @@ class TextEncoder:
 
     @cached_property
     def _words_stand_alone(self) -> bool:
-        probe = pa.array([_PROBE])
-        return np.array_equal(self._whole(probe)[0], self._by_word(probe)[0])
+        return np.array_equal(self._whole([_PROBE])[0], self._by_word(pa.array([_PROBE]))[0])
 
-    def _whole(self, texts: pa.Array) -> list[np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, TOKEN_ID) for encoding in encodings]
 
     def _by_word(self, texts: pa.Array) -> list[np.ndarray]:
@@ -67,14 +69,15 @@ class TextEncoder:
         return np.split(data.view(TOKEN_ID), offsets[text_starts[1:-1]] // TOKEN_ID.itemsize)
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoding = self._tokenizer.encode(
-            [word.decode(errors="replace") for word in words],
-            is_pretokenized=True,
-            add_special_tokens=False,
-        )
-        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return [ids[a:b] for a, b in pairwise(offsets_of(sizes * TOKEN_ID.itemsize).tolist())]
+        """One text with a mark after each word is encoded much faster than the words one by one."""
+        marked = b" ~ ".join([*words, b""]).decode(errors="replace")
+        ids, mark = self._whole([marked, "~"])
+        ends = np.flatnonzero(ids == mark) if len(mark) == 1 else []
+        if len(ends) != len(words):
+            separately = self._whole([word.decode(errors="replace") for word in words])
+            return [ids.tobytes() for ids in separately]
+        data, bounds = ids.tobytes(), (np.append(-1, ends) * TOKEN_ID.itemsize).tolist()
+        return [data[before + TOKEN_ID.itemsize : end] for before, end in pairwise(bounds)]
 
     def _make_room(self, words: int) -> None:
         """Forget the words that were learnt last: common words turn up early."""
