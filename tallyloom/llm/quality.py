@@ -20,11 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import limit_arrow_batches
+from tallyloom.llm.corpus import bounded_sample, limit_arrow_batches
 from tallyloom.llm.logistic import Logistic, sigmoid
 from tallyloom.llm.quality_features import PAGE_FEATURES, document_views
 from tallyloom.operators.columns import compute_once
-from tallyloom.operators.ranking import first_n, top_k
+from tallyloom.operators.ranking import top_k
 from tallyloom.session import map_concurrently
 from tallyloom.sources.scratch import materialize
 
@@ -84,7 +84,7 @@ class CoTraining:
             .groupBy("sketch", "defective")
             .agg(F.min("example").alias("example"))
         )
-        sample = first_n(distinct, ["sketch", "defective"], self.max_labelled)
+        sample = bounded_sample(materialize(distinct), self.max_labelled)
         return _fetch(features, sample.withColumn("teaches", F.lit(list(_PUPILS))))
 
     def _guessed(
@@ -107,8 +107,7 @@ class CoTraining:
             defective.alias("defective"),
             F.array_compact(F.array(*teaches)).alias("teaches"),
         ).where(F.size("teaches") > 0)
-        order = [F.xxhash64("example", F.lit(seed))]
-        return _fetch(features, first_n(confident.distinct(), order, self.per_round))
+        return _fetch(features, bounded_sample(materialize(confident), self.per_round, seed))
 
     def _fit_views(self, examples: DataFrame) -> DefectModel:
         terms = self._telling_terms(examples.where(F.array_contains("teaches", "content")))
