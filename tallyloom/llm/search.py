@@ -31,14 +31,9 @@ _WORTHWHILE_SHARE = 0.05
 
 
 def quantize(vector: Column, scale: int) -> Column:
-    """floor(scale * x) for each component, or null if the vector cannot take part in a search.
-
-    That is so if it is null, holds a null or non-finite component, or is so long that products
-    could overflow 64 bits.
-    """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    largest_square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    return F.when(largest_square < 2.0**63, F.transform(scaled, lambda x: F.floor(x)))
+    """floor(scale * x) for each component; null if any is null or not finite."""
+    finite = F.forall(vector, lambda x: F.abs(x) < np.inf)
+    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
 @dataclass(frozen=True)
@@ -60,7 +55,8 @@ class NormBucketSearch:
         Ranks count from 1 and ties go to the smaller `vec_id`. A query never finds its own id, and
         finds fewer than `k` if there are no more. Rows with a null id or vector take no part; rows
         that share an id count once, with the greatest of their vectors. Missing components of a
-        shorter vector are 0. Other columns are ignored, and an empty side gives no rows.
+        shorter vector are 0, and a score beyond 64 bits is given as the nearest long. Other columns
+        are ignored, and an empty side gives no rows.
         """
         blocks = materialize(self._vector_blocks(_measured(vectors)))
         asked = materialize(_measured(queries).withColumn("floor", F.lit(-np.inf)))
@@ -186,7 +182,7 @@ def _search_block(
         rows, columns = bucket_candidates(queries, floors, bucket, k + 1)
         for at in range(0, len(rows), _PAIRS_AT_ONCE):
             row, column = rows[at : at + _PAIRS_AT_ONCE], columns[at : at + _PAIRS_AT_ONCE]
-            scores = np.einsum("ij,ij->i", queries.values[row], bucket.values[column])
+            scores = _exact_products(queries[row], bucket[column])
             found = np.stack([row, bucket.ids[column], scores])
             best = np.hstack([best, found[:, queries.ids[row] != found[1]]])
             best = best[:, np.lexsort((best[1], -best[2], best[0]))]
@@ -196,6 +192,14 @@ def _search_block(
     return pa.record_batch([queries.ids[best[0]], *best[1:]], ["query_id", "vec_id", "score"])
 
 
+def _exact_products(left: Vectors, right: Vectors) -> np.ndarray:
+    products = np.einsum("ij,ij->i", left.values, right.values)
+    huge = np.flatnonzero(left.norms * right.norms >= 2.0**62)
+    unbounded = (left.values[huge].astype(object) * right.values[huge]).sum(axis=1)
+    products[huge] = unbounded.clip(-(2**63), 2**63 - 1)
+    return products
+
+
 def _coordinate_ranges(
     directions: np.ndarray, cosines: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -48,16 +48,22 @@ def test_odd_rows(spark):
     assert_rows(SMALL.top_k(rows, rows), brute_force(usable, usable, 5))
 
 
+def test_huge_vectors_take_part_and_scores_never_wrap_around(spark):
+    rows = frame(spark, VECTORS, [(1, [2**40, 1]), (2, [2**40, 0]), (3, [3, 1]), (4, [-(2**41)])])
+    expected = [(1, 1, 2, 2**63 - 1), (1, 2, 3, 3 * 2**40 + 1), (1, 3, 4, -(2**63))]
+    assert_rows(SMALL.top_k(rows.where("vec_id = 1"), rows), expected)
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = frame(spark, VECTORS, [(1, [1])]), frame(spark, VECTORS, [])
     assert SMALL.top_k(some, none).count() == SMALL.top_k(none, some).count() == 0
 
 
 def test_quantize_refuses_unusable_vectors(spark, either_ansi_mode):
-    unusable = [None, [0.5, None], [float("nan")], [float("-inf")], [1e30]]
-    rows = frame(spark, "v array<float>", [(v,) for v in [[0.5, -0.001], [], *unusable]])
+    unusable = [None, [0.5, None], [float("nan")], [float("-inf")]]
+    rows = frame(spark, "v array<float>", [(v,) for v in [[0.5, -0.001, 1e30], [], *unusable]])
     result = tuples(rows.select(quantize(F.col("v"), 256)))
-    assert [vector for (vector,) in result] == [[128, -1], [], *[None] * 5]
+    assert [vector for (vector,) in result] == [[128, -1, 2**63 - 1], [], *[None] * 4]
 
 
 def test_thresholds_prune_by_coordinates_and_skip_short_buckets():
