@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyloom.llm.anchored_suffixes import AnchoredSuffixes
@@ -31,7 +31,7 @@ from tallyloom.llm.corpus import (
 from tallyloom.llm.suffix_runs import Run, as_keys, decode_runs, encode_run, lcp_array, merge_runs
 from tallyloom.operators.joins import Lookup, lookup_join
 
-_RUNS = "task long, run binary"
+_RUNS = "task int, run binary"
 _SPANS = "doc long, variant int, start int, end int"
 _PROBES_PER_BUCKET = 1_000
 
@@ -155,7 +155,7 @@ class SuffixMergeSort:
         def judge(arrived: pa.Table) -> pa.Table:
             return self.suffixes.repeated_spans(self._merge(arrived))
 
-        return runs.repartition(self.buckets, "task").groupBy("task").applyInArrow(judge, _SPANS)
+        return self._exchange(runs).applyInArrow(judge, _SPANS)
 
     def first_runs(self, texts: DataFrame, spread: int) -> DataFrame:
         """Each locally sorted and front-coded `run`, with the `task` that is to merge it."""
@@ -175,7 +175,10 @@ class SuffixMergeSort:
         def pass_on(arrived: pa.Table) -> pa.Table:
             return pa.table(self._split(self._merge(arrived).strings, spread))
 
-        return runs.repartition(self.buckets, "task").groupBy("task").applyInArrow(pass_on, _RUNS)
+        return self._exchange(runs).applyInArrow(pass_on, _RUNS)
+
+    def _exchange(self, runs: DataFrame) -> GroupedData:
+        return runs.repartitionById(self.buckets, "task").groupBy("task")
 
     def _split(self, ascending: np.ndarray, spread: int) -> pa.RecordBatch:
         """One run for every `spread` buckets, addressed to the task of one of those buckets."""
@@ -188,7 +191,7 @@ class SuffixMergeSort:
         first = groups[order[starts]].astype(np.int64) * spread
         salt = np.fromiter(map(zlib.crc32, encoded), np.int64)
         tasks = first + salt % np.minimum(spread, self.buckets - first)
-        return pa.record_batch({"task": tasks, "run": pa.array(encoded, pa.binary())})
+        return pa.record_batch({"task": tasks.astype(np.int32), "run": encoded})
 
     def _merge(self, arrived: pa.Table) -> Run:
         widths = self.suffixes.text_width, self.suffixes.width
