@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.chat import format_chats
 from tallyloom.llm.corpus import read_table, whole_text
+from tallyloom.llm.fingerprints import fingerprint_documents
 from tallyloom.llm.lm_scoring import score_documents
 from tallyloom.llm.mixing import mix_documents
 from tallyloom.llm.packing import pack_documents, piece_index
@@ -69,6 +70,12 @@ def run_classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_documents(docs, labels, labelled_defects())
 
 
+def run_fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Order MinHash signature."""
+    docs = read_table(spark, data_dir, "documents")
+    return fingerprint_documents(docs).select("doc_id", "signature")
+
+
 def run_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
     marked = find_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))

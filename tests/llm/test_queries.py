@@ -46,6 +46,12 @@ def test_the_shard_manifest_from_the_command_line(spark, odd_dir, tmp_path):
     assert_rows(result.drop("shard", "slot"), expected)
 
 
+def test_signatures(spark, odd_dir):
+    result = queries.run_fingerprint_documents(spark, odd_dir)
+    assert columns(result) == "doc_id bigint, signature array<int>"
+    assert [len(signature) for _, signature in tuples(result)] == [64] * len(ROWS)
+
+
 def test_removed_repeats(spark, odd_dir):
     result = queries.run_remove_repeats(spark, odd_dir)
     assert columns(result) == (
