@@ -72,7 +72,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one whole row of each of the `near_duplicate_groups`: one with its smallest id."""
     leaders = _with_leaders(docs, shingle_words, max_distance, group_limit).select("leader")
-    rows = docs.select(_row_key().alias("leader"), whole_row(docs).alias("doc"))
+    # With the very same type on both sides, the join reuses the shuffle that drops repeated rows.
+    key = _row_key().cast(leaders.schema["leader"].dataType)
+    rows = docs.select(key.alias("leader"), whole_row(docs).alias("doc"))
     once = top_per_group(rows, ["leader"], [F.xxhash64(F.col("doc").cast("string"))], 1)
     return once.join(leaders.distinct(), "leader", "left_semi").select("doc.*")
 
