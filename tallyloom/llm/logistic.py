@@ -6,6 +6,7 @@ import numpy as np
 
 _MAX_STEPS = 100
 _TOLERANCE = 1e-7
+_ROWS_AT_ONCE = 2_048
 
 
 class Logistic(NamedTuple):
@@ -32,8 +33,7 @@ class Logistic(NamedTuple):
         for _ in range(_MAX_STEPS):
             chances = sigmoid(design @ theta)
             gradient = design.T @ (chances - targets) + penalty * theta
-            scaled = design * np.sqrt(chances * (1 - chances))[:, None]
-            step = np.linalg.solve(scaled.T @ scaled + np.diag(penalty), gradient)
+            step = np.linalg.solve(_curvature(design, chances) + np.diag(penalty), gradient)
             current = loss(theta)
             if gradient @ step <= _TOLERANCE * (1 + current):
                 return cls(theta[:-1], float(theta[-1]))
@@ -50,3 +50,13 @@ class Logistic(NamedTuple):
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Log-odds as probabilities."""
     return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def _curvature(design: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """The Hessian of the log loss, summed in parts so that the sample is not copied."""
+    spread = np.sqrt(chances * (1 - chances))[:, None]
+    total = np.zeros((design.shape[1], design.shape[1]))
+    for start in range(0, len(design), _ROWS_AT_ONCE):
+        scaled = design[start : start + _ROWS_AT_ONCE] * spread[start : start + _ROWS_AT_ONCE]
+        total += scaled.T @ scaled
+    return total

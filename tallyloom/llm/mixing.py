@@ -39,7 +39,7 @@ _MAX_FACTOR = 1e30
 # what it still misses is reported.
 _POOLED_TOLERANCE, _POOLED_SWEEPS = 1e-10, 5_000
 _TOLERANCE, _SWEEPS = 2e-4, 40
-_NOTABLE_ERROR = 0.001
+_MET, _NOTABLE_ERROR = 1e-8, 0.001
 
 
 @dataclass(frozen=True)
@@ -119,21 +119,21 @@ def fit_mixture(rows: DataFrame, dimensions: Sequence[str], recipe: Recipe) -> L
     cells = materialize(totals.agg(F.zeroifnull(F.sum("n_tokens")).alias("n_tokens")))
     budget = recipe.budget_share * (cells.agg(F.sum("n_tokens")).first()[0] or 0)
     goals = {name: _goals(cells, name, recipe, budget) for name in dimensions}
-    cells = cells.withColumn("weight", _pooled_weight(cells, goals, recipe.budget_share))
+    cells = cells.withColumn("weight", _pooled_weight(cells, goals, budget))
 
+    miss = _largest_miss(cells, goals)
     for _ in range(_SWEEPS):
-        cells, steps = cells.withColumn("before", _drawn()), []
+        if miss <= _MET * budget:
+            break
+        cells = cells.withColumn("before", _drawn())
         for name, wanted in goals.items():
-            steps.append(_step(cells, name, wanted))
-            rescaled = F.least(F.col("weight") * F.col("step"), F.lit(_MAX_FACTOR))
-            cells = lookup_join(cells, steps[-1]).withColumn("weight", rescaled)[cells.columns]
+            cells = _rescaled(cells, name, wanted)
         cells = materialize(cells)
-        moved = cells.agg(F.zeroifnull(F.sum(F.abs(_drawn() - F.col("before"))))).first()[0]
-        if moved <= _TOLERANCE * budget:
+        miss = _largest_miss(cells, goals)
+        if cells.agg(F.sum(F.abs(_drawn() - F.col("before")))).first()[0] <= _TOLERANCE * budget:
             break
 
-    misses = reduce(DataFrame.union, [step.rows.select("miss") for step in steps])
-    if (miss := misses.agg(F.max("miss")).first()[0] or 0) > _NOTABLE_ERROR * budget:
+    if miss > _NOTABLE_ERROR * budget:
         warnings.warn(f"The corpus misses a target by {miss / budget:.1%} of the token budget")
     probability = F.round(F.least("weight", F.lit(1.0)), 9).alias("probability")
     return Lookup.of(cells.select(*dimensions, probability), *dimensions)
@@ -179,27 +179,36 @@ def _goals(cells: DataFrame, name: str, recipe: Recipe, budget: float) -> DataFr
     return materialize(values.select(name, (budget * share).alias("goal")))
 
 
-def _pooled_weight(cells: DataFrame, goals: Mapping[str, DataFrame], start: float) -> Column:
+def _pooled_weight(cells: DataFrame, goals: Mapping[str, DataFrame], budget: float) -> Column:
     """The weights that fit if all but each dimension's largest values are taken as one."""
     codes, pooled_goals = [], []
     for name, wanted in goals.items():
         largest = dict(top_k(wanted, "goal", _UNPOOLED_VALUES, [name]).collect())
         code = F.coalesce(_index_in(list(largest), name), F.lit(len(largest)))
-        rest = wanted.where(code == len(largest)).agg(F.zeroifnull(F.sum("goal"))).first()[0]
         codes.append(code)
-        pooled_goals.append(np.array([*largest.values(), rest]))
+        pooled_goals.append(np.array([*largest.values(), max(0, budget - sum(largest.values()))]))
     table = sorted(cells.groupBy(*codes).sum("n_tokens").collect())
     *coded, tokens = np.array(table, np.int64).reshape(-1, len(codes) + 1).T
-    factors = rake(tokens, coded, pooled_goals, start)
+    factors = rake(tokens, coded, pooled_goals, start=budget / tokens.sum() if budget else 1)
     return reduce(mul, [F.lit(factor.tolist())[code] for factor, code in zip(factors, codes)])
 
 
-def _step(cells: DataFrame, name: str, goals: DataFrame) -> Lookup:
-    """By how much each value of a dimension has a `miss`, and the `step` that would mend it."""
+def _rescaled(cells: DataFrame, name: str, goals: DataFrame) -> DataFrame:
+    """The cells with weights that bring each value of one dimension toward its goal."""
     sums = cells.groupBy(name).agg(F.sum(_drawn()).alias("have"), F.sum("n_tokens").alias("all"))
     step = F.coalesce(F.try_divide(F.least("goal", "all"), "have"), F.lit(1.0)).alias("step")
-    miss = F.abs(F.col("goal") - F.col("have")).alias("miss")
-    return Lookup.of(sums.join(goals, name, "left").select(name, step, miss), name)
+    steps = Lookup.of(sums.join(goals, name, "left").select(name, step), name)
+    weight = F.least(F.col("weight") * F.col("step"), F.lit(_MAX_FACTOR))
+    return lookup_join(cells, steps).withColumn("weight", weight).select(cells.columns)
+
+
+def _largest_miss(cells: DataFrame, goals: Mapping[str, DataFrame]) -> float:
+    """By how many tokens the marginal that is furthest from its goal misses it."""
+    entries = [cells.select(F.lit(name), name, _drawn()) for name in goals]
+    entries += [wanted.select(F.lit(name), name, -F.col("goal")) for name, wanted in goals.items()]
+    ledger = reduce(DataFrame.union, entries).toDF("dimension", "value", "tokens")
+    balances = ledger.groupBy("dimension", "value").agg(F.sum("tokens").alias("balance"))
+    return balances.agg(F.max(F.abs("balance"))).first()[0] or 0
 
 
 def _drawn() -> Column:

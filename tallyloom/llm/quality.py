@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.arrays import Batches
 from tallyloom.llm.corpus import bounded_sample, limit_arrow_batches
 from tallyloom.llm.logistic import Logistic, sigmoid
 from tallyloom.llm.quality_features import PAGE_FEATURES, document_views
@@ -113,23 +114,21 @@ class CoTraining:
         terms = self._telling_terms(examples.where(F.array_contains("teaches", "content")))
         found = F.array_intersect("views.terms", F.lit(terms.tolist()).cast("array<int>"))
         pupils = [F.array_contains("teaches", name).alias(name) for name in _PUPILS]
-        sample = (
-            examples.withColumn("views", F.col("views").withField("terms", found))
-            .select("example", "sketch", "views", "defective", *pupils)
-            .toArrow()
-            .sort_by([("example", "ascending"), ("defective", "ascending")])
-        )
-        defective, true = sample["defective"].to_numpy(), sample["calibration"].to_numpy()
-        folds = np.where(true, sample["sketch"].to_numpy() % _FOLDS, -1)
-        inputs = _inputs(sample["views"].combine_chunks(), terms)
-        views, odds = zip(
-            *[
-                _fit_calibrated(x, defective, sample[view].to_numpy(), folds, ridge)
-                for view, x, ridge in zip(_VIEWS, inputs, _RIDGES)
-            ]
-        )
-        blend = Logistic.fit(np.column_stack(odds), _softened(defective[true]), ridge=0.1)
-        return DefectModel(terms, views, blend)
+        reduced = examples.withColumn("views", F.col("views").withField("terms", found))
+        sample = reduced.select("example", "sketch", "views", "defective", *pupils)
+
+        def fit(batches: Batches) -> Batches:
+            if arrived := list(batches):
+                fitted = _fit_sample(pa.Table.from_batches(arrived), terms)
+                weights, intercepts = zip(*fitted)
+                yield pa.record_batch({"weights": list(weights), "intercept": list(intercepts)})
+
+        # The sample is bounded, so one task can fit it, and only the weights are read back.
+        rows = sample.repartition(1).mapInArrow(fit, "weights array<double>, intercept double")
+        fitted = [Logistic(np.array(weights), intercept) for weights, intercept in rows.collect()]
+        untaught = [Logistic(np.zeros(n), 0) for n in (len(terms), PAGE_FEATURES, len(_VIEWS))]
+        *views, blend = fitted or untaught
+        return DefectModel(terms, tuple(views), blend)
 
     def _telling_terms(self, examples: DataFrame) -> np.ndarray:
         defective, bad, good = F.col("defective"), F.col("bad"), F.col("good")
@@ -149,7 +148,8 @@ class CoTraining:
             .withColumn("g", g_statistic)
             .where((bad * all_good > _LEAST_LIFT * (good + 1) * all_bad) & (F.col("g") > least_g))
         )
-        return top_k(telling, "g", self.max_terms, ["term"]).toArrow()["term"].to_numpy()
+        best = top_k(telling, "g", self.max_terms, ["term"]).collect()
+        return np.array([row.term for row in best], np.int32)
 
 
 def document_features(docs: DataFrame) -> DataFrame:
@@ -224,7 +224,7 @@ def _score(chances: Column, defects: int) -> Column:
 
 def _fetch(features: DataFrame, sample: DataFrame) -> DataFrame:
     """The features of a sample, which its limit makes small enough to broadcast."""
-    wanted = F.broadcast(materialize(sample.select("example", "defective", "teaches")))
+    wanted = F.broadcast(sample.select("example", "defective", "teaches"))
     return materialize(features.drop("doc_id").join(wanted, "example").distinct())
 
 
@@ -233,12 +233,26 @@ def _inputs(views: pa.StructArray, terms: np.ndarray) -> tuple[np.ndarray, np.nd
     lists, pages = views.flatten()
     places = pc.index_in(lists.flatten(), pa.array(terms)).fill_null(-1).to_numpy()
     found = np.flatnonzero(places >= 0)
-    content = np.zeros((len(views), len(terms)), np.float32)
+    content = np.zeros((len(views), len(terms)), np.uint8)
     ends = np.cumsum(lists.value_lengths().to_numpy())
     content[np.searchsorted(ends, found, "right"), places[found]] = 1
     return content, pages.flatten().to_numpy().reshape(-1, PAGE_FEATURES)
 
 
+def _fit_sample(sample: pa.Table, terms: np.ndarray) -> list[Logistic]:
+    """The calibrated classifier of each view, and then their blend."""
+    sample = sample.sort_by([("example", "ascending"), ("defective", "ascending")])
+    defective, is_true = sample["defective"].to_numpy(), sample["calibration"].to_numpy()
+    folds = np.where(is_true, sample["sketch"].to_numpy() % _FOLDS, -1)
+    inputs = _inputs(sample["views"].combine_chunks(), terms)
+    fits = [
+        _fit_calibrated(matrix, defective, sample[view].to_numpy(), folds, ridge)
+        for view, matrix, ridge in zip(_VIEWS, inputs, _RIDGES)
+    ]
+    views, odds = zip(*fits)
+    return [*views, Logistic.fit(np.column_stack(odds), _softened(defective[is_true]), ridge=0.1)]
+
+
 def _fit_calibrated(
     inputs: np.ndarray, defective: np.ndarray, taught: np.ndarray, folds: np.ndarray, ridge: float
 ) -> tuple[Logistic, np.ndarray]:
