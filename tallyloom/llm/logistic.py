@@ -1,12 +1,71 @@
-"""Logistic regression on a small dense sample."""
+"""Logistic regression on a sample, with a few dense inputs or any number of sparse ones."""
 
+from collections import deque
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
+from tallyloom.llm.arrays import bounded_slices, offsets_of
+
 _MAX_STEPS = 100
 _TOLERANCE = 1e-7
 _ROWS_AT_ONCE = 2_048
+_MAX_SPARSE_STEPS = 2_000
+_SPARSE_TOLERANCE = 1e-3
+_REMEMBERED_STEPS = 6
+# A column's lift is estimated as if it had also been seen in this many average rows.
+_PRIOR_ROWS = 10
+_LEAST_SPREAD = 0.01
+_LONG_ROW = 500
+_ENTRIES_AT_ONCE = 1 << 15
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix given by the `columns` that are present, row by row, and each row's number of them.
+
+    Entries are 1 in short rows and shrink in long ones, which hold more columns by chance.
+    """
+
+    columns: np.ndarray
+    sizes: np.ndarray
+    width: int
+
+    @property
+    def entries(self) -> np.ndarray:
+        """The value that each row has in all of its columns."""
+        return (1 + self.sizes / _LONG_ROW) ** -0.5
+
+    def __len__(self) -> int:
+        return len(self.sizes)
+
+    def __getitem__(self, chosen: np.ndarray) -> "SparseRows":
+        return SparseRows(self.columns[chosen.repeat(self.sizes)], self.sizes[chosen], self.width)
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(self))
+        for rows, starts, columns in self._parts:
+            sums[rows] = np.add.reduceat(weights.take(columns, mode="wrap"), starts)
+        return sums * self.entries
+
+    def column_sums(self, values: np.ndarray) -> np.ndarray:
+        """For each column, the sum of the values of the rows that have it."""
+        sums, values = np.zeros(self.width), values.astype(float)
+        for rows, _, columns in self._parts:
+            np.add.at(sums, columns, values[rows].repeat(self.sizes[rows]))
+        return sums
+
+    @cached_property
+    def _parts(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Parts that fit the cache: their non-empty rows, where each starts, and their columns."""
+        offsets, parts = offsets_of(self.sizes), []
+        for part in bounded_slices(self.sizes, _ENTRIES_AT_ONCE):
+            rows, first = part.start + np.flatnonzero(self.sizes[part]), offsets[part.start]
+            parts.append((rows, offsets[rows] - first, self.columns[first : offsets[part.stop]]))
+        return parts
 
 
 class Logistic(NamedTuple):
@@ -42,7 +101,33 @@ class Logistic(NamedTuple):
             theta -= step
         raise RuntimeError(f"The logistic fit did not converge in {_MAX_STEPS} steps")
 
-    def log_odds(self, inputs: np.ndarray) -> np.ndarray:
+    @classmethod
+    def fit_sparse(cls, inputs: SparseRows, targets: np.ndarray, ridge: float) -> "Logistic":
+        """Fit a weight to every column, under a ridge that eases with the column's lift.
+
+        Under an even ridge, the many columns that occur once would explain each row away before a
+        rare but telling one had gained any weight.
+        """
+        share = (targets.sum() + 1) / (len(targets) + 2)
+        hits, seen = inputs.column_sums(targets), inputs.column_sums(np.ones(len(inputs)))
+        lift = np.log((hits / share + _PRIOR_ROWS) / (seen + _PRIOR_ROWS))
+        spread = _LEAST_SPREAD + np.tanh((lift * hits / (hits + 2)) ** 4)
+        penalty = np.append(ridge / spread**2, 0.01)
+
+        def loss(theta: np.ndarray) -> tuple[float, np.ndarray]:
+            odds = inputs @ theta[:-1] + theta[-1]
+            errors, pull = sigmoid(odds) - targets, penalty * theta
+            value = (np.logaddexp(0, odds) - targets * odds).sum() + pull @ theta / 2
+            slopes = np.append(inputs.column_sums(errors * inputs.entries), errors.sum())
+            return value, slopes + pull
+
+        # Columns that decide their rows leave those rows with little curvature.
+        undecided = np.append(np.minimum(hits, seen - hits), share * len(inputs))
+        start = np.append(np.zeros(inputs.width), np.log(share / (1 - share)))
+        theta = _minimize(loss, start, penalty + 0.02 * (undecided + 1))
+        return cls(theta[:-1], float(theta[-1]))
+
+    def log_odds(self, inputs: np.ndarray | SparseRows) -> np.ndarray:
         """One value for each row of inputs."""
         return inputs @ self.weights + self.intercept
 
@@ -52,6 +137,31 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
+def _minimize(
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], theta: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """L-BFGS on a strictly convex loss, from `theta` and a guess at its Hessian's `diagonal`."""
+    history = deque(maxlen=_REMEMBERED_STEPS)
+    (current, gradient), scale = loss(theta), 1.0
+    for _ in range(_MAX_SPARSE_STEPS):
+        if gradient @ (gradient / diagonal) <= _SPARSE_TOLERANCE * (1 + current):
+            return theta
+        step, shares = gradient.copy(), []
+        for move, change, bend in reversed(history):
+            shares.append(move @ step / bend)
+            step -= shares[-1] * change
+        step *= scale / diagonal
+        for move, change, bend in history:
+            step += (shares.pop() - change @ step / bend) * move
+        while (trial := loss(theta - step))[0] > current - 1e-4 * (gradient @ step):
+            step /= 4
+        change = gradient - trial[1]
+        history.append((step, change, step @ change))
+        scale = step @ change / (change @ (change / diagonal))
+        theta, (current, gradient) = theta - step, trial
+    raise RuntimeError(f"The logistic fit did not converge in {_MAX_SPARSE_STEPS} steps")
+
+
 def _curvature(design: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """The Hessian of the log loss, summed in parts so that the sample is not copied."""
     spread = np.sqrt(chances * (1 - chances))[:, None]

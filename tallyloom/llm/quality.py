@@ -6,26 +6,24 @@ other is confident about. Finally both are calibrated on true labels that they w
 and combined. See Blum and Mitchell, "Combining labeled and unlabeled data with co-training" (1998).
 
 Features, scores and the search for confident examples cover all documents. The classifiers are
-fitted to a sample whose size `CoTraining` bounds.
+fitted to a sample whose size `CoTraining` bounds. Every term and stem of the sample gets a weight.
 """
 
-import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import Batches
-from tallyloom.llm.corpus import bounded_sample, limit_arrow_batches
-from tallyloom.llm.logistic import Logistic, sigmoid
+from tallyloom.llm.arrays import Batches, offsets_of
+from tallyloom.llm.corpus import bounded_sample, limit_arrow_batches, share
+from tallyloom.llm.logistic import Logistic, SparseRows, sigmoid
 from tallyloom.llm.quality_features import PAGE_FEATURES, document_views
 from tallyloom.operators.columns import compute_once
-from tallyloom.operators.ranking import top_k
 from tallyloom.session import map_concurrently
 from tallyloom.sources.scratch import materialize
 
@@ -33,21 +31,23 @@ _VIEWS = ("content", "page")
 _PUPILS = (*_VIEWS, "calibration")
 _RIDGES = (0.1, 1.0)
 _FOLDS = 4
-# A term is evidence only if it is this much more common in defective texts.
-_LEAST_LIFT = 4
 
 
 @dataclass(frozen=True)
 class DefectModel:
-    """The telling `terms`, a classifier for each view, and the `blend` of their log-odds."""
+    """All `terms` and stems seen, a classifier for each view, and the `blend` of their log-odds."""
 
     terms: np.ndarray
     views: tuple[Logistic, ...]
     blend: Logistic
 
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.terms)
+
     def chances(self, views: pa.StructArray) -> np.ndarray:
         """Per document, the chance of the defect by content, by page and by both."""
-        inputs = _inputs(views, self.terms)
+        inputs = _inputs(views, self._index)
         odds = np.column_stack([view.log_odds(x) for view, x in zip(self.views, inputs)])
         return sigmoid(np.column_stack([odds, self.blend.log_odds(odds)]))
 
@@ -56,15 +56,13 @@ class DefectModel:
 class CoTraining:
     """At most `max_labelled` true labels are used, and `per_round` guessed ones in each round.
 
-    A guess needs the `confidence` of one view. The content view uses the `max_terms` most telling
-    terms.
+    A guess needs the `confidence` of one view.
     """
 
     rounds: int = 2
     max_labelled: int = 16_000
     per_round: int = 2_000
     confidence: float = 0.97
-    max_terms: int = 192
 
     def fit(self, features: DataFrame, labels: DataFrame) -> DefectModel:
         """Learn one defect from `document_features` and rows of (`doc_id`, boolean `defective`)."""
@@ -93,7 +91,8 @@ class CoTraining:
     ) -> DataFrame:
         """New examples from all other documents. Each teaches the view that did not judge it."""
         unseen = features.join(F.broadcast(examples.select("sketch")), "sketch", "left_anti")
-        scored = unseen.select("example", _chances([model], F.col("views")).alias("chances"))
+        chances = _chances(features.sparkSession, [model], F.col("views"))
+        scored = unseen.select("example", chances.alias("chances"))
         by_view = {view: F.col("chances")[index] for index, view in enumerate(_VIEWS)}
         scored = compute_once(scored, "chances").withColumns(by_view)
         sure = {view: F.abs(F.col(view) - 0.5) >= self.confidence - 0.5 for view in _VIEWS}
@@ -111,45 +110,24 @@ class CoTraining:
         return _fetch(features, bounded_sample(materialize(confident), self.per_round, seed))
 
     def _fit_views(self, examples: DataFrame) -> DefectModel:
-        terms = self._telling_terms(examples.where(F.array_contains("teaches", "content")))
-        found = F.array_intersect("views.terms", F.lit(terms.tolist()).cast("array<int>"))
         pupils = [F.array_contains("teaches", name).alias(name) for name in _PUPILS]
-        reduced = examples.withColumn("views", F.col("views").withField("terms", found))
-        sample = reduced.select("example", "sketch", "views", "defective", *pupils)
+        sample = examples.select("example", "sketch", "views", "defective", *pupils)
 
         def fit(batches: Batches) -> Batches:
             if arrived := list(batches):
-                fitted = _fit_sample(pa.Table.from_batches(arrived), terms)
-                weights, intercepts = zip(*fitted)
-                yield pa.record_batch({"weights": list(weights), "intercept": list(intercepts)})
+                terms, fitted = _fit_sample(pa.Table.from_batches(arrived))
+                weights, intercepts = map(list, zip(*fitted))
+                columns = [[terms, None, None], weights, intercepts]
+                yield pa.record_batch(columns, ["terms", "weights", "intercept"])
 
         # The sample is bounded, so one task can fit it, and only the weights are read back.
-        rows = sample.repartition(1).mapInArrow(fit, "weights array<double>, intercept double")
-        fitted = [Logistic(np.array(weights), intercept) for weights, intercept in rows.collect()]
-        untaught = [Logistic(np.zeros(n), 0) for n in (len(terms), PAGE_FEATURES, len(_VIEWS))]
+        schema = "terms array<int>, weights array<double>, intercept double"
+        terms, weights, intercepts = sample.coalesce(1).mapInArrow(fit, schema).toArrow().columns
+        fitted = [Logistic(w.values.to_numpy(), b.as_py()) for w, b in zip(weights, intercepts)]
+        untaught = [Logistic(np.zeros(n), 0) for n in (0, PAGE_FEATURES, len(_VIEWS))]
         *views, blend = fitted or untaught
-        return DefectModel(terms, tuple(views), blend)
-
-    def _telling_terms(self, examples: DataFrame) -> np.ndarray:
-        defective, bad, good = F.col("defective"), F.col("bad"), F.col("good")
-        counts = [F.count_if(defective).alias("bad"), F.count_if(~defective).alias("good")]
-        all_bad, all_good = examples.agg(*counts).first()
-        g_statistic = 2 * (
-            _log_likelihood(bad, good)
-            + _log_likelihood(all_bad - bad, all_good - good)
-            - _log_likelihood(F.lit(all_bad), F.lit(all_good))
-        )
-        # More examples put more terms to the test, so the bar against flukes rises with them.
-        least_g = 3 * math.log1p(all_bad + all_good)
-        telling = (
-            examples.select("defective", F.explode("views.terms").alias("term"))
-            .groupBy("term")
-            .agg(*counts)
-            .withColumn("g", g_statistic)
-            .where((bad * all_good > _LEAST_LIFT * (good + 1) * all_bad) & (F.col("g") > least_g))
-        )
-        best = top_k(telling, "g", self.max_terms, ["term"]).collect()
-        return np.array([row.term for row in best], np.int32)
+        seen = terms[0].values.to_numpy() if fitted else np.empty(0, np.int32)
+        return DefectModel(seen, tuple(views), blend)
 
 
 def document_features(docs: DataFrame) -> DataFrame:
@@ -185,7 +163,8 @@ def classify_documents(
     columns are ignored, and no rows in gives no rows out.
     """
     features = document_features(docs)
-    chances = _chances(fit_defects(features, labels, defects, training), F.col("views"))
+    models = fit_defects(features, labels, defects, training)
+    chances = _chances(docs.sparkSession, models, F.col("views"))
     names = [f"p_{name}{view}" for name in defects for view in ("_content", "_page", "")]
     score = _score(chances, len(defects))
     return features.select(
@@ -204,15 +183,17 @@ def drop_defective(
 ) -> DataFrame:
     """The whole rows that `classify_documents` keeps. Texts are read again but never shuffled."""
     models = fit_defects(document_features(docs), labels, defects, training)
-    return docs.where(_score(_chances(models, document_views()), len(models)) >= 0.5)
+    chances = _chances(docs.sparkSession, models, document_views())
+    return docs.where(_score(chances, len(models)) >= 0.5)
 
 
-def _chances(models: list[DefectModel], views: Column) -> Column:
+def _chances(spark: SparkSession, models: list[DefectModel], views: Column) -> Column:
     """The three chances of each model in turn."""
+    shared = share(spark, models)
 
     @F.arrow_udf("array<double>")
     def chances(views: pa.Array) -> pa.Array:
-        table = np.hstack([model.chances(views) for model in models]).round(9)
+        table = np.hstack([model.chances(views) for model in shared.value]).round(9)
         return pa.ListArray.from_arrays(np.arange(len(table) + 1) * table.shape[1], table.ravel())
 
     return chances(views)
@@ -228,42 +209,53 @@ def _fetch(features: DataFrame, sample: DataFrame) -> DataFrame:
     return materialize(features.drop("doc_id").join(wanted, "example").distinct())
 
 
-def _inputs(views: pa.StructArray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The matrix of each view: which of the terms a document has, and its page."""
-    lists, pages = views.flatten()
-    places = pc.index_in(lists.flatten(), pa.array(terms)).fill_null(-1).to_numpy()
-    found = np.flatnonzero(places >= 0)
-    content = np.zeros((len(views), len(terms)), np.uint8)
-    ends = np.cumsum(lists.value_lengths().to_numpy())
-    content[np.searchsorted(ends, found, "right"), places[found]] = 1
+def _inputs(views: pa.StructArray, known: pd.Index) -> tuple[SparseRows, np.ndarray]:
+    """The matrix of each view: which known terms and stems a document has, and its page."""
+    terms, stems, pages = views.flatten()
+    sizes = np.column_stack([lists.value_lengths().to_numpy() for lists in (terms, stems)])
+    is_term = np.tile([True, False], len(views)).repeat(sizes.ravel())
+    places = np.empty(len(is_term), np.intp)
+    places[is_term] = known.get_indexer(terms.flatten().to_numpy())
+    places[~is_term] = known.get_indexer(stems.flatten().to_numpy())
+    bounds = offsets_of(sizes.sum(axis=1))
+    bounds -= np.searchsorted(np.flatnonzero(places < 0), bounds)
+    content = SparseRows(places[places >= 0], np.diff(bounds), len(known))
     return content, pages.flatten().to_numpy().reshape(-1, PAGE_FEATURES)
 
 
-def _fit_sample(sample: pa.Table, terms: np.ndarray) -> list[Logistic]:
-    """The calibrated classifier of each view, and then their blend."""
+def _fit_sample(sample: pa.Table) -> tuple[np.ndarray, list[Logistic]]:
+    """All terms and stems; the calibrated classifier of each view, and then their blend."""
     sample = sample.sort_by([("example", "ascending"), ("defective", "ascending")])
     defective, is_true = sample["defective"].to_numpy(), sample["calibration"].to_numpy()
     folds = np.where(is_true, sample["sketch"].to_numpy() % _FOLDS, -1)
-    inputs = _inputs(sample["views"].combine_chunks(), terms)
+    viewed = sample["views"].combine_chunks()
+    ids = [viewed.field(name).flatten().unique().to_numpy() for name in ("terms", "stems")]
+    terms = np.concatenate(ids)
+    inputs, fitters = _inputs(viewed, pd.Index(terms)), (Logistic.fit_sparse, Logistic.fit)
     fits = [
-        _fit_calibrated(matrix, defective, sample[view].to_numpy(), folds, ridge)
-        for view, matrix, ridge in zip(_VIEWS, inputs, _RIDGES)
+        _fit_calibrated(matrix, defective, sample[view].to_numpy(), folds, partial(fit, ridge=r))
+        for view, matrix, fit, r in zip(_VIEWS, inputs, fitters, _RIDGES)
     ]
     views, odds = zip(*fits)
-    return [*views, Logistic.fit(np.column_stack(odds), _softened(defective[is_true]), ridge=0.1)]
+    blend = Logistic.fit(np.column_stack(odds), _softened(defective[is_true]), ridge=0.1)
+    return terms, [*views, blend]
 
 
 def _fit_calibrated(
-    inputs: np.ndarray, defective: np.ndarray, taught: np.ndarray, folds: np.ndarray, ridge: float
+    inputs: np.ndarray | SparseRows,
+    defective: np.ndarray,
+    taught: np.ndarray,
+    folds: np.ndarray,
+    fit: Callable[..., Logistic],
 ) -> tuple[Logistic, np.ndarray]:
     """One view's classifier after Platt scaling, and its out-of-fold log-odds of true labels."""
     odds = np.zeros(len(inputs))
     for fold in range(_FOLDS):
         used, unused = taught & (folds != fold), folds == fold
-        odds[unused] = Logistic.fit(inputs[used], defective[used], ridge).log_odds(inputs[unused])
+        odds[unused] = fit(inputs[used], defective[used]).log_odds(inputs[unused])
     odds = odds[folds >= 0, None]
     scaling = Logistic.fit(odds, _softened(defective[folds >= 0]), ridge=0.1)
-    raw, (slope,) = Logistic.fit(inputs[taught], defective[taught], ridge), scaling.weights
+    raw, (slope,) = fit(inputs[taught], defective[taught]), scaling.weights
     scaled = Logistic(slope * raw.weights, slope * raw.intercept + scaling.intercept)
     return scaled, scaling.log_odds(odds)
 
@@ -272,8 +264,3 @@ def _softened(defective: np.ndarray) -> np.ndarray:
     """Platt's targets, which claim no more certainty than the number of labels can give."""
     bad, good = defective.sum(), (~defective).sum()
     return np.where(defective, (bad + 1) / (bad + 2), 1 / (good + 2))
-
-
-def _log_likelihood(one: Column, other: Column) -> Column:
-    """Of two counts, under the shares that they themselves show."""
-    return sum(F.when(n > 0, n * F.log(n / (one + other))).otherwise(0) for n in (one, other))

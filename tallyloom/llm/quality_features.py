@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import flat_bytes, offsets_of, text_blocks
-from tallyloom.llm.terms import BLOCK_BYTES, Terms, split_terms
+from tallyloom.llm.terms import BLOCK_BYTES, Terms, split_stems, split_terms
 
 _SOURCE_SLOTS, _LANG_SLOTS, _MEASURES = 32, 8, 9
 PAGE_FEATURES = _MEASURES + _SOURCE_SLOTS + _LANG_SLOTS
@@ -14,24 +14,27 @@ PAGE_FEATURES = _MEASURES + _SOURCE_SLOTS + _LANG_SLOTS
 # Stands in for any term that repeats the one before it.
 _STUTTER = 0
 _DOMINANT_COUNT, _DOMINANT_SHARE = 3, 0.03
+_STEM_BYTES = 5
 
 
 def document_views() -> Column:
-    """A struct of `terms` and `page`, from the columns `text`, `source` and `lang`.
+    """A struct of `terms`, `stems` and `page`, from the columns `text`, `source` and `lang`.
 
     `terms` says what the text holds: the sorted hashes of its distinct terms, and a second id for
-    each term that dominates it. `page` says nothing about which words those are: it has the size
-    and layout of the text and the hashed source and language. Null is a value like any other there,
-    and a null text is empty.
+    each term that dominates it. `stems` has the hashes of its words' beginnings, which pool the
+    rare forms of a word. `page` says nothing about which words those are: it has the size and
+    layout of the text and the hashed source and language. Null is a value like any other there, and
+    a null text is empty.
     """
 
-    @F.arrow_udf("terms array<int>, page array<float>")
+    @F.arrow_udf("terms array<int>, stems array<int>, page array<float>")
     def views(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
-        terms, layouts = zip(*map(_view_block, text_blocks(texts, BLOCK_BYTES)))
+        terms, stems, layouts = zip(*map(_view_block, text_blocks(texts, BLOCK_BYTES)))
         origin = [_slots(sources, _SOURCE_SLOTS), _slots(langs, _LANG_SLOTS)]
         page = np.hstack([np.vstack(layouts), *origin]).astype(np.float32)
         pages = pa.ListArray.from_arrays(np.arange(len(page) + 1) * PAGE_FEATURES, page.ravel())
-        return pa.StructArray.from_arrays([pa.concat_arrays(terms), pages], ["terms", "page"])
+        fields = [pa.concat_arrays(terms), pa.concat_arrays(stems), pages]
+        return pa.StructArray.from_arrays(fields, ["terms", "stems", "page"])
 
     return views(F.col("text"), F.hash("source"), F.hash("lang"))
 
@@ -42,7 +45,7 @@ def _slots(hashes: pa.Array, count: int) -> np.ndarray:
     return np.eye(count)[first % count] + np.eye(count)[second]
 
 
-def _view_block(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+def _view_block(texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray, np.ndarray]:
     terms = split_terms(texts)
     keys = terms.rows << 32 | (terms.hashes >> 34 << 1).astype(np.int64)
     stutters = terms.rows[1:][keys[1:] == keys[:-1]]
@@ -51,9 +54,25 @@ def _view_block(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
     shares = counts / np.bincount(terms.rows, minlength=len(texts))[owners]
     dominant = keys[(counts >= _DOMINANT_COUNT) & (shares >= _DOMINANT_SHARE)] | 1
     keys = np.insert(keys, np.searchsorted(keys, dominant), dominant)
-    sizes = np.bincount(keys >> 32, minlength=len(texts))
-    lists = pa.ListArray.from_arrays(offsets_of(sizes), keys.astype(np.int32))
-    return lists, _layout(texts, terms, np.bincount(owners, counts * (counts - 1.0), len(texts)))
+    layout = _layout(texts, terms, np.bincount(owners, counts * (counts - 1.0), len(texts)))
+    return _lists(keys, len(texts)), _lists(_stem_keys(texts, terms), len(texts)), layout
+
+
+def _stem_keys(texts: pa.Array, terms: Terms) -> np.ndarray:
+    """An id for each stem's first, second and third use in a text, since one may be chance.
+
+    The ids are negative, so that none equals a term's.
+    """
+    stems = split_stems(texts, terms, _STEM_BYTES)
+    keys = stems.rows << 32 | 1 << 31 | (stems.hashes >> 35 << 2).astype(np.int64)
+    keys, counts = np.unique(keys, return_counts=True)
+    return np.sort(np.concatenate([keys[counts > earlier] | earlier for earlier in range(3)]))
+
+
+def _lists(keys: np.ndarray, count: int) -> pa.ListArray:
+    """The ids of each text, from sorted keys that hold a text's row above an id."""
+    sizes = np.bincount(keys >> 32, minlength=count)
+    return pa.ListArray.from_arrays(offsets_of(sizes), keys.astype(np.int32))
 
 
 def _layout(texts: pa.Array, terms: Terms, equal_pairs: np.ndarray) -> np.ndarray:

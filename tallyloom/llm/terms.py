@@ -18,12 +18,16 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Terms(NamedTuple):
-    """All terms in text order: the row of their text, their hash, size in bytes and kind."""
+    """All terms in text order: the row of their text, their hash, size in bytes and kind.
+
+    `starts` are their places in the bytes of all texts end to end.
+    """
 
     rows: np.ndarray
     hashes: np.ndarray
     sizes: np.ndarray
     is_word: np.ndarray
+    starts: np.ndarray
 
 
 def split_terms(texts: pa.Array) -> Terms:
@@ -38,7 +42,15 @@ def split_terms(texts: pa.Array) -> Terms:
     sizes = bounds[visible + 1] - starts
     rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
     hashes = _hashes(data.tobytes().lower(), starts, sizes)
-    return Terms(rows, hashes, sizes, kinds[starts] == _WORD)
+    return Terms(rows, hashes, sizes, kinds[starts] == _WORD, starts)
+
+
+def split_stems(texts: pa.Array, terms: Terms, size: int) -> Terms:
+    """The first `size` bytes of each word that has as many."""
+    words = np.flatnonzero(terms.is_word & (terms.sizes >= size))
+    starts, lengths = terms.starts[words], np.full(len(words), size)
+    hashes = _hashes(flat_bytes(texts)[0].tobytes().lower(), starts, lengths)
+    return Terms(terms.rows[words], hashes, lengths, terms.is_word[words], starts)
 
 
 def _hashes(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

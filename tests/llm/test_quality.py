@@ -11,7 +11,7 @@ from tallyloom.llm.logistic import Logistic, sigmoid
 from tallyloom.llm.quality import CoTraining, classify_documents, drop_defective
 from tallyloom.llm.queries import labelled_defects
 from tests.llm.corpora import SCHEMA, documents, odd_rows, prose, with_clashes
-from tests.support import frame, tuples
+from tests.support import frame, sample_dir, tuples
 
 LABELS = "doc_id long, quality int"
 
@@ -37,6 +37,29 @@ def test_held_out_sample_labels_are_predicted(spark, data_dir):
     assert judged.keep[(judged.quality == 1) & (judged.toxic == 0)].mean() >= 0.98
 
 
+def test_toxic_texts_are_found_in_every_language(spark):
+    folder = sample_dir("sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
+    shown = F.col("doc_id") % 4 == 0
+    result = classify_documents(docs, labels.where(shown), {"toxic": F.col("toxic") == 1})
+    judged = result.join(labels.where(~shown), "doc_id").join(docs.drop("text"), "doc_id")
+    dropped = 1 - judged.toPandas().groupby(["toxic", "lang"]).keep.mean()
+    assert len(dropped[1]) == 4
+    assert dropped[1].min() >= 0.8 and dropped[0].max() <= 0.02, dropped.round(3).to_dict()
+
+
+def test_hundreds_of_rare_words_all_count(spark):
+    # Made-up spam: each of 300 invented words marks only five labelled texts.
+    rng = random.Random(15)
+    marks = ["".join(rng.choices("bcdfghjpqxy", k=7)) for _ in range(300)]
+    spam = [(i, f"{prose(rng, 30)} {marks[i % 300]}") for i in range(1_800)]
+    clean = [(i, prose(rng, 31)) for i in range(1_800, 9_000)]
+    labels = frame(spark, LABELS, [(i, int(i >= 1_800)) for i in range(300, 8_700)])
+    result = classify_documents(documents(spark, spam + clean), labels, junk(), CoTraining(0))
+    suspects = result.where("p_junk_content > 0.5").toPandas().doc_id
+    assert (suspects < 300).sum() == 300 and (suspects >= 8_700).sum() <= 3
+
+
 def test_the_page_view_teaches_the_content_view_new_words(spark):
     # Made-up spam: the labelled kind says "jackpot"; the other is first seen on the same site.
     rng = random.Random(13)
