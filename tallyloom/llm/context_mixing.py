@@ -1,6 +1,6 @@
 """Predict text bit by bit from hashed contexts, mixed by gated weights that learn as they read.
 
-Each predictor hashes one context (the last few bytes, or the word so far) into a table of counts,
+Each predictor looks up one context (the last few bytes, or the word so far) in a table of counts,
 which gives the log-odds of the next bit. A mixer adds those up with weights that are selected by
 the place in the word and in the byte, and an adaptive map corrects the sum. Mixer and map follow
 the gradient of the coding cost after every stretch of text. See Mahoney, "Adaptive weighing of
@@ -10,7 +10,7 @@ Counts are sums, so Spark gathers them from a whole corpus. The adaptive state s
 each document, so a score depends on neither its neighbours nor the partitioning.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyloom.llm.arrays import offsets_of, scramble
+from tallyloom.llm.arrays import differs_from_previous, offsets_of, scramble
 
 # Words never hold white space, so two of its characters can mark the end and the padding.
 _END, _PADDING = b"\n", b"\t"
@@ -65,76 +65,87 @@ class Script(NamedTuple):
         depth = np.minimum(position - np.maximum.accumulate(position * starts_word), 255)
         return cls(data, history, depth.astype(np.uint8), sizes, offsets_of(stretches)[:-1])
 
+    def is_text(self) -> np.ndarray:
+        """Mark the bytes that are not padding."""
+        return self.data != ord(_PADDING)
+
+
+class Counts(NamedTuple):
+    """Distinct `grams` in ascending order, and the `uses` of each."""
+
+    grams: np.ndarray
+    uses: np.ndarray
+
+    @classmethod
+    def total(cls, parts: Sequence["Counts"]) -> "Counts":
+        """The sum of several counts."""
+        grams, uses = map(np.concatenate, zip(*parts))
+        order = np.argsort(grams, kind="stable")
+        starts = np.flatnonzero(differs_from_previous(grams := grams[order]))
+        return cls(grams[starts], np.add.reduceat(uses[order], starts))
+
+    def log_odds(self, grams: np.ndarray, left_out: int = 0) -> np.ndarray:
+        """For each gram, the log-odds of a 1 before each bit of its byte, packed into 64 bits.
+
+        `left_out` uses of the gram itself are not counted. An unseen context has even odds.
+        """
+        below, odds = offsets_of(self.uses), np.empty((len(grams), 8), np.int8)
+        low = below[np.searchsorted(self.grams, grams & ~255)]
+        high = below[np.searchsorted(self.grams, grams | 255, "right")]
+        for place, bit in enumerate(reversed(range(8))):
+            middle = below[np.searchsorted(self.grams, (grams >> bit | 1) << bit)]
+            is_one = (grams >> bit & 1) == 1
+            ones = np.maximum(high - middle - left_out * is_one, 0)
+            zeros = np.maximum(middle - low - left_out * ~is_one, 0)
+            ratio = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)) / _ODDS_UNIT
+            odds[:, place] = ratio.round().clip(-127, 127)
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return odds.view(np.int64).ravel()
+
 
 @dataclass(frozen=True)
 class Predictors:
-    """One table for each number of preceding bytes in `orders`, and one for the word so far.
-
-    A table has 2 ** `slot_bits` slots. A slot counts the 16 values of the half byte that follows
-    its context, so one look-up serves four bits.
-    """
+    """One context for each number of preceding bytes in `orders`, and one for the word so far."""
 
     orders: tuple[int, ...] = (2, 3, 5)
-    slot_bits: int = 18
 
     def __post_init__(self) -> None:
         if not all(1 <= order <= _HISTORY for order in self.orders):
             raise ValueError(f"orders must lie between 1 and {_HISTORY}")
-        if not 8 <= self.slot_bits <= 22:
-            raise ValueError("slot_bits must lie between 8 and 22")
-
-    def no_counts(self, dtype: type) -> np.ndarray:
-        """Empty tables, one per row."""
-        return np.zeros((len(self.orders) + 1, 16 << self.slot_bits), dtype)
-
-    def count(self, script: Script, counts: np.ndarray) -> None:
-        """Add a block of documents to the tables."""
-        real = np.repeat(script.data != ord(_PADDING), 2).astype(counts.dtype)
-        for table, part, cells in self._cells(script):
-            np.add.at(counts[table], cells.ravel(), real[2 * part.start : 2 * part.stop])
-
-    def evidence(self, script: Script, odds: np.ndarray) -> np.ndarray:
-        """The log-odds of a 1 by predictor, stretch, byte and bit."""
-        found = np.empty((len(odds), len(script.data), 2), np.uint32)
-        for table, part, cells in self._cells(script):
-            odds[table].take(cells, out=found[table, part], mode="wrap")
-        return found.view(np.int8).reshape(len(odds), -1, _STRETCH, 8)
-
-    def _cells(self, script: Script) -> Iterator[tuple[int, slice, np.ndarray]]:
-        """Table by table, the cells of both halves of each byte, in parts that fit the cache."""
-        # Each half of a 64-bit hash picks a slot. The byte moves the second by its first half.
-        slots = ((1 << self.slot_bits) - 1) << 4
-        high, low = np.divmod(np.arange(256, dtype=np.uint64), 16)
-        within_slots = (high | (scramble(high) & slots | low) << 32).take(script.data)
-        for table, order in enumerate([*self.orders, None]):
-            for start in range(0, len(script.data), 1 << 14):
-                part = slice(start, start + (1 << 14))
+
+    def __len__(self) -> int:
+        return len(self.orders) + 1
+
+    def grams(self, script: Script) -> np.ndarray:
+        """By predictor and byte, a 56-bit key of the context with the byte itself below it."""
+        grams = np.empty((len(self), len(script.data)), np.uint64)
+        salts = scramble(np.arange(len(self)))
+        # The parts are small enough for the cache.
+        for start in range(0, len(script.data), 1 << 14):
+            part = slice(start, start + (1 << 14))
+            history, depth = script.history[part], script.depth[part]
+            for out, salt, order in zip(grams, salts, [*self.orders, None]):
                 if order:
-                    cells = script.history[part] >> 64 - 8 * order
+                    keys = history >> 64 - 8 * order
                 else:
-                    depth = script.depth[part]
-                    cells = (script.history[part] >> 56 - 8 * np.minimum(depth, 7)) * 257 + depth
-                cells *= 0x9E3779B97F4A7C15
-                cells ^= cells >> 29
-                cells *= 0xBF58476D1CE4E5B9
-                cells &= slots << 32 | slots
-                cells ^= within_slots[part]
-                yield table, part, cells.view("<u4").reshape(-1, 2)
-
-
-def log_odds(counts: np.ndarray) -> np.ndarray:
-    """For each cell, the log-odds of a 1 before each bit of its half byte, packed into 32 bits."""
-    tables = counts.reshape(len(counts), -1, 16)
-    odds = np.zeros((*tables.shape, 4), np.int8)
-    for table, out in zip(tables, odds):
-        used = np.flatnonzero(table.any(axis=1))
-        below = table[used].astype(np.float32)
-        for bit in reversed(range(4)):
-            zeros, ones = below[:, ::2], below[:, 1::2]
-            ratio = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)) / _ODDS_UNIT
-            out[used, :, bit] = ratio.round().clip(-127, 127).astype(np.int8).repeat(16 >> bit, 1)
-            below = zeros + ones
-    return odds.view(np.uint32).reshape(counts.shape)
+                    keys = history >> 56 - 8 * np.minimum(depth, 7)
+                    keys = keys * 0x94D049BB133111EB + depth
+                keys += salt
+                keys *= 0x9E3779B97F4A7C15
+                keys ^= keys >> 29
+                keys *= 0xBF58476D1CE4E5B9
+                keys &= ~np.uint64(255)
+                np.bitwise_or(keys, script.data[part], out=out[part])
+        return grams.view(np.int64)
+
+    def count(self, script: Script) -> Counts:
+        """The grams of a block of documents."""
+        grams = self.grams(script).compress(script.is_text(), axis=1)
+        return Counts(*np.unique(grams, return_counts=True))
+
+    def evidence(self, script: Script, odds: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The log-odds of a 1 by predictor, stretch, byte and bit, given those of any grams."""
+        return odds(self.grams(script).ravel()).view(np.int8).reshape(len(self), -1, _STRETCH, 8)
 
 
 @dataclass(frozen=True)

@@ -1,43 +1,55 @@
 """Score documents with a context-mixing language model, beside a unigram baseline.
 
-Both read a text as tokens: its words, with A to Z lower-cased, and then one end. The model's tables
-have a fixed size and hold the counts of all training documents. The vocabulary has no bound: its
-most frequent words are broadcast, which also takes the hot keys out, and all others are joined.
+Both read a text as tokens: its words, with A to Z lower-cased, and then one end. Neither the model's
+contexts nor the vocabulary have a bound: the most frequent of each are broadcast, which also takes
+the hot keys out, and all others are joined.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import Batches, offsets_of, split_words, text_blocks
-from tallyloom.llm.context_mixing import Mixer, Predictors, Script, log_odds
-from tallyloom.llm.corpus import bounded_sample, limit_arrow_batches, share, whole_text
+from tallyloom.llm.arrays import Batches, offsets_of
+from tallyloom.llm.context_mixing import Mixer, Predictors, Script
+from tallyloom.llm.context_tables import (
+    MODEL_BLOCK_BYTES,
+    KnownOdds,
+    count_grams,
+    look_up,
+    rare_grams,
+    shuffle_partitions,
+    word_blocks,
+)
+from tallyloom.llm.corpus import (
+    bounded_sample,
+    limit_arrow_batches,
+    share,
+    store_and_release,
+    whole_text,
+)
 from tallyloom.operators.joins import Lookup, lookup_join
-from tallyloom.sources.scratch import materialize
 
-_MODEL_BLOCK_BYTES = 1 << 20
+_DEALT_BLOCK_BYTES = 2 << 20
+_BLOCKS_PER_TASK = 8
 _WORD_BLOCK_BYTES = 16 << 20
 _LONGEST_BROADCAST_WORD = 64
 _LONGEST_PRIMER_BYTES = 16_384
 _PRIMER_BLOCK_BYTES = 16_384
-_TABLE_PARTS = 256
-# A byte adds to two cells, and a task's counts have 32 bits.
-_BYTES_PER_FLUSH = 1 << 30
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Predictors with their tables of log-odds, and the mixer's starting state."""
+    """Predictors with the log-odds of their grams, and the mixer's starting state."""
 
     predictors: Predictors
-    odds: np.ndarray
+    odds: Callable[[np.ndarray], np.ndarray]
     mixer: Mixer
 
     def bits(self, script: Script) -> np.ndarray:
@@ -45,18 +57,70 @@ class LanguageModel:
         return self.mixer.read(script, self.predictors.evidence(script, self.odds))[0]
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """Documents dealt into blocks, with the odds of the `frequent` grams and each block's `rare`."""
+
+    rows: DataFrame
+    count: int
+    frequent: Broadcast[KnownOdds]
+    rare: DataFrame
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, counts: DataFrame, predictors: Predictors, frequent_grams: int
+    ) -> "Blocks":
+        """Held-out rows get blocks of their own, so they have no say in how the others are dealt."""
+        sizes = dict(rows.groupBy("held_out").agg(F.sum(F.octet_length("text") + 64)).collect())
+        held, taught = (sizes.get(side, 0) // _DEALT_BLOCK_BYTES + 1 for side in (True, False))
+        lot = F.xxhash64("doc_id", "text")
+        block = F.when(F.col("held_out"), taught + F.pmod(lot, held)).otherwise(F.pmod(lot, taught))
+        rows = rows.withColumn("block", block)
+        top = _most_frequent(counts, frequent_grams)
+        known = look_up(top.select(F.lit(0).cast("long").alias("block"), "gram"), counts)
+        known = store_and_release(known.drop("block")).toArrow().combine_chunks()
+        frequent = share(rows.sparkSession, KnownOdds(known))
+        asked = store_and_release(rare_grams(rows, predictors, frequent))
+        return cls(rows, held + taught, frequent, store_and_release(look_up(asked, counts)))
+
+    def apply(self, wanted: Column, column: str, work: Callable, schema: str) -> DataFrame:
+        """Call `work` with each block's wanted rows, and a look-up of that `column` of odds.
+
+        Equal rows come once with their `count`, in an order that does not depend on the input's.
+        """
+        frequent = self.frequent
+
+        def visit(docs: pa.Table, answers: pa.Table) -> pa.Table:
+            rare = KnownOdds(answers.combine_chunks())
+
+            def odds(grams: np.ndarray) -> np.ndarray:
+                found, absent = frequent.value.find(grams, column)
+                found[absent] = rare.find(grams[absent], column)[0]
+                return found
+
+            return work(docs.sort_by("lot"), odds)
+
+        tasks = max(shuffle_partitions(self.rows), self.count // _BLOCKS_PER_TASK)
+        rows = self.rows.where(wanted).repartition(tasks, "block")
+        distinct = rows.groupBy(*rows.columns).count().withColumn("lot", F.xxhash64("text"))
+        answers = self.rare.repartition(tasks, "block").groupBy("block")
+        return distinct.groupBy("block").cogroup(answers).applyInArrow(visit, schema)
+
+
 def score_documents(
     docs: DataFrame,
     held_out: Column,
     predictors: Predictors = Predictors(),
     primer_docs: int = 512,
     frequent_words: int = 1 << 18,
+    frequent_grams: int = 1 << 20,
 ) -> DataFrame:
     """Score every row, learning only from those for which `held_out` is not true.
 
     Returns `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`,
     `base_score` (log10 probability under add-one unigrams), `score` (under the model) and the
-    model's `bits_per_byte`, where a token's bytes include one for what ends it.
+    model's `bits_per_byte`, where a token's bytes include one for what ends it. `frequent_words` and
+    `frequent_grams` say how much is broadcast: they change the plan, never the result.
 
     A null, empty or blank text is the end token alone. Repeated rows are each scored and each
     learnt from, and the id plays no part, so it may be null. With nothing to learn from, no token
@@ -64,15 +128,19 @@ def score_documents(
     """
     limit_arrow_batches(docs.sparkSession)
     rows = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "text")
+    rows = rows.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": whole_text()})
     training = rows.where(~F.col("held_out"))
     vocabulary = Lookup.of(count_words(training), "word")
     ends = training.count()
     words, distinct = vocabulary.rows.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     total, kinds = words + ends, distinct + (ends > 0)
 
-    model = train_model(training, predictors, min(primer_docs, ends // 8))
-    read = _read(rows, model, _most_frequent(vocabulary.rows, frequent_words))
-    read = materialize(read.withColumn("row", F.monotonically_increasing_id()))
+    counts = store_and_release(count_grams(training, predictors))
+    blocks = Blocks.of(rows, counts, predictors, frequent_grams)
+    mixer = train_mixer(training, counts, predictors, min(primer_docs, ends // 8))
+    short = vocabulary.rows.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
+    read = _read(blocks, predictors, mixer, _most_frequent(short, frequent_words).toArrow())
+    read = store_and_release(read.withColumn("row", F.monotonically_increasing_id()))
 
     # Exact decimals make the sum independent of the order in which the words arrive.
     weight = F.log10(F.col("count") + 1).cast("decimal(18,15)")
@@ -99,105 +167,62 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
-            for words in _word_blocks(batch["text"], _WORD_BLOCK_BYTES):
+            for words in word_blocks(batch["text"], _WORD_BLOCK_BYTES):
                 yield pa.record_batch(words.flatten().value_counts().flatten(), ["word", "count"])
 
     partial = docs.select("text").mapInArrow(count, "word string, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def train_model(docs: DataFrame, predictors: Predictors, primer_docs: int) -> LanguageModel:
-    """Count the contexts of all documents, and fit the state in which the mixer starts.
+def train_mixer(
+    docs: DataFrame, counts: DataFrame, predictors: Predictors, primer_docs: int
+) -> Mixer:
+    """Fit the state in which the mixer starts, on at most `primer_docs` texts of up to 16 KiB.
 
-    The mixer is a logistic classifier of bits. It is fitted on a sample of at most `primer_docs`
-    documents of up to 16 KiB, whose own counts are left out meanwhile so that they read as unseen.
+    Each byte's own count is left out meanwhile, so that it reads as unseen.
     """
-    counts = _count_contexts(docs, predictors)
-    modest = docs.select(whole_text().alias("text")).where(
-        F.octet_length("text") <= _LONGEST_PRIMER_BYTES
-    )
-    primer = bounded_sample(modest, primer_docs).toArrow()["text"].combine_chunks()
-    own = predictors.no_counts(np.float32)
-    for words in _word_blocks(primer, _MODEL_BLOCK_BYTES):
-        predictors.count(Script.of(words), own)
-    others, mixer = log_odds(np.subtract(counts, own, out=own)), Mixer.untrained(len(counts))
-    for script in map(Script.of, _word_blocks(primer, _PRIMER_BLOCK_BYTES)):
-        _, mixer = mixer.read(script, predictors.evidence(script, others))
-    return LanguageModel(predictors, log_odds(counts), mixer)
-
-
-def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` short words from the top, cut off by a histogram rather than by a sort."""
-    short = vocabulary.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
+    modest = docs.select("text").where(F.octet_length("text") <= _LONGEST_PRIMER_BYTES)
+    primer = bounded_sample(modest, primer_docs)
+    asked = count_grams(primer, predictors).select(F.lit(0).cast("long").alias("block"), "gram")
+    known, mixer = KnownOdds(look_up(asked, counts).toArrow()), Mixer.untrained(len(predictors))
+    texts = primer.toArrow()["text"].combine_chunks()
+    for script in map(Script.of, word_blocks(texts, _PRIMER_BLOCK_BYTES)):
+        evidence = predictors.evidence(script, lambda grams: known.find(grams, "unseen_odds")[0])
+        _, mixer = mixer.read(script, evidence)
+    return mixer
+
+
+def _most_frequent(counted: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows from the top, cut off by a histogram rather than by a sort."""
     level = F.floor(8 * F.log2("count"))
-    for lowest, words in sorted(short.groupBy(level).count().collect(), reverse=True):
-        if (limit := limit - words) < 0:
-            return short.where(level > lowest).toArrow()
-    return short.toArrow()
-
-
-def _word_blocks(texts: pa.Array, block_bytes: int) -> Iterator[pa.ListArray]:
-    return (split_words(pc.ascii_lower(block)) for block in text_blocks(texts, block_bytes))
+    for lowest, rows in sorted(counted.groupBy(level).count().collect(), reverse=True):
+        if (limit := limit - rows) < 0:
+            return counted.where(level > lowest)
+    return counted
 
 
-def _count_contexts(docs: DataFrame, predictors: Predictors) -> np.ndarray:
-    """Each task fills tables of its own; their parts are summed by different tasks."""
-
-    def parts(counts: np.ndarray) -> pa.RecordBatch:
-        packed = [zstandard.compress(part, 1) for part in counts.reshape(_TABLE_PARTS, -1)]
-        return pa.record_batch({"part": np.arange(_TABLE_PARTS), "counts": packed})
-
-    def count(batches: Batches) -> Batches:
-        counts, unsent = predictors.no_counts(np.uint32), 0
-        for batch in batches:
-            for script in map(Script.of, _word_blocks(batch["text"], _MODEL_BLOCK_BYTES)):
-                predictors.count(script, counts)
-                unsent += len(script.data)
-            if unsent >= _BYTES_PER_FLUSH:
-                yield parts(counts)
-                counts, unsent = predictors.no_counts(np.uint32), 0
-        if unsent:
-            yield parts(counts)
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        total = sum(
-            np.frombuffer(zstandard.decompress(packed), np.uint32).astype(np.int64)
-            for batch in batches
-            for packed in batch["counts"].to_pylist()
-        )
-        packed = zstandard.compress(total.astype(np.float32), 1)
-        yield pa.record_batch({"part": [key[0].as_py()], "counts": [packed]})
-
-    schema = "part long, counts binary"
-    partial = docs.select("text").mapInArrow(count, schema)
-    counts = predictors.no_counts(np.float32)
-    for part, packed in partial.groupBy("part").applyInArrow(add_up, schema).collect():
-        counts.reshape(_TABLE_PARTS, -1)[part] = np.frombuffer(zstandard.decompress(packed), "f4")
-    return counts
-
-
-def _read(rows: DataFrame, model: LanguageModel, frequent: pa.Table) -> DataFrame:
+def _read(blocks: Blocks, predictors: Predictors, mixer: Mixer, frequent: pa.Table) -> DataFrame:
     """Per row, the model's `bits`, the totals of its frequent words and its `rare` ones."""
-    shared = share(rows.sparkSession, (model, frequent.combine_chunks()))
+    shared = share(blocks.rows.sparkSession, frequent.combine_chunks())
 
-    def read(batches: Batches) -> Batches:
-        for batch in batches:
-            done = 0
-            for block in text_blocks(batch["text"], _WORD_BLOCK_BYTES // 2):
-                own = batch.slice(done, len(block))
-                keys = {"doc_id": own["doc_id"].cast(pa.int64()), "held_out": own["held_out"]}
-                yield pa.record_batch(keys | _read_block(block, *shared.value))
-                done += len(block)
-
-    return rows.mapInArrow(
+    def read(docs: pa.Table, odds: Callable) -> pa.Table:
+        keys = {name: docs[name] for name in ("doc_id", "held_out", "count")}
+        model = LanguageModel(predictors, odds, mixer)
+        return pa.table(keys | _read_block(docs["text"].combine_chunks(), model, shared.value))
+
+    distinct = blocks.apply(
+        F.lit(True),
+        "odds",
         read,
-        "doc_id long, held_out boolean, bits double, bytes long, "
+        "doc_id long, held_out boolean, count long, bits double, bytes long, "
         "n_tokens long, known long, weight double, rare array<string>",
     )
+    copies = F.explode(F.sequence(F.lit(1), "count"))
+    return distinct.withColumn("count", copies).drop("count")
 
 
 def _read_block(texts: pa.Array, model: LanguageModel, frequent: pa.Table) -> dict:
-    blocks = list(_word_blocks(texts, _MODEL_BLOCK_BYTES))
+    blocks = list(word_blocks(texts, MODEL_BLOCK_BYTES))
     bits, sizes = zip(*[(model.bits(script), script.sizes) for script in map(Script.of, blocks)])
     lists = pa.concat_arrays(blocks)
     words, owners = lists.flatten(), lists.value_parent_indices().to_numpy()

@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import split_words
-from tallyloom.llm.context_mixing import Mixer, Predictors, Script, log_odds
+from tallyloom.llm.context_mixing import Mixer, Predictors, Script
 from tallyloom.llm.lm_scoring import LanguageModel, score_documents
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
 from tests.support import assert_rows, tuples
 
-SMALL = Predictors(slot_bits=14)
+PREDICTORS = Predictors()
 HELD_OUT = "doc_id % 4 = 0"
 
 
@@ -35,16 +35,15 @@ def script(*texts):
 
 @pytest.fixture(scope="module")
 def model():
-    counts = SMALL.no_counts(np.uint32)
-    SMALL.count(script(prose(random.Random(10), 30_000)), counts)
-    return LanguageModel(SMALL, log_odds(counts), Mixer.untrained(len(counts)))
+    counts = PREDICTORS.count(script(prose(random.Random(10), 30_000)))
+    return LanguageModel(PREDICTORS, counts.log_odds, Mixer.untrained(len(PREDICTORS)))
 
 
 def test_odd_rows_equal_plain_counting(spark, either_scale):
     rng = random.Random(11)
     rows = odd_rows() + [(doc_id, prose(rng, 50)) for doc_id in range(20, 60)] + [(64, "new " * 99)]
     docs = with_clashes(documents(spark, rows))
-    scores = score_documents(docs, F.expr(HELD_OUT), SMALL, frequent_words=20).toArrow()
+    scores = score_documents(docs, F.expr(HELD_OUT), PREDICTORS, frequent_words=20).toArrow()
     assert_rows(scores.drop_columns(["score", "bits_per_byte"]), baseline(rows))
     assert all(-math.inf < score < 0 for score in scores["score"].to_pylist())
 
@@ -55,7 +54,7 @@ def test_unseen_prose_costs_far_less_than_noise_and_teaches_nothing(spark):
     noise = [(1_000, "".join(rng.sample(rows[0][1], len(rows[0][1]))))]
 
     def costs(docs):
-        scores = score_documents(docs, F.expr(HELD_OUT), SMALL)
+        scores = score_documents(docs, F.expr(HELD_OUT), PREDICTORS)
         return dict(tuples(scores.select("doc_id", "bits_per_byte")))
 
     with_noise = costs(documents(spark, rows + noise).repartition(3))
@@ -64,9 +63,24 @@ def test_unseen_prose_costs_far_less_than_noise_and_teaches_nothing(spark):
     assert costs(documents(spark, rows)) == pytest.approx(with_noise, rel=1e-6)
 
 
+def test_unseen_contexts_read_no_counts_of_others(model):
+    digits = "".join(random.Random(16).choices("0123456789", k=250))
+    assert not PREDICTORS.evidence(script(digits), model.odds)[:, 0, 1:250].any()
+
+
+def test_joined_contexts_score_as_broadcast_ones_do(spark):
+    rng = random.Random(17)
+    docs = documents(spark, [(doc_id, prose(rng, 80)) for doc_id in range(40)])
+    joined, broadcast = (
+        dict(tuples(score_documents(docs, F.expr(HELD_OUT), **limit).select("doc_id", "score")))
+        for limit in ({"frequent_grams": 50}, {})
+    )
+    assert joined == broadcast
+
+
 def test_the_evidence_for_a_bit_depends_only_on_what_precedes_it(model):
     texts = ("kalo mib ne", "kalo mic ru")
-    one, other = (SMALL.evidence(script(text), model.odds) for text in texts)
+    one, other = (PREDICTORS.evidence(script(text), model.odds) for text in texts)
     through_the_differing_bit = (slice(None), 0, slice(len("kalo mib")))
     assert np.array_equal(one[through_the_differing_bit], other[through_the_differing_bit])
     assert not np.array_equal(one, other)
@@ -74,7 +88,7 @@ def test_the_evidence_for_a_bit_depends_only_on_what_precedes_it(model):
 
 def test_before_it_adapts_the_mixer_averages_its_predictors(model):
     data = np.frombuffer(b"kalo mine \n", np.uint8)
-    odds = SMALL.evidence(script("kalo mine"), model.odds)[:, 0, : len(data)].mean(axis=0) / 12
+    odds = PREDICTORS.evidence(script("kalo mine"), model.odds)[:, 0, : len(data)].mean(axis=0) / 12
     chances = 1 / (1 + np.exp(np.where(np.unpackbits(data).reshape(-1, 8), -odds, odds)))
     assert model.bits(script("kalo mine")) == pytest.approx([-np.log2(chances).sum()], abs=1e-3)
 
@@ -86,6 +100,6 @@ def test_the_mixer_learns_while_it_reads_and_forgets_between_documents(model):
 
 
 def test_with_nothing_to_learn_from(spark):
-    scores = score_documents(documents(spark, [(4, "a b")]), F.expr(HELD_OUT), SMALL)
+    scores = score_documents(documents(spark, [(4, "a b")]), F.expr(HELD_OUT), PREDICTORS)
     assert_rows(scores, [(4, True, 3, 0, 0, 0.0, -40 * math.log10(2), 8.0)])
-    assert score_documents(documents(spark, []), F.expr(HELD_OUT), SMALL).count() == 0
+    assert score_documents(documents(spark, []), F.expr(HELD_OUT), PREDICTORS).count() == 0
