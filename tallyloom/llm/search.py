@@ -1,10 +1,11 @@
 """Exact top-k inner-product search over buckets of vectors of similar length.
 
 A vector p can score t with a query q only if their cosine reaches t / (|q| |p|). Taking a bucket's
-longest vector for p gives the query's local threshold there. Above 1, the bucket is skipped. Near
-1, the query's largest coordinates confine those of p to narrow ranges. Otherwise only the length
-of p can rule it out. What remains is verified by the exact product. See Teflioudi, Gemulla and
-Mykytiuk, "LEMP: fast retrieval of large entries in a matrix product" (2015).
+longest vector for p, or its shortest if t is negative, gives the query's local threshold there.
+Above 1, the bucket is skipped. Near 1, the query's largest coordinates confine those of p to narrow
+ranges. Otherwise only the length of p can rule it out. What remains is verified by the exact
+product. See Teflioudi, Gemulla and Mykytiuk, "LEMP: fast retrieval of large entries in a matrix
+product" (2015).
 
 All queries first search the longest vectors, which gives each its t. Blocks of queries are then
 sent only to the blocks of vectors that are long enough for them.
@@ -149,7 +150,9 @@ def bucket_candidates(
     The bucket is sorted by descending length.
     """
     ceilings = queries.norms * bucket.norms[0]
-    cosines = floors / np.maximum(ceilings, _MARGIN) - _MARGIN
+    # A negative floor is reached at the lowest cosine by the shortest vector, not the longest.
+    lengths = np.where(floors < 0, bucket.norms[-1], bucket.norms[0])
+    cosines = floors / np.maximum(queries.norms * lengths, _MARGIN) - _MARGIN
     live = np.flatnonzero(cosines <= 1)
     focus, low, high = _coordinate_ranges(queries[live].directions(), cosines[live])
     coordinates = np.ascontiguousarray(bucket.directions().T)

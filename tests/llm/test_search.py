@@ -41,6 +41,14 @@ def test_results_equal_brute_force(spark, shape):
     assert_rows(result, brute_force(queries, vectors, 5))
 
 
+@pytest.mark.parametrize("search", [NormBucketSearch(), SMALL], ids=["one block", "many blocks"])
+def test_short_vectors_win_when_all_scores_are_negative(spark, search):
+    long, short = [[-50, 1_000 + i] for i in range(1_023)], [[-i, 0] for i in range(1, 201)]
+    vectors = list(enumerate([[5_000, 0], *long, *short]))
+    result = search.top_k(frame(spark, VECTORS, vectors[:1]), frame(spark, VECTORS, vectors))
+    assert_rows(result, brute_force(vectors[:1], vectors, 5))
+
+
 def test_odd_rows(spark):
     usable = [(1, [1, 2]), (2, [-3]), (3, []), (4, [2, 2, 9])]
     odd = [(None, [9, 9]), (5, None), (1, [1, 2]), (4, [0, 0])]
