@@ -27,21 +27,14 @@ from tallyloom.llm.context_tables import (
     shuffle_partitions,
     word_blocks,
 )
-from tallyloom.llm.corpus import (
-    bounded_sample,
-    limit_arrow_batches,
-    share,
-    store_and_release,
-    whole_text,
-)
+from tallyloom.llm.corpus import limit_arrow_batches, share, store_and_release, whole_text
 from tallyloom.operators.joins import Lookup, lookup_join
 
 _DEALT_BLOCK_BYTES = 2 << 20
 _BLOCKS_PER_TASK = 8
 _WORD_BLOCK_BYTES = 16 << 20
 _LONGEST_BROADCAST_WORD = 64
-_LONGEST_PRIMER_BYTES = 16_384
-_PRIMER_BLOCK_BYTES = 16_384
+_LESSON_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -59,7 +52,7 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents dealt into blocks, with the odds of the `frequent` grams and each block's `rare`."""
+    """Documents in blocks, with the odds of `frequent` grams and of each block's `rare` ones."""
 
     rows: DataFrame
     count: int
@@ -70,7 +63,7 @@ class Blocks:
     def of(
         cls, rows: DataFrame, counts: DataFrame, predictors: Predictors, frequent_grams: int
     ) -> "Blocks":
-        """Held-out rows get blocks of their own, so they have no say in how the others are dealt."""
+        """Held-out rows get blocks of their own, so they never change how others are dealt."""
         sizes = dict(rows.groupBy("held_out").agg(F.sum(F.octet_length("text") + 64)).collect())
         held, taught = (sizes.get(side, 0) // _DEALT_BLOCK_BYTES + 1 for side in (True, False))
         lot = F.xxhash64("doc_id", "text")
@@ -111,7 +104,6 @@ def score_documents(
     docs: DataFrame,
     held_out: Column,
     predictors: Predictors = Predictors(),
-    primer_docs: int = 512,
     frequent_words: int = 1 << 18,
     frequent_grams: int = 1 << 20,
 ) -> DataFrame:
@@ -123,8 +115,9 @@ def score_documents(
     `frequent_grams` say how much is broadcast: they change the plan, never the result.
 
     A null, empty or blank text is the end token alone. Repeated rows are each scored and each
-    learnt from, and the id plays no part, so it may be null. With nothing to learn from, no token
-    is known and the base score is 0. Other columns are ignored; no rows in gives no rows out.
+    counted. The id only helps to deal rows into the blocks that train the mixer, and may be null.
+    With nothing to learn from, no token is known and the base score is 0. Other columns are
+    ignored; no rows in gives no rows out.
     """
     limit_arrow_batches(docs.sparkSession)
     rows = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "text")
@@ -137,7 +130,7 @@ def score_documents(
 
     counts = store_and_release(count_grams(training, predictors))
     blocks = Blocks.of(rows, counts, predictors, frequent_grams)
-    mixer = train_mixer(training, counts, predictors, min(primer_docs, ends // 8))
+    mixer = train_mixer(blocks, predictors)
     short = vocabulary.rows.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
     read = _read(blocks, predictors, mixer, _most_frequent(short, frequent_words).toArrow())
     read = store_and_release(read.withColumn("row", F.monotonically_increasing_id()))
@@ -174,22 +167,33 @@ def count_words(docs: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def train_mixer(
-    docs: DataFrame, counts: DataFrame, predictors: Predictors, primer_docs: int
-) -> Mixer:
-    """Fit the state in which the mixer starts, on at most `primer_docs` texts of up to 16 KiB.
+def train_mixer(blocks: Blocks, predictors: Predictors) -> Mixer:
+    """Fit the state in which the mixer starts, on all training documents.
 
-    Each byte's own count is left out meanwhile, so that it reads as unseen.
+    Each block trains a mixer from its first document to its last, with each byte's own count left
+    out so that it reads as unseen. The final states are averaged by the blocks' bytes.
     """
-    modest = docs.select("text").where(F.octet_length("text") <= _LONGEST_PRIMER_BYTES)
-    primer = bounded_sample(modest, primer_docs)
-    asked = count_grams(primer, predictors).select(F.lit(0).cast("long").alias("block"), "gram")
-    known, mixer = KnownOdds(look_up(asked, counts).toArrow()), Mixer.untrained(len(predictors))
-    texts = primer.toArrow()["text"].combine_chunks()
-    for script in map(Script.of, word_blocks(texts, _PRIMER_BLOCK_BYTES)):
-        evidence = predictors.evidence(script, lambda grams: known.find(grams, "unseen_odds")[0])
-        _, mixer = mixer.read(script, evidence)
-    return mixer
+    untrained = Mixer.untrained(len(predictors))
+
+    def train(docs: pa.Table, odds: Callable) -> pa.Table:
+        mixer, texts = untrained, docs["text"].combine_chunks()
+        for script in map(Script.of, word_blocks(texts, _LESSON_BYTES)):
+            _, mixer = mixer.read(script, predictors.evidence(script, odds))
+        state = np.append(mixer.weights, mixer.corrections).astype(float)
+        size = (pc.binary_length(texts).to_numpy() + 1) @ docs["count"].to_numpy()
+        places = np.arange(len(state))
+        return pa.table({"place": places, "value": state, "size": np.full_like(places, size)})
+
+    schema = "place long, value double, size long"
+    states = blocks.apply(~F.col("held_out"), "unseen_odds", train, schema).where("size > 0")
+    # Exact decimals make the average independent of the order in which the blocks arrive.
+    total = F.sum((F.col("value") * F.col("size")).cast("decimal(38,9)")).cast("double")
+    averaged = states.groupBy("place").agg((total / F.sum("size")).alias("mean"))
+    means = sorted(store_and_release(averaged).collect())
+    if not means:
+        return untrained
+    weights, corrections = np.split(np.float32([m for _, m in means]), [untrained.weights.size])
+    return Mixer(weights.reshape(untrained.weights.shape), corrections.reshape(8, -1))
 
 
 def _most_frequent(counted: DataFrame, limit: int) -> DataFrame:

@@ -78,6 +78,17 @@ def test_joined_contexts_score_as_broadcast_ones_do(spark):
     assert joined == broadcast
 
 
+def test_long_texts_train_the_mixer(spark):
+    rng = random.Random(18)
+    long, short = [prose(rng, 4_000) for _ in range(9)], prose(rng, 30)
+    docs = documents(spark, [(0, short), *[(4 * i + 1, text) for i, text in enumerate(long)]])
+    scored = score_documents(docs, F.expr(HELD_OUT)).where("held_out").first()
+    odds = PREDICTORS.count(script(*long)).log_odds
+    (untrained,) = LanguageModel(PREDICTORS, odds, Mixer.untrained(4)).bits(script(short))
+    assert min(map(len, long)) > 16_384 and len(short.encode()) < 250
+    assert -scored.score / math.log10(2) < 0.99 * untrained
+
+
 def test_the_evidence_for_a_bit_depends_only_on_what_precedes_it(model):
     texts = ("kalo mib ne", "kalo mic ru")
     one, other = (PREDICTORS.evidence(script(text), model.odds) for text in texts)
