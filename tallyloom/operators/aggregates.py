@@ -1,9 +1,10 @@
 """Grouped sums, shares and winners.
 
-All of these combine on the map side, so a key that holds a third of the rows sends one row per
-task through the shuffle.
+All of these combine frequent keys on the map side, so a key that holds a third of the rows sends
+one row per task through the shuffle.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from tallyloom.operators.columns import column, named
 from tallyloom.operators.filters import drop_missing
 
+_SORTED_ROWS_PER_TASK = 200_000
+_KEY_BUCKETS = 4_096
+
 
 def count_nulls(rows: DataFrame) -> list[Column]:
     """An aggregate per column, under the same name, that counts its nulls."""
@@ -59,3 +63,31 @@ def greatest_per_key(
     winner = F.max(F.struct(*map(column, [*order, *rest]))).alias("_winner")
     winners = rows.groupBy(*keys).agg(winner, *named(extra))
     return winners.select(*keys, "_winner.*", *extra).select(*map(column, rows.columns), *extra)
+
+
+def greatest_of_few(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extra: Column
+) -> DataFrame:
+    """`greatest_per_key` for a large table in which most keys have one row or a few.
+
+    Combining those on the map side saves nothing, and makes each task sort all that it reads. So
+    the rows are counted, at once, and dealt by key to as many tasks as keep each sort small. Only
+    the buckets of keys that would overfill a task are still combined before their shuffle.
+    """
+    if rows.isStreaming:
+        return greatest_per_key(rows, keys, order, **extra)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    if total <= _SORTED_ROWS_PER_TASK:
+        return greatest_per_key(rows, keys, order, **extra)
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(total / _SORTED_ROWS_PER_TASK))
+    most = total / tasks + total / _KEY_BUCKETS
+    crowded = [number for number, size in sizes.items() if size > most]
+    dealt = rows.where(~bucket.isin(crowded)).repartition(tasks, *keys)
+    winners = greatest_per_key(dealt, keys, order, **extra)
+    if not crowded:
+        return winners
+    return winners.union(greatest_per_key(rows.where(bucket.isin(crowded)), keys, order, **extra))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.feeds import DOMESTIC_SALES, ORDER_LINE_HEADERS
-from tallyloom.operators.aggregates import greatest_per_key
+from tallyloom.operators.aggregates import greatest_of_few
 from tallyloom.sources.parquet import read_feed
 
 # Of two change messages for one line, the greater in these columns wins.
@@ -20,7 +20,7 @@ def dedupe_sales(raw: DataFrame, through: str | None = None) -> DataFrame:
     """
     texts = list(ORDER_LINE_HEADERS)
     needed = texts[: texts.index(through) + 1] if through else texts
-    lines = greatest_per_key(
+    lines = greatest_of_few(
         raw.select("line_id", *needed, "received_at"),
         ["line_id"],
         ["received_at"],

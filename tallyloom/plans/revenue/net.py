@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.feeds import DOMESTIC_SALES, SALES_UPDATES
 from tallyloom.functions.text import label_key, null_if_empty
-from tallyloom.operators.aggregates import greatest_per_key
+from tallyloom.operators.aggregates import greatest_of_few
 from tallyloom.operators.columns import as_doubles
 from tallyloom.operators.filters import drop_missing
 from tallyloom.plans.cleaning.sales import clean_sales, is_reportable, parse_sales
@@ -39,7 +39,7 @@ def restate_monthly_revenue(raw_sales: DataFrame, updates: DataFrame) -> DataFra
     sale = F.when(is_reportable(), F.struct("month", "style", "amount"))
     reported = parse_sales(dedupe_sales(raw_sales, through="amount"), keep=["line_id"])
     messages = parse_sales(updates, keep=["line_id", "change_kind", *MESSAGE_ORDER])
-    corrections = greatest_per_key(
+    corrections = greatest_of_few(
         messages.select("line_id", *MESSAGE_ORDER, F.when(~is_delete(), sale).alias("new")),
         ["line_id"],
         MESSAGE_ORDER,

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -122,6 +123,13 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         plans.insert(0, execution.physicalPlanDescription())
 
 
+def sorts_a_scan(plan: str) -> bool:
+    """Whether a task of a formatted plan sorts all that it reads from its files."""
+    tree = plan.split("\n\n")[0]
+    nodes = " ".join(re.findall(r"^[ :+*-]*(\w+).* \(\d+\)", tree, re.MULTILINE))
+    return bool(re.search(r"\bSort ((Project|Filter|Generate|ColumnarToRow) )*Scan", nodes))
+
+
 @contextmanager
 def stop_before_commit(table: str = "") -> Iterator[None]:
     """Expect the block to die after it has written a version's files but before its marker."""
