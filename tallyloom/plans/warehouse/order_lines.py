@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.feeds import DOMESTIC_SALES, SALES_UPDATES
-from tallyloom.operators.aggregates import greatest_per_key
+from tallyloom.operators.aggregates import greatest_of_few
 from tallyloom.operators.merging import upsert_newer
 from tallyloom.plans.cleaning.versions import MESSAGE_ORDER, dedupe_sales, is_delete
 from tallyloom.plans.cleaning.warehouse import clean_warehouse_sales
@@ -35,7 +35,7 @@ class OrderLines:
     def merge(self, updates: DataFrame, batch: str) -> None:
         """Apply a batch of change messages. Their order, batching and repeats do not matter."""
         keep = ["line_id", "update_id", "changed_at", is_delete().alias("deleted")]
-        latest = greatest_per_key(clean_warehouse_sales(updates, keep), ["line_id"], MESSAGE_ORDER)
+        latest = greatest_of_few(clean_warehouse_sales(updates, keep), ["line_id"], MESSAGE_ORDER)
         upsert_newer(self.table, latest, MESSAGE_ORDER, batch)
 
     def read(self) -> DataFrame:

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.feeds import DOMESTIC_SALES
+from tallyloom.feeds import DOMESTIC_SALES, SALES_UPDATES
 from tallyloom.plans.cleaning.versions import dedupe_sales
+from tallyloom.plans.warehouse.order_lines import OrderLines
 from tallyloom.sources.scratch import materialize
 from tests.support import assert_rows, executed_plans, feed_frame, sorts_a_scan, utc
 
@@ -39,3 +40,16 @@ def test_lines_with_very_many_copies_are_counted_whole(spark):
     lines = dedupe_sales(stored_sales(spark, *copies)).select("line_id", "qty", "copies")
     others = [(line_id, "1", 1) for line_id in range(LINES) if line_id != 7]
     assert_rows(lines, [(7, "7", 1_001), (None, "7", 1_000), *others])
+
+
+def test_a_merge_sorts_neither_sales_nor_messages_where_it_reads_them(spark, tmp_path):
+    change = {"change_kind": "update", "changed_at": utc("2022-02-01")}
+    messages = [{**sale(n // 2, str(n)), **change, "update_id": n} for n in range(1_000)]
+    raw, updates = stored_sales(spark), materialize(feed_frame(spark, SALES_UPDATES, messages))
+    lines = OrderLines(spark, str(tmp_path))
+    with executed_plans(spark) as plans:
+        lines.initialize(raw)
+        lines.merge(updates, "all")
+    assert not any(map(sorts_a_scan, plans))
+    expected = [(n, 2 * n + 1 if n < 500 else 1) for n in range(LINES)]
+    assert_rows(lines.read().select("line_id", "qty"), expected)
