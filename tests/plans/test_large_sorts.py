@@ -1,10 +1,13 @@
 """Jobs that pick the latest version of each line deal the rows out before they sort them."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.feeds import DOMESTIC_SALES, SALES_UPDATES
 from tallyloom.plans.cleaning.versions import dedupe_sales
+from tallyloom.plans.models.cancellations import predict_cancellations
 from tallyloom.plans.warehouse.order_lines import OrderLines
 from tallyloom.sources.scratch import materialize
 from tests.support import assert_rows, executed_plans, feed_frame, sorts_a_scan, utc
@@ -53,3 +56,10 @@ def test_a_merge_sorts_neither_sales_nor_messages_where_it_reads_them(spark, tmp
     assert not any(map(sorts_a_scan, plans))
     expected = [(n, 2 * n + 1 if n < 500 else 1) for n in range(LINES)]
     assert_rows(lines.read().select("line_id", "qty"), expected)
+
+
+def test_cancellations_are_predicted_without_sorting_a_scan(spark, tmp_path):
+    raw = stored_sales(spark)
+    with executed_plans(spark) as plans:
+        scored = predict_cancellations(raw, str(tmp_path / "model"), date(2022, 1, 1))
+    assert scored.count() == LINES and not any(map(sorts_a_scan, plans))
