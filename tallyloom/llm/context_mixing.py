@@ -145,7 +145,12 @@ class Predictors:
 
     def evidence(self, script: Script, odds: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The log-odds of a 1 by predictor, stretch, byte and bit, given those of any grams."""
-        return odds(self.grams(script).ravel()).view(np.int8).reshape(len(self), -1, _STRETCH, 8)
+        return as_evidence(odds(self.grams(script).ravel()).reshape(len(self), -1))
+
+
+def as_evidence(odds: np.ndarray) -> np.ndarray:
+    """Unpack log-odds by predictor and byte into those by predictor, stretch, byte and bit."""
+    return odds.view(np.int8).reshape(len(odds), -1, _STRETCH, 8)
 
 
 @dataclass(frozen=True)

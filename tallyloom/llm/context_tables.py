@@ -2,9 +2,12 @@
 
 A gram is the key of a context and the byte that follows it. The evidence for frequent grams is
 broadcast. Each block of documents asks the table for all others, whether they were seen or not.
+
+The table's parts are ranges of keys, and sorted grams travel packed, in one row for each part. An
+answer holds nothing but odds, in the order in which they were asked for.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,37 +16,55 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import Batches, split_words, text_blocks
-from tallyloom.llm.context_mixing import Counts, Predictors, Script
+from tallyloom.llm.arrays import Batches, differs_from_previous, split_words, text_blocks
+from tallyloom.llm.context_mixing import Counts, Predictors, Script, as_evidence
 
 MODEL_BLOCK_BYTES = 1 << 19
 _GRAMS_AT_ONCE = 1 << 20
+_GRAMS_IN_CACHE = 1 << 14
+_GROUPS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class KnownOdds:
-    """Rows of `look_up` for distinct grams, held in memory."""
+    """Rows of `with_odds`, held in memory."""
 
     rows: pa.Table
 
+    @classmethod
+    def of(cls, rows: pa.Table) -> "KnownOdds":
+        """The most frequent grams come last, so they lie together and win contested slots."""
+        return cls(rows.sort_by("count").drop_columns("count").combine_chunks())
+
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.rows["gram"].to_numpy())
 
-    def places(self, grams: np.ndarray) -> np.ndarray:
-        """The row of each gram, or -1."""
-        return self._index.get_indexer(grams)
+    @cached_property
+    def _guesses(self) -> np.ndarray:
+        guesses = np.zeros(2 << len(self.rows).bit_length(), np.int32)
+        guesses[self._slots(self._index.to_numpy())] = np.arange(len(self.rows))
+        return guesses
+
+    def _slots(self, grams: np.ndarray) -> np.ndarray:
+        mixed = grams.view(np.uint64) * 0x9E3779B97F4A7C15
+        return (mixed >> 63 - len(self.rows).bit_length()).view(np.int64)
 
-    def find(self, grams: np.ndarray, column: str) -> tuple[np.ndarray, np.ndarray]:
-        """Each gram's value in a column, and the positions of the absent grams, which get 0."""
-        places, values = self.places(grams), self.rows[column].to_numpy()
-        found = values[places] if len(values) else np.zeros_like(grams)
-        absent = np.flatnonzero(places < 0)
-        found[absent] = 0
-        return found, absent
+    def places(self, grams: np.ndarray) -> np.ndarray:
+        """The row of each gram, or -1. The index is asked only where a guess by slot is wrong."""
+        places, missed = np.full(len(grams), -1, np.int32), np.empty(len(grams), bool)
+        if not len(keys := self._index.to_numpy()):
+            return places
+        for start in range(0, len(grams), _GRAMS_IN_CACHE):
+            some = slice(start, start + _GRAMS_IN_CACHE)
+            places[some] = self._guesses.take(self._slots(grams[some]), mode="wrap")
+            missed[some] = keys.take(places[some], mode="wrap") != grams[some]
+        missed = np.flatnonzero(missed)
+        places[missed] = self._index.get_indexer(grams[missed])
+        return places
 
 
 def word_blocks(texts: pa.Array, block_bytes: int) -> Iterator[pa.ListArray]:
@@ -51,7 +72,7 @@ def word_blocks(texts: pa.Array, block_bytes: int) -> Iterator[pa.ListArray]:
     return (split_words(pc.ascii_lower(block)) for block in text_blocks(texts, block_bytes))
 
 
-def count_grams(docs: DataFrame, predictors: Predictors) -> DataFrame:
+def count_grams(docs: DataFrame, predictors: Predictors, parts: int) -> DataFrame:
     """Each `gram` of all texts with its `count`."""
 
     def count(batches: Batches) -> Batches:
@@ -62,56 +83,130 @@ def count_grams(docs: DataFrame, predictors: Predictors) -> DataFrame:
                 if sum(len(counts.grams) for counts in held) > 2 * _GRAMS_AT_ONCE:
                     held = [Counts.total(held)]
                     if len(held[0].grams) > _GRAMS_AT_ONCE:
-                        yield pa.record_batch(list(held.pop()), ["gram", "count"])
+                        yield pack(held.pop())
         if held:
-            yield pa.record_batch(list(Counts.total(held)), ["gram", "count"])
+            yield pack(Counts.total(held))
 
-    partial = docs.select("text").mapInArrow(count, "gram long, count long")
-    return partial.groupBy("gram").agg(F.sum("count").alias("count"))
+    def pack(counts: Counts) -> pa.RecordBatch:
+        return _packed("part", _parts_of(counts.grams, parts), **counts._asdict())
 
+    def add(part: pa.Table) -> pa.Table:
+        counts = Counts(_unpacked(part["grams"]), _unpacked(part["uses"]))
+        return pa.table(list(Counts.total([counts])), ["gram", "count"])
 
-def rare_grams(
-    docs: DataFrame, predictors: Predictors, frequent: Broadcast[KnownOdds]
-) -> DataFrame:
-    """Each `gram` that is not among the frequent ones, once for each `block` that holds it."""
+    partial = docs.select("text").mapInArrow(count, "part long, grams binary, uses binary")
+    return deal(partial, "part", parts).groupBy("part").applyInArrow(add, "gram long, count long")
 
-    def find(batches: Batches) -> Batches:
-        for batch in batches:
-            blocks = batch["block"].to_numpy()
-            for script in map(Script.of, word_blocks(batch["text"], MODEL_BLOCK_BYTES)):
-                own, blocks = np.split(blocks, [len(script.sizes)])
-                grams = predictors.grams(script).compress(script.is_text(), axis=1).ravel()
-                rare = np.flatnonzero(frequent.value.places(grams) < 0)
-                owners = own.repeat(script.sizes).take(rare, mode="wrap")
-                asked = pa.table({"block": owners, "gram": grams[rare]})
-                distinct = asked.group_by(asked.column_names, use_threads=False).aggregate([])
-                yield from distinct.to_batches()
 
-    return docs.select("block", "text").mapInArrow(find, "block long, gram long").distinct()
+def with_odds(chosen: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
+    """Give some rows of counts their `odds`, and `unseen_odds` without one use of the gram."""
 
+    def answer(wanted: pa.Table, seen: pa.Table) -> pa.Table:
+        wanted = wanted.sort_by("gram")
+        grams = wanted["gram"].to_numpy()
+        return pa.table({"gram": grams, "count": wanted["count"]} | _odds(grams, seen))
 
-def look_up(asked: DataFrame, counts: DataFrame) -> DataFrame:
-    """Give rows of (`block`, `gram`) their `odds`, and `unseen_odds` without one use of the gram.
+    both = _by_part(chosen, parts).cogroup(_by_part(counts, parts))
+    return both.applyInArrow(answer, "gram long, count long, odds long, unseen_odds long")
 
-    All grams of a context meet in one part. Both sides are counted to choose the number of parts.
-    """
 
-    def answer(part: pa.Table) -> pa.Table:
-        is_count = part["count"].is_valid()
-        seen, wanted = (part.filter(m).sort_by("gram") for m in (is_count, pc.invert(is_count)))
-        table = Counts(seen["gram"].to_numpy(), seen["count"].to_numpy())
-        grams, places = np.unique(wanted["gram"].to_numpy(), return_inverse=True)
-        odds = [table.log_odds(grams, left_out)[places] for left_out in (0, 1)]
-        names = ["block", "gram", "odds", "unseen_odds"]
-        return pa.table([wanted["block"], wanted["gram"], *odds], names)
-
-    both = asked.unionByName(counts, allowMissingColumns=True)
-    parts = max(2 * both.count() // _GRAMS_AT_ONCE, 4 * shuffle_partitions(both))
-    dealt = both.withColumn("part", F.pmod(F.shiftright("gram", 8), F.lit(parts)))
-    grouped = dealt.repartition(parts // 4, "part").groupBy("part")
-    return grouped.applyInArrow(answer, "block long, gram long, odds long, unseen_odds long")
+def rare_grams(
+    blocks: GroupedData, predictors: Predictors, frequent: Broadcast[KnownOdds], parts: int
+) -> DataFrame:
+    """For each `block` of texts and each `part`, its distinct `grams` that are not frequent."""
+
+    def find(docs: pa.Table) -> pa.Table:
+        rare = []
+        for words in word_blocks(docs["text"].combine_chunks(), MODEL_BLOCK_BYTES):
+            grams = predictors.count(Script.of(words)).grams
+            rare.append(grams[frequent.value.places(grams) < 0])
+        grams = np.sort(np.concatenate(rare))
+        grams = grams[differs_from_previous(grams)]
+        asked = pa.table(_packed("part", _parts_of(grams, parts), grams=grams))
+        return asked.append_column("block", pa.repeat(docs["block"][0], len(asked)))
+
+    return blocks.applyInArrow(find, "part long, grams binary, block long")
+
+
+def look_up(asked: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
+    """Answer each row of `rare_grams` with packed `odds` and `unseen_odds`."""
+
+    def answer(key: tuple, wanted: pa.Table, seen: pa.Table) -> pa.Table:
+        grams, places = np.unique(_unpacked(wanted["grams"]), return_inverse=True)
+        odds = {name: values[places] for name, values in _odds(grams, seen).items()}
+        sizes = pc.binary_length(wanted["grams"]).to_numpy() // grams.itemsize
+        answers = pa.table(_packed("block", wanted["block"].to_numpy().repeat(sizes), **odds))
+        return answers.append_column("part", pa.repeat(key[0], len(answers)))
+
+    both = deal(asked, "part", parts).groupBy("part").cogroup(_by_part(counts, parts))
+    return both.applyInArrow(answer, "block long, odds binary, unseen_odds binary, part long")
+
+
+def block_evidence(
+    scripts: Sequence[Script],
+    predictors: Predictors,
+    frequent: KnownOdds,
+    answers: pa.Table,
+    column: str,
+) -> Iterator[np.ndarray]:
+    """The evidence for each script from a `column` of odds. The scripts must be a whole block."""
+    places, absent, rare = [], [], []
+    for script in scripts:
+        grams = predictors.grams(script)
+        places.append(frequent.places(grams.ravel()).reshape(grams.shape))
+        absent.append(np.flatnonzero((places[-1] < 0) & script.is_text()))
+        rare.append(grams.take(absent[-1]))
+    del grams
+    asked, ranks = np.unique(np.concatenate(rare), return_inverse=True)
+    answered = _unpacked(answers.sort_by("part")[column])
+    if len(asked) != len(answered):
+        raise RuntimeError("The documents changed between two readings; store them first")
+    # Padding keeps the place -1, where it finds even odds.
+    odds = np.concatenate([frequent.rows[column].to_numpy(), answered, [0]])
+    for rows, gaps in zip(places, absent):
+        own, ranks = np.split(ranks, [len(gaps)])
+        rows.put(gaps, len(frequent.rows) + own)
+        yield as_evidence(odds[rows])
+
+
+def deal(rows: DataFrame, key: str, groups: int) -> DataFrame:
+    """Shuffle by a key that has so many values, with a few of them for each task."""
+    return rows.repartition(max(shuffle_partitions(rows), groups // _GROUPS_PER_TASK), key)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's number of partitions for a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _parts_of(grams: np.ndarray, parts: int) -> np.ndarray:
+    """Parts ascend with the grams, and all grams of a context share one."""
+    return (grams >> 32) * parts >> 32
+
+
+def _by_part(counts: DataFrame, parts: int) -> GroupedData:
+    """Rows of counts grouped as by `_parts_of`."""
+    part = F.shiftright(F.shiftright("gram", 32) * parts, 32)
+    placed = counts.select(part, "gram", "count").toDF("part", "gram", "count")
+    return deal(placed, "part", parts).groupBy("part")
+
+
+def _odds(grams: np.ndarray, seen: pa.Table) -> dict[str, np.ndarray]:
+    seen = seen.sort_by("gram")
+    table = Counts(seen["gram"].to_numpy(), seen["count"].to_numpy())
+    return {"odds": table.log_odds(grams), "unseen_odds": table.log_odds(grams, left_out=1)}
+
+
+def _packed(key: str, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each stretch of equal keys, with the bytes of its 64-bit values in each column."""
+    starts = np.flatnonzero(differs_from_previous(keys))
+    offsets = pa.py_buffer(8 * np.append(starts, len(keys)))
+    packed = {key: keys[starts]}
+    for name, values in columns.items():
+        buffers = [None, offsets, pa.py_buffer(values)]
+        packed[name] = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).cast("binary")
+    return pa.record_batch(packed)
+
+
+def _unpacked(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), np.int64)

@@ -6,14 +6,14 @@ the hot keys out, and all others are joined.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import Batches, offsets_of
@@ -21,17 +21,19 @@ from tallyloom.llm.context_mixing import Mixer, Predictors, Script
 from tallyloom.llm.context_tables import (
     MODEL_BLOCK_BYTES,
     KnownOdds,
+    block_evidence,
     count_grams,
+    deal,
     look_up,
     rare_grams,
-    shuffle_partitions,
+    with_odds,
     word_blocks,
 )
 from tallyloom.llm.corpus import limit_arrow_batches, share, store_and_release, whole_text
 from tallyloom.operators.joins import Lookup, lookup_join
+from tallyloom.session import temporary_settings
 
 _DEALT_BLOCK_BYTES = 2 << 20
-_BLOCKS_PER_TASK = 8
 _WORD_BLOCK_BYTES = 16 << 20
 _LONGEST_BROADCAST_WORD = 64
 _LESSON_BYTES = 1 << 16
@@ -39,7 +41,7 @@ _LESSON_BYTES = 1 << 16
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Predictors with the log-odds of their grams, and the mixer's starting state."""
+    """A model held in memory: predictors, their grams' log-odds and the mixer's starting state."""
 
     predictors: Predictors
     odds: Callable[[np.ndarray], np.ndarray]
@@ -52,52 +54,57 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents in blocks, with the odds of `frequent` grams and of each block's `rare` ones."""
+    """Documents in blocks, with the odds of `frequent` grams and of each block's `rare` ones.
+
+    The first `taught` of all `count` blocks hold the training documents.
+    """
 
     rows: DataFrame
     count: int
+    taught: int
+    predictors: Predictors
     frequent: Broadcast[KnownOdds]
     rare: DataFrame
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, counts: DataFrame, predictors: Predictors, frequent_grams: int
-    ) -> "Blocks":
+    def of(cls, rows: DataFrame, predictors: Predictors, frequent_grams: int) -> "Blocks":
         """Held-out rows get blocks of their own, so they never change how others are dealt."""
+        spark = rows.sparkSession
         sizes = dict(rows.groupBy("held_out").agg(F.sum(F.octet_length("text") + 64)).collect())
         held, taught = (sizes.get(side, 0) // _DEALT_BLOCK_BYTES + 1 for side in (True, False))
+        # With a part for each block, a part gets about as many grams as one block has.
+        count = held + taught
+        counts = store_and_release(count_grams(rows.where(~F.col("held_out")), predictors, count))
+        known = with_odds(_most_frequent(counts, frequent_grams), counts, count)
+        frequent = share(spark, KnownOdds.of(store_and_release(known).toArrow()))
+
         lot = F.xxhash64("doc_id", "text")
         block = F.when(F.col("held_out"), taught + F.pmod(lot, held)).otherwise(F.pmod(lot, taught))
         rows = rows.withColumn("block", block)
-        top = _most_frequent(counts, frequent_grams)
-        known = look_up(top.select(F.lit(0).cast("long").alias("block"), "gram"), counts)
-        known = store_and_release(known.drop("block")).toArrow().combine_chunks()
-        frequent = share(rows.sparkSession, KnownOdds(known))
-        asked = store_and_release(rare_grams(rows, predictors, frequent))
-        return cls(rows, held + taught, frequent, store_and_release(look_up(asked, counts)))
+        asked = rare_grams(_by_block(rows, count), predictors, frequent, count)
+        # Odds take few values but seldom repeat in runs, so they need an entropy coder.
+        with temporary_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+            rare = store_and_release(look_up(asked, counts, count))
+        return cls(rows, count, taught, predictors, frequent, rare)
 
-    def apply(self, wanted: Column, column: str, work: Callable, schema: str) -> DataFrame:
-        """Call `work` with each block's wanted rows, and a look-up of that `column` of odds.
+    def apply(self, first: int, column: str, work: Callable, schema: str) -> DataFrame:
+        """Call `work` on the `first` so many blocks, with the evidence by that `column` of odds.
 
+        It gets a block's rows, and a function from all of their scripts to the evidence for each.
         Equal rows come once with their `count`, in an order that does not depend on the input's.
         """
-        frequent = self.frequent
+        predictors, frequent = self.predictors, self.frequent
 
         def visit(docs: pa.Table, answers: pa.Table) -> pa.Table:
-            rare = KnownOdds(answers.combine_chunks())
+            def evidence(scripts: list[Script]) -> Iterator[np.ndarray]:
+                return block_evidence(scripts, predictors, frequent.value, answers, column)
 
-            def odds(grams: np.ndarray) -> np.ndarray:
-                found, absent = frequent.value.find(grams, column)
-                found[absent] = rare.find(grams[absent], column)[0]
-                return found
+            return work(docs.sort_by("lot"), evidence)
 
-            return work(docs.sort_by("lot"), odds)
-
-        tasks = max(shuffle_partitions(self.rows), self.count // _BLOCKS_PER_TASK)
-        rows = self.rows.where(wanted).repartition(tasks, "block")
-        distinct = rows.groupBy(*rows.columns).count().withColumn("lot", F.xxhash64("text"))
-        answers = self.rare.repartition(tasks, "block").groupBy("block")
-        return distinct.groupBy("block").cogroup(answers).applyInArrow(visit, schema)
+        wanted = F.col("block") < first
+        answers = deal(self.rare.where(wanted).select("block", "part", column), "block", self.count)
+        both = _by_block(self.rows.where(wanted), self.count).cogroup(answers.groupBy("block"))
+        return both.applyInArrow(visit, schema)
 
 
 def score_documents(
@@ -128,11 +135,10 @@ def score_documents(
     words, distinct = vocabulary.rows.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     total, kinds = words + ends, distinct + (ends > 0)
 
-    counts = store_and_release(count_grams(training, predictors))
-    blocks = Blocks.of(rows, counts, predictors, frequent_grams)
+    blocks = Blocks.of(rows, predictors, frequent_grams)
     mixer = train_mixer(blocks, predictors)
     short = vocabulary.rows.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    read = _read(blocks, predictors, mixer, _most_frequent(short, frequent_words).toArrow())
+    read = _read(blocks, mixer, _most_frequent(short, frequent_words).toArrow())
     read = store_and_release(read.withColumn("row", F.monotonically_increasing_id()))
 
     # Exact decimals make the sum independent of the order in which the words arrive.
@@ -175,17 +181,18 @@ def train_mixer(blocks: Blocks, predictors: Predictors) -> Mixer:
     """
     untrained = Mixer.untrained(len(predictors))
 
-    def train(docs: pa.Table, odds: Callable) -> pa.Table:
+    def train(docs: pa.Table, evidence: Callable) -> pa.Table:
         mixer, texts = untrained, docs["text"].combine_chunks()
-        for script in map(Script.of, word_blocks(texts, _LESSON_BYTES)):
-            _, mixer = mixer.read(script, predictors.evidence(script, odds))
+        scripts = list(map(Script.of, word_blocks(texts, _LESSON_BYTES)))
+        for lesson in zip(scripts, evidence(scripts)):
+            _, mixer = mixer.read(*lesson)
         state = np.append(mixer.weights, mixer.corrections).astype(float)
         size = (pc.binary_length(texts).to_numpy() + 1) @ docs["count"].to_numpy()
         places = np.arange(len(state))
         return pa.table({"place": places, "value": state, "size": np.full_like(places, size)})
 
     schema = "place long, value double, size long"
-    states = blocks.apply(~F.col("held_out"), "unseen_odds", train, schema).where("size > 0")
+    states = blocks.apply(blocks.taught, "unseen_odds", train, schema)
     # Exact decimals make the average independent of the order in which the blocks arrive.
     total = F.sum((F.col("value") * F.col("size")).cast("decimal(38,9)")).cast("double")
     averaged = states.groupBy("place").agg((total / F.sum("size")).alias("mean"))
@@ -196,6 +203,11 @@ def train_mixer(blocks: Blocks, predictors: Predictors) -> Mixer:
     return Mixer(weights.reshape(untrained.weights.shape), corrections.reshape(8, -1))
 
 
+def _by_block(rows: DataFrame, blocks: int) -> GroupedData:
+    distinct = deal(rows, "block", blocks).groupBy(*rows.columns).count()
+    return distinct.withColumn("lot", F.xxhash64("text")).groupBy("block")
+
+
 def _most_frequent(counted: DataFrame, limit: int) -> DataFrame:
     """At most `limit` rows from the top, cut off by a histogram rather than by a sort."""
     level = F.floor(8 * F.log2("count"))
@@ -205,17 +217,17 @@ def _most_frequent(counted: DataFrame, limit: int) -> DataFrame:
     return counted
 
 
-def _read(blocks: Blocks, predictors: Predictors, mixer: Mixer, frequent: pa.Table) -> DataFrame:
+def _read(blocks: Blocks, mixer: Mixer, frequent: pa.Table) -> DataFrame:
     """Per row, the model's `bits`, the totals of its frequent words and its `rare` ones."""
     shared = share(blocks.rows.sparkSession, frequent.combine_chunks())
 
-    def read(docs: pa.Table, odds: Callable) -> pa.Table:
+    def read(docs: pa.Table, evidence: Callable) -> pa.Table:
         keys = {name: docs[name] for name in ("doc_id", "held_out", "count")}
-        model = LanguageModel(predictors, odds, mixer)
-        return pa.table(keys | _read_block(docs["text"].combine_chunks(), model, shared.value))
+        texts = docs["text"].combine_chunks()
+        return pa.table(keys | _read_block(texts, mixer, evidence, shared.value))
 
     distinct = blocks.apply(
-        F.lit(True),
+        blocks.count,
         "odds",
         read,
         "doc_id long, held_out boolean, count long, bits double, bytes long, "
@@ -225,9 +237,10 @@ def _read(blocks: Blocks, predictors: Predictors, mixer: Mixer, frequent: pa.Tab
     return distinct.withColumn("count", copies).drop("count")
 
 
-def _read_block(texts: pa.Array, model: LanguageModel, frequent: pa.Table) -> dict:
+def _read_block(texts: pa.Array, mixer: Mixer, evidence: Callable, frequent: pa.Table) -> dict:
     blocks = list(word_blocks(texts, MODEL_BLOCK_BYTES))
-    bits, sizes = zip(*[(model.bits(script), script.sizes) for script in map(Script.of, blocks)])
+    scripts = list(map(Script.of, blocks))
+    bits = [costs for costs, _ in map(mixer.read, scripts, evidence(scripts))]
     lists = pa.concat_arrays(blocks)
     words, owners = lists.flatten(), lists.value_parent_indices().to_numpy()
     places = pc.index_in(words, frequent["word"]).fill_null(-1).to_numpy()
@@ -236,7 +249,7 @@ def _read_block(texts: pa.Array, model: LanguageModel, frequent: pa.Table) -> di
     n_rare = np.bincount(owners[places < 0], minlength=len(texts))
     return {
         "bits": np.concatenate(bits),
-        "bytes": np.concatenate(sizes),
+        "bytes": np.concatenate([script.sizes for script in scripts]),
         "n_tokens": n_words + 1,
         "known": n_words - n_rare,
         "weight": np.bincount(owners, weights, len(texts)).astype(float),

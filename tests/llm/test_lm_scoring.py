@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import split_words
 from tallyloom.llm.context_mixing import Mixer, Predictors, Script
-from tallyloom.llm.lm_scoring import LanguageModel, score_documents
+from tallyloom.llm.lm_scoring import Blocks, LanguageModel, score_documents
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
 from tests.support import assert_rows, tuples
 
@@ -78,6 +78,25 @@ def test_joined_contexts_score_as_broadcast_ones_do(spark):
     assert joined == broadcast
 
 
+def test_rare_contexts_are_stored_packed_and_read_back_exactly(spark, monkeypatch):
+    monkeypatch.setattr("tallyloom.llm.lm_scoring._DEALT_BLOCK_BYTES", 8_000)
+    rng = random.Random(19)
+    rows = [(doc_id, prose(rng, 80).lower()) for doc_id in range(60)]
+    docs = documents(spark, rows).select("doc_id", F.expr(HELD_OUT).alias("held_out"), "text")
+    blocks, mixer = Blocks.of(docs, PREDICTORS, 50), Mixer.untrained(len(PREDICTORS))
+    assert blocks.count > 3 and blocks.rare.count() <= blocks.count * (blocks.count + 1)
+
+    def read(block, evidence):
+        scripts = [Script.of(split_words(pa.array([text]))) for text in block["text"].to_pylist()]
+        bits = [costs[0] for costs, _ in map(mixer.read, scripts, evidence(scripts))]
+        return pa.table({"doc_id": block["doc_id"], "bits": bits})
+
+    counts = PREDICTORS.count(script(*[text for doc_id, text in rows if doc_id % 4]))
+    whole = LanguageModel(PREDICTORS, counts.log_odds, mixer)
+    expected = [(doc_id, whole.bits(script(text))[0]) for doc_id, text in rows]
+    assert_rows(blocks.apply(blocks.count, "odds", read, "doc_id long, bits double"), expected)
+
+
 def test_long_texts_train_the_mixer(spark):
     rng = random.Random(18)
     long, short = [prose(rng, 4_000) for _ in range(9)], prose(rng, 30)
