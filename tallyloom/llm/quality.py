@@ -12,6 +12,7 @@ fitted to a sample whose size `CoTraining` bounds. Every term and stem of the sa
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,7 @@ _VIEWS = ("content", "page")
 _PUPILS = (*_VIEWS, "calibration")
 _RIDGES = (0.1, 1.0)
 _FOLDS = 4
+_IDS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -114,9 +116,9 @@ class CoTraining:
         sample = examples.select("example", "sketch", "views", "defective", *pupils)
 
         def fit(batches: Batches) -> Batches:
-            if arrived := list(batches):
-                terms, fitted = _fit_sample(pa.Table.from_batches(arrived))
-                weights, intercepts = map(list, zip(*fitted))
+            if first := list(islice(batches, 1)):
+                rows, terms, content = _gather(chain([first.pop()], batches))
+                weights, intercepts = map(list, zip(*_fit_sample(rows, content)))
                 columns = [[terms, None, None], weights, intercepts]
                 yield pa.record_batch(columns, ["terms", "weights", "intercept"])
 
@@ -209,36 +211,70 @@ def _fetch(features: DataFrame, sample: DataFrame) -> DataFrame:
     return materialize(features.drop("doc_id").join(wanted, "example").distinct())
 
 
-def _inputs(views: pa.StructArray, known: pd.Index) -> tuple[SparseRows, np.ndarray]:
-    """The matrix of each view: which known terms and stems a document has, and its page."""
-    terms, stems, pages = views.flatten()
+def _content_ids(views: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms and then the stems of each document, end to end, and how many each has."""
+    terms, stems, _ = views.flatten()
     sizes = np.column_stack([lists.value_lengths().to_numpy() for lists in (terms, stems)])
     is_term = np.tile([True, False], len(views)).repeat(sizes.ravel())
-    places = np.empty(len(is_term), np.intp)
-    places[is_term] = known.get_indexer(terms.flatten().to_numpy())
-    places[~is_term] = known.get_indexer(stems.flatten().to_numpy())
-    bounds = offsets_of(sizes.sum(axis=1))
+    ids = np.empty(len(is_term), np.int32)
+    ids[is_term], ids[~is_term] = terms.flatten().to_numpy(), stems.flatten().to_numpy()
+    return ids, sizes.sum(axis=1)
+
+
+def _page_matrix(pages: pa.ListArray) -> np.ndarray:
+    return pages.flatten().to_numpy().reshape(-1, PAGE_FEATURES)
+
+
+def _inputs(views: pa.StructArray, known: pd.Index) -> tuple[SparseRows, np.ndarray]:
+    """The matrix of each view: which known terms and stems a document has, and its page."""
+    ids, sizes = _content_ids(views)
+    places, bounds = known.get_indexer(ids), offsets_of(sizes)
     bounds -= np.searchsorted(np.flatnonzero(places < 0), bounds)
     content = SparseRows(places[places >= 0], np.diff(bounds), len(known))
-    return content, pages.flatten().to_numpy().reshape(-1, PAGE_FEATURES)
+    return content, _page_matrix(views.field("page"))
 
 
-def _fit_sample(sample: pa.Table) -> tuple[np.ndarray, list[Logistic]]:
-    """All terms and stems; the calibrated classifier of each view, and then their blend."""
+def _gather(batches: Batches) -> tuple[pa.Table, np.ndarray, SparseRows]:
+    """A sample's rows in a fixed order, all of its terms and stems, and its content matrix.
+
+    The ids outweigh all else, so no batch is kept, and they become columns where they lie.
+    """
+    tables, rows = [], []
+    for batch in filter(len, batches):
+        ids, sizes = _content_ids(batch["views"])
+        rows += np.split(ids, offsets_of(sizes)[1:-1])
+        rest = batch.drop_columns("views").append_column("pages", batch["views"].field("page"))
+        # The columns of a batch share one buffer, which only a copy lets go of.
+        tables.append(rest.take(np.arange(len(rest))))
+    sample = pa.Table.from_batches(tables).append_column("row", [np.arange(len(rows))])
     sample = sample.sort_by([("example", "ascending"), ("defective", "ascending")])
+    rows = [rows[row] for row in sample["row"].to_pylist()]
+    ids, sizes = np.concatenate(rows), np.fromiter(map(len, rows), np.int64)
+    rows.clear()
+
+    seen, parts = np.empty(0, np.int32), np.array_split(ids, len(ids) // _IDS_AT_ONCE + 1)
+    for part in parts:
+        seen = pd.unique(np.append(seen, part))
+    terms = np.append(seen[seen >= 0], seen[seen < 0])
+    known = pd.Index(terms)
+    for part in parts:
+        part[:] = known.get_indexer(part)
+    return sample, terms, SparseRows(ids, sizes, len(terms))
+
+
+def _fit_sample(sample: pa.Table, content: SparseRows) -> list[Logistic]:
+    """The calibrated classifier of each view, and then their blend."""
     defective, is_true = sample["defective"].to_numpy(), sample["calibration"].to_numpy()
     folds = np.where(is_true, sample["sketch"].to_numpy() % _FOLDS, -1)
-    viewed = sample["views"].combine_chunks()
-    ids = [viewed.field(name).flatten().unique().to_numpy() for name in ("terms", "stems")]
-    terms = np.concatenate(ids)
-    inputs, fitters = _inputs(viewed, pd.Index(terms)), (Logistic.fit_sparse, Logistic.fit)
+    inputs = content, _page_matrix(sample["pages"].combine_chunks())
+    fitters = Logistic.fit_sparse, Logistic.fit
     fits = [
         _fit_calibrated(matrix, defective, sample[view].to_numpy(), folds, partial(fit, ridge=r))
         for view, matrix, fit, r in zip(_VIEWS, inputs, fitters, _RIDGES)
     ]
     views, odds = zip(*fits)
     blend = Logistic.fit(np.column_stack(odds), _softened(defective[is_true]), ridge=0.1)
-    return terms, [*views, blend]
+    return [*views, blend]
 
 
 def _fit_calibrated(

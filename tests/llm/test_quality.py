@@ -1,14 +1,16 @@
 """Co-training by its accuracy on labels that it has not seen."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.llm.logistic import Logistic, sigmoid
-from tallyloom.llm.quality import CoTraining, classify_documents, drop_defective
+from tallyloom.llm.quality import CoTraining, _gather, classify_documents, drop_defective
 from tallyloom.llm.queries import labelled_defects
 from tests.llm.corpora import SCHEMA, documents, odd_rows, prose, with_clashes
 from tests.support import frame, sample_dir, tuples
@@ -27,6 +29,24 @@ def test_logistic_regression_recovers_planted_weights():
     assert [*fitted.weights, fitted.intercept] == pytest.approx([2, -1, 0.5], abs=0.1)
 
 
+def test_a_sample_is_gathered_whole_in_little_more_than_twice_its_ids():
+    rng = np.random.default_rng(1)
+    ids = rng.integers(1, 5_000, (8_000, 1_000), np.int32) * np.int32([1, -1]).repeat(500)
+    examples = rng.permutation(len(ids))
+    fields = [pa.array(list(part)) for part in (*np.hsplit(ids, 2), examples[:, None])]
+    views = pa.StructArray.from_arrays(fields, ["terms", "stems", "page"])
+    arrived = pa.table({"example": examples, "defective": examples % 2 == 0, "views": views})
+    tracemalloc.start()
+    try:
+        sample, terms, content = _gather(iter(arrived.to_batches(500)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2.5 * ids.nbytes
+    assert sample["pages"].to_pylist() == [[example] for example in range(len(ids))]
+    assert np.array_equal(terms[content.columns], ids[np.argsort(examples)].ravel())
+
+
 def test_held_out_sample_labels_are_predicted(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/{n}.parquet") for n in ("documents", "labels"))
     hidden = F.col("doc_id") % 3 == 0
