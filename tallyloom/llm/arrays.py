@@ -61,6 +61,12 @@ def differs_from_previous(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def release_free_memory() -> None:
+    """Hand freed memory back to the system. NumPy and Arrow cannot reuse what the other keeps."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Well-mixed 64-bit hashes of integers, by the SplitMix64 finalizer."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

@@ -10,7 +10,7 @@ Counts are sums, so Spark gathers them from a whole corpus. The adaptive state s
 each document, so a score depends on neither its neighbours nor the partitioning.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,6 +25,7 @@ _END, _PADDING = b"\n", b"\t"
 _HISTORY = 8
 _STRETCH = 256
 _STRETCHES_AT_ONCE = 16
+_BYTES_IN_CACHE = 1 << 14
 _GATES = 8
 _MAP_CELLS = 32
 _ODDS_UNIT = np.float32(1 / 12)
@@ -57,7 +58,7 @@ class Script(NamedTuple):
         padded = (text.ljust(n * _STRETCH, _PADDING) for text, n in zip(texts, stretches.tolist()))
         whole = b"".join([_PADDING * _HISTORY, *padded])
         data = np.frombuffer(whole, np.uint8, offset=_HISTORY)
-        history = np.ndarray(len(data), "<u8", whole, strides=(1,)).copy()
+        history = np.ndarray(len(data), "<u8", whole, strides=(1,))
 
         previous = np.frombuffer(whole, np.uint8, len(data), _HISTORY - 1)
         position = np.arange(len(data), dtype=np.uint32)
@@ -65,9 +66,10 @@ class Script(NamedTuple):
         depth = np.minimum(position - np.maximum.accumulate(position * starts_word), 255)
         return cls(data, history, depth.astype(np.uint8), sizes, offsets_of(stretches)[:-1])
 
-    def is_text(self) -> np.ndarray:
-        """Mark the bytes that are not padding."""
-        return self.data != ord(_PADDING)
+    def spans(self) -> Iterator[slice]:
+        """Cut the bytes into spans that are small enough for the cache."""
+        starts = range(0, len(self.data), _BYTES_IN_CACHE)
+        return (slice(start, start + _BYTES_IN_CACHE) for start in starts)
 
 
 class Counts(NamedTuple):
@@ -84,6 +86,14 @@ class Counts(NamedTuple):
         starts = np.flatnonzero(differs_from_previous(grams := grams[order]))
         return cls(grams[starts], np.add.reduceat(uses[order], starts))
 
+    def plus(self, other: "Counts") -> "Counts":
+        """Merge `other` into these counts, which must not be empty, without sorting again."""
+        places = np.searchsorted(self.grams, other.grams)
+        new = self.grams.take(places, mode="clip") != other.grams
+        uses = np.insert(self.uses, places[new], 0)
+        uses[places + np.cumsum(new) - new] += other.uses
+        return Counts(np.insert(self.grams, places[new], other.grams[new]), uses)
+
     def log_odds(self, grams: np.ndarray, left_out: int = 0) -> np.ndarray:
         """For each gram, the log-odds of a 1 before each bit of its byte, packed into 64 bits.
 
@@ -118,36 +128,48 @@ class Predictors:
 
     def grams(self, script: Script) -> np.ndarray:
         """By predictor and byte, a 56-bit key of the context with the byte itself below it."""
-        grams = np.empty((len(self), len(script.data)), np.uint64)
-        salts = scramble(np.arange(len(self)))
-        # The parts are small enough for the cache.
-        for start in range(0, len(script.data), 1 << 14):
-            part = slice(start, start + (1 << 14))
-            history, depth = script.history[part], script.depth[part]
-            for out, salt, order in zip(grams, salts, [*self.orders, None]):
-                if order:
-                    keys = history >> 64 - 8 * order
-                else:
-                    keys = history >> 56 - 8 * np.minimum(depth, 7)
-                    keys = keys * 0x94D049BB133111EB + depth
-                keys += salt
-                keys *= 0x9E3779B97F4A7C15
-                keys ^= keys >> 29
-                keys *= 0xBF58476D1CE4E5B9
-                keys &= ~np.uint64(255)
-                np.bitwise_or(keys, script.data[part], out=out[part])
+        grams = np.empty((len(self), len(script.data)), np.int64)
+        for span in script.spans():
+            grams[:, span] = self.grams_in(script, span)
+        return grams
+
+    def grams_in(self, script: Script, span: slice) -> np.ndarray:
+        """The `grams` of one span of bytes."""
+        history, depth = script.history[span].copy(), script.depth[span]
+        grams = np.empty((len(self), len(history)), np.uint64)
+        for out, salt, order in zip(grams, scramble(np.arange(len(self))), [*self.orders, None]):
+            if order:
+                keys = history >> 64 - 8 * order
+            else:
+                keys = history >> 56 - 8 * np.minimum(depth, 7)
+                keys = keys * 0x94D049BB133111EB + depth
+            keys += salt
+            keys *= 0x9E3779B97F4A7C15
+            keys ^= keys >> 29
+            keys *= 0xBF58476D1CE4E5B9
+            keys &= ~np.uint64(255)
+            np.bitwise_or(keys, script.data[span], out=out)
         return grams.view(np.int64)
 
     def count(self, script: Script) -> Counts:
         """The grams of a block of documents."""
-        grams = self.grams(script).compress(script.is_text(), axis=1)
-        return Counts(*np.unique(grams, return_counts=True))
+        grams = self.grams(script).ravel()
+        grams.sort()
+        starts = np.flatnonzero(differs_from_previous(grams))
+        grams, uses = grams[starts], np.diff(starts, append=len(grams))
+        counted = is_text(grams)
+        return Counts(grams[counted], uses[counted])
 
     def evidence(self, script: Script, odds: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The log-odds of a 1 by predictor, stretch, byte and bit, given those of any grams."""
         return as_evidence(odds(self.grams(script).ravel()).reshape(len(self), -1))
 
 
+def is_text(grams: np.ndarray) -> np.ndarray:
+    """Mark the grams whose byte is not padding."""
+    return grams.astype(np.uint8) != ord(_PADDING)
+
+
 def as_evidence(odds: np.ndarray) -> np.ndarray:
     """Unpack log-odds by predictor and byte into those by predictor, stretch, byte and bit."""
     return odds.view(np.int8).reshape(len(odds), -1, _STRETCH, 8)

@@ -12,19 +12,24 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import Batches, differs_from_previous, split_words, text_blocks
-from tallyloom.llm.context_mixing import Counts, Predictors, Script, as_evidence
+from tallyloom.llm.arrays import (
+    Batches,
+    differs_from_previous,
+    release_free_memory,
+    split_words,
+    text_blocks,
+)
+from tallyloom.llm.context_mixing import Counts, Predictors, Script, as_evidence, is_text
 
 MODEL_BLOCK_BYTES = 1 << 19
 _GRAMS_AT_ONCE = 1 << 20
-_GRAMS_IN_CACHE = 1 << 14
+_GRAMS_IN_CACHE = 1 << 16
 _GROUPS_PER_TASK = 8
 
 
@@ -40,30 +45,37 @@ class KnownOdds:
         return cls(rows.sort_by("count").drop_columns("count").combine_chunks())
 
     @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.rows["gram"].to_numpy())
+    def _grams(self) -> np.ndarray:
+        return self.rows["gram"].to_numpy()
 
     @cached_property
-    def _guesses(self) -> np.ndarray:
-        guesses = np.zeros(2 << len(self.rows).bit_length(), np.int32)
-        guesses[self._slots(self._index.to_numpy())] = np.arange(len(self.rows))
-        return guesses
-
-    def _slots(self, grams: np.ndarray) -> np.ndarray:
-        mixed = grams.view(np.uint64) * 0x9E3779B97F4A7C15
-        return (mixed >> 63 - len(self.rows).bit_length()).view(np.int64)
+    def _levels(self) -> list[np.ndarray]:
+        """Ever smaller tables of rows by slot. A gram that loses its slot goes on to the next."""
+        levels, waiting = [], np.arange(len(self.rows), dtype=np.int32)
+        while len(waiting):
+            table = np.full(2 << len(waiting).bit_length(), -1, np.int32)
+            slots = _slots(self._grams[waiting], len(levels), len(table))
+            table[slots] = waiting
+            waiting = waiting[table[slots] != waiting]
+            levels.append(table)
+        return levels
 
     def places(self, grams: np.ndarray) -> np.ndarray:
-        """The row of each gram, or -1. The index is asked only where a guess by slot is wrong."""
-        places, missed = np.full(len(grams), -1, np.int32), np.empty(len(grams), bool)
-        if not len(keys := self._index.to_numpy()):
-            return places
+        """The row of each gram, or -1."""
+        places = np.empty(len(grams), np.int32)
         for start in range(0, len(grams), _GRAMS_IN_CACHE):
             some = slice(start, start + _GRAMS_IN_CACHE)
-            places[some] = self._guesses.take(self._slots(grams[some]), mode="wrap")
-            missed[some] = keys.take(places[some], mode="wrap") != grams[some]
-        missed = np.flatnonzero(missed)
-        places[missed] = self._index.get_indexer(grams[missed])
+            places[some] = self._find(grams[some], 0)
+        return places
+
+    def _find(self, grams: np.ndarray, level: int) -> np.ndarray:
+        if level == len(self._levels) or not len(grams):
+            return np.full(len(grams), -1, np.int32)
+        table = self._levels[level]
+        places = table.take(_slots(grams, level, len(table)), mode="wrap")
+        missed = np.flatnonzero(self._grams.take(places, mode="wrap") != grams)
+        contested = missed[places[missed] >= 0]
+        places[contested] = self._find(grams[contested], level + 1)
         return places
 
 
@@ -76,16 +88,17 @@ def count_grams(docs: DataFrame, predictors: Predictors, parts: int) -> DataFram
     """Each `gram` of all texts with its `count`."""
 
     def count(batches: Batches) -> Batches:
-        held: list[Counts] = []
+        held = None
         for batch in batches:
+            release_free_memory()
             for words in word_blocks(batch["text"], MODEL_BLOCK_BYTES):
-                held.append(predictors.count(Script.of(words)))
-                if sum(len(counts.grams) for counts in held) > 2 * _GRAMS_AT_ONCE:
-                    held = [Counts.total(held)]
-                    if len(held[0].grams) > _GRAMS_AT_ONCE:
-                        yield pack(held.pop())
+                counts = predictors.count(Script.of(words))
+                held = held.plus(counts) if held else counts
+                if len(held.grams) > _GRAMS_AT_ONCE:
+                    yield pack(held)
+                    held = None
         if held:
-            yield pack(Counts.total(held))
+            yield pack(held)
 
     def pack(counts: Counts) -> pa.RecordBatch:
         return _packed("part", _parts_of(counts.grams, parts), **counts._asdict())
@@ -116,12 +129,12 @@ def rare_grams(
     """For each `block` of texts and each `part`, its distinct `grams` that are not frequent."""
 
     def find(docs: pa.Table) -> pa.Table:
+        release_free_memory()
         rare = []
         for words in word_blocks(docs["text"].combine_chunks(), MODEL_BLOCK_BYTES):
             grams = predictors.count(Script.of(words)).grams
             rare.append(grams[frequent.value.places(grams) < 0])
-        grams = np.sort(np.concatenate(rare))
-        grams = grams[differs_from_previous(grams)]
+        grams = _distinct(rare)
         asked = pa.table(_packed("part", _parts_of(grams, parts), grams=grams))
         return asked.append_column("block", pa.repeat(docs["block"][0], len(asked)))
 
@@ -149,24 +162,31 @@ def block_evidence(
     answers: pa.Table,
     column: str,
 ) -> Iterator[np.ndarray]:
-    """The evidence for each script from a `column` of odds. The scripts must be a whole block."""
-    places, absent, rare = [], [], []
-    for script in scripts:
-        grams = predictors.grams(script)
-        places.append(frequent.places(grams.ravel()).reshape(grams.shape))
-        absent.append(np.flatnonzero((places[-1] < 0) & script.is_text()))
-        rare.append(grams.take(absent[-1]))
-    del grams
-    asked, ranks = np.unique(np.concatenate(rare), return_inverse=True)
-    answered = _unpacked(answers.sort_by("part")[column])
+    """The evidence for each script from a `column` of odds. The scripts must be a whole block.
+
+    Grams exist for one span at a time. Only their places and the distinct rare ones are kept.
+    """
+    located = [
+        [_locate(predictors.grams_in(script, span), frequent) for span in script.spans()]
+        for script in scripts
+    ]
+    asked = _distinct([rare for spans in located for _, rare in spans])
+    known, answered = frequent.rows[column].to_numpy(), _unpacked(answers.sort_by("part")[column])
     if len(asked) != len(answered):
         raise RuntimeError("The documents changed between two readings; store them first")
-    # Padding keeps the place -1, where it finds even odds.
-    odds = np.concatenate([frequent.rows[column].to_numpy(), answered, [0]])
-    for rows, gaps in zip(places, absent):
-        own, ranks = np.split(ranks, [len(gaps)])
-        rows.put(gaps, len(frequent.rows) + own)
-        yield as_evidence(odds[rows])
+
+    def evidence(script: Script) -> np.ndarray:
+        odds = np.empty((len(predictors), len(script.data)), np.int64)
+        for span, (places, rare) in zip(script.spans(), located.pop(0)):
+            found = known.take(places, mode="clip") if len(known) else np.empty_like(odds[:, span])
+            # Padding keeps the place -1, where it finds even odds.
+            others = np.append(answered[np.searchsorted(asked, rare)], 0)
+            absent = np.flatnonzero(places < 0)
+            found.put(absent, others[places.take(absent)])
+            odds[:, span] = found
+        return as_evidence(odds)
+
+    return map(evidence, scripts)
 
 
 def deal(rows: DataFrame, key: str, groups: int) -> DataFrame:
@@ -179,6 +199,32 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _slots(grams: np.ndarray, level: int, size: int) -> np.ndarray:
+    """Hash grams into a table whose `size` is a power of two, in another way at each level."""
+    mixed = grams.view(np.uint64) * np.uint64(pow(0x9E3779B97F4A7C15, level + 1, 1 << 64))
+    mixed >>= 65 - size.bit_length()
+    return mixed.view(np.int64)
+
+
+def _locate(grams: np.ndarray, frequent: KnownOdds) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each gram, and the distinct rare grams.
+
+    A frequent gram's place is its row. Others count from the end of the rare grams plus padding.
+    """
+    places = frequent.places(grams.ravel())
+    absent = np.flatnonzero(places < 0)
+    absent = absent[is_text(grams.take(absent))]
+    rare, ranks = np.unique(grams.take(absent), return_inverse=True)
+    places[absent] = ranks - len(rare) - 1
+    return places.reshape(grams.shape), rare
+
+
+def _distinct(parts: Sequence[np.ndarray]) -> np.ndarray:
+    grams = np.concatenate(parts)
+    grams.sort()
+    return grams[differs_from_previous(grams)]
+
+
 def _parts_of(grams: np.ndarray, parts: int) -> np.ndarray:
     """Parts ascend with the grams, and all grams of a context share one."""
     return (grams >> 32) * parts >> 32

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import Batches, offsets_of
+from tallyloom.llm.arrays import Batches, offsets_of, release_free_memory
 from tallyloom.llm.context_mixing import Mixer, Predictors, Script
 from tallyloom.llm.context_tables import (
     MODEL_BLOCK_BYTES,
@@ -99,6 +99,7 @@ class Blocks:
             def evidence(scripts: list[Script]) -> Iterator[np.ndarray]:
                 return block_evidence(scripts, predictors, frequent.value, answers, column)
 
+            release_free_memory()
             return work(docs.sort_by("lot"), evidence)
 
         wanted = F.col("block") < first
@@ -241,8 +242,11 @@ def _read_block(texts: pa.Array, mixer: Mixer, evidence: Callable, frequent: pa.
     blocks = list(word_blocks(texts, MODEL_BLOCK_BYTES))
     scripts = list(map(Script.of, blocks))
     bits = [costs for costs, _ in map(mixer.read, scripts, evidence(scripts))]
+    release_free_memory()
     lists = pa.concat_arrays(blocks)
     words, owners = lists.flatten(), lists.value_parent_indices().to_numpy()
+    # A hash table of the block's own words is much smaller than one of all frequent words.
+    frequent = frequent.filter(pc.is_in(frequent["word"], words.unique()))
     places = pc.index_in(words, frequent["word"]).fill_null(-1).to_numpy()
     weights = np.append(np.log10(frequent["count"].to_numpy() + 1), 0)[places]
     n_words = lists.value_lengths().to_numpy().astype(np.int64)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import split_words
-from tallyloom.llm.context_mixing import Mixer, Predictors, Script
+from tallyloom.llm.context_mixing import Counts, Mixer, Predictors, Script
+from tallyloom.llm.context_tables import KnownOdds, block_evidence
 from tallyloom.llm.lm_scoring import Blocks, LanguageModel, score_documents
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
 from tests.support import assert_rows, tuples
@@ -33,6 +35,15 @@ def script(*texts):
     return Script.of(split_words(pa.array(texts)))
 
 
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture(scope="module")
 def model():
     counts = PREDICTORS.count(script(prose(random.Random(10), 30_000)))
@@ -97,6 +108,42 @@ def test_rare_contexts_are_stored_packed_and_read_back_exactly(spark, monkeypatc
     assert_rows(blocks.apply(blocks.count, "odds", read, "doc_id long, bits double"), expected)
 
 
+def test_evidence_needs_less_than_twice_its_own_memory():
+    text = prose(random.Random(20), 100_000)
+    counts = PREDICTORS.count(script(text))
+    known, rare = counts.grams[counts.uses > 1], counts.grams[counts.uses == 1]
+    frequent = KnownOdds(pa.table({"gram": known, "odds": counts.log_odds(known)}))
+    answers = pa.table({"part": [0], "odds": [counts.log_odds(rare).tobytes()]})
+    expected, found = PREDICTORS.evidence(script(text), counts.log_odds), []
+    # The padding after the text has even odds.
+    expected.reshape(len(PREDICTORS), -1, 8)[:, script(text).sizes[0] :] = 0
+
+    def gather():
+        found.extend(block_evidence([script(text)], PREDICTORS, frequent, answers, "odds"))
+
+    assert peak_bytes(gather) < 2 * expected.nbytes
+    assert np.array_equal(found, [expected])
+
+
+def test_counting_holds_the_grams_only_once():
+    block = script(prose(random.Random(21), 100_000))
+    assert peak_bytes(lambda: PREDICTORS.count(block)) < 1.5 * PREDICTORS.grams(block).nbytes
+
+
+def test_merged_counts_equal_sorted_ones():
+    rng = random.Random(22)
+    one, other = (PREDICTORS.count(script(prose(rng, words))) for words in (30, 900))
+    for pair in ((one, other), (other, one), (one, one)):
+        assert np.array_equal(Counts.plus(*pair), Counts.total(pair))
+
+
+@pytest.mark.parametrize("known", [0, 1, 2, 100_000])
+def test_every_known_gram_is_found_and_no_other(known):
+    grams = np.random.default_rng(23).integers(-(2**63), 2**63, 200_000)
+    places = KnownOdds(pa.table({"gram": grams[:known]})).places(grams)
+    assert places.tolist() == [*range(known), *[-1] * (len(grams) - known)]
+
+
 def test_long_texts_train_the_mixer(spark):
     rng = random.Random(18)
     long, short = [prose(rng, 4_000) for _ in range(9)], prose(rng, 30)
