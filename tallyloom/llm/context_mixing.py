@@ -10,8 +10,9 @@ Counts are sums, so Spark gathers them from a whole corpus. The adaptive state s
 each document, so a score depends on neither its neighbours nor the partitioning.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,8 +34,11 @@ _PRIOR_COUNT = np.float32(0.3)
 _MIXER_RATE, _MAP_RATE, _LARGEST_MOVE = np.float32([0.002, 0.01, 0.1])
 _LARGEST_ODDS = np.float32(15.9)
 
-_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * np.float32(2) - 1
-_SIGNS[ord(_PADDING)] = 0
+# 1 for each bit that is 0 and -1 for each that is 1, so that log-odds turn against the true bit.
+_AGAINST = 1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * np.float32(2)
+_AGAINST[ord(_PADDING)] = 0
+_EACH_GATE = np.arange(_GATES, dtype=np.uint8)[:, None]
+_GATE_STARTS = np.arange(_STRETCHES_AT_ONCE)[:, None] * _GATES
 # Each document has a map for each bit of a byte.
 _MAP_STARTS = np.arange(_STRETCHES_AT_ONCE * 8).reshape(-1, 1, 8).repeat(_STRETCH, 1) * _MAP_CELLS
 
@@ -71,6 +75,14 @@ class Script(NamedTuple):
         starts = range(0, len(self.data), _BYTES_IN_CACHE)
         return (slice(start, start + _BYTES_IN_CACHE) for start in starts)
 
+    def windows(self, order: int) -> np.ndarray:
+        """Each byte and the `order` bytes before it, up to 7, as a number with the last on top."""
+        windows = self.data.astype(np.uint64)
+        for span in self.spans():
+            windows[span] <<= 8 * order
+            windows[span] |= self.history[span] >> 64 - 8 * order
+        return windows
+
 
 class Counts(NamedTuple):
     """Distinct `grams` in ascending order, and the `uses` of each."""
@@ -79,12 +91,25 @@ class Counts(NamedTuple):
     uses: np.ndarray
 
     @classmethod
-    def total(cls, parts: Sequence["Counts"]) -> "Counts":
-        """The sum of several counts."""
+    def of(cls, grams: np.ndarray) -> "Counts":
+        """Count the grams, which are sorted in place."""
+        grams.sort()
+        starts = np.flatnonzero(differs_from_previous(grams))
+        return cls(grams[starts], np.diff(starts, append=len(grams)))
+
+    @classmethod
+    def of_ascending(cls, grams: np.ndarray, uses: np.ndarray) -> "Counts":
+        """Add up the uses of equal grams, which follow one another."""
+        starts = np.flatnonzero(differs_from_previous(grams))
+        return cls(grams[starts], np.diff(offsets_of(uses)[starts], append=uses.sum()))
+
+    @classmethod
+    def total(cls, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> "Counts":
+        """The sum of several pairs of grams and uses, in any order."""
         grams, uses = map(np.concatenate, zip(*parts))
-        order = np.argsort(grams, kind="stable")
-        starts = np.flatnonzero(differs_from_previous(grams := grams[order]))
-        return cls(grams[starts], np.add.reduceat(uses[order], starts))
+        order = np.argsort(grams)
+        grams, uses = grams[order], uses[order]
+        return cls.of_ascending(grams, uses)
 
     def plus(self, other: "Counts") -> "Counts":
         """Merge `other` into these counts, which must not be empty, without sorting again."""
@@ -136,29 +161,46 @@ class Predictors:
     def grams_in(self, script: Script, span: slice) -> np.ndarray:
         """The `grams` of one span of bytes."""
         history, depth = script.history[span].copy(), script.depth[span]
-        grams = np.empty((len(self), len(history)), np.uint64)
-        for out, salt, order in zip(grams, scramble(np.arange(len(self))), [*self.orders, None]):
-            if order:
-                keys = history >> 64 - 8 * order
-            else:
-                keys = history >> 56 - 8 * np.minimum(depth, 7)
-                keys = keys * 0x94D049BB133111EB + depth
-            keys += salt
-            keys *= 0x9E3779B97F4A7C15
-            keys ^= keys >> 29
-            keys *= 0xBF58476D1CE4E5B9
-            keys &= ~np.uint64(255)
-            np.bitwise_or(keys, script.data[span], out=out)
-        return grams.view(np.int64)
+        grams = np.empty((len(self), len(history)), np.int64)
+        for predictor, order in enumerate([*self.orders, None]):
+            contexts = _contexts(order, history, depth)
+            grams[predictor] = _hashed(predictor, contexts, script.data[span])
+        return grams
 
     def count(self, script: Script) -> Counts:
         """The grams of a block of documents."""
-        grams = self.grams(script).ravel()
-        grams.sort()
-        starts = np.flatnonzero(differs_from_previous(grams))
-        grams, uses = grams[starts], np.diff(starts, append=len(grams))
-        counted = is_text(grams)
-        return Counts(grams[counted], uses[counted])
+        return Counts.total(self.tallies(script))
+
+    def tallies(self, script: Script) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The grams of one predictor after the other with their uses, in no particular order."""
+        for grams, uses in chain(self._short_tallies(script), self._long_tallies(script)):
+            counted = is_text(grams)
+            yield grams[counted], uses[counted]
+
+    def _short_tallies(self, script: Script) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Contexts that fit 64 bits with their byte are counted first and hashed only then.
+
+        Sorted windows stay sorted when their earliest bytes are cut off, so one sort serves all.
+        """
+        short = [(order, at) for at, order in enumerate(self.orders) if order < _HISTORY]
+        if not short:
+            return
+        held, _ = max(short)
+        windows, uses = Counts.of(script.windows(held))
+        for order, predictor in sorted(short, reverse=True):
+            if order < held:
+                windows, uses = Counts.of_ascending(windows >> 8 * (held - order), uses)
+                held = order
+            yield _hashed(predictor, windows & (1 << 8 * order) - 1, windows >> 8 * order), uses
+
+    def _long_tallies(self, script: Script) -> Iterator[Counts]:
+        for predictor, order in enumerate([*self.orders, None]):
+            if order in (_HISTORY, None):
+                grams = np.empty(len(script.data), np.int64)
+                for span in script.spans():
+                    contexts = _contexts(order, script.history[span], script.depth[span])
+                    grams[span] = _hashed(predictor, contexts, script.data[span])
+                yield Counts.of(grams)
 
     def evidence(self, script: Script, odds: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The log-odds of a 1 by predictor, stretch, byte and bit, given those of any grams."""
@@ -190,6 +232,20 @@ class Mixer:
 
     def read(self, script: Script, evidence: np.ndarray) -> tuple[np.ndarray, "Mixer"]:
         """The bits that each document costs, and the average state in which the documents end."""
+        costs = np.zeros(len(script.sizes))
+
+        def charge(docs: np.ndarray, surprise: np.ndarray) -> None:
+            costs[docs] += np.log2(surprise, out=surprise).reshape(len(docs), -1).sum(axis=1)
+
+        learnt = self.learn(script, evidence, charge)
+        # Padding has no sign, so each of its bits was charged as an even guess.
+        return costs - 8 * (-script.sizes % _STRETCH), learnt
+
+    def learn(self, script: Script, evidence: np.ndarray, watch: Callable | None = None) -> "Mixer":
+        """The average state in which the documents end.
+
+        After each stretch of some documents, `watch` gets their numbers and their bits' surprise.
+        """
         docs = len(script.sizes)
         weights = np.repeat(self.weights[:, None], docs, axis=1)
         corrections = np.repeat(self.corrections[None], docs, axis=0)
@@ -198,41 +254,65 @@ class Mixer:
         # With the longest documents first, those not yet finished are always the leading ones.
         order = np.argsort(-script.sizes)
         sizes, first_stretch = script.sizes[order], script.first_stretch[order]
-        costs, read_so_far = np.zeros(docs), np.arange(0, sizes[0], _STRETCH)
-        for step, unfinished in enumerate(np.searchsorted(-sizes, -read_so_far)):
+        read_so_far = np.arange(0, sizes[0], _STRETCH)
+        for step, unfinished in enumerate(np.searchsorted(-sizes, -read_so_far).tolist()):
             for start in range(0, unfinished, _STRETCHES_AT_ONCE):
                 some = slice(start, min(start + _STRETCHES_AT_ONCE, unfinished))
                 at = first_stretch[some] + step
                 stretches = evidence.take(at, axis=1), gates.take(at, axis=0), data.take(at, axis=0)
-                costs[some] += _predict_and_learn(*stretches, weights[:, some], corrections[some])
-        # Padding has no sign, so each of its bits was charged as an even guess.
-        bits = costs[np.argsort(order)] - 8 * (-script.sizes % _STRETCH)
-        return bits, Mixer(weights.mean(axis=1), corrections.mean(axis=0))
+                surprise = _predict_and_learn(*stretches, weights[:, some], corrections[some])
+                if watch:
+                    watch(order[some], surprise)
+        return Mixer(weights.mean(axis=1), corrections.mean(axis=0))
+
+
+def _contexts(order: int | None, history: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    """A number for the last `order` bytes or, without an order, for the word so far."""
+    if order:
+        return history >> 64 - 8 * order
+    return (history >> 56 - 8 * np.minimum(depth, 7)) * 0x94D049BB133111EB + depth
+
+
+def _hashed(predictor: int, contexts: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Turn a predictor's contexts, in place, into grams with the bytes that follow them."""
+    contexts += scramble(np.array([predictor]))
+    contexts *= 0x9E3779B97F4A7C15
+    contexts ^= contexts >> 29
+    contexts *= 0xBF58476D1CE4E5B9
+    contexts &= ~np.uint64(255)
+    contexts |= data
+    return contexts.view(np.int64)
 
 
 def _predict_and_learn(
     evidence: np.ndarray, gates: np.ndarray, data: np.ndarray, weights: np.ndarray, maps: np.ndarray
 ) -> np.ndarray:
-    """Code one stretch of several documents. Returns its cost in bits and updates their state."""
+    """Code one stretch of several documents and update their state.
+
+    Returns the surprise at each bit, which is one over its predicted probability.
+    """
     predictors, docs = weights.shape[:2]
     inputs = evidence.astype(np.float32)
-    chosen = gates + np.arange(docs)[:, None] * _GATES
-    gated = (weights * _ODDS_UNIT).reshape(predictors, -1, 8).take(chosen, axis=1, mode="wrap")
-    mixed = np.einsum("p...,p...->...", gated, inputs).clip(-_LARGEST_ODDS, _LARGEST_ODDS)
+    chosen = gates + _GATE_STARTS[:docs]
+    gated = (weights * _ODDS_UNIT).reshape(predictors, -1, 8).take(chosen, axis=1, mode="clip")
+    mixed = np.einsum("p...,p...->...", gated, inputs)
+    mixed.clip(-_LARGEST_ODDS, _LARGEST_ODDS, out=mixed)
 
-    cells = (mixed + np.float32(_MAP_CELLS / 2)).astype(np.intp)
+    cells = (mixed + _MAP_CELLS / 2).astype(np.intp)
     cells += _MAP_STARTS[:docs]
-    mixed += maps.take(cells, mode="wrap")
+    mixed += maps.take(cells, mode="clip")
 
-    signs = _SIGNS.take(data, axis=0, mode="wrap")
-    surprise = np.exp(-signs * mixed) + 1
-    errors = signs - signs / surprise
-    cost = np.log2(surprise).reshape(docs, -1).sum(axis=1)
+    against = _AGAINST.take(data, axis=0, mode="clip")
+    mixed *= against
+    surprise = np.exp(mixed, out=mixed)
+    surprise += 1
+    errors = against / surprise
+    errors -= against
 
     inputs *= errors
-    by_gate = (gates[:, None, :] == np.arange(_GATES, dtype=np.uint8)[:, None]).astype(np.float32)
+    by_gate = (gates[:, None, :] == _EACH_GATE).astype(np.float32)
     weight_moves = _MIXER_RATE * _ODDS_UNIT * (by_gate @ inputs)
     map_moves = _MAP_RATE * np.bincount(cells.ravel(), errors.ravel(), maps.size)
     weights += weight_moves.clip(-_LARGEST_MOVE, _LARGEST_MOVE)
     maps += map_moves.clip(-_LARGEST_MOVE, _LARGEST_MOVE).reshape(maps.shape)
-    return cost
+    return surprise

@@ -3,13 +3,12 @@
 A gram is the key of a context and the byte that follows it. The evidence for frequent grams is
 broadcast. Each block of documents asks the table for all others, whether they were seen or not.
 
-The table's parts are ranges of keys, and sorted grams travel packed, in one row for each part. An
-answer holds nothing but odds, in the order in which they were asked for.
+The table's parts are ranges of keys, and sorted grams are stored and sent packed, in one row for
+each part. An answer holds nothing but odds, in the order in which they were asked for.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -28,55 +27,42 @@ from tallyloom.llm.arrays import (
 from tallyloom.llm.context_mixing import Counts, Predictors, Script, as_evidence, is_text
 
 MODEL_BLOCK_BYTES = 1 << 19
+_COUNTED_BLOCK_BYTES = 2 << 20
 _GRAMS_AT_ONCE = 1 << 20
 _GRAMS_IN_CACHE = 1 << 16
 _GROUPS_PER_TASK = 8
+_RANKS_PER_DOUBLING = 8
+# Packed odds never hold the byte -128.
+_ABSENT = np.iinfo(np.int64).min
 
 
 @dataclass(frozen=True)
 class KnownOdds:
-    """Rows of `with_odds`, held in memory."""
+    """Rows of `frequent_odds`, held in memory with hash tables for the column last asked for."""
 
     rows: pa.Table
+    _tables: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, rows: pa.Table) -> "KnownOdds":
-        """The most frequent grams come last, so they lie together and win contested slots."""
+        """The most frequent grams come last, so they win contested slots."""
         return cls(rows.sort_by("count").drop_columns("count").combine_chunks())
 
-    @cached_property
-    def _grams(self) -> np.ndarray:
-        return self.rows["gram"].to_numpy()
-
-    @cached_property
-    def _levels(self) -> list[np.ndarray]:
-        """Ever smaller tables of rows by slot. A gram that loses its slot goes on to the next."""
-        levels, waiting = [], np.arange(len(self.rows), dtype=np.int32)
-        while len(waiting):
-            table = np.full(2 << len(waiting).bit_length(), -1, np.int32)
-            slots = _slots(self._grams[waiting], len(levels), len(table))
-            table[slots] = waiting
-            waiting = waiting[table[slots] != waiting]
-            levels.append(table)
-        return levels
-
     def places(self, grams: np.ndarray) -> np.ndarray:
         """The row of each gram, or -1."""
         places = np.empty(len(grams), np.int32)
         for start in range(0, len(grams), _GRAMS_IN_CACHE):
             some = slice(start, start + _GRAMS_IN_CACHE)
-            places[some] = self._find(grams[some], 0)
+            places[some] = np.maximum(self.find(grams[some]), -1)
         return places
 
-    def _find(self, grams: np.ndarray, level: int) -> np.ndarray:
-        if level == len(self._levels) or not len(grams):
-            return np.full(len(grams), -1, np.int32)
-        table = self._levels[level]
-        places = table.take(_slots(grams, level, len(table)), mode="wrap")
-        missed = np.flatnonzero(self._grams.take(places, mode="wrap") != grams)
-        contested = missed[places[missed] >= 0]
-        places[contested] = self._find(grams[contested], level + 1)
-        return places
+    def find(self, grams: np.ndarray, column: str | None = None) -> np.ndarray:
+        """Each gram's value in a `column`, or else its row. Unknown grams get `_ABSENT`."""
+        if column not in self._tables:
+            self._tables.clear()
+            values = self.rows[column].to_numpy() if column else np.arange(len(self.rows))
+            self._tables[column] = _hash_tables(self.rows["gram"].to_numpy(), values)
+        return _find(grams, self._tables[column], 0)
 
 
 def word_blocks(texts: pa.Array, block_bytes: int) -> Iterator[pa.ListArray]:
@@ -85,13 +71,13 @@ def word_blocks(texts: pa.Array, block_bytes: int) -> Iterator[pa.ListArray]:
 
 
 def count_grams(docs: DataFrame, predictors: Predictors, parts: int) -> DataFrame:
-    """Each `gram` of all texts with its `count`."""
+    """For each `part`, the `grams` of all texts, their `uses` and how many have each of `ranks`."""
 
     def count(batches: Batches) -> Batches:
         held = None
         for batch in batches:
             release_free_memory()
-            for words in word_blocks(batch["text"], MODEL_BLOCK_BYTES):
+            for words in word_blocks(batch["text"], _COUNTED_BLOCK_BYTES):
                 counts = predictors.count(Script.of(words))
                 held = held.plus(counts) if held else counts
                 if len(held.grams) > _GRAMS_AT_ONCE:
@@ -104,23 +90,36 @@ def count_grams(docs: DataFrame, predictors: Predictors, parts: int) -> DataFram
         return _packed("part", _parts_of(counts.grams, parts), **counts._asdict())
 
     def add(part: pa.Table) -> pa.Table:
-        counts = Counts(_unpacked(part["grams"]), _unpacked(part["uses"]))
-        return pa.table(list(Counts.total([counts])), ["gram", "count"])
+        counts = Counts.total([_counts_in(part)])
+        return pa.table(pack(counts)).append_column("ranks", [[np.bincount(_ranks(counts))]])
 
-    partial = docs.select("text").mapInArrow(count, "part long, grams binary, uses binary")
-    return deal(partial, "part", parts).groupBy("part").applyInArrow(add, "gram long, count long")
+    packed = "part long, grams binary, uses binary"
+    partial = docs.select("text").mapInArrow(count, packed)
+    return _by_part(partial, parts).applyInArrow(add, f"{packed}, ranks array<long>")
 
 
-def with_odds(chosen: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
-    """Give some rows of counts their `odds`, and `unseen_odds` without one use of the gram."""
+def frequent_odds(counts: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` of the most used grams, cut off by a histogram rather than by a sort.
 
-    def answer(wanted: pa.Table, seen: pa.Table) -> pa.Table:
-        wanted = wanted.sort_by("gram")
-        grams = wanted["gram"].to_numpy()
-        return pa.table({"gram": grams, "count": wanted["count"]} | _odds(grams, seen))
+    Each `gram` has its `count`, its `odds`, and `unseen_odds` without one use of the gram.
+    """
+    histogram = counts.select(F.posexplode("ranks")).groupBy("pos").sum("col")
+    too_rare = -1
+    for rank, grams in sorted(histogram.collect(), reverse=True):
+        if (limit := limit - grams) < 0:
+            too_rare = rank
+            break
+
+    def choose(batches: Batches) -> Batches:
+        for batch in batches:
+            for row in range(len(batch)):
+                seen = _counts_in(batch.slice(row, 1))
+                chosen = _ranks(seen) > too_rare
+                rows = {"gram": seen.grams[chosen], "count": seen.uses[chosen]}
+                yield pa.record_batch(rows | _odds(rows["gram"], seen))
 
-    both = _by_part(chosen, parts).cogroup(_by_part(counts, parts))
-    return both.applyInArrow(answer, "gram long, count long, odds long, unseen_odds long")
+    schema = "gram long, count long, odds long, unseen_odds long"
+    return counts.select("grams", "uses").mapInArrow(choose, schema)
 
 
 def rare_grams(
@@ -131,9 +130,9 @@ def rare_grams(
     def find(docs: pa.Table) -> pa.Table:
         release_free_memory()
         rare = []
-        for words in word_blocks(docs["text"].combine_chunks(), MODEL_BLOCK_BYTES):
-            grams = predictors.count(Script.of(words)).grams
-            rare.append(grams[frequent.value.places(grams) < 0])
+        for words in word_blocks(docs["text"].combine_chunks(), _COUNTED_BLOCK_BYTES):
+            for grams, _ in predictors.tallies(Script.of(words)):
+                rare.append(grams[frequent.value.places(grams) < 0])
         grams = _distinct(rare)
         asked = pa.table(_packed("part", _parts_of(grams, parts), grams=grams))
         return asked.append_column("block", pa.repeat(docs["block"][0], len(asked)))
@@ -146,12 +145,12 @@ def look_up(asked: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
 
     def answer(key: tuple, wanted: pa.Table, seen: pa.Table) -> pa.Table:
         grams, places = np.unique(_unpacked(wanted["grams"]), return_inverse=True)
-        odds = {name: values[places] for name, values in _odds(grams, seen).items()}
+        odds = {name: values[places] for name, values in _odds(grams, _counts_in(seen)).items()}
         sizes = pc.binary_length(wanted["grams"]).to_numpy() // grams.itemsize
         answers = pa.table(_packed("block", wanted["block"].to_numpy().repeat(sizes), **odds))
         return answers.append_column("part", pa.repeat(key[0], len(answers)))
 
-    both = deal(asked, "part", parts).groupBy("part").cogroup(_by_part(counts, parts))
+    both = _by_part(asked, parts).cogroup(_by_part(counts.drop("ranks"), parts))
     return both.applyInArrow(answer, "block long, odds binary, unseen_odds binary, part long")
 
 
@@ -164,29 +163,38 @@ def block_evidence(
 ) -> Iterator[np.ndarray]:
     """The evidence for each script from a `column` of odds. The scripts must be a whole block.
 
-    Grams exist for one span at a time. Only their places and the distinct rare ones are kept.
+    Grams exist for one span at a time. Frequent ones get their odds at once. The gaps that the
+    others leave are filled when all of the block's rare grams, and so their order, are known.
     """
-    located = [
-        [_locate(predictors.grams_in(script, span), frequent) for span in script.spans()]
-        for script in scripts
-    ]
-    asked = _distinct([rare for spans in located for _, rare in spans])
-    known, answered = frequent.rows[column].to_numpy(), _unpacked(answers.sort_by("part")[column])
+
+    def begin(script: Script) -> tuple[np.ndarray, list]:
+        odds, gaps = np.empty((len(predictors), len(script.data)), np.int64), []
+        for span in script.spans():
+            grams, found = predictors.grams_in(script, span), odds[:, span]
+            found[:] = frequent.find(grams.ravel(), column).reshape(grams.shape)
+            absent = np.flatnonzero(found == _ABSENT)
+            grams = grams.take(absent)
+            predictor, byte = np.divmod(absent, found.shape[1])
+            places, text = predictor * len(script.data) + span.start + byte, is_text(grams)
+            # Padding has even odds. Until it is filled, a gap holds its gram's place in `rare`.
+            odds.put(places[~text], 0)
+            rare, inverse = np.unique(grams[text], return_inverse=True)
+            odds.put(places[text], inverse)
+            gaps.append((places[text].astype(np.min_scalar_type(-odds.size)), rare))
+        return odds, gaps
+
+    begun = list(map(begin, scripts))
+    asked = _distinct([rare for _, gaps in begun for _, rare in gaps])
+    answered = _unpacked(answers.sort_by("part")[column])
     if len(asked) != len(answered):
         raise RuntimeError("The documents changed between two readings; store them first")
 
-    def evidence(script: Script) -> np.ndarray:
-        odds = np.empty((len(predictors), len(script.data)), np.int64)
-        for span, (places, rare) in zip(script.spans(), located.pop(0)):
-            found = known.take(places, mode="clip") if len(known) else np.empty_like(odds[:, span])
-            # Padding keeps the place -1, where it finds even odds.
-            others = np.append(answered[np.searchsorted(asked, rare)], 0)
-            absent = np.flatnonzero(places < 0)
-            found.put(absent, others[places.take(absent)])
-            odds[:, span] = found
+    def finish(odds: np.ndarray, gaps: list) -> np.ndarray:
+        for places, rare in gaps:
+            odds.put(places, answered[np.searchsorted(asked, rare)][odds.take(places)])
         return as_evidence(odds)
 
-    return map(evidence, scripts)
+    return (finish(*begun.pop(0)) for _ in scripts)
 
 
 def deal(rows: DataFrame, key: str, groups: int) -> DataFrame:
@@ -206,17 +214,31 @@ def _slots(grams: np.ndarray, level: int, size: int) -> np.ndarray:
     return mixed.view(np.int64)
 
 
-def _locate(grams: np.ndarray, frequent: KnownOdds) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each gram, and the distinct rare grams.
+def _hash_tables(grams: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+    """Ever smaller tables. A gram that loses its slot to a later one goes on to the next table.
 
-    A frequent gram's place is its row. Others count from the end of the rare grams plus padding.
+    A slot holds the gram beside its value, so that one access to memory fetches both.
     """
-    places = frequent.places(grams.ravel())
-    absent = np.flatnonzero(places < 0)
-    absent = absent[is_text(grams.take(absent))]
-    rare, ranks = np.unique(grams.take(absent), return_inverse=True)
-    places[absent] = ranks - len(rare) - 1
-    return places.reshape(grams.shape), rare
+    tables = []
+    while len(grams):
+        table = np.full((2 << (len(grams) - 1).bit_length(), 2), _ABSENT)
+        slots = _slots(grams, len(tables), len(table))
+        table[slots, 0], table[slots, 1] = grams, values
+        lost = table[slots, 0] != grams
+        grams, values = grams[lost], values[lost]
+        tables.append(table)
+    return tables
+
+
+def _find(grams: np.ndarray, tables: list[np.ndarray], level: int) -> np.ndarray:
+    if level == len(tables) or not len(grams):
+        return np.full(len(grams), _ABSENT)
+    table = tables[level]
+    keys, values = table.take(_slots(grams, level, len(table)), axis=0, mode="clip").T
+    missed = np.flatnonzero(keys != grams)
+    contested = missed[values[missed] != _ABSENT]
+    values[contested] = _find(grams[contested], tables, level + 1)
+    return values
 
 
 def _distinct(parts: Sequence[np.ndarray]) -> np.ndarray:
@@ -230,17 +252,21 @@ def _parts_of(grams: np.ndarray, parts: int) -> np.ndarray:
     return (grams >> 32) * parts >> 32
 
 
-def _by_part(counts: DataFrame, parts: int) -> GroupedData:
-    """Rows of counts grouped as by `_parts_of`."""
-    part = F.shiftright(F.shiftright("gram", 32) * parts, 32)
-    placed = counts.select(part, "gram", "count").toDF("part", "gram", "count")
-    return deal(placed, "part", parts).groupBy("part")
+def _by_part(rows: DataFrame, parts: int) -> GroupedData:
+    return deal(rows, "part", parts).groupBy("part")
+
+
+def _counts_in(rows: pa.Table | pa.RecordBatch) -> Counts:
+    return Counts(_unpacked(rows["grams"]), _unpacked(rows["uses"]))
+
+
+def _ranks(counts: Counts) -> np.ndarray:
+    """The uses of each gram on a logarithmic scale that starts at 0."""
+    return (_RANKS_PER_DOUBLING * np.log2(counts.uses)).astype(np.int64)
 
 
-def _odds(grams: np.ndarray, seen: pa.Table) -> dict[str, np.ndarray]:
-    seen = seen.sort_by("gram")
-    table = Counts(seen["gram"].to_numpy(), seen["count"].to_numpy())
-    return {"odds": table.log_odds(grams), "unseen_odds": table.log_odds(grams, left_out=1)}
+def _odds(grams: np.ndarray, seen: Counts) -> dict[str, np.ndarray]:
+    return {"odds": seen.log_odds(grams), "unseen_odds": seen.log_odds(grams, left_out=1)}
 
 
 def _packed(key: str, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
@@ -254,5 +280,5 @@ def _packed(key: str, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch
     return pa.record_batch(packed)
 
 
-def _unpacked(packed: pa.ChunkedArray) -> np.ndarray:
+def _unpacked(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_pylist()), np.int64)

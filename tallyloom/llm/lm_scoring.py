@@ -24,9 +24,9 @@ from tallyloom.llm.context_tables import (
     block_evidence,
     count_grams,
     deal,
+    frequent_odds,
     look_up,
     rare_grams,
-    with_odds,
     word_blocks,
 )
 from tallyloom.llm.corpus import limit_arrow_batches, share, store_and_release, whole_text
@@ -75,7 +75,7 @@ class Blocks:
         # With a part for each block, a part gets about as many grams as one block has.
         count = held + taught
         counts = store_and_release(count_grams(rows.where(~F.col("held_out")), predictors, count))
-        known = with_odds(_most_frequent(counts, frequent_grams), counts, count)
+        known = frequent_odds(counts, frequent_grams)
         frequent = share(spark, KnownOdds.of(store_and_release(known).toArrow()))
 
         lot = F.xxhash64("doc_id", "text")
@@ -186,7 +186,7 @@ def train_mixer(blocks: Blocks, predictors: Predictors) -> Mixer:
         mixer, texts = untrained, docs["text"].combine_chunks()
         scripts = list(map(Script.of, word_blocks(texts, _LESSON_BYTES)))
         for lesson in zip(scripts, evidence(scripts)):
-            _, mixer = mixer.read(*lesson)
+            mixer = mixer.learn(*lesson)
         state = np.append(mixer.weights, mixer.corrections).astype(float)
         size = (pc.binary_length(texts).to_numpy() + 1) @ docs["count"].to_numpy()
         places = np.arange(len(state))
@@ -246,8 +246,12 @@ def _read_block(texts: pa.Array, mixer: Mixer, evidence: Callable, frequent: pa.
     lists = pa.concat_arrays(blocks)
     words, owners = lists.flatten(), lists.value_parent_indices().to_numpy()
     # A hash table of the block's own words is much smaller than one of all frequent words.
-    frequent = frequent.filter(pc.is_in(frequent["word"], words.unique()))
-    places = pc.index_in(words, frequent["word"]).fill_null(-1).to_numpy()
+    own = words.dictionary_encode()
+    found = pc.index_in(frequent["word"], own.dictionary)
+    frequent, rows = frequent.select(["count"]).filter(found.is_valid()), found.drop_null()
+    places = np.full(len(own.dictionary), -1)
+    places[rows.to_numpy()] = np.arange(len(rows))
+    places = places[own.indices.to_numpy()]
     weights = np.append(np.log10(frequent["count"].to_numpy() + 1), 0)[places]
     n_words = lists.value_lengths().to_numpy().astype(np.int64)
     n_rare = np.bincount(owners[places < 0], minlength=len(texts))

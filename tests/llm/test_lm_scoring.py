@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import split_words
 from tallyloom.llm.context_mixing import Counts, Mixer, Predictors, Script
-from tallyloom.llm.context_tables import KnownOdds, block_evidence
+from tallyloom.llm.context_tables import KnownOdds, block_evidence, count_grams, frequent_odds
 from tallyloom.llm.lm_scoring import Blocks, LanguageModel, score_documents
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
 from tests.support import assert_rows, tuples
@@ -130,6 +130,44 @@ def test_counting_holds_the_grams_only_once():
     assert peak_bytes(lambda: PREDICTORS.count(block)) < 1.5 * PREDICTORS.grams(block).nbytes
 
 
+def test_counting_never_holds_a_gram_for_every_predictor_and_byte():
+    block = script(prose(random.Random(24), 100_000))
+    assert peak_bytes(lambda: PREDICTORS.count(block)) < PREDICTORS.grams(block).nbytes
+
+
+@pytest.mark.parametrize("orders", [(), (8,), (2, 3, 5), (7, 1, 8, 4, 4)])
+def test_counts_equal_those_of_all_single_grams(orders):
+    predictors = Predictors(orders)
+    block = script(prose(random.Random(25), 5_000), "", "größe 日本語 \0", "a" * 700)
+    grams = predictors.grams(block)[:, block.data != ord("\t")]
+    assert np.array_equal(predictors.count(block), np.unique(grams, return_counts=True))
+
+
+@pytest.mark.parametrize("limit", [0, 500, 10**6])
+def test_counts_take_a_row_per_part_and_give_the_most_used_grams(spark, limit):
+    rng = random.Random(26)
+    texts = [prose(rng, 80).lower() for _ in range(20)]
+    counts = count_grams(documents(spark, list(enumerate(texts))).coalesce(2), PREDICTORS, 4)
+    assert counts.count() == 4
+    whole = PREDICTORS.count(script(*texts))
+    known = frequent_odds(counts, limit).toArrow().sort_by("gram")
+    most = min(limit, len(whole.grams))
+    assert most // 2 <= len(known) <= most
+    chosen = whole.uses >= min(known["count"].to_pylist(), default=math.inf)
+    grams = whole.grams[chosen]
+    expected = [grams, whole.uses[chosen], whole.log_odds(grams), whole.log_odds(grams, 1)]
+    assert np.array_equal(known.columns, expected)
+
+
+def test_learning_without_costs_ends_in_the_same_state_as_reading(model):
+    block = script(*(prose(random.Random(27), words) for words in (5, 400, 90)))
+    evidence = PREDICTORS.evidence(block, model.odds)
+    learnt, (_, read) = model.mixer.learn(block, evidence), model.mixer.read(block, evidence)
+    assert not np.array_equal(learnt.weights, model.mixer.weights)
+    assert np.array_equal(learnt.weights, read.weights)
+    assert np.array_equal(learnt.corrections, read.corrections)
+
+
 def test_merged_counts_equal_sorted_ones():
     rng = random.Random(22)
     one, other = (PREDICTORS.count(script(prose(rng, words))) for words in (30, 900))
