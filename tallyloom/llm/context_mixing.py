@@ -12,35 +12,46 @@ each document, so a score depends on neither its neighbours nor the partitioning
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyloom.llm.arrays import differs_from_previous, offsets_of, scramble
+from tallyloom.llm.arrays import (
+    differs_from_previous,
+    flat_bytes,
+    offsets_of,
+    ragged_range,
+    scramble,
+)
 
 # Words never hold white space, so two of its characters can mark the end and the padding.
 _END, _PADDING = b"\n", b"\t"
 _HISTORY = 8
+# Up to this order, a context and its predictor's number fit a key without loss.
+_LONGEST_SHORT = 6
+_KEY_FACTOR = 0x9E3779B97F4A7C15
 _STRETCH = 256
 _STRETCHES_AT_ONCE = 16
-_BYTES_IN_CACHE = 1 << 14
+_BYTES_IN_CACHE = 1 << 16
 _GATES = 8
 _MAP_CELLS = 32
-_ODDS_UNIT = np.float32(1 / 12)
 _PRIOR_COUNT = np.float32(0.3)
-_MIXER_RATE, _MAP_RATE, _LARGEST_MOVE = np.float32([0.002, 0.01, 0.1])
-_LARGEST_ODDS = np.float32(15.9)
+# These are arrays because NumPy converts a scalar anew at each of the mixer's many small calls.
+_ODDS_UNIT, _MIDDLE_CELL, _ONE = map(np.array, np.float32([1 / 12, _MAP_CELLS / 2, 1]))
+_MIXER_RATE, _MAP_RATE = np.array(0.002 * _ODDS_UNIT), np.array(np.float32(0.01), np.float64)
+_MOVE_LIMITS = tuple(map(np.array, np.float32([-0.1, 0.1])))
+_ODDS_LIMITS = tuple(map(np.array, np.float32([-15.9, 15.9])))
 
 # 1 for each bit that is 0 and -1 for each that is 1, so that log-odds turn against the true bit.
 _AGAINST = 1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * np.float32(2)
 _AGAINST[ord(_PADDING)] = 0
-_EACH_GATE = np.arange(_GATES, dtype=np.uint8)[:, None]
-_GATE_STARTS = np.arange(_STRETCHES_AT_ONCE)[:, None] * _GATES
+_EACH_GATE = np.arange(_GATES, dtype=np.uint8)[:, None, None]
 # Each document has a map for each bit of a byte.
-_MAP_STARTS = np.arange(_STRETCHES_AT_ONCE * 8).reshape(-1, 1, 8).repeat(_STRETCH, 1) * _MAP_CELLS
+_MAPS = np.arange(_STRETCHES_AT_ONCE * 8, dtype=np.int16).reshape(-1, 1, 8)
+_MAP_STARTS = _MAPS.repeat(_STRETCH, axis=1).ravel() * _MAP_CELLS
 
 
 class Script(NamedTuple):
@@ -48,6 +59,7 @@ class Script(NamedTuple):
 
     data: np.ndarray
     history: np.ndarray
+    latest: np.ndarray
     depth: np.ndarray
     sizes: np.ndarray
     first_stretch: np.ndarray
@@ -60,28 +72,34 @@ class Script(NamedTuple):
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         stretches = (sizes + _HISTORY - 1) // _STRETCH + 1
         padded = (text.ljust(n * _STRETCH, _PADDING) for text, n in zip(texts, stretches.tolist()))
-        whole = b"".join([_PADDING * _HISTORY, *padded])
-        data = np.frombuffer(whole, np.uint8, offset=_HISTORY)
-        history = np.ndarray(len(data), "<u8", whole, strides=(1,))
+        return cls._after(_PADDING, padded, sizes, offsets_of(stretches)[:-1])
+
+    @classmethod
+    def of_vocabulary(cls, words: pa.Array) -> "Script":
+        """Spell out words as inside a document: between spaces, without end mark or padding."""
+        spelt, bounds = flat_bytes(pc.binary_join_element_wise(words.cast("binary"), b"", b" "))
+        return cls._after(b" ", [spelt], np.diff(bounds), np.empty(0, np.int64))
 
-        previous = np.frombuffer(whole, np.uint8, len(data), _HISTORY - 1)
-        position = np.arange(len(data), dtype=np.uint32)
-        starts_word = (previous == ord(" ")) | (previous == ord(_PADDING))
-        depth = np.minimum(position - np.maximum.accumulate(position * starts_word), 255)
-        return cls(data, history, depth.astype(np.uint8), sizes, offsets_of(stretches)[:-1])
+    @classmethod
+    def _after(
+        cls, before: bytes, pieces: Iterable, sizes: np.ndarray, first_stretch: np.ndarray
+    ) -> "Script":
+        whole = b"".join([before * _HISTORY, *pieces])
+        data = np.frombuffer(whole, np.uint8, offset=_HISTORY)
+        eights = np.ndarray(len(data) + 1, "<u8", whole, strides=(1,))
+        depth = _depths(np.frombuffer(whole, np.uint8, len(data), _HISTORY - 1))
+        return cls(data, eights[:-1], eights[1:], depth, sizes, first_stretch)
 
     def spans(self) -> Iterator[slice]:
         """Cut the bytes into spans that are small enough for the cache."""
         starts = range(0, len(self.data), _BYTES_IN_CACHE)
         return (slice(start, start + _BYTES_IN_CACHE) for start in starts)
 
-    def windows(self, order: int) -> np.ndarray:
-        """Each byte and the `order` bytes before it, up to 7, as a number with the last on top."""
-        windows = self.data.astype(np.uint64)
-        for span in self.spans():
-            windows[span] <<= 8 * order
-            windows[span] |= self.history[span] >> 64 - 8 * order
-        return windows
+    def windows(self, order: int, span: slice = slice(None)) -> np.ndarray:
+        """Each byte and the `order` bytes before it, up to 6, as a number with the last on top."""
+        windows = self.latest[span].copy()
+        windows >>= 56 - 8 * order
+        return windows.view(np.int64)
 
 
 class Counts(NamedTuple):
@@ -151,56 +169,87 @@ class Predictors:
     def __len__(self) -> int:
         return len(self.orders) + 1
 
+    @property
+    def short(self) -> list[int]:
+        """The predictors whose grams all follow from one window: a byte and a few before it."""
+        return [at for at, order in enumerate(self.orders) if order <= _LONGEST_SHORT]
+
+    @property
+    def long(self) -> list[int]:
+        """All other predictors. The last is that of the word so far."""
+        return [at for at in range(len(self)) if at not in self.short]
+
+    @property
+    def reach(self) -> int:
+        """How many preceding bytes a window holds."""
+        return max((self.orders[at] for at in self.short), default=0)
+
     def grams(self, script: Script) -> np.ndarray:
         """By predictor and byte, a 56-bit key of the context with the byte itself below it."""
         grams = np.empty((len(self), len(script.data)), np.int64)
         for span in script.spans():
-            grams[:, span] = self.grams_in(script, span)
+            grams[self.short, span] = self.short_grams(script.windows(self.reach, span))
+            for predictor in self.long:
+                grams[predictor, span] = self.long_grams(predictor, script, span)
         return grams
 
-    def grams_in(self, script: Script, span: slice) -> np.ndarray:
-        """The `grams` of one span of bytes."""
-        history, depth = script.history[span].copy(), script.depth[span]
-        grams = np.empty((len(self), len(history)), np.int64)
-        for predictor, order in enumerate([*self.orders, None]):
-            contexts = _contexts(order, history, depth)
-            grams[predictor] = _hashed(predictor, contexts, script.data[span])
+    def short_grams(self, windows: np.ndarray) -> np.ndarray:
+        """The grams of some windows, in a row for each short predictor."""
+        grams = np.empty((len(self.short), len(windows)), np.int64)
+        for row, predictor in enumerate(self.short):
+            order = self.orders[predictor]
+            grams[row] = _keyed(predictor, order, windows >> 8 * (self.reach - order))
         return grams
 
+    def long_grams(self, predictor: int, script: Script, span: slice) -> np.ndarray:
+        """The grams of a long predictor for one span of bytes."""
+        order = [*self.orders, None][predictor]
+        contexts = _contexts(order, script.history[span].copy(), script.depth[span])
+        return _hashed(predictor, contexts, script.data[span])
+
+    def windows_in(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of those grams that stand for a whole window, and their windows."""
+        predictor = self.orders.index(self.reach)
+        keys = grams.view(np.uint64) & ~np.uint64(255)
+        contexts = keys * pow(_KEY_FACTOR, -1, 1 << 64) >> 8 ^ predictor << 8 * _LONGEST_SHORT
+        places = np.flatnonzero(contexts >> 8 * self.reach == 0)
+        return places, contexts[places].view(np.int64) | (grams[places] & 255) << 8 * self.reach
+
     def count(self, script: Script) -> Counts:
         """The grams of a block of documents."""
-        return Counts.total(self.tallies(script))
+        long = [self.count_long(predictor, script) for predictor in self.long]
+        return Counts.total([*long, *self.short_tallies(self.count_windows(script))])
 
-    def tallies(self, script: Script) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The grams of one predictor after the other with their uses, in no particular order."""
-        for grams, uses in chain(self._short_tallies(script), self._long_tallies(script)):
-            counted = is_text(grams)
-            yield grams[counted], uses[counted]
+    def count_windows(self, script: Script) -> Counts:
+        """The windows of a block of documents."""
+        return Counts.of(script.windows(self.reach))
 
-    def _short_tallies(self, script: Script) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Contexts that fit 64 bits with their byte are counted first and hashed only then.
+    def short_tallies(self, counted: Counts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From counted windows, each short predictor's grams and their uses, in no order.
 
         Sorted windows stay sorted when their earliest bytes are cut off, so one sort serves all.
         """
-        short = [(order, at) for at, order in enumerate(self.orders) if order < _HISTORY]
-        if not short:
-            return
-        held, _ = max(short)
-        windows, uses = Counts.of(script.windows(held))
-        for order, predictor in sorted(short, reverse=True):
+        text, held = is_text(counted.grams >> 8 * self.reach), self.reach
+        windows, uses = counted.grams[text], counted.uses[text]
+        for order, predictor in sorted(((self.orders[at], at) for at in self.short), reverse=True):
             if order < held:
                 windows, uses = Counts.of_ascending(windows >> 8 * (held - order), uses)
                 held = order
-            yield _hashed(predictor, windows & (1 << 8 * order) - 1, windows >> 8 * order), uses
+            yield _keyed(predictor, order, windows), uses
 
-    def _long_tallies(self, script: Script) -> Iterator[Counts]:
-        for predictor, order in enumerate([*self.orders, None]):
-            if order in (_HISTORY, None):
-                grams = np.empty(len(script.data), np.int64)
-                for span in script.spans():
-                    contexts = _contexts(order, script.history[span], script.depth[span])
-                    grams[span] = _hashed(predictor, contexts, script.data[span])
-                yield Counts.of(grams)
+    def count_long(self, predictor: int, script: Script) -> Counts:
+        """The grams of one long predictor in a block of documents."""
+        grams = np.empty(len(script.data), np.int64)
+        for span in script.spans():
+            grams[span] = self.long_grams(predictor, script, span)
+        grams, uses = Counts.of(grams)
+        return Counts(grams[is_text(grams)], uses[is_text(grams)])
+
+    def count_spellings(self, words: pa.Array, uses: np.ndarray) -> Counts:
+        """The grams of the word so far, if each of the words follows a space so many times."""
+        script = Script.of_vocabulary(words)
+        grams = self.long_grams(self.long[-1], script, slice(None))
+        return Counts.total([(grams, uses.repeat(script.sizes))])
 
     def evidence(self, script: Script, odds: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The log-odds of a 1 by predictor, stretch, byte and bit, given those of any grams."""
@@ -247,34 +296,49 @@ class Mixer:
         After each stretch of some documents, `watch` gets their numbers and their bits' surprise.
         """
         docs = len(script.sizes)
-        weights = np.repeat(self.weights[:, None], docs, axis=1)
+        weights = np.repeat(self.weights[None], docs, axis=0)
         corrections = np.repeat(self.corrections[None], docs, axis=0)
-        data = script.data.reshape(-1, _STRETCH)
-        gates = np.minimum(script.depth, _GATES - 1).reshape(-1, _STRETCH)
         # With the longest documents first, those not yet finished are always the leading ones.
         order = np.argsort(-script.sizes)
-        sizes, first_stretch = script.sizes[order], script.first_stretch[order]
-        read_so_far = np.arange(0, sizes[0], _STRETCH)
-        for step, unfinished in enumerate(np.searchsorted(-sizes, -read_so_far).tolist()):
-            for start in range(0, unfinished, _STRETCHES_AT_ONCE):
-                some = slice(start, min(start + _STRETCHES_AT_ONCE, unfinished))
-                at = first_stretch[some] + step
-                stretches = evidence.take(at, axis=1), gates.take(at, axis=0), data.take(at, axis=0)
-                surprise = _predict_and_learn(*stretches, weights[:, some], corrections[some])
-                if watch:
-                    watch(order[some], surprise)
-        return Mixer(weights.mean(axis=1), corrections.mean(axis=0))
+        for some, stretches in _stretches(script, evidence, order):
+            surprise = _predict_and_learn(*stretches, weights[some], corrections[some].ravel())
+            if watch:
+                watch(order[some], surprise)
+        return Mixer(weights.mean(axis=0), corrections.mean(axis=0))
+
+
+def _depths(previous: np.ndarray) -> np.ndarray:
+    """How many bytes of its word precede each byte, up to 255, given the byte before each."""
+    depth = ((previous != ord(" ")) & (previous != ord(_PADDING))).view(np.uint8)
+    for known in (1, 2, 4, 8):
+        depth[known:] += depth[:-known] * (depth[known:] == known).view(np.uint8)
+    deep = np.flatnonzero(depth == 16)
+    for known in (16, 32, 64, 128):
+        depth[deep] += np.minimum(depth[deep - known], 127)
+        deep = deep[depth[deep] == 2 * known]
+    return depth
 
 
 def _contexts(order: int | None, history: np.ndarray, depth: np.ndarray) -> np.ndarray:
-    """A number for the last `order` bytes or, without an order, for the word so far."""
+    """In place, a number for the last `order` bytes or, without an order, for the word so far."""
     if order:
-        return history >> 64 - 8 * order
-    return (history >> 56 - 8 * np.minimum(depth, 7)) * 0x94D049BB133111EB + depth
+        history >>= 64 - 8 * order
+        return history
+    history >>= (56 - 8 * depth) * (depth < 7).view(np.uint8)
+    history *= 0x94D049BB133111EB
+    history += depth
+    return history
+
+
+def _keyed(predictor: int, order: int, windows: np.ndarray) -> np.ndarray:
+    """A short predictor's grams. The factor is odd, so a gram still tells its window."""
+    keys = ((windows & (1 << 8 * order) - 1) | predictor << 8 * _LONGEST_SHORT).view(np.uint64)
+    keys *= (_KEY_FACTOR << 8) % (1 << 64)
+    return keys.view(np.int64) | windows >> 8 * order
 
 
 def _hashed(predictor: int, contexts: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Turn a predictor's contexts, in place, into grams with the bytes that follow them."""
+    """Turn a long predictor's contexts, in place, into grams with the bytes that follow them."""
     contexts += scramble(np.array([predictor]))
     contexts *= 0x9E3779B97F4A7C15
     contexts ^= contexts >> 29
@@ -284,35 +348,68 @@ def _hashed(predictor: int, contexts: np.ndarray, data: np.ndarray) -> np.ndarra
     return contexts.view(np.int64)
 
 
+def _stretches(script: Script, evidence: np.ndarray, order: np.ndarray) -> Iterator[tuple]:
+    """A few documents of `order` at a time, with what the mixer reads of their next stretches.
+
+    Gates and bits do not depend on the mixer, so they are prepared for several small steps at once.
+    """
+    predictors, total = evidence.shape[:2]
+    sizes = script.sizes[order]
+    unfinished = np.searchsorted(-sizes, -np.arange(0, sizes[0], _STRETCH))
+    docs = ragged_range(np.zeros_like(unfinished), unfinished)
+    places = script.first_stretch[order][docs] + np.arange(len(unfinished)).repeat(unfinished)
+    seats = docs % _STRETCHES_AT_ONCE
+    rows = places[:, None] + total * np.arange(predictors)
+    evidence = evidence.reshape(-1, _STRETCH, 8)
+    data = script.data.reshape(-1, _STRETCH).take(places, axis=0)
+    gates = script.depth.reshape(-1, _STRETCH).take(places, axis=0)
+    np.minimum(gates, np.full_like(gates, _GATES - 1), out=gates)
+    chosen = gates + (seats[:, None] * _GATES).astype(np.uint8)
+
+    first = last = 0
+    for start, stop in pairwise([*np.flatnonzero(seats == 0).tolist(), len(seats)]):
+        if stop > last:
+            first, last = start, start + _STRETCHES_AT_ONCE
+            by_gate = (gates[first:last] == _EACH_GATE).view(np.uint8).astype(np.float32)
+            by_gate = by_gate.swapaxes(0, 1)[:, None]
+            against = _AGAINST.take(data[first:last], axis=0, mode="clip")
+        inputs = evidence.take(rows[start:stop], axis=0).astype(np.float32)
+        own, doc = slice(start - first, stop - first), docs.item(start)
+        stretches = inputs, chosen[start:stop], by_gate[own], against[own].ravel()
+        yield slice(doc, doc + stop - start), stretches
+
+
 def _predict_and_learn(
-    evidence: np.ndarray, gates: np.ndarray, data: np.ndarray, weights: np.ndarray, maps: np.ndarray
+    inputs: np.ndarray,
+    chosen: np.ndarray,
+    by_gate: np.ndarray,
+    against: np.ndarray,
+    weights: np.ndarray,
+    maps: np.ndarray,
 ) -> np.ndarray:
     """Code one stretch of several documents and update their state.
 
     Returns the surprise at each bit, which is one over its predicted probability.
     """
-    predictors, docs = weights.shape[:2]
-    inputs = evidence.astype(np.float32)
-    chosen = gates + _GATE_STARTS[:docs]
-    gated = (weights * _ODDS_UNIT).reshape(predictors, -1, 8).take(chosen, axis=1, mode="clip")
-    mixed = np.einsum("p...,p...->...", gated, inputs)
-    mixed.clip(-_LARGEST_ODDS, _LARGEST_ODDS, out=mixed)
-
-    cells = (mixed + _MAP_CELLS / 2).astype(np.intp)
-    cells += _MAP_STARTS[:docs]
+    docs, predictors = weights.shape[:2]
+    scaled = (weights * _ODDS_UNIT).swapaxes(0, 1).reshape(predictors, -1, 8)
+    mixed = np.einsum("pdbi,dpbi->dbi", scaled.take(chosen, axis=1, mode="clip"), inputs).ravel()
+    mixed.clip(*_ODDS_LIMITS, mixed)
+
+    cells = (mixed + _MIDDLE_CELL).astype(np.int16)
+    cells += _MAP_STARTS[: len(cells)]
+    cells = cells.astype(np.intp)
     mixed += maps.take(cells, mode="clip")
 
-    against = _AGAINST.take(data, axis=0, mode="clip")
     mixed *= against
     surprise = np.exp(mixed, out=mixed)
-    surprise += 1
+    surprise += _ONE
     errors = against / surprise
     errors -= against
 
-    inputs *= errors
-    by_gate = (gates[:, None, :] == _EACH_GATE).astype(np.float32)
-    weight_moves = _MIXER_RATE * _ODDS_UNIT * (by_gate @ inputs)
-    map_moves = _MAP_RATE * np.bincount(cells.ravel(), errors.ravel(), maps.size)
-    weights += weight_moves.clip(-_LARGEST_MOVE, _LARGEST_MOVE)
-    maps += map_moves.clip(-_LARGEST_MOVE, _LARGEST_MOVE).reshape(maps.shape)
+    inputs *= errors.reshape(docs, 1, _STRETCH, 8)
+    weight_moves = _MIXER_RATE * (by_gate @ inputs)
+    map_moves = _MAP_RATE * np.bincount(cells, errors, maps.size)
+    weights += weight_moves.clip(*_MOVE_LIMITS)
+    maps += map_moves.clip(*_MOVE_LIMITS)
     return surprise

@@ -7,8 +7,10 @@ The table's parts are ranges of keys, and sorted grams are stored and sent packe
 each part. An answer holds nothing but odds, in the order in which they were asked for.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import (
     Batches,
+    bounded_slices,
     differs_from_previous,
     release_free_memory,
     split_words,
@@ -28,14 +31,23 @@ from tallyloom.llm.context_mixing import Counts, Predictors, Script, as_evidence
 
 MODEL_BLOCK_BYTES = 1 << 19
 _COUNTED_BLOCK_BYTES = 2 << 20
+_WORD_BLOCK_BYTES = 16 << 20
 _GRAMS_AT_ONCE = 1 << 20
-_GRAMS_IN_CACHE = 1 << 16
 _GROUPS_PER_TASK = 8
 _RANKS_PER_DOUBLING = 8
 # Packed odds never hold the byte -128.
 _ABSENT = np.iinfo(np.int64).min
 
 
+class Found(NamedTuple):
+    """A `predictor`'s `odds` for a span of bytes, but for the `gaps` left by unknown `grams`."""
+
+    predictor: int
+    odds: np.ndarray
+    gaps: np.ndarray
+    grams: np.ndarray
+
+
 @dataclass(frozen=True)
 class KnownOdds:
     """Rows of `frequent_odds`, held in memory with hash tables for the column last asked for."""
@@ -50,19 +62,47 @@ class KnownOdds:
 
     def places(self, grams: np.ndarray) -> np.ndarray:
         """The row of each gram, or -1."""
-        places = np.empty(len(grams), np.int32)
-        for start in range(0, len(grams), _GRAMS_IN_CACHE):
-            some = slice(start, start + _GRAMS_IN_CACHE)
-            places[some] = np.maximum(self.find(grams[some]), -1)
-        return places
-
-    def find(self, grams: np.ndarray, column: str | None = None) -> np.ndarray:
-        """Each gram's value in a `column`, or else its row. Unknown grams get `_ABSENT`."""
-        if column not in self._tables:
+        known = self.rows["gram"].to_numpy()
+        tables = self._kept(None, lambda: _hash_tables(known, np.arange(len(known))))
+        return np.maximum(_find(grams, tables)[:, 1], -1)
+
+    def find(
+        self, predictors: Predictors, script: Script, span: slice, column: str
+    ) -> Iterator[Found]:
+        """Look a span of bytes up in a `column`. One search serves all short predictors."""
+        index = partial(self._index, predictors, column)
+        (by_window, by_gram), data = self._kept((predictors, column), index), script.data[span]
+        if predictors.short:
+            windows = script.windows(predictors.reach, span)
+            odds, gaps = _find_text(windows, by_window, data)
+            # The end of a rare window may well be frequent.
+            grams = predictors.short_grams(windows[gaps])
+            odds[:, gaps] = singly = _find(grams.ravel(), by_gram)[:, 1].reshape(grams.shape)
+            for row, predictor in enumerate(predictors.short):
+                rare = singly[row] == _ABSENT
+                yield Found(predictor, odds[row], gaps[rare], grams[row][rare])
+        for predictor in predictors.long:
+            grams = predictors.long_grams(predictor, script, span)
+            (odds,), gaps = _find_text(grams, by_gram, data)
+            yield Found(predictor, odds, gaps, grams[gaps])
+
+    def _index(self, predictors: Predictors, column: str) -> tuple[list, list]:
+        """Hash tables of the windows whose grams are all known, and of the remaining grams."""
+        grams, odds = self.rows["gram"].to_numpy(), self.rows[column].to_numpy()
+        if not predictors.short:
+            return [], _hash_tables(grams, odds)
+        rows, windows = predictors.windows_in(grams)
+        places = np.array([self.places(short) for short in predictors.short_grams(windows)])
+        self._tables.clear()
+        whole = (places >= 0).all(axis=0)
+        by_window = _hash_tables(windows[whole], *odds[places[:, whole]])
+        return by_window, _hash_tables(np.delete(grams, rows[whole]), np.delete(odds, rows[whole]))
+
+    def _kept[T](self, key: object, build: Callable[[], T]) -> T:
+        if key not in self._tables:
             self._tables.clear()
-            values = self.rows[column].to_numpy() if column else np.arange(len(self.rows))
-            self._tables[column] = _hash_tables(self.rows["gram"].to_numpy(), values)
-        return _find(grams, self._tables[column], 0)
+            self._tables[key] = build()
+        return self._tables[key]
 
 
 def word_blocks(texts: pa.Array, block_bytes: int) -> Iterator[pa.ListArray]:
@@ -70,32 +110,62 @@ def word_blocks(texts: pa.Array, block_bytes: int) -> Iterator[pa.ListArray]:
     return (split_words(pc.ascii_lower(block)) for block in text_blocks(texts, block_bytes))
 
 
-def count_grams(docs: DataFrame, predictors: Predictors, parts: int) -> DataFrame:
-    """For each `part`, the `grams` of all texts, their `uses` and how many have each of `ranks`."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """Each `word` of all texts with its `count`."""
 
     def count(batches: Batches) -> Batches:
-        held = None
+        for batch in batches:
+            for words in word_blocks(batch["text"], _WORD_BLOCK_BYTES):
+                yield pa.record_batch(words.flatten().value_counts().flatten(), ["word", "count"])
+
+    by_block = docs.select("text").mapInArrow(count, "word string, count long")
+    return by_block.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def count_grams(
+    docs: DataFrame, predictors: Predictors, parts: int, vocabulary: DataFrame | None = None
+) -> DataFrame:
+    """For each `part`, the `grams` of all texts, their `uses` and how many have each of `ranks`.
+
+    The grams of the word so far come from the texts' `count_words`, which spells each word only
+    once. A caller that has this `vocabulary` already can pass it.
+    """
+
+    def count(batches: Batches) -> Batches:
+        held = [None] * 2
         for batch in batches:
             release_free_memory()
             for words in word_blocks(batch["text"], _COUNTED_BLOCK_BYTES):
-                counts = predictors.count(Script.of(words))
-                held = held.plus(counts) if held else counts
-                if len(held.grams) > _GRAMS_AT_ONCE:
-                    yield pack(held)
-                    held = None
-        if held:
-            yield pack(held)
+                counts = _count_block(words, predictors)
+                held = [old.plus(new) if old else new for old, new in zip(held, counts)]
+                if sum(len(grams) for grams, _ in held) > _GRAMS_AT_ONCE:
+                    yield flush(*held)
+                    held = [None] * 2
+        if all(held):
+            yield flush(*held)
+
+    def flush(windows: Counts, long: Counts) -> pa.RecordBatch:
+        return pack(Counts.total([*predictors.short_tallies(windows), long]))
+
+    def spell(batches: Batches) -> Batches:
+        for batch in batches:
+            words, uses = batch["word"], batch["count"].to_numpy()
+            for some in bounded_slices(pc.binary_length(words).to_numpy() + 1, _GRAMS_AT_ONCE):
+                yield pack(predictors.count_spellings(words[some], uses[some]))
 
     def pack(counts: Counts) -> pa.RecordBatch:
         return _packed("part", _parts_of(counts.grams, parts), **counts._asdict())
 
     def add(part: pa.Table) -> pa.Table:
-        counts = Counts.total([_counts_in(part)])
-        return pa.table(pack(counts)).append_column("ranks", [[np.bincount(_ranks(counts))]])
+        grams, uses = Counts.total([_counts_in(part)])
+        counts = Counts(grams[uses > 0], uses[uses > 0])
+        summed, ranks = pa.table(pack(counts)), pa.array([np.bincount(_ranks(counts), minlength=1)])
+        return summed.append_column("ranks", ranks[: len(summed)])
 
     packed = "part long, grams binary, uses binary"
-    partial = docs.select("text").mapInArrow(count, packed)
-    return _by_part(partial, parts).applyInArrow(add, f"{packed}, ranks array<long>")
+    vocabulary = count_words(docs) if vocabulary is None else vocabulary
+    both = docs.select("text").mapInArrow(count, packed).union(vocabulary.mapInArrow(spell, packed))
+    return _by_part(both, parts).applyInArrow(add, f"{packed}, ranks array<long>")
 
 
 def frequent_odds(counts: DataFrame, limit: int) -> DataFrame:
@@ -130,9 +200,10 @@ def rare_grams(
     def find(docs: pa.Table) -> pa.Table:
         release_free_memory()
         rare = []
-        for words in word_blocks(docs["text"].combine_chunks(), _COUNTED_BLOCK_BYTES):
-            for grams, _ in predictors.tallies(Script.of(words)):
-                rare.append(grams[frequent.value.places(grams) < 0])
+        for script in map(Script.of, word_blocks(docs["text"].combine_chunks(), MODEL_BLOCK_BYTES)):
+            for span in script.spans():
+                for found in frequent.value.find(predictors, script, span, "odds"):
+                    rare.append(found.grams)
         grams = _distinct(rare)
         asked = pa.table(_packed("part", _parts_of(grams, parts), grams=grams))
         return asked.append_column("block", pa.repeat(docs["block"][0], len(asked)))
@@ -170,17 +241,16 @@ def block_evidence(
     def begin(script: Script) -> tuple[np.ndarray, list]:
         odds, gaps = np.empty((len(predictors), len(script.data)), np.int64), []
         for span in script.spans():
-            grams, found = predictors.grams_in(script, span), odds[:, span]
-            found[:] = frequent.find(grams.ravel(), column).reshape(grams.shape)
-            absent = np.flatnonzero(found == _ABSENT)
-            grams = grams.take(absent)
-            predictor, byte = np.divmod(absent, found.shape[1])
-            places, text = predictor * len(script.data) + span.start + byte, is_text(grams)
-            # Padding has even odds. Until it is filled, a gap holds its gram's place in `rare`.
-            odds.put(places[~text], 0)
-            rare, inverse = np.unique(grams[text], return_inverse=True)
-            odds.put(places[text], inverse)
-            gaps.append((places[text].astype(np.min_scalar_type(-odds.size)), rare))
+            places, grams = [], []
+            for found in frequent.find(predictors, script, span, column):
+                odds[found.predictor, span] = found.odds
+                places.append(found.gaps + (found.predictor * len(script.data) + span.start))
+                grams.append(found.grams)
+            places = np.concatenate(places)
+            # Until it is filled, a gap holds its gram's place in `rare`.
+            rare, inverse = np.unique(np.concatenate(grams), return_inverse=True)
+            odds.put(places, inverse)
+            gaps.append((places.astype(np.min_scalar_type(-odds.size)), rare))
         return odds, gaps
 
     begun = list(map(begin, scripts))
@@ -207,6 +277,21 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _count_block(words: pa.ListArray, predictors: Predictors) -> tuple[Counts, Counts]:
+    """The windows of a block of texts, and the long grams that the vocabulary does not give.
+
+    The vocabulary knows no ends, and spells a text's first word as if it followed a space. Those
+    uses are taken back here.
+    """
+    script, openings = Script.of(words), pc.list_slice(words, 0, 1)
+    *by_order, by_word = predictors.long
+    long = [predictors.count_long(predictor, script) for predictor in by_order]
+    long.append(predictors.count_long(by_word, Script.of(openings)))
+    if len(first := openings.flatten()):
+        long.append(predictors.count_spellings(first, np.full(len(first), -1)))
+    return predictors.count_windows(script), Counts.total(long)
+
+
 def _slots(grams: np.ndarray, level: int, size: int) -> np.ndarray:
     """Hash grams into a table whose `size` is a power of two, in another way at each level."""
     mixed = grams.view(np.uint64) * np.uint64(pow(0x9E3779B97F4A7C15, level + 1, 1 << 64))
@@ -214,31 +299,49 @@ def _slots(grams: np.ndarray, level: int, size: int) -> np.ndarray:
     return mixed.view(np.int64)
 
 
-def _hash_tables(grams: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
-    """Ever smaller tables. A gram that loses its slot to a later one goes on to the next table.
+def _hash_tables(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """Ever smaller tables. A key that loses its slot to a later one goes on to the next table.
 
-    A slot holds the gram beside its value, so that one access to memory fetches both.
+    A slot holds the key beside its values, so that one access to memory fetches them all. The last
+    tables are kept sparse, so that there are few of them.
     """
-    tables = []
-    while len(grams):
-        table = np.full((2 << (len(grams) - 1).bit_length(), 2), _ABSENT)
-        slots = _slots(grams, len(tables), len(table))
-        table[slots, 0], table[slots, 1] = grams, values
-        lost = table[slots, 0] != grams
-        grams, values = grams[lost], values[lost]
+    rows, tables, fewest = np.column_stack([keys, *values]), [], len(keys) // 32 + 1
+    while len(rows) or not tables:
+        size = 2 << (max(len(rows), fewest) - 1).bit_length()
+        table = np.full((size, rows.shape[1]), _ABSENT)
+        slots = _slots(rows[:, 0], len(tables), size)
+        _records(table)[slots] = _records(rows)
+        rows = rows[table[slots, 0] != rows[:, 0]]
         tables.append(table)
     return tables
 
 
-def _find(grams: np.ndarray, tables: list[np.ndarray], level: int) -> np.ndarray:
-    if level == len(tables) or not len(grams):
-        return np.full(len(grams), _ABSENT)
+def _find(keys: np.ndarray, tables: list[np.ndarray], level: int = 0) -> np.ndarray:
+    """For each key, a row in which its values follow it. They are `_ABSENT` if it is unknown."""
+    if level == len(tables) or not len(keys):
+        return np.full((len(keys), tables[0].shape[1]), _ABSENT)
     table = tables[level]
-    keys, values = table.take(_slots(grams, level, len(table)), axis=0, mode="clip").T
-    missed = np.flatnonzero(keys != grams)
-    contested = missed[values[missed] != _ABSENT]
-    values[contested] = _find(grams[contested], tables, level + 1)
-    return values
+    rows = table.take(_slots(keys, level, len(table)), axis=0, mode="clip")
+    missed = np.flatnonzero(rows[:, 0] != keys)
+    contested = missed[rows[:, 1][missed] != _ABSENT]
+    _records(rows).put(contested, _records(_find(keys[contested], tables, level + 1)))
+    return rows
+
+
+def _find_text(
+    keys: np.ndarray, tables: list[np.ndarray], data: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The odds for each byte's key, and the bytes that have none. Padding has even odds."""
+    rows = _find(keys, tables)
+    absent = np.flatnonzero(rows[:, 1] == _ABSENT)
+    text = is_text(data[absent])
+    rows[absent[~text]] = 0
+    return rows[:, 1:].T, absent[text]
+
+
+def _records(rows: np.ndarray) -> np.ndarray:
+    """View each row as a single value, which NumPy moves much faster."""
+    return rows.view(f"V{rows.itemsize * rows.shape[1]}")[:, 0]
 
 
 def _distinct(parts: Sequence[np.ndarray]) -> np.ndarray:

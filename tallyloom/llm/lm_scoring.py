@@ -16,13 +16,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import Batches, offsets_of, release_free_memory
+from tallyloom.llm.arrays import offsets_of, release_free_memory
 from tallyloom.llm.context_mixing import Mixer, Predictors, Script
 from tallyloom.llm.context_tables import (
     MODEL_BLOCK_BYTES,
     KnownOdds,
     block_evidence,
     count_grams,
+    count_words,
     deal,
     frequent_odds,
     look_up,
@@ -34,9 +35,9 @@ from tallyloom.operators.joins import Lookup, lookup_join
 from tallyloom.session import temporary_settings
 
 _DEALT_BLOCK_BYTES = 2 << 20
-_WORD_BLOCK_BYTES = 16 << 20
 _LONGEST_BROADCAST_WORD = 64
 _LESSON_BYTES = 1 << 16
+_WEIGHT_SCALE = 1 << 27
 
 
 @dataclass(frozen=True)
@@ -67,14 +68,24 @@ class Blocks:
     rare: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, predictors: Predictors, frequent_grams: int) -> "Blocks":
-        """Held-out rows get blocks of their own, so they never change how others are dealt."""
+    def of(
+        cls,
+        rows: DataFrame,
+        predictors: Predictors,
+        frequent_grams: int,
+        vocabulary: DataFrame | None = None,
+    ) -> "Blocks":
+        """Held-out rows get blocks of their own, so they never change how others are dealt.
+
+        `vocabulary` is the `count_words` of the training rows, if that is at hand.
+        """
         spark = rows.sparkSession
         sizes = dict(rows.groupBy("held_out").agg(F.sum(F.octet_length("text") + 64)).collect())
         held, taught = (sizes.get(side, 0) // _DEALT_BLOCK_BYTES + 1 for side in (True, False))
         # With a part for each block, a part gets about as many grams as one block has.
         count = held + taught
-        counts = store_and_release(count_grams(rows.where(~F.col("held_out")), predictors, count))
+        training = rows.where(~F.col("held_out"))
+        counts = store_and_release(count_grams(training, predictors, count, vocabulary))
         known = frequent_odds(counts, frequent_grams)
         frequent = share(spark, KnownOdds.of(store_and_release(known).toArrow()))
 
@@ -136,18 +147,22 @@ def score_documents(
     words, distinct = vocabulary.rows.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     total, kinds = words + ends, distinct + (ends > 0)
 
-    blocks = Blocks.of(rows, predictors, frequent_grams)
+    blocks = Blocks.of(rows, predictors, frequent_grams, vocabulary.rows)
     mixer = train_mixer(blocks, predictors)
     short = vocabulary.rows.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
     read = _read(blocks, mixer, _most_frequent(short, frequent_words).toArrow())
     read = store_and_release(read.withColumn("row", F.monotonically_increasing_id()))
 
-    # Exact decimals make the sum independent of the order in which the words arrive.
-    weight = F.log10(F.col("count") + 1).cast("decimal(18,15)")
+    # Integers make the sum independent of the order in which the words arrive. Two of them hold
+    # every bit of a weight, and cost far less than a decimal.
+    weight = F.log10(F.col("count") + 1) * _WEIGHT_SCALE
+    coarse = weight.cast("long")
+    fine = ((weight - coarse) * _WEIGHT_SCALE).cast("long")
+    summed = (F.sum(coarse) + F.sum(fine) / _WEIGHT_SCALE) / _WEIGHT_SCALE
     rare = (
         lookup_join(read.select("row", F.explode("rare").alias("word")), vocabulary)
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(weight).cast("double").alias("rare_weight"))
+        .agg(F.count("*").alias("rare_known"), summed.alias("rare_weight"))
     )
     weights = F.col("weight") + F.zeroifnull("rare_weight") + math.log10(ends + 1)
     return read.join(rare, "row", "left").select(
@@ -162,18 +177,6 @@ def score_documents(
     )
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Each `word` of all texts with its `count`."""
-
-    def count(batches: Batches) -> Batches:
-        for batch in batches:
-            for words in word_blocks(batch["text"], _WORD_BLOCK_BYTES):
-                yield pa.record_batch(words.flatten().value_counts().flatten(), ["word", "count"])
-
-    partial = docs.select("text").mapInArrow(count, "word string, count long")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
-
-
 def train_mixer(blocks: Blocks, predictors: Predictors) -> Mixer:
     """Fit the state in which the mixer starts, on all training documents.
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.llm import context_tables
 from tallyloom.llm.arrays import split_words
 from tallyloom.llm.context_mixing import Counts, Mixer, Predictors, Script
 from tallyloom.llm.context_tables import KnownOdds, block_evidence, count_grams, frequent_odds
@@ -35,6 +36,13 @@ def script(*texts):
     return Script.of(split_words(pa.array(texts)))
 
 
+def gathered(predictors, block, counts, is_known):
+    known, rare = counts.grams[is_known], counts.grams[~is_known]
+    frequent = KnownOdds(pa.table({"gram": known, "odds": counts.log_odds(known)}))
+    answers = pa.table({"part": [0], "odds": [counts.log_odds(rare).tobytes()]})
+    return next(block_evidence([block], predictors, frequent, answers, "odds"))
+
+
 def peak_bytes(work):
     tracemalloc.start()
     try:
@@ -125,6 +133,53 @@ def test_evidence_needs_less_than_twice_its_own_memory():
     assert np.array_equal(found, [expected])
 
 
+def test_one_search_serves_all_short_contexts(monkeypatch):
+    block, searched, find = script(prose(random.Random(28), 5_000)), [], context_tables._find
+    counts = PREDICTORS.count(block)
+
+    def watched(keys, tables, level=0):
+        if level == 0:
+            searched.append(len(keys))
+        return find(keys, tables, level)
+
+    frequent = KnownOdds(pa.table({"gram": counts.grams, "odds": counts.log_odds(counts.grams)}))
+    arguments = [block], PREDICTORS, frequent, pa.table({"part": [0], "odds": [b""]}), "odds"
+    # The first reading also builds the tables.
+    next(block_evidence(*arguments))
+    monkeypatch.setattr(context_tables, "_find", watched)
+    next(block_evidence(*arguments))
+    assert sum(searched) == 2 * len(block.data)
+
+
+@pytest.mark.parametrize("orders", [(), (8,), (2, 3, 5), (6, 1, 6), (7, 1, 8, 4, 4)])
+@pytest.mark.parametrize("known", [0, 0.7, 1])
+def test_evidence_is_the_same_whichever_grams_are_known(orders, known):
+    predictors = Predictors(orders)
+    block = script(prose(random.Random(29), 15_000), "", "größe 日本語", "\0" * 9, "a" * 700)
+    counts = predictors.count(block)
+    is_known = np.random.default_rng(30).random(len(counts.grams)) < known
+    expected = predictors.evidence(block, counts.log_odds)
+    expected.reshape(len(predictors), -1, 8)[:, block.data == ord("\t")] = 0
+    assert np.array_equal(gathered(predictors, block, counts, is_known), expected)
+
+
+def test_depth_counts_the_bytes_of_the_word_so_far():
+    lengths = [*range(1, 300), 1_000]
+    block = script(" ".join("a" * length for length in lengths))
+    expected = [min(depth, 255) for length in lengths for depth in range(length + 1)]
+    assert block.depth[: len(expected)].tolist() == expected
+
+
+@pytest.mark.parametrize("orders", [(), (2, 8, 5)])
+def test_counts_from_the_vocabulary_equal_those_from_the_texts(spark, orders):
+    predictors = Predictors(orders)
+    texts = ["", " ", "only", "opening b b", "b größe\n日本語 \0", "a" * 700 + " " + "a" * 9, "b"]
+    rows = count_grams(documents(spark, list(enumerate(texts))).coalesce(2), predictors, 64)
+    parts = rows.toArrow().sort_by("part").select(["grams", "uses"])
+    counts = [np.frombuffer(b"".join(column.to_pylist()), np.int64) for column in parts.columns]
+    assert np.array_equal(counts, predictors.count(script(*texts)))
+
+
 def test_counting_holds_the_grams_only_once():
     block = script(prose(random.Random(21), 100_000))
     assert peak_bytes(lambda: PREDICTORS.count(block)) < 1.5 * PREDICTORS.grams(block).nbytes
