@@ -221,7 +221,7 @@ def look_up(asked: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
         answers = pa.table(_packed("block", wanted["block"].to_numpy().repeat(sizes), **odds))
         return answers.append_column("part", pa.repeat(key[0], len(answers)))
 
-    both = _by_part(asked, parts).cogroup(_by_part(counts.drop("ranks"), parts))
+    both = _by_part(asked, parts).cogroup(counts.drop("ranks").groupBy("part"))
     return both.applyInArrow(answer, "block long, odds binary, unseen_odds binary, part long")
 
 
@@ -269,7 +269,12 @@ def block_evidence(
 
 def deal(rows: DataFrame, key: str, groups: int) -> DataFrame:
     """Shuffle by a key that has so many values, with a few of them for each task."""
-    return rows.repartition(max(shuffle_partitions(rows), groups // _GROUPS_PER_TASK), key)
+    return rows.repartition(tasks_for(rows, groups), key)
+
+
+def tasks_for(rows: DataFrame, groups: int) -> int:
+    """The number of tasks to which `deal` sends so many groups."""
+    return max(shuffle_partitions(rows), groups // _GROUPS_PER_TASK)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

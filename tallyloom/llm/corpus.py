@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyloom.operators.columns import column
 from tallyloom.operators.ranking import first_n
 from tallyloom.session import temporary_settings
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.buckets import store_buckets
+from tallyloom.sources.scratch import materialize, scratch_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,6 +37,13 @@ def store_and_release(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_as_dealt(rows: DataFrame, key: str, tasks: int) -> DataFrame:
+    """`store_and_release` for rows that were dealt to so many tasks by a key, and stay so."""
+    release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with temporary_settings(rows.sparkSession, release):
+        return store_buckets(rows, scratch_folder(rows.sparkSession), [key], tasks)
+
+
 def share[T](spark: SparkSession, value: T) -> Broadcast[T]:
     """Broadcast an object of this package together with its code. Each worker loads it once."""
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import offsets_of, release_free_memory
@@ -28,9 +28,16 @@ from tallyloom.llm.context_tables import (
     frequent_odds,
     look_up,
     rare_grams,
+    tasks_for,
     word_blocks,
 )
-from tallyloom.llm.corpus import limit_arrow_batches, share, store_and_release, whole_text
+from tallyloom.llm.corpus import (
+    limit_arrow_batches,
+    share,
+    store_and_release,
+    store_as_dealt,
+    whole_text,
+)
 from tallyloom.operators.joins import Lookup, lookup_join
 from tallyloom.session import temporary_settings
 
@@ -57,7 +64,8 @@ class LanguageModel:
 class Blocks:
     """Documents in blocks, with the odds of `frequent` grams and of each block's `rare` ones.
 
-    The first `taught` of all `count` blocks hold the training documents.
+    The first `taught` of all `count` blocks hold the training documents. The distinct `rows` are
+    stored in buckets by block, so the text is shuffled once however often it is read.
     """
 
     rows: DataFrame
@@ -84,15 +92,16 @@ class Blocks:
         held, taught = (sizes.get(side, 0) // _DEALT_BLOCK_BYTES + 1 for side in (True, False))
         # With a part for each block, a part gets about as many grams as one block has.
         count = held + taught
+        tasks = tasks_for(rows, count)
         training = rows.where(~F.col("held_out"))
-        counts = store_and_release(count_grams(training, predictors, count, vocabulary))
+        counts = store_as_dealt(count_grams(training, predictors, count, vocabulary), "part", tasks)
         known = frequent_odds(counts, frequent_grams)
         frequent = share(spark, KnownOdds.of(store_and_release(known).toArrow()))
 
         lot = F.xxhash64("doc_id", "text")
         block = F.when(F.col("held_out"), taught + F.pmod(lot, held)).otherwise(F.pmod(lot, taught))
-        rows = rows.withColumn("block", block)
-        asked = rare_grams(_by_block(rows, count), predictors, frequent, count)
+        rows = store_as_dealt(_by_block(rows.withColumn("block", block), count), "block", tasks)
+        asked = rare_grams(rows.groupBy("block"), predictors, frequent, count)
         # Odds take few values but seldom repeat in runs, so they need an entropy coder.
         with temporary_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
             rare = store_and_release(look_up(asked, counts, count))
@@ -115,7 +124,7 @@ class Blocks:
 
         wanted = F.col("block") < first
         answers = deal(self.rare.where(wanted).select("block", "part", column), "block", self.count)
-        both = _by_block(self.rows.where(wanted), self.count).cogroup(answers.groupBy("block"))
+        both = self.rows.where(wanted).groupBy("block").cogroup(answers.groupBy("block"))
         return both.applyInArrow(visit, schema)
 
 
@@ -207,9 +216,9 @@ def train_mixer(blocks: Blocks, predictors: Predictors) -> Mixer:
     return Mixer(weights.reshape(untrained.weights.shape), corrections.reshape(8, -1))
 
 
-def _by_block(rows: DataFrame, blocks: int) -> GroupedData:
+def _by_block(rows: DataFrame, blocks: int) -> DataFrame:
     distinct = deal(rows, "block", blocks).groupBy(*rows.columns).count()
-    return distinct.withColumn("lot", F.xxhash64("text")).groupBy("block")
+    return distinct.withColumn("lot", F.xxhash64("text"))
 
 
 def _most_frequent(counted: DataFrame, limit: int) -> DataFrame:

@@ -16,7 +16,7 @@ from tallyloom.llm.context_mixing import Counts, Mixer, Predictors, Script
 from tallyloom.llm.context_tables import KnownOdds, block_evidence, count_grams, frequent_odds
 from tallyloom.llm.lm_scoring import Blocks, LanguageModel, score_documents
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, executed_plans, shuffled_columns, tuples
 
 PREDICTORS = Predictors()
 HELD_OUT = "doc_id % 4 = 0"
@@ -67,6 +67,16 @@ def test_odd_rows_equal_plain_counting(spark, either_scale):
     assert all(-math.inf < score < 0 for score in scores["score"].to_pylist())
 
 
+def test_texts_and_counts_are_shuffled_once(spark, either_scale):
+    # These texts are made up for the test.
+    rows = [(1, "kalo mine"), (1, "ru"), (2, None), (None, "kalo"), (None, None), (4, "")] * 2
+    with executed_plans(spark) as plans:
+        scores = score_documents(documents(spark, rows), F.expr(HELD_OUT), frequent_grams=5)
+        assert_rows(scores.drop("score", "bits_per_byte"), baseline(rows))
+    shuffles = Counter(name for plan in plans for one in shuffled_columns(plan) for name in one)
+    assert (shuffles["text"], shuffles["uses"]) == (1, 1)
+
+
 def test_unseen_prose_costs_far_less_than_noise_and_teaches_nothing(spark):
     rng = random.Random(12)
     rows = [(doc_id, prose(rng, 200)) for doc_id in range(1, 400)]

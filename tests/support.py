@@ -130,6 +130,14 @@ def sorts_a_scan(plan: str) -> bool:
     return bool(re.search(r"\bSort ((Project|Filter|Generate|ColumnarToRow) )*Scan", nodes))
 
 
+def shuffled_columns(plan: str) -> list[set[str]]:
+    """The names of the columns in each shuffle that a formatted plan ended up running."""
+    tree = plan.split("\n\n")[0].split("== Initial Plan ==")[0]
+    inputs = dict(re.findall(r"^\((\d+)\) Exchange\nInput.*?: (.*)", plan, re.MULTILINE))
+    numbers = re.findall(r"\bExchange \((\d+)\)", tree)
+    return [set(re.findall(r"(\w+)#", inputs[number])) for number in numbers]
+
+
 @contextmanager
 def stop_before_commit(table: str = "") -> Iterator[None]:
     """Expect the block to die after it has written a version's files but before its marker."""
