merge_sales_updates: read merged lines without shuffling the table

Symptom: Merging 491,110 messages into 2.4 million order lines (0.06 GB) shuffled 622 MB.
Evidence: Removing repeats deals the lines by line_id (318 MB), but storing them lost that layout. Reading after a merge shuffled the whole table again (224 MB), only to leave out the replaced lines.
Fix: Store the full version in the buckets it was dealt to, and match upserted keys against it bucket by bucket. Only changes and rows with a null key are shuffled. Buckets grow in number with the rows and survive compaction; no broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 852 -> 793 s, shuffle 6.23 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.86 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 282 -> 282 MB; at 6 GB of input CPU 4041 -> 4089 s, shuffle 40.24 -> 27.09 GB, spill 19.95 -> 19.55 GB, read 11.49 -> 11.62 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 1342 -> 1242 MB; with hot keys, at 1 GB of input CPU 1101 -> 862 s, shuffle 6.05 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.90 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 279 -> 279 MB.

@@ -6,6 +6,8 @@ one row per task through the shuffle.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,29 +67,56 @@ def greatest_per_key(
     return winners.select(*keys, "_winner.*", *extra).select(*map(column, rows.columns), *extra)
 
 
+@dataclass(frozen=True)
+class Deal:
+    """The number of `tasks` that keeps each sort by key small, and the keys too `crowded` for one.
+
+    Keys are counted in a fixed number of buckets, so little reaches the driver.
+    """
+
+    tasks: int
+    crowded: Sequence[int] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """Count the rows, at once, in a pass that reads nothing but their keys."""
+        sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
+        total = sum(sizes.values())
+        if total <= _SORTED_ROWS_PER_TASK:
+            return cls(tasks=1)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(total / _SORTED_ROWS_PER_TASK))
+        most = total / tasks + total / _KEY_BUCKETS
+        return cls(tasks, [number for number, size in sizes.items() if size > most])
+
+
 def greatest_of_few(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extra: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    deal: Deal | None = None,
+    **extra: Column,
 ) -> DataFrame:
     """`greatest_per_key` for a large table in which most keys have one row or a few.
 
     Combining those on the map side saves nothing, and makes each task sort all that it reads. So
     the rows are counted, at once, and dealt by key to as many tasks as keep each sort small. Only
-    the buckets of keys that would overfill a task are still combined before their shuffle.
+    the buckets of keys that would overfill a task are still combined before their shuffle. A
+    caller that has this `deal` already can pass it.
     """
     if rows.isStreaming:
         return greatest_per_key(rows, keys, order, **extra)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    total = sum(sizes.values())
-    if total <= _SORTED_ROWS_PER_TASK:
+    deal = deal or Deal.of(rows, keys)
+    if deal.tasks == 1:
         return greatest_per_key(rows, keys, order, **extra)
 
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(total / _SORTED_ROWS_PER_TASK))
-    most = total / tasks + total / _KEY_BUCKETS
-    crowded = [number for number, size in sizes.items() if size > most]
-    dealt = rows.where(~bucket.isin(crowded)).repartition(tasks, *keys)
+    is_crowded = _bucket(keys).isin(*deal.crowded)
+    dealt = rows.where(~is_crowded).repartition(deal.tasks, *keys)
     winners = greatest_per_key(dealt, keys, order, **extra)
-    if not crowded:
+    if not deal.crowded:
         return winners
-    return winners.union(greatest_per_key(rows.where(bucket.isin(crowded)), keys, order, **extra))
+    return winners.union(greatest_per_key(rows.where(is_crowded), keys, order, **extra))
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))

@@ -4,19 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.feeds import DOMESTIC_SALES, ORDER_LINE_HEADERS
-from tallyloom.operators.aggregates import greatest_of_few
+from tallyloom.operators.aggregates import Deal, greatest_of_few
 from tallyloom.sources.parquet import read_feed
 
 # Of two change messages for one line, the greater in these columns wins.
 MESSAGE_ORDER = ("changed_at", "update_id")
 
 
-def dedupe_sales(raw: DataFrame, through: str | None = None) -> DataFrame:
+def dedupe_sales(raw: DataFrame, through: str | None = None, deal: Deal | None = None) -> DataFrame:
     """The last received raw row of each order line, and how many `copies` the line had.
 
     Rows received at the same time are compared column by column, and the greatest wins. Later
     columns therefore never affect earlier ones: a caller that needs nothing after the column
     `through` gets nulls there and spares the scan and the shuffle the long promotion lists.
+
+    `deal` is the `Deal` of the raw rows by `line_id`, if that is at hand.
     """
     texts = list(ORDER_LINE_HEADERS)
     needed = texts[: texts.index(through) + 1] if through else texts
@@ -24,6 +26,7 @@ def dedupe_sales(raw: DataFrame, through: str | None = None) -> DataFrame:
         raw.select("line_id", *needed, "received_at"),
         ["line_id"],
         ["received_at"],
+        deal,
         copies=F.count("*"),
     )
     skipped = {name: F.lit(None).cast("string") for name in texts[len(needed) :]}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.feeds import DOMESTIC_SALES, SALES_UPDATES
-from tallyloom.operators.aggregates import greatest_of_few
+from tallyloom.operators.aggregates import Deal, greatest_of_few
 from tallyloom.operators.merging import upsert_newer
 from tallyloom.plans.cleaning.versions import MESSAGE_ORDER, dedupe_sales, is_delete
 from tallyloom.plans.cleaning.warehouse import clean_warehouse_sales
@@ -30,7 +30,9 @@ class OrderLines:
             F.lit(None).cast("timestamp").alias("changed_at"),
             F.lit(False).alias("deleted"),
         ]
-        self.table.replace(clean_warehouse_sales(dedupe_sales(raw_sales), unchanged), "initial")
+        deal = Deal.of(raw_sales, ["line_id"])
+        lines = clean_warehouse_sales(dedupe_sales(raw_sales, deal=deal), unchanged)
+        self.table.replace(lines, "initial", buckets=deal.tasks)
 
     def merge(self, updates: DataFrame, batch: str) -> None:
         """Apply a batch of change messages. Their order, batching and repeats do not matter."""

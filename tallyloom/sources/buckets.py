@@ -9,8 +9,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyloom.session import temporary_settings
+from tallyloom.sources.filesystem import Location
 
 # Buckets grow in number with the data, and by default Spark refuses more than 100,000.
 _ANY_NUMBER = {"spark.sql.sources.bucketing.maxBuckets": str(2**31 - 1)}
@@ -22,10 +24,23 @@ def store_buckets(rows: DataFrame, folder: str, keys: Sequence[str], buckets: in
     Rows that lie otherwise are stored correctly too, but in a file for each task and bucket.
     """
     spark = rows.sparkSession
+    path = Location(spark, folder).absolute()
     # With a writer to spare, a task sorts its rows only if they belong to several buckets.
     unsorted = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
     with _table_name(spark) as name, temporary_settings(spark, unsorted):
-        rows.write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", "overwrite", path=folder)
+        rows.write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", "overwrite", path=path)
+        return spark.table(name)
+
+
+def read_buckets(
+    spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], buckets: int
+) -> DataFrame:
+    """The rows that `store_buckets` wrote with these keys and buckets, in any session."""
+    columns = ", ".join("`" + key.replace("`", "``") + "`" for key in keys)
+    layout = f"USING parquet CLUSTERED BY ({columns}) INTO {buckets} BUCKETS"
+    path = Location(spark, folder).absolute()
+    with _table_name(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) {layout} LOCATION :path", {"path": path})
         return spark.table(name)
 
 

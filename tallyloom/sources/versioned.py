@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.errors import InputError
+from tallyloom.functions.rowwise import all_present
+from tallyloom.operators.aggregates import Deal
 from tallyloom.operators.joins import Lookup, lookup_join
+from tallyloom.sources.buckets import read_buckets, store_buckets
 from tallyloom.sources.filesystem import Location
 from tallyloom.sources.tables import fit_columns
 
@@ -57,9 +60,15 @@ class VersionedTable:
         """The lasting record of the batches applied so far, oldest first."""
         return [commit.batch for commit in self._commits() if commit.batch]
 
-    def replace(self, rows: DataFrame, batch: str) -> None:
-        """Make the rows the table's whole content, unless `batch` was applied before."""
-        self._apply(rows, _REPLACE, batch)
+    def replace(self, rows: DataFrame, batch: str, buckets: int = 1) -> None:
+        """Make the rows the table's whole content, unless `batch` was applied before.
+
+        Rows that were dealt by `key` to several tasks can be stored in as many `buckets`. Reading
+        after an upsert then shuffles only the changes.
+        """
+        if buckets > 1 and (self.partition_by or self.repeated_keys):
+            raise InputError("A table with partitions or repeated keys cannot have buckets")
+        self._apply(rows, _REPLACE, batch, buckets)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless `batch` was applied before."""
@@ -77,21 +86,41 @@ class VersionedTable:
         live = _live(self._commits())
         if not live:
             raise InputError(f"Nothing has been stored at {self.root}")
-        rows = self._scan(live)
         upserts = [commit for commit in live[1:] if commit.kind == _UPSERT]
-        if upserts:
-            rows = self._without_replaced(rows, self._scan(upserts))
+        if not upserts:
+            rows = self._scan(live)
+        elif self._fits_buckets(*live):
+            rows = self._read_by_bucket(self._scan(upserts), *live)
+        else:
+            rows = self._without_replaced(self._scan(live), self._scan(upserts))
         return rows.to(self._schema(live[0]))
 
     def compact(self) -> None:
         """Store the current rows as one full version, so that reading needs no join."""
-        self._write(self.read(), _Commit(len(self._commits()), _REPLACE, batch=""))
+        rows, commits, buckets = self.read(), self._commits(), 1
+        live = _live(commits)
+        if self._buckets(live[0]) > 1:
+            buckets = max(self._buckets(live[0]), Deal.of(self._scan(live), self.key).tasks)
+            rows = rows.repartition(buckets, *self.key)
+        self._write(rows, _Commit(len(commits), _REPLACE, batch=""), buckets)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that new readers no longer need. Removing them is left to retention policy."""
         commits = self._commits()
         return [self._folder(commit) for commit in commits[: len(commits) - len(_live(commits))]]
 
+    def _fits_buckets(self, base: _Commit, *changes: _Commit) -> bool:
+        """Buckets are sized for the full version, and are too few for changes that exceed it."""
+        return self._buckets(base) > 1 and sum(map(self._size, changes)) <= self._size(base)
+
+    def _read_by_bucket(self, upserted: DataFrame, base: _Commit, *changes: _Commit) -> DataFrame:
+        folder, schema, has_key = self._folder(base), self._schema(base), all_present(self.key)
+        stored = read_buckets(self.spark, folder, schema, self.key, self._buckets(base))
+        untouched = stored.where(has_key).join(upserted, list(self.key), "left_anti")
+        # A join that matches nulls cannot use the buckets, so null keys go with the changes.
+        others = self._scan([base]).where(~has_key).unionByName(self._scan(changes))
+        return untouched.unionByName(self._without_replaced(others, upserted).drop("version"))
+
     def _without_replaced(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
         newest = upserted.groupBy(*self.key).agg(F.max("version").alias("_newest"))
         is_older = F.col("version") < F.col("_newest")
@@ -104,7 +133,7 @@ class VersionedTable:
         joined = lookup_join(rows.select("*", key), replacements, how="left")
         return joined.where(~is_older.eqNullSafe(True))
 
-    def _apply(self, rows: DataFrame, kind: str, batch: str) -> None:
+    def _apply(self, rows: DataFrame, kind: str, batch: str, buckets: int = 1) -> None:
         if not batch:
             raise InputError("A batch needs a name")
         commits = self._commits()
@@ -113,14 +142,18 @@ class VersionedTable:
         if commits and kind != _REPLACE:
             rows = fit_columns(rows, self._schema(commits[-1]))
         commit = _Commit(len(commits), kind, batch)
-        self._write(rows, commit)
+        self._write(rows, commit, buckets)
         if self._needs_compaction(*_live([*commits, commit])):
             self.compact()
 
-    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+    def _write(self, rows: DataFrame, commit: _Commit, buckets: int) -> None:
         folder = self._folder(commit)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.partition_by).parquet(folder)
+        if buckets > 1:
+            store_buckets(rows, folder, self.key, buckets)
+            Location(self.spark, f"{folder}/_buckets").create(str(buckets))
+        else:
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(*self.partition_by).parquet(folder)
         Location(self.spark, f"{folder}/_schema.json").create(rows.schema.toNullable().json())
         marker = f"{commit.version:010d}.{commit.kind}.{quote(commit.batch, safe='')}"
         Location(self.spark, f"{self.root}/commits/{marker}").create()
@@ -143,6 +176,10 @@ class VersionedTable:
         text = Location(self.spark, f"{self._folder(commit)}/_schema.json").read_text()
         return StructType.fromJson(json.loads(text))
 
+    def _buckets(self, commit: _Commit) -> int:
+        note = Location(self.spark, f"{self._folder(commit)}/_buckets")
+        return int(note.read_text()) if note.exists() else 1
+
     def _size(self, commit: _Commit) -> int:
         return Location(self.spark, self._folder(commit)).size()
 

@@ -1,5 +1,6 @@
 """Jobs that pick the latest version of each line deal the rows out before they sort them."""
 
+import re
 from datetime import date
 
 import pytest
@@ -10,7 +11,15 @@ from tallyloom.plans.cleaning.versions import dedupe_sales
 from tallyloom.plans.models.cancellations import predict_cancellations
 from tallyloom.plans.warehouse.order_lines import OrderLines
 from tallyloom.sources.scratch import materialize
-from tests.support import assert_rows, executed_plans, feed_frame, sorts_a_scan, utc
+from tests.samples import message
+from tests.support import (
+    assert_rows,
+    executed_plans,
+    feed_frame,
+    shuffled_columns,
+    sorts_a_scan,
+    utc,
+)
 
 LINES, ROWS_PER_TASK = 2_000, 100
 
@@ -58,6 +67,26 @@ def test_a_merge_sorts_neither_sales_nor_messages_where_it_reads_them(spark, tmp
     assert_rows(lines.read().select("line_id", "qty"), expected)
 
 
+@pytest.mark.parametrize("copies", [1, 1_000])
+def test_merged_lines_are_read_without_shuffling_the_stored_ones(
+    spark, tmp_path, either_scale, copies
+):
+    raw = stored_sales(spark, *[sale(7, "2"), sale(None, "3"), sale(8, None)] * copies)
+    lines = OrderLines(spark, str(tmp_path))
+    with executed_plans(spark) as plans:
+        lines.initialize(raw)
+    assert not any("deleted" in one for plan in plans for one in shuffled_columns(plan))
+    first = [message(1, 1, "2022-03-02", qty="4"), message(2, 2, "2022-03-02", "delete")]
+    second = [message(3, 2, "2022-03-01"), message(4, LINES, "2022-03-01", qty=None)] * 2
+    for name, messages in (("first", first), ("second", second), ("empty", [])):
+        lines.merge(feed_frame(spark, SALES_UPDATES, messages), name)
+    expected = {n: 1 for n in range(LINES) if n != 2} | {1: 4, 7: 2, None: 3, LINES: 0}
+    with executed_plans(spark) as plans:
+        current = OrderLines(spark, str(tmp_path)).read()
+        assert_rows(current.select("line_id", "qty"), expected.items())
+    assert re.search("Bucketed: true|BroadcastHashJoin", plans[-1])
+
+
 def test_cancellations_are_predicted_without_sorting_a_scan(spark, tmp_path):
     raw = stored_sales(spark)
     with executed_plans(spark) as plans:

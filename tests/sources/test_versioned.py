@@ -5,8 +5,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyloom.errors import InputError
+from tallyloom.session import temporary_settings
 from tallyloom.sources.versioned import VersionedTable
-from tests.support import assert_rows, frame, stop_before_commit
+from tests.support import assert_rows, executed_plans, frame, stop_before_commit
 
 
 @pytest.fixture
@@ -29,6 +30,36 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, either_scale,
     assert_rows(before, [("a", 1), ("a", 2), ("b", 3), (None, 4)])
 
 
+def is_read_by_bucket(table, expected):
+    with temporary_settings(table.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with executed_plans(table.spark) as plans:
+            assert_rows(table.read(), expected)
+    return "Bucketed: true" in plans[-1]
+
+
+def test_buckets_survive_a_stop_changes_and_compaction(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "shop's 100% lines"), key=["k"])
+    plain = [(str(number), number) for number in range(2_000)]
+    start = batch(spark, ("a", 1), ("a", 2), (None, 3), *plain).repartition(4, "k")
+    with stop_before_commit():
+        table.replace(start, "start", buckets=3)
+    table.replace(start, "start", buckets=4)
+    table.append(batch(spark, ("b", 4), ("0", 5)), "more")
+    table.upsert(batch(spark, ("a", 6), ("b", 7)), "first")
+    kept = [("0", 5), ("a", 6), ("b", 7), *plain]
+    assert is_read_by_bucket(table, [(None, 3), *kept])
+    table.compact()
+    table.upsert(batch(spark, (None, 8)), "second")
+    assert is_read_by_bucket(table, [(None, 8), *kept])
+
+
+def test_changes_that_outgrow_the_table_are_not_held_to_its_buckets(spark, table):
+    table.replace(batch(spark, ("0", -1)), "start", buckets=2)
+    many = [(str(number), number) for number in range(2_000)]
+    table.upsert(batch(spark, *many), "many")
+    assert not is_read_by_bucket(table, many)
+
+
 def test_a_batch_is_applied_once_whatever_its_name(spark, table):
     name = "branch 1/sales.2022-01-01T00:00.csv"
     for _ in range(2):
