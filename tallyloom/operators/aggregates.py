@@ -35,10 +35,22 @@ def sum_by(rows: DataFrame, keys: Sequence[str | Column], value: str, total: str
 
 
 def sum_and_count_by(
-    rows: DataFrame, keys: Sequence[str | Column], value: str, total: str, count: str
+    rows: DataFrame,
+    keys: Sequence[str | Column],
+    value: str,
+    total: str,
+    count: str,
+    separately: bool = False,
 ) -> DataFrame:
-    """Like `sum_by`, with the number of rows as `count`."""
-    return rows.groupBy(*keys).agg(F.sum(value).alias(total), F.count("*").alias(count))
+    """Like `sum_by`, with the number of rows as `count`.
+
+    With `separately`, one scan totals by each key on its own, and `by` is that key's position.
+    """
+    totals = [F.sum(value).alias(total), F.count("*").alias(count)]
+    if not separately:
+        return rows.groupBy(*keys).agg(*totals)
+    by = F.coalesce(*[F.when(F.grouping(key) == 0, place) for place, key in enumerate(keys)])
+    return rows.groupingSets([[key] for key in keys], *keys).agg(*totals, by.alias("by"))
 
 
 def reaggregate(report: DataFrame, key: str, value: str) -> DataFrame:

@@ -75,7 +75,8 @@ def run_reports(
     Under `output_root` it replaces one folder per report, `cleaned/<table>` and `null_profiles`.
     The cleaned tables stay available as the views `sales`, `international_sales` and `pricing`.
     All three headers are checked before anything is written. Each file is parsed once: its nulls
-    are counted while it is being cleaned, and the reports read the cleaned Parquet.
+    are counted while it is being cleaned, and the reports read the cleaned Parquet. The SKU and
+    the fulfilment report share one scan of it.
     """
     nulls = NullCounter(spark)
 
@@ -89,9 +90,15 @@ def run_reports(
     tables = dict(map_concurrently(spark, clean, _INPUTS, checked))
     register_views(**tables)
     store(nulls.counts(), f"{output_root}/null_profiles")
+    by_sku, by_fulfilment = domestic.sku_and_fulfilment_totals(tables["sales"])
+    at_hand = {
+        domestic.top_product_sku_by_amount: {"totals": by_sku},
+        domestic.sales_by_fulfilment: {"totals": by_fulfilment},
+    }
 
     def publish(report: _Report) -> DataFrame:
-        stored = write_report(report.build(tables[report.table]), output_root, report.name)
+        rows = report.build(tables[report.table], **at_hand.get(report.build, {}))
+        stored = write_report(rows, output_root, report.name)
         total = F.sum(F.col(report.control_column).cast(MONEY_TOTAL))
         return stored.agg(
             F.lit(report.name).alias("report"),

@@ -14,6 +14,7 @@ from tallyloom.operators.filters import drop_missing
 from tallyloom.operators.ranking import top_k, top_keys
 from tallyloom.plans.cleaning.sales import read_sales
 from tallyloom.sources.reports import write_report
+from tallyloom.sources.scratch import materialize
 from tallyloom.sources.views import register_views
 
 
@@ -48,15 +49,40 @@ def monthly_sales_by_category(sales: DataFrame, k: int = 5) -> DataFrame:
     return months_of_top_styles(monthly_style_revenue(sales), k).orderBy("month", "category")
 
 
-def top_product_sku_by_amount(sales: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` SKUs with the highest revenue, the placeholder SKU included."""
-    totals = sum_and_count_by(sales, ["sku"], "amount", "total_gross", "orders")
+def sku_and_fulfilment_totals(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The exact `totals` of the SKU and the fulfilment report, from one scan of the sales.
+
+    Fulfilment types are few, so a task holds hardly more groups than for the SKUs alone.
+    """
+    keys = ["sku", "fulfilment"]
+    totals = sum_and_count_by(sales, keys, "amount", "revenue", "orders", separately=True)
+    stored = materialize(totals)
+    by_sku, by_fulfilment = (
+        stored.where(F.col("by") == place).select(key, "revenue", "orders")
+        for place, key in enumerate(keys)
+    )
+    return by_sku.withColumnRenamed("revenue", "total_gross"), by_fulfilment
+
+
+def top_product_sku_by_amount(
+    sales: DataFrame, k: int = 10, totals: DataFrame | None = None
+) -> DataFrame:
+    """The `k` SKUs with the highest revenue, the placeholder SKU included.
+
+    A caller that has the sales' `totals` per SKU already can pass them.
+    """
+    if totals is None:
+        totals = sum_and_count_by(sales, ["sku"], "amount", "total_gross", "orders")
     return as_doubles(top_k(totals, "total_gross", k, ["sku"]), "total_gross")
 
 
-def sales_by_fulfilment(sales: DataFrame) -> DataFrame:
-    """Revenue and rows per fulfilment type, the null type included."""
-    totals = sum_and_count_by(sales, ["fulfilment"], "amount", "revenue", "orders")
+def sales_by_fulfilment(sales: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Revenue and rows per fulfilment type, the null type included.
+
+    A caller that has the sales' `totals` per type already can pass them.
+    """
+    if totals is None:
+        totals = sum_and_count_by(sales, ["fulfilment"], "amount", "revenue", "orders")
     return as_doubles(totals, "revenue")
 
 

@@ -1,5 +1,6 @@
 """The report batch and the dashboard on hand-written files, with results worked out by hand."""
 
+import re
 from datetime import date
 
 import pytest
@@ -14,7 +15,7 @@ from tallyloom.plans.reports.batch import run_reports
 from tallyloom.plans.reports.saved_searches import answer_saved_searches
 from tallyloom.sources.reports import read_report, write_report
 from tests.samples import EXPORTS_CSV, PRICING_CSV, SALES_CSV, sale, write_file
-from tests.support import assert_rows, feed_frame, tuples
+from tests.support import assert_rows, executed_plans, feed_frame, tuples
 
 CONTROL_TOTALS = [
     ("monthly_sales_by_category", 4, 780.75),
@@ -49,6 +50,24 @@ def test_a_rerun_replaces_the_reports_and_exposes_the_views(spark, root, tmp_pat
     assert counts == [7, 5, 5]
 
 
+def test_three_domestic_reports_take_two_scans_of_the_cleaned_sales(spark, tmp_path):
+    with executed_plans(spark) as plans:
+        assert_rows(run_reports(spark, *inputs(tmp_path), str(tmp_path / "out")), CONTROL_TOTALS)
+    assert sum(bool(re.search(r"ReadSchema: .*\bamount:decimal", plan)) for plan in plans) == 2
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_shared_totals_keep_null_and_equal_keys_apart(spark, copies):
+    keys = [(None, None, 1), (None, "x", 2), ("x", None, 4), ("x", "x", 8), ("", "y", None)]
+    rows = spark.createDataFrame(keys * copies, "sku string, fulfilment string, amount int")
+    sales = rows.withColumn("amount", rows.amount.cast("decimal(18,4)"))
+    reports = domestic.top_product_sku_by_amount, domestic.sales_by_fulfilment
+    for report, totals in zip(reports, domestic.sku_and_fulfilment_totals(sales), strict=True):
+        shared, alone = report(sales, totals=totals), report(sales)
+        assert shared.dtypes == alone.dtypes
+        assert_rows(shared, tuples(alone))
+
+
 def test_files_without_data_give_seven_empty_reports(spark, tmp_path):
     headers = [text.splitlines()[0].upper() for text in (SALES_CSV, EXPORTS_CSV, PRICING_CSV)]
     summary = run_reports(spark, *inputs(tmp_path, headers), str(tmp_path / "out"))
